@@ -43,7 +43,8 @@ def _standardised(profiles: DataFrame) -> Column:
 
 def _fit(profiles: DataFrame, groups: int, seed: int) -> KMeansModel:
     """Iterate until no route changes sides. An unlucky start can leave a cluster empty; then start anew."""
-    k_means = KMeans(k=groups, tol=1e-9, maxIter=500, predictionCol="cluster")
+    # The default block solver fails where there are fewer distinct profiles than groups.
+    k_means = KMeans(k=groups, solver="row", tol=1e-9, maxIter=500, predictionCol="cluster")
     for attempt in range(_MAX_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).setInitSteps(2 + 2 * attempt).fit(profiles)
         used = sum(size > 0 for size in model.summary.clusterSizes)

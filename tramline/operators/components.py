@@ -35,7 +35,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         undirected = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, remaining = materialize_counted(undirected, "edges")
         if not remaining:
-            return labelled
+            return labelled.select(*rows.columns, "component")
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

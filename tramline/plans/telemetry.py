@@ -20,6 +20,10 @@ from tramline.streaming.ingest import start_ingest
 from tramline.streaming.runner import append_to, start
 
 
+class MixedUpkeepError(RuntimeError):
+    """A fact table would be both built and refreshed, which hides some of its rows from readers."""
+
+
 def build_delay_facts(
     spark: SparkSession,
     raw_path: str,
@@ -29,6 +33,8 @@ def build_delay_facts(
     clock: datetime | None = None,
 ) -> None:
     """Replace the fact table by one fact per row of raw telemetry."""
+    if _has_commit_log(spark, facts_path):
+        raise MixedUpkeepError(f"{facts_path} is kept by refreshes; build into a new folder")
     facts = to_delay_facts(read_reported_fields(spark, raw_path), rules, time_zone, clock)
     parquet.replace_table(facts, facts_path, BY_SERVICE_DATE)
 
@@ -53,6 +59,9 @@ def refresh_delay_facts(
     Readers of the raw folder see only what the ingest committed there, so telemetry from before the ingest
     stays in a folder of its own, ``history_path``. Pass it on every run or on none.
     """
+    has_facts = parquet.partition_values(spark, lake.delay_facts, "service_date")
+    if has_facts and not _has_commit_log(spark, lake.delay_facts):
+        raise MixedUpkeepError(f"{lake.delay_facts} was built in one piece; refresh into a new lake")
     storage.make_folder(spark, lake.raw_telemetry)
     telemetry = parquet.stream_table(spark, lake.raw_telemetry, RAW_TELEMETRY).select(*MESSAGE)
     if history_path is not None:
@@ -78,6 +87,7 @@ def refresh_route_performance(
             rollup = with_labels(roll_up(facts, rules=rules), labels)
             parquet.replace_partitions(rollup, lake.route_performance, BY_SERVICE_DATE)
 
+    storage.make_folder(spark, lake.route_performance)
     new_dates = parquet.stream_table(spark, lake.delay_facts, DELAY_FACTS).select("service_date")
     sink = new_dates.writeStream.foreachBatch(rewrite_dates)
     start(sink, lake.checkpoint("route_performance"), interval=None).awaitTermination()
@@ -101,3 +111,7 @@ def refresh_lake(
         start_ingest(spark, source, lake.raw_telemetry, checkpoint, None, rules, labels=labels).awaitTermination()
     refresh_delay_facts(spark, lake, history_path, rules, time_zone, labels)
     refresh_route_performance(spark, lake, rules, labels)
+
+
+def _has_commit_log(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/_spark_metadata")

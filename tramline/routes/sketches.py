@@ -33,7 +33,8 @@ def weekly_active_vehicles(spark: SparkSession, path: str) -> DataFrame:
 def weekly_delay_quantiles(telemetry: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated median and tail delays per week, each off by at most ``rank_error`` of the group's rows."""
     quantiles = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
-    estimates = F.percentile_approx("delay_seconds", list(quantiles.values()), round(1 / rank_error))
+    # Merged summaries can exceed their nominal error of 1 / accuracy, so they are asked for a quarter of it.
+    estimates = F.percentile_approx("delay_seconds", list(quantiles.values()), round(4 / rank_error))
     return _by_week(timed_observations(telemetry, "route_id", "delay_seconds")).agg(
         F.count("*").alias("observations"),
         *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
