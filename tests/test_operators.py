@@ -12,7 +12,8 @@ from tests.rows import columns
 from tramline.functions.timekeys import DAY
 from tramline.operators.clusters import with_clusters
 from tramline.operators.components import with_components
-from tramline.operators.paths import cheapest_paths, hop_counts
+from tramline.operators.hops import hop_counts
+from tramline.operators.paths import cheapest_paths
 from tramline.operators.ranking import exact_percentiles, with_dense_rank
 from tramline.operators.sequences import cut_at_periods, legs, merge_spans, spells
 from tramline.operators.spatial import huddle, join_within, nearest_within
@@ -103,12 +104,14 @@ def test_distance_join_finds_each_pair_once(spark, chance, cube_m):
     assert sorted(pairs.select("a", "b").collect()) == expected
 
 
-def test_nearest_target_with_ties_to_the_lowest_label(spark, chance):
-    targets, points = scatter(chance, 60) * 3, scatter(chance, 300)
+@pytest.mark.parametrize("shortlist", [1000, 8, 1])
+def test_nearest_target_in_sparse_and_crowded_places_with_ties_to_the_lowest_label(spark, chance, shortlist):
+    targets = scatter(chance, 60) * 3 + scatter(chance, 300, 0.00005)
+    points = scatter(chance, 300) + scatter(chance, 200, 0.0002) * 2
     labelled = table(spark, "label lat lon", [(label, *spot) for label, spot in enumerate(targets)])
-    found = nearest_within(table(spark, "lat lon", points), labelled, 100, ["label"]).collect()
-    nearest = {point: min((brute_force.metres(point, spot), i) for i, spot in enumerate(targets)) for point in points}
-    assert sorted(found) == sorted((*point, label) for point, (away, label) in nearest.items() if away <= 100)
+    found = nearest_within(table(spark, "lat lon", points), labelled, 100, ["label"], shortlist=shortlist).collect()
+    nearest = [(point, *min((brute_force.metres(point, at), i) for i, at in enumerate(targets))) for point in points]
+    assert sorted(found) == sorted((*point, label) for point, away, label in nearest if away <= 100)
 
 
 def test_members_of_a_huddle_are_within_the_radius(spark, chance):

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.measures import sums
+from tramline.functions.measures import sum_if
 from tramline.functions.timekeys import HOUR, MINUTE, period_number, period_start
 from tramline.operators.ranking import keep_greatest
-from tramline.operators.spatial import huddle, join_within
+from tramline.operators.spatial import CUBE, huddle, join_within
 from tramline.operators.telemetry import located_observations, timed_observations
 
 
@@ -45,8 +45,8 @@ def chronic_vehicles(telemetry: DataFrame, margin_seconds: int = 60) -> DataFram
 def bunching(telemetry: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """Per route and hour, in how many vehicle-minutes another vehicle of the route was within the radius.
 
-    Vehicles that share a huddle are bunched without being compared. Only those alone in theirs look for a
-    neighbour, and few of them fit around any spot, so even a full depot costs linear time.
+    Vehicles that share a huddle are bunched in any case, so just one of each huddle looks for neighbours.
+    Few huddles fit around any spot, and even a full depot costs linear time.
     """
     observations = located_observations(telemetry, "vehicle_id", "route_id")
     moment = ["route_id", "minute"]
@@ -56,20 +56,16 @@ def bunching(telemetry: DataFrame, radius_m: float = 200.0) -> DataFrame:
         ["timestamp", "lat", "lon"],
     )
     huddles = points.groupBy(*moment, huddle(radius_m).alias("huddle")).agg(
-        F.count("*").alias("size"), F.min("lat").alias("lat"), F.min("lon").alias("lon")
+        F.count("*").alias("size"), F.min_by("lon", "lat").alias("lon"), F.min("lat").alias("lat")
     )
     others = points.selectExpr(*moment, "lat AS other_lat", "lon AS other_lon")
     # A route has few vehicles near each other, so large cubes with few copies are the better bargain.
-    accompanied = (
-        join_within(huddles.where("size = 1"), others, radius_m, moment, cube_m=10 * radius_m)
-        .where("lat != other_lat OR lon != other_lon")
-        .select(*moment, "huddle")
-        .distinct()
-    )
+    in_sight = join_within(huddles.drop("huddle"), others, radius_m, moment, cube_m=10 * radius_m)
+    # Each one that looks also finds itself.
     return (
-        huddles.selectExpr(*moment, "size AS vehicle_minutes", "if(size > 1, size, 0) AS bunched_minutes")
-        .union(accompanied.selectExpr(*moment, "0L", "1L"))
+        in_sight.groupBy(*moment, *CUBE, "lat", "lon", "size")
+        .count()
         .groupBy("route_id", period_start(F.col("minute") * MINUTE, HOUR).alias("hour_start"))
-        .agg(*sums("vehicle_minutes", "bunched_minutes"))
+        .agg(F.sum("size").alias("vehicle_minutes"), sum_if(F.col("count") > 1, "size").alias("bunched_minutes"))
         .withColumn("pct_bunched", F.col("bunched_minutes") / F.col("vehicle_minutes"))
     )

@@ -18,6 +18,7 @@ from tramline.operators.sequences import earliest, latest, vehicle_points
 from tramline.operators.telemetry import located_observations
 from tramline.routes.rankings import is_chronic
 from tramline.schedule.service import running_trips
+from tramline.session import spread
 from tramline.sources.scratch import materialize
 
 _TRIP = ["route_id", "heading", "minute"]
@@ -108,11 +109,15 @@ def _shifts_to_departures(runs: DataFrame, tolerance: int) -> DataFrame:
         nearby = F.pmod(F.col("minute") - F.col("shift"), _MINUTES_PER_DAY)
         return shifted.withColumn("minute", nearby).groupBy(*_TRIP)
 
+    # A route has at most 1440 minutes per heading, so all three steps can share one shuffle.
+    minutes = spread(runs.groupBy(*_TRIP).count(), "route_id", "heading")
     weight = F.col("count") * (tolerance + 1 - F.abs("shift"))
-    density = seen_from_nearby(runs.groupBy(*_TRIP).count()).agg(F.sum(weight).alias("density"))
-    densest = seen_from_nearby(density).agg(F.expr("max_by(shift, struct(density, -shift)) AS shift"))
+    # Less than one, this only breaks ties, in favour of the earlier minute.
+    lateness = F.col("shift") / _MINUTES_PER_DAY
+    density = seen_from_nearby(minutes).agg(F.sum(weight).alias("density"))
+    densest = seen_from_nearby(density).agg(F.max_by("shift", F.col("density") - lateness).alias("shift"))
     peaks = densest.where("shift = 0")
-    return seen_from_nearby(peaks).agg(F.expr("min_by(shift, struct(abs(shift), shift)) AS shift"))
+    return seen_from_nearby(peaks).agg(F.min_by("shift", F.abs("shift") + lateness).alias("shift"))
 
 
 def _with_best_service(record: DataFrame, days: DataFrame, scheduled: DataFrame) -> DataFrame:
@@ -127,7 +132,8 @@ def _with_best_service(record: DataFrame, days: DataFrame, scheduled: DataFrame)
         F.max_by("trip_id", "service_date").alias("trip_id"),
     )
     matches = (
-        days.join(service_days, ["route_id", "service_date"])
+        spread(days, "route_id", "service_date")
+        .join(service_days, ["route_id", "service_date"])
         .groupBy(*_TRIP, *_SERVICE)
         .count()
         .join(services, ["route_id", *_SERVICE])

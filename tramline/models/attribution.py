@@ -32,23 +32,26 @@ def attribute_delay(telemetry: DataFrame, sweeps: int = 10, shrinkage: int = 10)
         cells.selectExpr("explode(levels) AS level", "rows", "total")
         .groupBy("level")
         .agg(*sums("rows", "total"))
-        .withColumn("excess", F.col("total") - F.col("rows") * overall.select("mean").scalar()),
+        .withColumn("excess", F.col("total") - F.col("rows") * overall.select("mean").scalar())
+        # Sorted first, a retried task hands out the same numbers.
+        .sortWithinPartitions("level")
+        .withColumn("number", F.monotonically_increasing_id()),
         "levels",
     )
     terms = materialize(_update_terms(cells, levels, shrinkage), "terms")
 
-    effects = levels.selectExpr("level", "0D AS effect")
+    effects = levels.selectExpr("number", "0D AS effect")
     for sweep in range(1, sweeps + 1):
         for factor in FACTORS:
             effects = (
-                effects.join(terms.where(F.col("updating") == factor), "level")
-                .groupBy(F.col("target").alias("level"))
+                effects.join(terms.where(F.col("updating") == factor), "number")
+                .groupBy(F.col("target").alias("number"))
                 .agg(F.expr("sum(constant + weight * effect) AS effect"))
             )
         if sweep % _SWEEPS_PER_STORE == 0:
             effects = materialize(effects, "effects")
 
-    fitted = effects.join(levels, "level").selectExpr(
+    fitted = effects.join(levels, "number").selectExpr(
         "level.factor", "level.name AS level", "rows AS observations", "effect AS effect_seconds"
     )
     return fitted.union(overall.selectExpr("'MEAN'", "'ALL'", "coalesce(observations, 0)", "mean"))
@@ -67,23 +70,25 @@ def _cells(telemetry: DataFrame) -> DataFrame:
 
 
 def _update_terms(cells: DataFrame, levels: DataFrame, shrinkage: int) -> DataFrame:
-    """While ``updating`` a factor, a ``target``'s new effect sums ``constant + weight * effect of level``."""
-    sizes = levels.select(F.col("level").alias("target"), (F.col("rows") + shrinkage).alias("size"), "excess")
+    """The matrix. While ``updating`` a factor, the level numbered ``target`` gets as its new effect the sum of
+    ``constant + weight * effect`` over its terms, each with the current effect of the level ``number``.
+    """
     # A level forgets its own effect when its factor is updated, and keeps it while the others are.
-    own = sizes.withColumn("updating", F.explode(F.lit(list(FACTORS)))).selectExpr(
+    own = levels.withColumn("updating", F.explode(F.lit(list(FACTORS)))).selectExpr(
         "updating",
-        "target",
-        "target AS level",
-        "if(updating = target.factor, excess / size, 0) AS constant",
-        "if(updating = target.factor, 0D, 1D) AS weight",
+        "number AS target",
+        "number",
+        f"if(updating = level.factor, excess / (rows + {shrinkage}), 0) AS constant",
+        "if(updating = level.factor, 0D, 1D) AS weight",
     )
     others = (
-        cells.withColumn("target", F.explode("levels"))
+        cells.withColumn("updated", F.explode("levels"))
         .withColumn("level", F.explode("levels"))
-        .where("target.factor != level.factor")
-        .groupBy("target", "level")
+        .where("updated.factor != level.factor")
+        .groupBy("updated", "level")
         .agg(F.sum("rows").alias("shared"))
-        .join(sizes, "target")
-        .selectExpr("target.factor", "target", "level", "0D", "-shared / size")
+        .join(levels.select("level", "number"), "level")
+        .join(levels.selectExpr("level AS updated", "number AS target", "rows"), "updated")
+        .selectExpr("updated.factor", "target", "number", "0D", f"-shared / (rows + {shrinkage})")
     )
     return own.union(others).sortWithinPartitions("updating")

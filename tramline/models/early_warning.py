@@ -43,30 +43,31 @@ def _cases(telemetry: DataFrame, horizon: int) -> DataFrame:
     """The reports that are not severely late, with their outcome and their features in whole steps."""
 
     def look_around(window: WindowSpec) -> dict[str, Column]:
-        behind, ahead = window.rangeBetween(-horizon, 0), window.rangeBetween(1, horizon)
+        second, behind = F.col("timestamp"), window.rangeBetween(-horizon, 0)
         return {
-            "worst_ahead": F.max("delay_seconds").over(ahead),
-            "worst_behind": F.max("delay_seconds").over(behind),
+            "until_severe": F.expr("lead(severe_second) IGNORE NULLS").over(window) - second,
+            "since_severe": second - F.max("severe_second").over(window),
             "first_delay": F.first("delay_seconds").over(behind),
-            "first_second": F.min("timestamp").over(behind),
+            "first_second": F.first("timestamp").over(behind),
         }
 
     points = vehicle_points(timed_observations(telemetry, "vehicle_id", "delay_seconds"), "delay_seconds")
+    marked = points.withColumn("severe_second", F.when(STANDARD_RULES.is_severe(), F.col("timestamp")))
     delay = F.col("delay_seconds").cast("bigint")
     over_limit = delay - STANDARD_RULES.severe_seconds
     features = {
         "level": clamp(over_limit, -400, 0) / 10,
         "brink": clamp(over_limit, -120, 0) / 10,
         "trend": clamp(delay - F.col("first_delay"), -160, 160) / 20,
-        "relapse": STANDARD_RULES.severe_flag("worst_behind"),
+        "relapse": F.when(F.col("since_severe") <= horizon, 1).otherwise(0),
         # The longer a vehicle has been reporting, the less of its run is left in which to lose time.
         "tracked": (F.col("timestamp") - F.col("first_second")) / (horizon / 6),
     }
     return (
-        over_time(points, ["vehicle_id"], look_around, before=horizon, after=horizon)
+        over_time(marked, ["vehicle_id"], look_around, before=horizon, after=horizon)
         .where(~STANDARD_RULES.is_severe())
         .withColumns({name: F.floor(value) for name, value in features.items()})
-        .withColumn("turned_severe", STANDARD_RULES.severe_flag("worst_ahead") == 1)
+        .withColumn("turned_severe", (F.col("until_severe") <= horizon).eqNullSafe(True))
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tramline.functions.geo import CELL, cell_id, cell_of_id, map_cell
 from tramline.functions.readings import has_valid_position, has_values
 from tramline.operators.components import with_components
-from tramline.operators.paths import cheapest_paths, hop_counts
+from tramline.operators.hops import hop_counts
+from tramline.operators.paths import cheapest_paths
 from tramline.operators.sequences import legs, vehicle_points
 from tramline.operators.telemetry import located_observations
 from tramline.sources.scratch import materialize

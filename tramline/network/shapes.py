@@ -53,8 +53,8 @@ def route_paths(legs: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("route_id").orderBy("milestone")
     chained = refined.withColumns({f"previous_{axis}": F.lag(axis).over(in_order) for axis in ("lat", "lon")})
-    segments = chained.withColumn("length_m", distance_m("previous_lat", "previous_lon", "lat", "lon"))
-    return _milestones(segments, "milestone")
+    length = distance_m("previous_lat", "previous_lon", "lat", "lon")
+    return _milestones(chained.where("previous_lat IS NOT NULL").withColumn("length_m", length), "milestone")
 
 
 def stops_on_paths(paths: DataFrame, stops: DataFrame) -> DataFrame:

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from tramline.operators.clusters import with_clusters
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import join_within
-from tramline.session import shuffle_width
+from tramline.session import spread
 
 
 def transfer_pairs(stops: DataFrame, walking_distance_m: float = 400.0) -> DataFrame:
     """Every ordered pair of different stops within walking distance."""
     places = stops.select(*STOP_KEY, "lat", "lon")
-    # Few stops can give many pairs, so the origins are spread by number and not by size.
-    origins = places.repartition(shuffle_width(stops.sparkSession), *STOP_KEY)
     pairs = join_within(
-        origins.toDF("from_feed_id", "from_stop_id", "lat", "lon"),
+        spread(places, *STOP_KEY).toDF("from_feed_id", "from_stop_id", "lat", "lon"),
         places.toDF("to_feed_id", "to_stop_id", "other_lat", "other_lon"),
         walking_distance_m,
     )

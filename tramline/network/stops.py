@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.measures import measure_of_totals, sums, totals, totals_behind
+from tramline.functions.measures import READINGS, measures
 from tramline.functions.readings import has_valid_position
 from tramline.operators.sequences import over_time, seconds_since_previous
 from tramline.operators.snapshots import STOP_KEY
@@ -18,15 +18,15 @@ STOP_RADIUS_M = 100.0
 
 def stop_punctuality(telemetry: DataFrame, stops: DataFrame, radius_m: float = STOP_RADIUS_M) -> DataFrame:
     """Every stop with the punctuality of the observations to which it is the nearest within the radius."""
-    measures = ("avg_delay_seconds", "pct_on_time", "pct_severe_delay")
-    needed = totals_behind(*measures)
-    positions = telemetry.where(has_valid_position()).groupBy("lat", "lon").agg(*totals())
-    matched = nearest_within(positions.select("lat", "lon", *needed), stops, radius_m, STOP_KEY)
-    return stops.join(matched.groupBy(*STOP_KEY).agg(*sums(*needed)), list(STOP_KEY), "left").select(
+    reports = telemetry.where(has_valid_position()).select("lat", "lon", *READINGS)
+    served = nearest_within(reports, stops, radius_m, STOP_KEY).groupBy(*STOP_KEY).agg(*measures())
+    return stops.join(served, list(STOP_KEY), "left").selectExpr(
         *STOP_KEY,
         "stop_name",
-        F.expr("coalesce(total_observations, 0) AS observations"),
-        *map(measure_of_totals, measures),
+        "coalesce(total_observations, 0) AS observations",
+        "avg_delay_seconds",
+        "pct_on_time",
+        "pct_severe_delay",
     )
 
 
@@ -35,7 +35,7 @@ def stop_arrivals(
 ) -> DataFrame:
     """The moments at which a route's vehicle is at a stop where it was not in the ``dwell_seconds`` before."""
     observations = located_observations(telemetry, "vehicle_id", "route_id")
-    reports = observations.select("vehicle_id", "route_id", "timestamp", "lat", "lon").distinct()
+    reports = observations.select("vehicle_id", "route_id", "timestamp", "lat", "lon")
     visit = ["route_id", *STOP_KEY, "vehicle_id"]
     sightings = nearest_within(reports, stops, radius_m, STOP_KEY).select(*visit, "timestamp").distinct()
     return _with_gap(sightings, visit, dwell_seconds).where("gap IS NULL").drop("gap")

@@ -1,8 +1,7 @@
-"""Shortest paths. Every step is stored in the shared scratch folder, so a lost executor costs one step."""
+"""Cheapest paths. Every pass is stored in the shared scratch folder, so a lost executor costs one pass."""
 
 import heapq
 from collections import defaultdict
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,10 +12,6 @@ from tramline.sources.scratch import materialize_counted
 
 ship_with_tasks(__name__)
 
-# A search that has gone this deep and holds at most this many nodes per origin is following long chains.
-_CHAIN_DEPTH = 4
-_CHAIN_WIDTH = 16
-
 
 def cheapest_paths(origins: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``node`` that any origin reaches, the least ``cost`` and the fewest ``steps`` achieving it.
@@ -47,50 +42,6 @@ def cheapest_paths(origins: DataFrame, links: DataFrame) -> DataFrame:
             return best.select("node", "cost", "steps")
 
 
-def hop_counts(memberships: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from each ``origin`` to every other ``node`` that it reaches.
-
-    ``memberships`` has ``node`` and ``hub``; nodes that share a hub are one hop apart. The search runs
-    from all origins at once and passes through the hubs, so its work per origin is linear in the
-    memberships even where one hub holds most nodes.
-    """
-    frontier = memberships.selectExpr("node AS origin", "node", "0 AS hops").distinct()
-    found, depth = [frontier], 0
-    while True:
-        known = reduce(DataFrame.union, found)
-        if depth >= _CHAIN_DEPTH and _widest(frontier) <= _CHAIN_WIDTH:
-            ahead, next_depth = _leap(frontier, known), 2 * depth
-        else:
-            ahead, next_depth = _hop(frontier, memberships, known.where(F.col("hops") >= depth - 1)), depth + 1
-        depth = next_depth
-        ahead, at_depth = materialize_counted(ahead, "hops", F.col("hops") == depth)
-        found.append(ahead)
-        if not at_depth:
-            return reduce(DataFrame.union, found[1:])
-        frontier = ahead.where(F.col("hops") == depth)
-
-
-def _hop(frontier: DataFrame, memberships: DataFrame, behind: DataFrame) -> DataFrame:
-    hubs = frontier.join(memberships, "node").select("origin", "hub", "hops").distinct()
-    nodes = hubs.join(memberships, "hub").selectExpr("origin", "node", "hops + 1 AS hops").distinct()
-    return nodes.join(behind, ["origin", "node"], "left_anti")
-
-
-def _leap(frontier: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue from each frontier node by all that is known about it, which doubles the depth at once."""
-    onward = known.selectExpr("origin AS node", "node AS beyond", "hops AS more_hops")
-    return (
-        frontier.join(onward, "node")
-        .groupBy("origin", F.col("beyond").alias("node"))
-        .agg(F.expr("min(hops + more_hops) AS hops"))
-        .join(known, ["origin", "node"], "left_anti")
-    )
-
-
-def _widest(frontier: DataFrame) -> int:
-    return frontier.groupBy("origin").count().agg(F.max("count")).first()[0]
-
-
 def _settle_region(key: tuple, entries: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra's search from the entries of one region, as far as the first node beyond its border."""
     (region,) = key

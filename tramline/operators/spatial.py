@@ -7,60 +7,67 @@ condition into an equi-join. No pair is missed or doubled, at the poles and long
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import cartesian_m, distance_m
+from tramline.session import spread
+from tramline.sources.scratch import materialize, materialize_counted
+
+CUBE = ("_cube_x", "_cube_y", "_cube_z")
 
-_AXES = ("_cube_x", "_cube_y", "_cube_z")
 # Far more than rounding can move a position, and far less than any distance of interest.
-_SLACK_M = 0.001
+_SLACK_M = 1e-6
 
 
 def join_within(
-    points: DataFrame,
-    others: DataFrame,
-    radius_m: float,
-    keys: Sequence[str] = (),
-    cube_m: float | None = None,
+    points: DataFrame, others: DataFrame, radius_m: float, keys: Sequence[str] = (), cube_m: float | None = None
 ) -> DataFrame:
     """The pairs of a point and another, equal in ``keys``, whose ``distance_m`` is at most the radius.
 
     ``points`` has ``lat`` and ``lon``; ``others`` has ``other_lat`` and ``other_lon`` and is the side that
     gets copied, eight times by default. A larger ``cube_m`` makes fewer copies and tests more candidates.
+    The pairs keep their point's :data:`CUBE`; grouping by it as well saves a shuffle.
     """
-    reach = radius_m + _SLACK_M
-    side = cube_m or 2 * reach
-    for axis, metres in zip(_AXES, cartesian_m("other_lat", "other_lon")):
-        within_reach = F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))
-        others = others.withColumn(axis, F.explode(within_reach))
+    side = cube_m or 2 * radius_m
     return (
-        points.withColumns(dict(zip(_AXES, _cube(side))))
-        .join(others, [*keys, *_AXES])
+        _in_own_cube(points, side)
+        .join(_in_cubes_within_reach(others, radius_m, side), [*keys, *CUBE])
         .withColumn("distance_m", distance_m("lat", "lon", "other_lat", "other_lon"))
         .where(F.col("distance_m") <= radius_m)
-        .drop(*_AXES)
     )
 
 
 def nearest_within(
-    points: DataFrame, targets: DataFrame, radius_m: float, labels: Sequence[str], keys: Sequence[str] = ()
+    points: DataFrame,
+    targets: DataFrame,
+    radius_m: float,
+    labels: Sequence[str],
+    keys: Sequence[str] = (),
+    shortlist: int = 128,
 ) -> DataFrame:
-    """Each distinct point that has a target within the radius, with the nearest one's ``labels``.
+    """Each point that has a target within the radius, with the nearest one's ``labels``, the lowest on ties.
 
-    Both sides have ``lat`` and ``lon``. Ties go to the lowest labels, so of targets on the very same spot
-    only one enters the join, however many there are.
+    Both sides have ``lat`` and ``lon``. Every cube gets a list of its candidates, so a point takes one
+    lookup and no regrouping. A cube with more than ``shortlist`` is cut into smaller ones, each of which
+    keeps only the candidates that can still be nearest there, until all lists are short.
     """
-    spots = targets.groupBy(*keys, F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon")).agg(
-        F.min(F.struct(*labels)).alias("_target")
-    )
-    return (
-        join_within(points, spots, radius_m, keys)
-        .groupBy(*points.columns)
-        .agg(F.min(F.struct("distance_m", "_target")).alias("_nearest"))
-        .select(*points.columns, "_nearest._target.*")
-    )
+    spots = targets.groupBy(*keys, F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"))
+    cube, side = [*keys, *CUBE], 2 * radius_m
+    candidates = _in_cubes_within_reach(spots.agg(F.min(F.struct(*labels)).alias("_target")), radius_m, side)
+
+    waiting, looked_up = points, []
+    while True:
+        lists, crowded = materialize_counted(_shortlists(candidates, cube, shortlist), "shortlists", F.col("_crowded"))
+        placed = _in_own_cube(waiting, side)
+        looked_up.append(placed.join(lists.where("NOT _crowded"), cube).select(*points.columns, "_candidates"))
+        if not crowded:
+            return _with_nearest(reduce(DataFrame.union, looked_up), radius_m)
+        waiting = materialize(placed.join(lists.where("_crowded"), cube, "left_semi"), "crowded-points")
+        side /= 4
+        candidates = materialize(_narrowed(candidates, waiting, keys, side), "candidates")
 
 
 def huddle(radius_m: float) -> Column:
@@ -70,8 +77,67 @@ def huddle(radius_m: float) -> Column:
     """
     # The cube's diagonal stays a little short of the radius, as an arc is longer than its chord.
     side = 0.999 * radius_m / math.sqrt(3)
-    return F.concat_ws(":", *(index.cast("string") for index in _cube(side)))
+    return F.concat_ws(":", *(index.cast("string") for index in _cube_indexes(side).values()))
+
+
+def _cube_indexes(side: float) -> dict[str, Column]:
+    return {axis: F.floor(metres / side) for axis, metres in zip(CUBE, cartesian_m("lat", "lon"))}
+
+
+def _in_own_cube(points: DataFrame, side: float) -> DataFrame:
+    return points.withColumns(_cube_indexes(side))
 
 
-def _cube(side: float) -> list[Column]:
-    return [F.floor(metres / side) for metres in cartesian_m("lat", "lon")]
+def _in_cubes_within_reach(others: DataFrame, radius_m: float, side: float) -> DataFrame:
+    reach = radius_m + _SLACK_M
+    for axis, metres in zip(CUBE, cartesian_m("other_lat", "other_lon")):
+        indexes = F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))
+        others = others.withColumn(axis, F.explode(indexes))
+    return others
+
+
+def _shortlists(candidates: DataFrame, cube: list[str], shortlist: int) -> DataFrame:
+    """Each cube with its ``_candidates``, unless it has too many and is marked ``_crowded`` instead."""
+    sizes = candidates.groupBy(*cube).agg((F.count("*") > shortlist).alias("_crowded"))
+    listed = F.when(~F.col("_crowded"), F.struct("other_lat", "other_lon", "_target"))
+    return candidates.join(sizes, cube).groupBy(*cube, "_crowded").agg(F.collect_list(listed).alias("_candidates"))
+
+
+def _with_nearest(points: DataFrame, radius_m: float) -> DataFrame:
+    def measured(candidate: Column) -> Column:
+        metres = distance_m("lat", "lon", candidate["other_lat"], candidate["other_lon"])
+        return F.struct(metres.alias("_metres"), candidate["_target"].alias("_target"))
+
+    # Unpacked by a generator, the search is not repeated for the filter and for each label.
+    nearest = F.inline(F.array(F.array_min(F.transform("_candidates", measured))))
+    matched = points.select("*", nearest).where(F.col("_metres") <= radius_m)
+    return matched.select("*", "_target.*").drop("_candidates", "_metres", "_target")
+
+
+def _narrowed(candidates: DataFrame, points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
+    """The candidates of the smaller cubes, of the given side, that hold any of the points.
+
+    One point of such a cube picks its nearest candidate as the favourite. A rival can win elsewhere in the
+    cube only if the line halfway between the two passes within the cube's diagonal of that point.
+    """
+    position = F.struct("lat", "lon")
+    diagonal = math.sqrt(3) * side + _SLACK_M if side > _SLACK_M else 0.0
+    smaller = F.struct(*(index.alias(axis) for axis, index in _cube_indexes(side).items())).alias("_smaller")
+    anchors = points.groupBy(*keys, *CUBE, smaller).agg(
+        F.min(position).alias("_anchor"),
+        F.when(F.min(position) == F.max(position), 0.0).otherwise(diagonal).alias("_diagonal"),
+    )
+    contests = (
+        spread(anchors, *keys, "_smaller")
+        .join(candidates, [*keys, *CUBE])
+        .withColumn("_metres", distance_m("_anchor.lat", "_anchor.lon", "other_lat", "other_lon"))
+    )
+    entry = F.struct("_metres", "_target", "other_lat", "other_lon")
+    favourites = contests.groupBy(*keys, "_smaller").agg(F.min(entry).alias("_favourite"))
+    apart = distance_m("other_lat", "other_lon", "_favourite.other_lat", "_favourite.other_lon")
+    can_win = F.pow("_metres", 2) - F.pow("_favourite._metres", 2) < 2 * F.col("_diagonal") * apart
+    return (
+        contests.join(favourites, [*keys, "_smaller"])
+        .where(can_win | (entry == F.col("_favourite")))
+        .select(*keys, "_smaller.*", "other_lat", "other_lon", "_target")
+    )

@@ -10,7 +10,7 @@ from tramline.functions.measures import sums
 from tramline.functions.timekeys import DAY, UTC, epoch_second
 from tramline.operators.telemetry import roll_up, with_labels, with_service_keys
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, ddl
-from tramline.session import shuffle_width
+from tramline.session import spread
 from tramline.sources import parquet
 from tramline.sources.lake import BY_ARRIVAL, BY_SERVICE_DATE, read_delay_facts, read_reported_fields
 from tramline.sources.scratch import materialize, materialize_counted
@@ -39,12 +39,8 @@ def compact_raw_telemetry(
     shares = before.select(*BY_ARRIVAL, F.ceil(F.col("bytes") / target_bytes).alias("_files"))
     # Dealing by a row's place, not its content, is repeatable on a retry and also spreads equal rows.
     file_number = F.pmod(F.xxhash64("_file", "_row"), F.col("_files"))
-    (
-        source.join(shares, list(BY_ARRIVAL))
-        .repartition(shuffle_width(spark), *BY_ARRIVAL, file_number)
-        .drop("_file", "_bytes", "_row", "_files")
-        .write.parquet(target_path, mode="errorifexists", partitionBy=BY_ARRIVAL)
-    )
+    dealt = spread(source.join(shares, list(BY_ARRIVAL)), *BY_ARRIVAL, file_number)
+    dealt.drop("_file", "_bytes", "_row", "_files").write.parquet(target_path, "errorifexists", BY_ARRIVAL)
 
     after = _partition_sizes(_raw_files(spark, target_path)).withColumnRenamed("files", "files_after")
     expected = before.selectExpr(*BY_ARRIVAL, "files AS files_before", "row_count AS expected_rows")
@@ -81,7 +77,7 @@ def without_reappended_facts(facts: DataFrame) -> DataFrame:
     )
     lots = first_seen.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_TASK))))
     return (
-        lots.repartition(shuffle_width(facts.sparkSession), *content, "left")
+        spread(lots, *content, "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_TASK)))))
         .select(*DELAY_FACTS)
     )

@@ -10,7 +10,7 @@ from tramline.functions.measures import correlation
 from tramline.functions.readings import has_valid_occupancy, has_valid_speed, has_values
 from tramline.operators.ranking import exact_percentiles
 from tramline.routes.trends import daily_delays
-from tramline.session import shuffle_width
+from tramline.session import spread
 
 THRESHOLDS = (0, 60, 120, 180, 300, 600)
 
@@ -86,8 +86,7 @@ def delay_comovement(
     tile = ["feed_id", "block_a", "block_b"]
     side_by_side = F.expr("map_values(map_zip_with(series_a, series_b, (day, a, b) -> struct(a, b)))")
     return (
-        side("a", "b")
-        .repartition(shuffle_width(telemetry.sparkSession), *tile)
+        spread(side("a", "b"), *tile)
         .join(side("b", "a"), tile)
         .where("route_a < route_b")
         .select(*tile, "route_a", "route_b", F.inline(side_by_side).alias("a", "b"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,9 +44,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks to spread work over when its size in bytes says little about its cost."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows by key over the session's full number of shuffle partitions.
+
+    This is for rows that each cause much work, which adaptive execution would otherwise gather into a few
+    tasks because they are few bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.schemas import SNAPSHOT, ddl
-from tramline.session import ship_with_tasks, shuffle_width
+from tramline.session import ship_with_tasks, spread
 from tramline.sources.snapshot_paths import path_keys
 
 ship_with_tasks(__name__)
@@ -63,10 +63,8 @@ def csv_parts(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 
     Every part ends with a whole record and repeats the member's header, so parts need no order.
     """
-    # Archives inflate many times over, so they are spread by number and not by size.
-    spread = archives.repartition(shuffle_width(archives.sparkSession), *ARCHIVE_KEY)
-    cutting = partial(_part_batches, part_bytes=part_bytes)
-    return spread.select(*SNAPSHOT, "file_names", "content").mapInPandas(cutting, ddl(_PART))
+    to_cut = spread(archives, *ARCHIVE_KEY).select(*SNAPSHOT, "file_names", "content")
+    return to_cut.mapInPandas(partial(_part_batches, part_bytes=part_bytes), ddl(_PART))
 
 
 def _member_batches(batches: Iterator[pd.DataFrame], only: frozenset[str] | None) -> Iterator[pd.DataFrame]:

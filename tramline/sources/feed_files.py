@@ -20,6 +20,8 @@ from tramline.sources.snapshot_paths import path_keys
 FILE_KEY = (*SNAPSHOT, "file_name")
 
 _NOT_BLANK = r"[^\x00-\x20]"
+# A byte-order mark, any blank lines, and then the header.
+_UP_TO_HEADER = r"\A\uFEFF?(?:[\x00-\x20]*(?:[\r\n]|\z))?([^\r\n]*)"
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,12 @@ class FeedFiles:
     @classmethod
     def in_table(cls, files: DataFrame) -> "FeedFiles":
         """The files of a table that holds each one's whole text as ``content``."""
-        every_line = F.split(F.regexp_replace("content", "^\ufeff", ""), r"[\r\n]+")
-        split = files.withColumn("lines", F.filter(every_line, lambda line: line.rlike(_NOT_BLANK)))
+        header = F.nullif(F.regexp_extract("content", _UP_TO_HEADER, 1), F.lit(""))
+        body = F.substr("content", F.length(F.regexp_extract("content", _UP_TO_HEADER, 0)) + 1)
+        lines = files.select("file_path", *FILE_KEY, F.explode(F.split(body, r"[\r\n]+")).alias("line"))
         return cls(
-            split.select("file_path", *FILE_KEY, header_names(F.get("lines", 0)).alias("header")),
-            split.selectExpr("file_path", *FILE_KEY, "explode(slice(lines, 2, size(lines))) AS line"),
+            files.select("file_path", *FILE_KEY, header_names(header).alias("header")),
+            lines.where(F.col("line").rlike(_NOT_BLANK)),
         )
 
     def where(self, condition: Column) -> "FeedFiles":
