@@ -146,16 +146,16 @@ def test_snapshot_keys_come_from_either_folder_layout(spark):
             day,
             "trips.txt",
         ),
-        "file:/x/notes/stops.txt": ("", None, ""),
     }
     assert columns(spark, uri=list(paths)).select(*path_keys(F.col("uri")).values()).collect() == list(paths.values())
+    assert evaluate(spark, lambda uri: path_keys(uri)["ingestion_date"], ["file:/x/2024-11-11/stops.txt"]) == [None]
 
 
 def test_distances_on_the_sphere(spark):
     pairs = columns(spark, a=[0.0, 0.0, 90.0], b=[179.5, 0.0, 10.0], c=[0.0, 0.0, 90.0], d=[-179.5, 180.0, -70.0])
-    half_way_round = math.pi * geo.EARTH_RADIUS_M
+    half_circle = math.pi * geo.EARTH_RADIUS_M
     distances = [metres for (metres,) in pairs.select(geo.distance_m(*"abcd")).collect()]
-    assert distances == pytest.approx([half_way_round / 180, half_way_round, 0], abs=1e-6)
+    assert distances == pytest.approx([half_circle / 180, half_circle, 0], abs=1e-6)
 
 
 def test_cell_ids_can_be_undone_at_the_edges_of_the_map(spark):

@@ -6,7 +6,7 @@ WITH points AS (
     QUALIFY row_number() OVER (
         PARTITION BY route_id, vehicle_id, clock_minute ORDER BY event_time DESC, lat DESC, lon DESC
     ) = 1
-), judged AS (
+), flagged AS (
     SELECT route_id, a.hour_start, bool_or(
                a.vehicle_id != b.vehicle_id
                AND 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
@@ -17,5 +17,5 @@ WITH points AS (
 )
 SELECT route_id, hour_start, count(*) AS vehicle_minutes, count(*) FILTER (bunched) AS bunched_minutes,
        bunched_minutes / vehicle_minutes AS pct_bunched
-FROM judged
+FROM flagged
 GROUP BY 1, 2

@@ -6,7 +6,7 @@ reported delay is the time at which it was due to leave, and over many days thos
 timetable's departures.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tramline.fleet.runs import delay_spells
@@ -26,6 +26,7 @@ _SERVICE = ["feed_id", "service_id"]
 _MINUTES_PER_DAY = DAY // MINUTE
 # Fewer points than this are a stray report and show no heading.
 _MIN_RUN_POINTS = 3
+_GOOD_MATCH = 0.75
 
 
 def chronic_trips(
@@ -34,12 +35,14 @@ def chronic_trips(
     calendar: DataFrame,
     time_zone: str = LOCAL_TIME_ZONE,
     tolerance_minutes: int = 3,
+    min_days: int = 3,
 ) -> DataFrame:
-    """One row per departure that was seen on a day on which its route was scheduled to run.
+    """One row per departure seen on ``min_days`` or more, on any of which its route was scheduled to run.
 
     A day is late if the departure's mean delay is not on time. ``service_id`` is the route's service whose
     dates fit the observed ones best, and ``service_match`` that fit, from 0 to 1. The departure is one of
-    that service's ``candidate_trips``; ``trip_id`` names it only where there is just one.
+    that service's ``candidate_trips``. ``trip_id`` names it only where the service has a single trip, which
+    fits this departure well and no other.
     """
     runs = materialize(_due_runs(telemetry, time_zone), "runs")
     days = materialize(_departure_days(runs, tolerance_minutes), "departures")
@@ -50,14 +53,17 @@ def chronic_trips(
         F.avg(late.cast("int")).alias("late_share"),
         F.avg("delay").alias("avg_delay_seconds"),
     )
-    return _with_best_service(record, days, running_trips(trips, calendar)).select(
+    recurring = record.where(F.col("observed_days") >= min_days)
+    claimants = F.count("*").over(Window.partitionBy("route_id", *_SERVICE))
+    is_certain = (F.col("candidate_trips") == 1) & (claimants == 1) & (F.col("service_match") >= _GOOD_MATCH)
+    return _with_best_service(recurring, days, running_trips(trips, calendar)).select(
         "route_id",
         "heading",
         F.expr("format_string('%02d:%02d', minute div 60, minute % 60) AS scheduled_departure"),
         *_SERVICE,
         "service_match",
         "candidate_trips",
-        F.expr("if(candidate_trips = 1, trip_id, NULL) AS trip_id"),
+        F.when(is_certain, F.col("trip_id")).alias("trip_id"),
         "observed_days",
         "late_days",
         "late_share",

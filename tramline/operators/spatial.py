@@ -46,28 +46,25 @@ def nearest_within(
     radius_m: float,
     labels: Sequence[str],
     keys: Sequence[str] = (),
-    shortlist: int = 128,
+    shortlist: int = 64,
 ) -> DataFrame:
     """Each point that has a target within the radius, with the nearest one's ``labels``, the lowest on ties.
 
     Both sides have ``lat`` and ``lon``. Every cube gets a list of its candidates, so a point takes one
-    lookup and no regrouping. A cube with more than ``shortlist`` is cut into smaller ones, each of which
-    keeps only the candidates that can still be nearest there, until all lists are short.
+    lookup and no regrouping. Only where a list would be longer than ``shortlist`` does it take a search.
     """
     spots = targets.groupBy(*keys, F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"))
-    cube, side = [*keys, *CUBE], 2 * radius_m
+    side = 2 * radius_m
     candidates = _in_cubes_within_reach(spots.agg(F.min(F.struct(*labels)).alias("_target")), radius_m, side)
+    listed, crowded = _look_up(points, candidates, keys, side, shortlist)
+    matched = _with_nearest(listed, radius_m)
+    if crowded is None:
+        return matched
 
-    waiting, looked_up = points, []
-    while True:
-        lists, crowded = materialize_counted(_shortlists(candidates, cube, shortlist), "shortlists", F.col("_crowded"))
-        placed = _in_own_cube(waiting, side)
-        looked_up.append(placed.join(lists.where("NOT _crowded"), cube).select(*points.columns, "_candidates"))
-        if not crowded:
-            return _with_nearest(reduce(DataFrame.union, looked_up), radius_m)
-        waiting = materialize(placed.join(lists.where("_crowded"), cube, "left_semi"), "crowded-points")
-        side /= 4
-        candidates = materialize(_narrowed(candidates, waiting, keys, side), "candidates")
+    position = [*keys, "lat", "lon"]
+    searched = _search(crowded.select(*position, *CUBE).distinct(), candidates, keys, side, shortlist)
+    answers = materialize(_with_nearest(searched, radius_m).drop(*CUBE), "nearest")
+    return matched.unionByName(points.join(answers, position))
 
 
 def huddle(radius_m: float) -> Column:
@@ -96,11 +93,33 @@ def _in_cubes_within_reach(others: DataFrame, radius_m: float, side: float) -> D
     return others
 
 
-def _shortlists(candidates: DataFrame, cube: list[str], shortlist: int) -> DataFrame:
-    """Each cube with its ``_candidates``, unless it has too many and is marked ``_crowded`` instead."""
+def _look_up(
+    points: DataFrame, candidates: DataFrame, keys: Sequence[str], side: float, shortlist: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The points with their cube's short list of ``_candidates``, and those in crowded cubes, if any are."""
+    cube = [*keys, *CUBE]
     sizes = candidates.groupBy(*cube).agg((F.count("*") > shortlist).alias("_crowded"))
-    listed = F.when(~F.col("_crowded"), F.struct("other_lat", "other_lon", "_target"))
-    return candidates.join(sizes, cube).groupBy(*cube, "_crowded").agg(F.collect_list(listed).alias("_candidates"))
+    entry = F.when(~F.col("_crowded"), F.struct("other_lat", "other_lon", "_target"))
+    lists, crowded_cubes = materialize_counted(
+        candidates.join(sizes, cube).groupBy(*cube, "_crowded").agg(F.collect_list(entry).alias("_candidates")),
+        "shortlists",
+        F.col("_crowded"),
+    )
+    placed = _in_own_cube(points, side)
+    listed = placed.join(lists.where("NOT _crowded"), cube).select(*points.columns, "_candidates")
+    return listed, placed.join(lists.where("_crowded"), cube, "left_semi") if crowded_cubes else None
+
+
+def _search(positions: DataFrame, candidates: DataFrame, keys: Sequence[str], side: float, shortlist: int) -> DataFrame:
+    """Cut crowded cubes into ever smaller ones until each position has a short list of ``_candidates``."""
+    found = []
+    while positions is not None:
+        side /= 4
+        positions = materialize(positions, "crowded")
+        candidates = materialize(_narrowed(candidates, positions, keys, side), "candidates")
+        listed, positions = _look_up(positions, candidates, keys, side, shortlist)
+        found.append(listed)
+    return reduce(DataFrame.union, found)
 
 
 def _with_nearest(points: DataFrame, radius_m: float) -> DataFrame:

@@ -39,8 +39,8 @@ def chronic_routes(
         (F.sum("bad") / F.sum("days")).alias("bad_share"),
         F.max("bad").alias("longest_bad_streak"),
     )
-    judged = materialize(routes.withColumn("is_chronic", is_chronic("rated_days", "bad_share")), "routes")
-    return with_dense_rank(judged, "bad_share", "delay_rank")
+    flagged = materialize(routes.withColumn("is_chronic", is_chronic("rated_days", "bad_share")), "routes")
+    return with_dense_rank(flagged, "bad_share", "delay_rank")
 
 
 def worst_routes(telemetry: DataFrame, places: int = 5, min_observations: int = 10) -> DataFrame:

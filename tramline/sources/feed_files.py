@@ -51,16 +51,16 @@ class FeedFiles:
             first_date.isoformat(), last_date.isoformat()
         )
 
-        def located(scan: DataFrame, *columns: str) -> DataFrame:
+        def located(scan: DataFrame, column: str) -> DataFrame:
             # The keys depend on the path alone, so filters on them skip files unopened.
-            return scan.selectExpr("_metadata.file_path", *columns).withColumns(keys).where(wanted)
+            return scan.selectExpr("_metadata.file_path", column).withColumns(keys).where(wanted)
 
         text = spark.read.text(root, recursiveFileLookup=True)
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
         records = spark.read.csv(
             root, schema="line string", sep="\n", quote="", header=True, recursiveFileLookup=True
         )
-        headers = _first_lines(located(text, "value", "_metadata.file_block_start"))
+        headers = _first_lines(located(text.where("_metadata.file_block_start = 0"), "value"))
         return cls(materialize(headers, "headers"), located(records, "line"))
 
     @classmethod
@@ -135,9 +135,9 @@ def _lower_case_header() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
 
-def _first_lines(text: DataFrame) -> DataFrame:
-    # A task reads the lines of a block in order, so the block's offset and a row counter order the file.
-    placed = text.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+def _first_lines(first_blocks: DataFrame) -> DataFrame:
+    # One task reads the lines of a block in order, so a row counter finds the first.
+    placed = first_blocks.withColumn("place", F.monotonically_increasing_id())
     first = F.min_by("value", F.when(F.col("value").rlike(_NOT_BLANK), F.col("place")))
     return (
         placed.groupBy("file_path")

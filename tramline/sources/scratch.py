@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tramline.sources import storage
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach."""
@@ -18,10 +20,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and return them as a scan of the stored result."""
+    """Compute the rows once and return them as a scan of the result, which lasts as long as the application."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    storage.delete_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

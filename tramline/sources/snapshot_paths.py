@@ -8,18 +8,23 @@ the folder above the dates lends the feed its name.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PATH = r"/(?:feed_id=)?([^/]*)/ingestion_date=([^/]+)/(?:file_name=)?([^/]+)(?:/part-[^/]+)?$"
+_DATE_FOLDER = "/ingestion_date="
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def path_keys(uri: Column) -> dict[str, Column]:
-    """``feed_id``, ``ingestion_date`` and ``file_name`` of a file; the date is null for any other path."""
-    # The URI escapes the folder name, which in turn escapes the id.
-    feed = _unescape(_unescape(F.regexp_extract(uri, _PATH, 1)))
+    """``feed_id``, ``ingestion_date`` and ``file_name`` of a file; the date is null for any other path.
+
+    Filters on date and name are checked again on every line of a file, so these two use no pattern.
+    """
+    feed_folder = F.substring_index(F.substring_index(uri, _DATE_FOLDER, 1), "/", -1)
+    below_feed = F.substring_index(uri, _DATE_FOLDER, -1)
+    name = F.substring_index(F.substring_index(below_feed, "/", 2), "/", -1)
     return {
-        "feed_id": F.replace(feed, F.lit(_EMPTY_PARTITION)),
-        "ingestion_date": F.regexp_extract(uri, _PATH, 2).try_cast("date"),
-        "file_name": F.regexp_extract(uri, _PATH, 3),
+        # The URI escapes the folder name, which in turn escapes the id.
+        "feed_id": _unescape(_unescape(F.regexp_replace(feed_folder, f"^feed_id=({_EMPTY_PARTITION}$)?", ""))),
+        "ingestion_date": F.substring_index(below_feed, "/", 1).try_cast("date"),
+        "file_name": F.substring_index(name, "file_name=", -1),
     }
 
 

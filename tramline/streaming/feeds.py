@@ -38,14 +38,14 @@ def start_feed_watch(
 
     def add(members: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("feed_id"), buckets)
-        arrived = _judge_downloads(members).withColumn("bucket", bucket)
+        arrived = _download_statuses(members).withColumn("bucket", bucket)
         touched = table.partitions_of(members.withColumn("bucket", bucket))
         table.update(members.sparkSession, touched, batch_id, lambda stored: _per_feed(with_stored(arrived, stored)))
 
     return start(for_each_batch(list_members(archives, only=GTFS_FILES), add), checkpoint, interval)
 
 
-def _judge_downloads(members: DataFrame) -> DataFrame:
+def _download_statuses(members: DataFrame) -> DataFrame:
     downloads = members.groupBy(*ARCHIVE_KEY, "readable").agg((F.count("member") == len(GTFS_FILES)).alias("usable"))
     return downloads.selectExpr(
         "feed_id",

@@ -142,7 +142,7 @@ def start_deviations(
     """Keep each route's live hourly delay next to its baseline for that hour of day.
 
     The baseline is computed on the first start and kept with the checkpoint, so that all rows of the table
-    are judged by the same one.
+    are compared with the same one.
     """
     table = deviation_table(path)
     keys = (*ROUTE_HOUR, "hour_start")
