@@ -86,6 +86,23 @@ def test_an_incomplete_snapshot_is_reported_and_the_last_good_one_kept(spark, ra
     assert {row.ingestion_date for row in schedules.read_all_curated(spark, curated).collect()} == {MONDAY}
 
 
+def test_a_daily_run_reads_old_snapshots_only_when_a_feed_needs_them(spark, raw, curated):
+    def curate_wednesday():
+        faults = schedules.curate_schedules(spark, raw, curated, new_since=WEDNESDAY)
+        current = schedules.read_curated(spark, curated, "routes").select("feed_id", "ingestion_date")
+        return dict(current.collect()), {row.ingestion_date for row in faults.collect()}
+
+    put(raw, "metro", MONDAY, FEED)
+    put(raw, "ferry", MONDAY, {"stops.txt": "faulty"})
+    put(raw, "ferry", TUESDAY, FEED)
+    assert curate_wednesday() == ({"metro": MONDAY, "ferry": TUESDAY}, {MONDAY})
+    put(raw, "metro", WEDNESDAY, FEED)
+    curate_wednesday()
+    assert curate_wednesday() == ({"metro": WEDNESDAY, "ferry": TUESDAY}, set())
+    put(raw, "metro", WEDNESDAY, {"stops.txt": "faulty"})
+    assert curate_wednesday() == ({"metro": MONDAY, "ferry": TUESDAY}, {MONDAY, WEDNESDAY})
+
+
 def test_a_lake_of_one_feed_can_be_curated_as_text(spark, raw, curated):
     put(raw, "", MONDAY, FEED)
     schedules.curate_schedules(spark, raw, curated, typed=False)
@@ -114,8 +131,8 @@ def test_scanning_skips_and_reports_files_that_lack_a_column(spark, raw):
 
 def test_a_large_member_lands_in_parts_and_a_new_download_replaces_only_its_own_files(spark, raw):
     def stop_ids():
-        records = FeedFiles.in_folder(spark, raw, first_date=TUESDAY).records("stops.txt", ["stop_id"])
-        return sorted(row.stop_id for row in records.collect())
+        records = FeedFiles.in_folder(spark, raw).records("stops.txt", ["stop_id"]).collect()
+        return sorted(row.stop_id for row in records if row[:2] == ("", TUESDAY))
 
     many = [f" é{number:04} " for number in range(500)]
     large = zip_of({**FEED, "stops.txt": "\r\n".join(["\ufeffstop_id", *many])})

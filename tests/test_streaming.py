@@ -99,7 +99,7 @@ def test_live_table_survives_disorder_restarts_and_crashes(spark, topic, monkeyp
     assert_same_rows(table(topic.path).read(spark).select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("query", [queries.stream_status_changes, queries.stream_delay_recovery])
+@pytest.mark.parametrize("query", [queries.stream_dedup, queries.stream_status_changes, queries.stream_delay_recovery])
 def test_short_periods_change_no_result(spark, topic, awkward_dir, query):
     job, table = LIVE_TABLES[query]
     for lot in shuffled_lots(awkward_dir, lots=2):

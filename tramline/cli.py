@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("topic")
     feeds = command("feeds", _feeds, lake)
     feeds.add_argument("archives", help="a folder of <feed>/ingestion_date=<date>/<name>.zip")
-    feeds.add_argument("--since", type=date.fromisoformat, default=date.min, help="land only later downloads")
+    feeds.add_argument("--since", type=date.fromisoformat, help="the first date with downloads that are new")
     command("curate", _curate, lake).add_argument("--up-to", type=date.fromisoformat, default=date.max)
     report = command("report", _report)
     report.add_argument("query", choices=all_queries(), metavar="query", help="one of: %(choices)s")

@@ -64,9 +64,14 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
 
 
+def varies(column: str) -> Column:
+    """Whether a group has different values. Merged from several tasks, a constant's variance is not quite 0."""
+    return F.min(column) < F.max(column)
+
+
 def correlation(x: str, y: str) -> Column:
-    """Pearson's coefficient; null where a side is constant, for which Spark's ``corr`` raises an error."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """Pearson's coefficient of two non-null columns; null where either is constant."""
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def _total_aggregates(rules: DelayRules) -> dict[str, Column]:

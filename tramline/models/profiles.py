@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.measures import MEASURES, measures
+from tramline.functions.measures import MEASURES, measures, varies
 from tramline.functions.readings import has_values
 from tramline.sources.scratch import materialize_counted
 
@@ -33,7 +33,8 @@ def profile_clusters(
 
 
 def _standardised(profiles: DataFrame) -> Column:
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
+    aggregates = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in MEASURES]
+    moments = profiles.agg(*aggregates).first()
     scores = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(MEASURES, moments)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramline.functions.measures import varies
 from tramline.functions.readings import has_valid_occupancy, has_valid_speed
 from tramline.functions.timekeys import is_weekend
 from tramline.operators.telemetry import timed_observations
@@ -51,12 +52,14 @@ def _on_the_dial(function: Callable[[float], float]) -> Column:
 
 def _moments(rows: DataFrame, columns: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    count, means, covariances = rows.agg(
+    count, means, varying, covariances = rows.agg(
         F.count("*"),
         F.array(*map(F.avg, columns)),
+        F.array(*map(varies, columns)),
         F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)),
     ).first()
     matrix = np.zeros((len(columns), len(columns)))
     for (i, j), value in zip(pairs, covariances):
-        matrix[i, j] = matrix[j, i] = value
+        if varying[i] and varying[j]:
+            matrix[i, j] = matrix[j, i] = value
     return count, np.array(means, dtype=float), matrix

@@ -12,9 +12,9 @@ from tramline.operators.snapshots import newest_snapshots
 from tramline.quality.schedules import check_snapshots
 from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
 from tramline.session import run_together
-from tramline.sources import parquet
+from tramline.sources import parquet, versions
 from tramline.sources.archives import ARCHIVE_KEY, PART_BYTES, csv_parts, list_members, read_archives
-from tramline.sources.feed_files import FILE_KEY, FeedFiles
+from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
 from tramline.sources.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
@@ -50,39 +50,58 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
 
 
 def curate_schedules(
-    spark: SparkSession, raw_root: str, curated_root: str, up_to: date = date.max, typed: bool = True
+    spark: SparkSession,
+    raw_root: str,
+    curated_root: str,
+    up_to: date = date.max,
+    new_since: date | None = None,
+    typed: bool = True,
 ) -> DataFrame:
     """Replace the curated tables by each feed's newest complete snapshot on or before ``up_to``.
 
     All headers are checked before anything is written, so a feed's four tables always come from one
-    snapshot, and a faulty download leaves the feed on its last good one. With ``typed`` off, numbers and
-    flags stay text. Returns the files that keep a snapshot from being complete, with what they lack.
+    snapshot, and a faulty download leaves the feed on its last good one. If nothing dated before
+    ``new_since`` has landed since the last run, passing it spares reading all history again. With ``typed``
+    off, numbers and flags stay text. Returns the files that keep a snapshot from being complete.
     """
-    files = FeedFiles.in_folder(spark, raw_root, last_date=up_to)
+    choices_path = f"{curated_root}/snapshots"
+    day = F.col("ingestion_date")
+    in_question = day <= up_to.isoformat()
+    last_choices = versions.read_latest(spark, choices_path, SNAPSHOT)
+    if new_since is not None and not last_choices.isEmpty():
+        in_question &= (day >= new_since.isoformat()) | on_dates_of(last_choices)
+
+    files = FeedFiles.in_folder(spark, raw_root, in_question)
     is_faulty = F.col("status") != "OK"
     checks, faulty = materialize_counted(check_snapshots(files.headers), "snapshot-checks", is_faulty)
+    choices = newest_snapshots(checks.where("snapshot_complete"))
+    if new_since is not None and _has_fallen_back(choices, last_choices):
+        return curate_schedules(spark, raw_root, curated_root, up_to, typed=typed)
     if faulty:
         log.warning("passed over incomplete snapshots: %d files are missing or lack columns", faulty)
 
-    chosen = files.of_snapshots(newest_snapshots(checks.where("snapshot_complete")))
-    run_together(spark, *(partial(_curate_table, chosen, table, curated_root, typed) for table in GTFS_TABLES))
+    chosen = files.of_snapshots(choices)
+    writes = [partial(_curate_table, chosen, table, curated_root, typed) for table in GTFS_TABLES]
+    run_together(spark, *writes, partial(versions.publish, choices, choices_path))
     return checks.where(is_faulty).select(*FILE_KEY, "status", "missing_columns")
 
 
 def ingest_feeds(
-    spark: SparkSession, archive_root: str, raw_root: str, curated_root: str, first_date: date = date.min
+    spark: SparkSession, archive_root: str, raw_root: str, curated_root: str, since: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Land the archives downloaded since ``first_date``, then curate all that has landed.
+    """Land all archives, or those dated ``since`` a day, and bring the curated tables up to date.
 
     Returns the reports of :func:`land_archives` and :func:`curate_schedules`.
     """
-    archives = read_archives(spark, archive_root).where(F.col("ingestion_date") >= first_date.isoformat())
-    return land_archives(archives, raw_root), curate_schedules(spark, raw_root, curated_root)
+    archives = read_archives(spark, archive_root)
+    if since is not None:
+        archives = archives.where(F.col("ingestion_date") >= since.isoformat())
+    return land_archives(archives, raw_root), curate_schedules(spark, raw_root, curated_root, new_since=since)
 
 
 def scan_snapshots(spark: SparkSession, raw_root: str, file_name: str) -> tuple[DataFrame, DataFrame]:
     """One schedule file across all snapshots, untyped, and the files skipped for their ``missing_columns``."""
-    files = FeedFiles.in_folder(spark, raw_root, [file_name])
+    files = FeedFiles.in_folder(spark, raw_root, F.col("file_name") == file_name)
     columns = list(GTFS_FILES[file_name])
     skipped = files.lacking(file_name, columns)
     if skipped_files := skipped.count():
@@ -122,6 +141,12 @@ def load_calendar_history(records: DataFrame, history_root: str) -> None:
     parquet.replace_partitions(to_curated(records, "calendar"), f"{history_root}/calendar", BY_SNAPSHOT_DATE)
 
 
+def _has_fallen_back(choices: DataFrame, last_choices: DataFrame) -> bool:
+    """Whether a feed has lost its snapshot, say to a bad second download, so that older ones matter again."""
+    compared = last_choices.toDF("feed_id", "last_date").join(choices, "feed_id", "left")
+    return not compared.where("ingestion_date IS NULL OR ingestion_date < last_date").isEmpty()
+
+
 def _curate_table(files: FeedFiles, table: str, curated_root: str, typed: bool) -> None:
     records = files.records(f"{table}.txt", list(GTFS_TABLES[table]))
     write_curated(to_curated(records, table, typed), curated_root, table)

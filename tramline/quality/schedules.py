@@ -16,26 +16,20 @@ def check_snapshots(headers: DataFrame, *extra: Column) -> DataFrame:
     ``status`` is MISSING_FILE, MISSING_COLUMNS or OK, and ``snapshot_complete`` says that all four are OK.
     ``extra`` are further aggregates over a file's parts.
     """
-    required = F.create_map(*(F.lit(item) for name, schema in GTFS_FILES.items() for item in (name, sorted(schema))))
-    present = (
-        headers.withColumn("lacks", F.array_join(missing_columns(F.try_element_at(required, "file_name")), ","))
-        .groupBy(*FILE_KEY)
-        .agg(F.max("lacks").alias("lacks"), *extra)
-    )
-    measured = present.columns[len(FILE_KEY) :]
-    # Every file speaks for all four of its snapshot, and has something to say about itself only.
-    needed = (
-        present.withColumn("needed", F.explode(F.lit(list(GTFS_FILES))))
-        .groupBy(*SNAPSHOT, "needed")
-        .agg(*(F.expr(f"max({column}) FILTER (WHERE file_name = needed) AS {column}") for column in measured))
+    names = (F.lit(item) for name, schema in GTFS_FILES.items() for item in (name, sorted(schema)))
+    required = F.try_element_at(F.create_map(*names), "file_name")
+    present = headers.groupBy(*FILE_KEY).agg(F.max(F.array_join(missing_columns(required), ",")).alias("lacks"), *extra)
+    needed = headers.select(*SNAPSHOT).distinct().withColumn("file_name", F.explode(F.lit(list(GTFS_FILES))))
+
+    lacks = F.col("lacks")
+    status = F.when(lacks.isNull(), "MISSING_FILE").when(lacks != "", "MISSING_COLUMNS").otherwise("OK")
+    return needed.join(present, list(FILE_KEY), "left").select(
+        *FILE_KEY,
+        status.alias("status"),
+        F.when(lacks != "", lacks).alias("missing_columns"),
+        *present.drop(*FILE_KEY, "lacks").columns,
+        F.every(status == "OK").over(Window.partitionBy(*SNAPSHOT)).alias("snapshot_complete"),
     )
-    return needed.selectExpr(
-        *SNAPSHOT,
-        "needed AS file_name",
-        "CASE WHEN lacks IS NULL THEN 'MISSING_FILE' WHEN lacks = '' THEN 'OK' ELSE 'MISSING_COLUMNS' END AS status",
-        "nullif(lacks, '') AS missing_columns",
-        *measured[1:],
-    ).withColumn("snapshot_complete", F.expr("every(status = 'OK')").over(Window.partitionBy(*SNAPSHOT)))
 
 
 def validate_snapshots(files: FeedFiles) -> DataFrame:
@@ -65,17 +59,22 @@ def integrity_violations(routes: DataFrame, stops: DataFrame, trips: DataFrame,
         .groupBy(*SNAPSHOT, "target", "id")
         .agg(F.expr("count_if(is_key) AS listed"), F.expr("count_if(NOT is_key) AS used"))
     )
-    dangling = "(id IS NULL OR listed = 0)"
-    # Per rule: the table at fault, when the rule is broken, and which count gives the offending records.
-    rules = {
-        "NULL_KEY": ("target", "id IS NULL", "listed"),
-        "DUPLICATE_KEY": ("target", "id IS NOT NULL AND listed > 1", "listed"),
-        "UNKNOWN_ROUTE": ("'trips'", f"target = 'routes' AND {dangling}", "used"),
-        "UNKNOWN_SERVICE": ("'trips'", f"target = 'calendar' AND {dangling}", "used"),
-        "NO_TRIPS": ("'routes'", "target = 'routes' AND id IS NOT NULL AND used = 0", "listed"),
-    }
-    findings = ", ".join(
-        f"({table} AS table_name, '{rule}' AS rule, id AS offending_id, if({broken}, {count}, 0) AS records)"
-        for rule, (table, broken, count) in rules.items()
+    target, listed, used, has_id = F.col("target"), F.col("listed"), F.col("used"), F.col("id").isNotNull()
+    dangling = ~has_id | (listed == 0)
+    findings = F.array(
+        _finding("NULL_KEY", target, ~has_id, listed),
+        _finding("DUPLICATE_KEY", target, has_id & (listed > 1), listed),
+        _finding("UNKNOWN_ROUTE", "trips", (target == "routes") & dangling, used),
+        _finding("UNKNOWN_SERVICE", "trips", (target == "calendar") & dangling, used),
+        _finding("NO_TRIPS", "routes", (target == "routes") & has_id & (used == 0), listed),
+    )
+    return counts.select(*SNAPSHOT, F.inline(findings)).where("records > 0")
+
+
+def _finding(rule: str, table: Column | str, is_broken: Column, records: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(rule).alias("rule"),
+        F.col("id").alias("offending_id"),
+        F.when(is_broken, records).alias("records"),
     )
-    return counts.selectExpr(*SNAPSHOT, f"inline(array({findings}))").where("records > 0")

@@ -5,15 +5,15 @@ order differs. Here the lines of all files are scanned at once and joined to a s
 file has to fit into one task, and the number of Spark jobs does not grow with the number of files.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import field_value, header_names, split_record
 from tramline.schemas import GTFS_FILES, SNAPSHOT
+from tramline.sources.parquet import distinct_partitions, in_partitions
 from tramline.sources.scratch import materialize
 from tramline.sources.snapshot_paths import path_keys
 
@@ -37,31 +37,23 @@ class FeedFiles:
     lines: DataFrame
 
     @classmethod
-    def in_folder(
-        cls,
-        spark: SparkSession,
-        root: str,
-        file_names: Collection[str] = tuple(GTFS_FILES),
-        first_date: date = date.min,
-        last_date: date = date.max,
-    ) -> "FeedFiles":
-        """The files below dated snapshot folders. One of zero bytes counts as absent."""
+    def in_folder(cls, spark: SparkSession, root: str, only: Column | None = None) -> "FeedFiles":
+        """The schedule files below dated snapshot folders, or ``only`` those whose keys meet a condition.
+
+        The keys come from the path, so other files are not opened. A file of zero bytes counts as absent.
+        """
         keys = path_keys(F.col("file_path"))
-        wanted = F.col("file_name").isin(*file_names) & F.col("ingestion_date").between(
-            first_date.isoformat(), last_date.isoformat()
-        )
+        wanted = F.col("file_name").isin(*GTFS_FILES) & F.col("ingestion_date").isNotNull()
+        if only is not None:
+            wanted &= only
 
-        def located(scan: DataFrame, column: str) -> DataFrame:
-            # The keys depend on the path alone, so filters on them skip files unopened.
-            return scan.selectExpr("_metadata.file_path", column).withColumns(keys).where(wanted)
+        def located(scan: DataFrame) -> DataFrame:
+            return scan.select("_metadata.file_path", F.col("value").alias("line")).withColumns(keys).where(wanted)
 
-        text = spark.read.text(root, recursiveFileLookup=True)
+        first_blocks = spark.read.text(root, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
-        records = spark.read.csv(
-            root, schema="line string", sep="\n", quote="", header=True, recursiveFileLookup=True
-        )
-        headers = _first_lines(located(text.where("_metadata.file_block_start = 0"), "value"))
-        return cls(materialize(headers, "headers"), located(records, "line"))
+        records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
+        return cls(materialize(_headers(located(first_blocks)), "headers"), located(records))
 
     @classmethod
     def in_table(cls, files: DataFrame) -> "FeedFiles":
@@ -79,9 +71,8 @@ class FeedFiles:
         return FeedFiles(self.headers.where(condition), self.lines.where(condition))
 
     def of_snapshots(self, snapshots: DataFrame) -> "FeedFiles":
-        """The files of the listed snapshots. Only their distinct dates are collected, to prune the scan."""
-        dates = [row.ingestion_date for row in snapshots.select("ingestion_date").distinct().collect()]
-        dated = self.where(F.col("ingestion_date").isin(dates))
+        """The files of the listed snapshots."""
+        dated = self.where(on_dates_of(snapshots))
         return FeedFiles(dated.headers.join(snapshots, list(SNAPSHOT), "left_semi"), dated.lines)
 
     def records(self, file_name: str, columns: Sequence[str]) -> DataFrame:
@@ -126,6 +117,11 @@ class FeedFiles:
         )
 
 
+def on_dates_of(snapshots: DataFrame) -> Column:
+    """A filter that skips the files of all dates on which none of the snapshots was taken."""
+    return in_partitions("ingestion_date", distinct_partitions(snapshots, "ingestion_date"))
+
+
 def missing_columns(required: Column) -> Column:
     """Those of the required lower-case names that a row's ``header`` lacks."""
     return F.coalesce(F.array_except(required, _lower_case_header()), required)
@@ -135,10 +131,10 @@ def _lower_case_header() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
 
-def _first_lines(first_blocks: DataFrame) -> DataFrame:
+def _headers(first_blocks: DataFrame) -> DataFrame:
     # One task reads the lines of a block in order, so a row counter finds the first.
     placed = first_blocks.withColumn("place", F.monotonically_increasing_id())
-    first = F.min_by("value", F.when(F.col("value").rlike(_NOT_BLANK), F.col("place")))
+    first = F.min_by("line", F.when(F.col("line").rlike(_NOT_BLANK), F.col("place")))
     return (
         placed.groupBy("file_path")
         .agg(first.alias("line"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.readings import has_values
-from tramline.functions.timekeys import run_time, service_date
+from tramline.functions.timekeys import DAY, period_number, run_time, service_date
 from tramline.operators.snapshots import ROUTE_DETAILS, route_directory
 from tramline.operators.telemetry import Labels, parse_messages, with_arrival_keys, with_labels
 from tramline.quality.messages import OK, with_verdicts
@@ -112,17 +112,22 @@ def start_quarantine(
 
 
 def deduplicated_table(path: str) -> LiveTable:
-    schema = {**MESSAGE, "event_time": "timestamp", "service_date": "date", "batch_id": "bigint"}
-    return LiveTable(path, schema, "service_date")
+    return LiveTable(path, {**MESSAGE, "event_time": "timestamp", "period": "bigint", "batch_id": "bigint"}, "period")
 
 
 def start_deduplication(
-    spark: SparkSession, source: MessageSource, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+    spark: SparkSession,
+    source: MessageSource,
+    path: str,
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    period_seconds: int = DAY,
 ) -> StreamingQuery:
     """Append each observation once, however much later it is resent.
 
-    A resend has the event date of its original, so only the stored rows of a batch's own dates are
-    consulted. Messages without a vehicle or a time cannot be told apart and are all kept.
+    Messages without a vehicle or a time cannot be told apart and are all kept. A resend has the event time
+    of its original, so a batch consults only the stored rows of its own periods. Shorter ones mean less to
+    read and more files; their length must stay the same for the life of the table.
     """
     table = deduplicated_table(path)
 
@@ -132,13 +137,13 @@ def start_deduplication(
         reading = F.struct(*batch.columns).alias("reading")
         arrived = batch.where(identified).select(reading).distinct()
         stored = table.read(batch.sparkSession, table.partitions_of(batch.where(identified)))
-        # The semi-join comes first so that Spark can broadcast a small batch and not shuffle the stored days.
+        # The semi-join comes first so that Spark can broadcast a small batch and not shuffle the stored rows.
         resent = stored.where(F.col("batch_id") < batch_id).select(reading).join(arrived, "reading", "left_semi")
         unseen = arrived.join(resent, "reading", "left_anti").select("reading.*")
         table.append(unseen.unionByName(batch.where(~identified)), batch_id)
 
     def sink(messages: DataFrame) -> DataStreamWriter:
-        event_date = service_date(F.col("event_time")).alias("service_date")
-        return for_each_batch(parse_messages(messages).select(*MESSAGE, "event_time", event_date), append_unseen)
+        period = period_number(F.unix_seconds("event_time"), period_seconds).alias("period")
+        return for_each_batch(parse_messages(messages).select(*MESSAGE, "event_time", period), append_unseen)
 
     return subscribe(spark, source, sink, checkpoint, interval)

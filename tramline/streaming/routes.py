@@ -90,12 +90,11 @@ def start_alerts(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sliding = F.window("event_time", f"{rule.window_seconds} seconds", f"{slide_seconds} seconds")
-        windowed = batch.where(has_values("route_id", "event_time")).withColumn("window", sliding).withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "epoch_day": period_number(F.unix_seconds("window.start"), DAY),
-            }
+        windowed = (
+            batch.where(has_values("route_id", "event_time"))
+            .select("route_id", "delay_seconds", sliding)
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+            .withColumn("epoch_day", period_number(F.unix_seconds("window_start"), DAY))
         )
         arrived = windowed.groupBy(*keys).agg(*severity_totals())
 

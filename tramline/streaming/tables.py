@@ -60,11 +60,7 @@ class LiveTable:
                 parquet.blank_partition(spark, self.path, self.schema, self.partition, value)
 
     def update(
-        self,
-        spark: SparkSession,
-        partitions: Partitions,
-        batch_id: int,
-        merge: Callable[[DataFrame], DataFrame],
+        self, spark: SparkSession, partitions: Partitions, batch_id: int, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace some partitions by what ``merge`` makes of their stored rows.
 

@@ -6,7 +6,7 @@ of those vehicles that a batch touches. Shorter periods mean less to read per ba
 length must stay the same for the life of the checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,15 +77,15 @@ def start_status_changes(
             return with_stored(arrived, stored).groupBy(*_KEYS).agg(*latest)
 
         closings.update(session, closings.partitions_of(reports), batch_id, close)
-        stale = _stale_periods(closings.read(session).join(reports, "vehicle_id", "left_semi"), batch_id)
+        heard = reports.select("vehicle_id").distinct()
+        stale = _stale_periods(closings.read(session).join(heard, "vehicle_id", "left_semi"), batch_id)
         periods = changes.partitions_of(stale)
-        fresh = _status_changes(log.read(session, periods), stale)
-        changes.update(
-            session,
-            periods,
-            batch_id,
-            lambda stored: with_stored(fresh, stored.join(stale, _VEHICLE_PERIOD, "left_anti")),
-        )
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            still_valid = stored.join(stale, _VEHICLE_PERIOD, "left_anti")
+            return with_stored(_status_changes(log.read(session, periods), stale), still_valid)
+
+        changes.update(session, periods, batch_id, rewrite)
 
     sink = parsed_batches(["vehicle_id", "timestamp", "event_time", *_READING], add)
     return subscribe(spark, source, sink, checkpoint, interval)
@@ -180,7 +180,7 @@ def _waits(severe: DataFrame, on_time: DataFrame, horizon: int) -> DataFrame:
         F.expr("any(severe) AS severe"), F.expr("if(every(severe), NULL, timestamp) AS on_time_second")
     )
 
-    def wait(window: WindowSpec) -> dict:
+    def wait(window: WindowSpec) -> dict[str, Column]:
         return {"wait": F.expr("lead(on_time_second) IGNORE NULLS").over(window) - F.col("timestamp")}
 
     return (
