@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,23 @@ from tests.rows import write_data_folder
 from tramline.session import local_session
 from tramline.sources.dataset import TABLES
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the selected cases of a ``concurrent`` test together. One small Spark job leaves most cores idle."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **(shared | case.callspec.params))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +35,7 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # On small data the JVM's optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("FATAL")
@@ -50,3 +70,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}

@@ -91,10 +91,12 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(folder: str | Path, table: str, rows: Iterable[Mapping]) -> None:
+def deliver(folder: str | Path, table: str, rows: Iterable[Mapping]) -> Path:
     """Add one more Parquet file to a folder."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder, f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(to_arrow(table, rows), file)
+    return file
 
 
 def data_files(folder: str | Path) -> set[Path]:

@@ -45,6 +45,9 @@ def test_schedule_commands(spark, tmp_path):
     put(f"{tmp_path}/inbox", "metro", MONDAY, {"schedule.zip": zip_of(FEED)})
     main(["feeds", lake.root, f"{tmp_path}/inbox"], spark)
     assert read_all_curated(spark, lake.schedules).count() == 4
+    main(["watch-feeds", lake.root, f"{tmp_path}/inbox", "--once"], spark)
+    (status,) = spark.read.parquet(lake.analytics("live_feeds")).collect()
+    assert (status.feed_id, status.usable_date, status.is_stale) == ("metro", MONDAY, False)
 
 
 def test_a_report_can_be_stored(spark, tmp_path, sample_dir):

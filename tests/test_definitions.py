@@ -19,15 +19,17 @@ QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if has_sql_definition(query) and name not in ESTIMATED]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.concurrent
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_returns_what_its_definition_states(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_returns_what_its_definition_states(spark, data_dirs, name, data):
+    data_dir = data_dirs[data]
     expected = defined_result(QUERIES[name], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, data_dir).drop(*UNSTATED.get(name, [])), expected)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_handles_empty_tables(spark, empty_dir, name):
     expected = [("MEAN", "ALL", 0, None)] if name == "delay_attribution" else []

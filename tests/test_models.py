@@ -23,9 +23,8 @@ from tramline.sources.dataset import load_telemetry, table_path
 SPLIT = epoch_second(SPLIT_DATE)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def on_sample_and_awkward_data(test):
+    return pytest.mark.concurrent(pytest.mark.parametrize("data", ["sample", "awkward"])(test))
 
 
 def timed_rows(data_dir: str, *required: str) -> pd.DataFrame:
@@ -45,7 +44,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_attribution_equals_backfitting_row_by_row(spark, data_dir):
+@on_sample_and_awkward_data
+def test_attribution_equals_backfitting_row_by_row(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = timed_rows(data_dir, "vehicle_id", "route_id", "delay_seconds")
     levels = {"ROUTE": rows["route_id"], "VEHICLE": rows["vehicle_id"], "HOUR": rows["hour"].map("{:02}".format)}
     mean = rows["delay_seconds"].mean()
@@ -63,7 +64,9 @@ def test_attribution_equals_backfitting_row_by_row(spark, data_dir):
         assert tuple(figures) == pytest.approx(expected[factor, level], rel=1e-9, abs=1e-7)
 
 
-def test_regression_equals_least_squares_on_the_rows(spark, data_dir):
+@on_sample_and_awkward_data
+def test_regression_equals_least_squares_on_the_rows(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = timed_rows(data_dir, "delay_seconds").query("0 <= speed_kmh <= 80 and 0 <= occupancy <= 50")
     angle = 2 * np.pi * rows["hour"] / 24
     design = rows[["speed_kmh", "occupancy"]].assign(
@@ -75,6 +78,7 @@ def test_regression_equals_least_squares_on_the_rows(spark, data_dir):
     assert found == {term: pytest.approx((value, len(rows), r_squared)) for term, value in zip(design, coefficients)}
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("slope", "r_squared"), [(3, pytest.approx(1)), (0, None)])
 def test_regression_with_collinear_and_constant_terms(spark, slope, r_squared):
     rows = [report(speed_kmh=value, occupancy=value, delay_seconds=7 + slope * value) for value in range(20)]
@@ -83,7 +87,9 @@ def test_regression_with_collinear_and_constant_terms(spark, slope, r_squared):
     assert (fit["intercept"].coefficient, fit["intercept"].r_squared) == (pytest.approx(7), r_squared)
 
 
-def test_forecast_returns_every_later_case_with_its_baseline(spark, data_dir):
+@on_sample_and_awkward_data
+def test_forecast_returns_every_later_case_with_its_baseline(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = timed_rows(data_dir, "route_id", "delay_seconds")
     hours = rows.groupby(["route_id", rows["timestamp"] // HOUR * HOUR])["delay_seconds"].agg(["size", "mean"])
     cases = hours[hours["size"] >= 5].reset_index()
@@ -121,7 +127,9 @@ def test_early_warning_is_calibrated_and_ranks_as_well_as_the_delay(spark, sampl
     assert found["risk"].mean() == pytest.approx(outcomes.mean(), abs=0.02)
 
 
-def test_imputation_returns_all_rows_that_it_did_not_learn_from(spark, data_dir):
+@on_sample_and_awkward_data
+def test_imputation_returns_all_rows_that_it_did_not_learn_from(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = timed_rows(data_dir)
     known = rows["occupancy"].between(0, 50)
     found = queries.occupancy_imputation(spark, data_dir).drop("event_time").toPandas()
@@ -138,6 +146,7 @@ def test_imputation_beats_the_route_mean_on_the_held_out_week(spark, sample_dir)
     assert error < 0.9 * (baseline - test["occupancy"]).abs().mean()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("predict", "column", "since", "kept"),
     [
@@ -155,6 +164,7 @@ def test_no_prediction_looks_ahead(spark, sample_dir, predict, column, since, ke
     assert_same_rows(*results)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("predict", [backtest_delay_forecast, impute_occupancy, early_warnings])
 def test_predictions_are_finite_without_any_history(spark, predict):
     rows = [report(timestamp=SPLIT + offset) for offset in range(6)]
@@ -162,7 +172,9 @@ def test_predictions_are_finite_without_any_history(spark, predict):
     assert found and np.isfinite([row[-1] for row in found]).all()
 
 
-def test_every_route_is_nearest_to_its_own_peer_group(spark, data_dir):
+@on_sample_and_awkward_data
+def test_every_route_is_nearest_to_its_own_peer_group(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     found = queries.route_profile_clusters(spark, data_dir).toPandas()
     measures = found[list(MEASURES)]
     scores = (measures - measures.mean()) / measures.std(ddof=0)
@@ -173,6 +185,7 @@ def test_every_route_is_nearest_to_its_own_peer_group(spark, data_dir):
     assert distances.min(axis=1).sum() <= 0.75 * (scores.to_numpy() ** 2).sum()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("speeds", [[20], [20, 20, 30], [20] * 30 + [21, 22, 80]])
 def test_peer_groups_of_few_distinct_profiles(spark, speeds):
     rows = [report(route_id=f"r{number}", speed_kmh=speed) for number, speed in enumerate(speeds)]
@@ -181,7 +194,9 @@ def test_peer_groups_of_few_distinct_profiles(spark, speeds):
     assert len({row.cluster for row in found}) == len(set(speeds))
 
 
-def test_small_vehicle_counts_are_estimated_exactly(spark, data_dir):
+@on_sample_and_awkward_data
+def test_small_vehicle_counts_are_estimated_exactly(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     assert_same_rows(approx_active_vehicles(spark, data_dir), defined_result(approx_active_vehicles, data_dir))
 
 
@@ -196,7 +211,9 @@ def test_a_large_fleet_is_counted_once_across_days_and_routes(spark, tmp_path):
     assert (network.observations, network.approx_vehicles) == (600_000, pytest.approx(200_003, rel=0.03))
 
 
-def test_estimated_quantiles_keep_their_rank_error(spark, data_dir):
+@on_sample_and_awkward_data
+def test_estimated_quantiles_keep_their_rank_error(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     rows = timed_rows(data_dir, "route_id", "delay_seconds")
     rows["monday"] = rows["timestamp"] // DAY - rows["weekday"]
     groups = dict(iter(rows.groupby(["monday", "route_id"]))) | {(day, None): of for day, of in rows.groupby("monday")}

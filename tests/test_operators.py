@@ -75,7 +75,7 @@ def test_spells_last_for_days_and_are_not_joined_across_a_short_one(spark, chanc
         "flickering": [(second, chance.choice(["a", "a", None])) for second in range(DAY - 900, DAY + 900, 20)],
     }
     points = table(spark, "key timestamp label", [(key, *point) for key, track in tracks.items() for point in track])
-    found = spells(points.withColumn("points", F.lit(1)), "key", 300, {"points": F.sum}, ["label"])
+    found = spells(points.withColumn("points", F.lit(1)), ["key"], 300, {"points": F.sum}, ["label"])
     expected = set()
     for key, track in tracks.items():
         for label, spell in groupby(track, key=lambda point: point[1]):
@@ -104,6 +104,7 @@ def test_distance_join_finds_each_pair_once(spark, chance, cube_m):
     assert sorted(pairs.select("a", "b").collect()) == expected
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("shortlist", [1000, 8, 1])
 def test_nearest_target_in_sparse_and_crowded_places_with_ties_to_the_lowest_label(spark, chance, shortlist):
     targets = scatter(chance, 60) * 3 + scatter(chance, 300, 0.00005)
@@ -120,6 +121,7 @@ def test_members_of_a_huddle_are_within_the_radius(spark, chance):
     assert 70 < max(brute_force.metres(a, b) for members in huddles for a, b in combinations(members, 2)) <= 100
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("cheap_comparisons", [1024, 1])
 def test_clusters_equal_the_components_of_all_links(spark, chance, cheap_comparisons):
     spots = scatter(chance, 400, 0.003)
@@ -141,6 +143,7 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, set_conf, cha
     assert brute_force.groups(found) == brute_force.components(nodes, edges)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("crowd", [0, 30])
 def test_hop_counts_along_a_chain_a_ring_and_a_crowded_hub(spark, crowd):
     hubs = [*pairwise(range(11 if crowd else 70)), *pairwise([*range(100, 111), 100]), (0, *range(200, 200 + crowd))]

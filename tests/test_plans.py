@@ -19,21 +19,22 @@ REPORTS = {
 }
 
 
-@pytest.fixture
-def plan(capsys, set_conf):
-    set_conf("spark.sql.maxMetadataStringLength", 10_000)
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that, as with very large tables, finds no side of a join small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    return session
 
-    def explain(rows) -> str:
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
 
-    return explain
+def plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_a_small_side_a_product_or_a_single_task(spark, plan, set_conf, awkward_dir, name):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_no_report_needs_a_small_side_a_product_or_a_single_task(spark, awkward_dir, name):
     text = plan(REPORTS[name](spark, awkward_dir))
     assert not re.search("Broadcast|CartesianProduct|EvalPython", text)
     # Only the one-row results of partial aggregates may be gathered in one place.
@@ -41,27 +42,27 @@ def test_no_report_needs_a_small_side_a_product_or_a_single_task(spark, plan, se
         assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", gathered)
 
 
-def test_messages_are_parsed_once_and_become_facts_without_a_shuffle(spark, plan, sample_dir):
+def test_messages_are_parsed_once_and_become_facts_without_a_shuffle(spark, sample_dir):
     text = plan(to_delay_facts(parse_messages(load(spark, sample_dir, "telemetry_messages"))))
     assert text.count("from_json") == 1 and "Exchange" not in text
 
 
-def test_the_rollup_shuffles_once_and_reads_only_the_dates_and_columns_it_needs(spark, plan, sample_dir):
+def test_the_rollup_shuffles_once_and_reads_only_the_dates_and_columns_it_needs(spark, sample_dir):
     text = plan(roll_up(delay_facts(spark, sample_dir).where(in_partitions("service_date", {"2024-10-21", None}))))
     assert text.count("Exchange") == 1
     assert re.search(r"PartitionFilters: \[[^]]*2024-10-21", text)
     assert "vehicle_id" not in text and "event_time" not in text
 
 
-def test_filters_on_time_and_keys_reach_the_scan(spark, plan, sample_dir):
+def test_filters_on_time_and_keys_reach_the_scan(spark, sample_dir):
     text = plan(route_trends(spark, sample_dir))
     assert "GreaterThanOrEqual(timestamp" in text and "IsNotNull(route_id)" in text
     assert "ReadSchema: struct<route_id:string,timestamp:bigint,delay_seconds:int>" in text
 
 
-def test_a_daily_ranking_is_cut_before_its_shuffle(spark, plan, sample_dir):
+def test_a_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan(worst_routes_per_day(spark, sample_dir)))
 
 
-def test_no_shuffle_gathers_a_whole_vehicle(spark, plan, sample_dir):
+def test_no_shuffle_gathers_a_whole_vehicle(spark, sample_dir):
     assert not re.search(r"hashpartitioning\(vehicle_id#\d+, \d+\)", plan(vehicle_runs(spark, sample_dir)))

@@ -13,7 +13,7 @@ import pytest
 from tests import awkward, brute_force
 from tests.rows import data_files, dicts, frame, zip_of
 from tramline.plans import queries, schedules
-from tramline.schedule.history import merge_stops, read_known_stops
+from tramline.schedule.history import merge_stops, read_known_stops, trip_changes
 from tramline.schemas import GTFS_FILES, WEEKDAYS
 from tramline.sources.archives import list_members
 from tramline.sources.feed_files import FeedFiles
@@ -116,8 +116,15 @@ def test_a_file_that_is_split_over_many_tasks_loses_only_its_header(spark, set_c
     put(raw, "metro", MONDAY, {"stops.txt": "\n".join(lines)})
     files = FeedFiles.in_folder(spark, raw)
     assert files.lines.rdd.getNumPartitions() > 10
-    records = files.records("stops.txt", ["stop_id", "stop_name"]).collect()
-    assert sorted(f"{row.stop_id},{row.stop_name}" for row in records) == sorted(lines[1:])
+    records = files.records("stops.txt", ["stop_id", "stop_name"], numbered=True).collect()
+    assert sorted((row.line_no, f"{row.stop_id},{row.stop_name}") for row in records) == list(enumerate(lines, 1))[1:]
+
+
+def test_the_schedule_reports_run_on_landed_snapshots(spark, raw):
+    put(raw, "metro", MONDAY, {"trips.txt": FEED["trips.txt"] + "t1,r1,wk,0"})
+    put(raw, "metro", TUESDAY, {"trips.txt": FEED["trips.txt"] + "t1,r9,wk,0\nt1,r2,wk,0"})
+    (change,) = trip_changes(schedules.read_snapshot_history(spark, raw, "trips")).collect()
+    assert (change.change_type, change.old_route_id, change.new_route_id) == ("CHANGED", "r1", "r2")
 
 
 def test_scanning_skips_and_reports_files_that_lack_a_column(spark, raw):

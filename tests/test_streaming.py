@@ -33,12 +33,32 @@ LIVE_TABLES = {
     queries.stream_delay_recovery: (transitions.start_recoveries, transitions.recovery_table),
 }
 
+# Per folder, how many more writes below it may succeed before one is followed by a failure.
+FUSES: dict[Path, int] = {}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def failing_writes():
+    write = parquet.replace_partitions
+
+    def write_and_maybe_fail(rows, path, partition_by):
+        write(rows, path, partition_by)
+        for folder in Path(path).parents:
+            if folder in FUSES:
+                FUSES[folder] -= 1
+                if FUSES[folder] < 0:
+                    raise OSError("made-up loss of the machine")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(parquet, "replace_partitions", write_and_maybe_fail)
+        yield
+
 
 class Topic:
     """A folder of messages, with the table and the checkpoint of one job that follows it."""
 
     def __init__(self, spark, folder: Path):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.source = MessageFolder(str(folder / "topic"), EARLIEST)
         self.path, self.checkpoint = str(folder / "table"), str(folder / "checkpoint")
         self.sent = 0
@@ -51,6 +71,20 @@ class Topic:
     def run(self, job, *arguments, **options) -> None:
         job(self.spark, self.source, *arguments, self.path, self.checkpoint, None, **options).awaitTermination()
 
+    def run_through_crashes(self, job, *arguments) -> None:
+        """Let the job fail right after its first write, then after its second, and so on until it gets through."""
+        for writes in count():
+            FUSES[self.folder] = writes
+            try:
+                self.run(job, *arguments)
+            except StreamingQueryException as error:
+                assert "made-up loss" in str(error)
+            else:
+                assert writes > 0
+                return
+            finally:
+                del FUSES[self.folder]
+
 
 @pytest.fixture
 def topic(spark, tmp_path):
@@ -63,44 +97,26 @@ def shuffled_lots(data_dir: str, table: str = "telemetry_messages", lots: int =
     return [rows[lot::lots] for lot in range(lots)]
 
 
-def run_through_crashes(monkeypatch, run) -> None:
-    """Let the run fail right after its first write, then after its second, and so on until it gets through."""
-    write = parquet.replace_partitions
-    for fatal in count():
-        writes = count()
-
-        def write_and_fail(*arguments):
-            write(*arguments)
-            if next(writes) == fatal:
-                raise OSError("made-up loss of the machine")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(parquet, "replace_partitions", write_and_fail)
-            try:
-                run()
-            except StreamingQueryException as error:
-                assert "made-up loss" in str(error)
-            else:
-                assert fatal > 0
-                return
-
-
+@pytest.mark.concurrent
 @pytest.mark.parametrize("query", LIVE_TABLES, ids=lambda query: query.__name__)
-def test_live_table_survives_disorder_restarts_and_crashes(spark, topic, monkeypatch, awkward_dir, query):
+def test_live_table_survives_disorder_restarts_and_crashes(spark, tmp_path_factory, awkward_dir, query):
+    topic = Topic(spark, tmp_path_factory.mktemp(query.__name__))
     job, table = LIVE_TABLES[query]
     history = [load_telemetry(spark, awkward_dir)] if job is routes.start_deviations else []
     for number, lot in enumerate(shuffled_lots(awkward_dir)):
         deliver(topic.source.path, "telemetry_messages", lot)
         if number == 1:
-            run_through_crashes(monkeypatch, lambda: topic.run(job, *history))
+            topic.run_through_crashes(job, *history)
         else:
             topic.run(job, *history)
     expected = defined_result(query, awkward_dir)
     assert_same_rows(table(topic.path).read(spark).select(*expected.column_names), expected)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("query", [queries.stream_dedup, queries.stream_status_changes, queries.stream_delay_recovery])
-def test_short_periods_change_no_result(spark, topic, awkward_dir, query):
+def test_short_periods_change_no_result(spark, tmp_path_factory, awkward_dir, query):
+    topic = Topic(spark, tmp_path_factory.mktemp(query.__name__))
     job, table = LIVE_TABLES[query]
     for lot in shuffled_lots(awkward_dir, lots=2):
         deliver(topic.source.path, "telemetry_messages", lot)
@@ -109,11 +125,11 @@ def test_short_periods_change_no_result(spark, topic, awkward_dir, query):
     assert_same_rows(table(topic.path).read(spark).select(*expected.column_names), expected)
 
 
-def test_each_message_lands_in_one_folder_and_rejects_keep_their_bytes(spark, topic, monkeypatch, awkward_dir):
+def test_each_message_lands_in_one_folder_and_rejects_keep_their_bytes(spark, topic, awkward_dir):
     accepted_path = f"{topic.path}-accepted"
     for lot in shuffled_lots(awkward_dir, lots=2):
         deliver(topic.source.path, "telemetry_messages", lot)
-        run_through_crashes(monkeypatch, lambda: topic.run(ingest.start_quarantine, accepted_path))
+        topic.run_through_crashes(ingest.start_quarantine, accepted_path)
     accepted = ingest.accepted_table(accepted_path).read(spark)
     rejected = ingest.quarantine_table(topic.path).read(spark)
     messages = load(spark, awkward_dir, "telemetry_messages")
@@ -129,14 +145,13 @@ def test_enrichment_resumes(spark, topic, awkward_dir):
     assert_same_rows(stored, defined_result(queries.stream_route_enrichment, awkward_dir))
 
 
-def test_feed_watch_counts_no_archive_twice(spark, topic, monkeypatch, awkward_dir):
-    def run():
-        archives = parquet.stream_table(spark, topic.source.path, TABLES["feed_archives"])
-        feeds.start_feed_watch(archives, topic.path, topic.checkpoint, None).awaitTermination()
+def test_feed_watch_counts_no_archive_twice(spark, topic, awkward_dir):
+    def watch(session, source, *arguments):
+        return feeds.start_feed_watch(parquet.stream_table(session, source.path, TABLES["feed_archives"]), *arguments)
 
     for lot in shuffled_lots(awkward_dir, "feed_archives"):
         deliver(topic.source.path, "feed_archives", lot)
-        run_through_crashes(monkeypatch, run)
+        topic.run_through_crashes(watch)
     stored = feeds.feed_status_table(topic.path).read(spark).select(*feeds.FEED_STATUS)
     assert_same_rows(stored, queries.stream_feed_arrivals(spark, awkward_dir))
 

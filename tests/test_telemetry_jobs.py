@@ -1,5 +1,6 @@
 """Building, refreshing and maintaining the telemetry tables."""
 
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -110,12 +111,20 @@ def test_a_run_that_died_before_its_checkpoint_adds_no_fact_twice(spark, lake):
     assert stored_rollup(spark, lake) == ROLLUP
 
 
-def test_messages_go_through_the_whole_branch_on_top_of_history(spark, lake, tmp_path):
-    history, source = str(tmp_path / "history"), MessageFolder(str(tmp_path / "topic"), EARLIEST)
-    deliver(history, "raw_telemetry", PROMPT[:5])
+def test_a_raw_file_with_an_old_modification_time_is_not_overlooked(spark, lake):
+    deliver(lake.raw_telemetry, "raw_telemetry", PROMPT)
+    telemetry.refresh_lake(spark, lake)
+    os.utime(deliver(lake.raw_telemetry, "raw_telemetry", [LATE]), (second("2020-01-01"),) * 2)
+    telemetry.refresh_lake(spark, lake)
+    assert stored_rollup(spark, lake) == ROLLUP
+
+
+def test_messages_go_through_the_whole_branch_on_top_of_history(spark, tmp_path):
+    lake, source = Lake(f"{tmp_path}/lake", f"{tmp_path}/history"), MessageFolder(f"{tmp_path}/topic", EARLIEST)
+    deliver(lake.history, "raw_telemetry", PROMPT[:5])
     for number, reports in enumerate([[], PROMPT[5:], [LATE], []]):
         deliver(source.path, "telemetry_messages", envelopes(map(payload, reports), 100 * number))
-        telemetry.refresh_lake(spark, lake, source, history)
+        telemetry.refresh_lake(spark, lake, source)
     assert stored_rollup(spark, lake) == ROLLUP
 
 

@@ -1,4 +1,4 @@
-"""Run the lake's jobs and reports. Any scheduler can call these commands, and may retry them."""
+"""Run the lake's jobs and reports, by hand or from any scheduler."""
 
 import argparse
 import inspect
@@ -14,10 +14,11 @@ from tramline.functions.timekeys import UTC
 from tramline.operators.telemetry import encode_messages
 from tramline.plans import maintenance, schedules, telemetry
 from tramline.session import build_session
+from tramline.sources.archives import read_archives
 from tramline.sources.lake import Lake, read_delay_facts, read_reported_fields, read_route_performance
 from tramline.sources.messages import EARLIEST, LATEST, KafkaTopic, MessageFolder, MessageSource
 from tramline.sources.parquet import create_table
-from tramline.streaming import ingest, routes, transitions, vehicles
+from tramline.streaming import feeds, ingest, routes, transitions, vehicles
 from tramline.streaming.runner import DEFAULT_INTERVAL
 
 Options = argparse.Namespace
@@ -37,6 +38,8 @@ LIVE_JOBS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if "root" in options:
+        options.lake = Lake(options.root, options.history)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tramline").setLevel(logging.INFO)
     options.run(spark or build_session(f"tramline {options.command}"), options)
@@ -68,19 +71,19 @@ def _live(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Add new raw telemetry to the facts and rewrite the rollup dates that it touches."""
     source = _source(options) if options.source else None
-    telemetry.refresh_lake(spark, options.lake, source, options.history, _rules(options), options.time_zone)
+    telemetry.refresh_lake(spark, options.lake, source, _rules(options), options.time_zone)
 
 
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Replace facts and rollup from all raw telemetry, in a lake that is not kept by refresh."""
     lake, rules = options.lake, _rules(options)
-    telemetry.build_delay_facts(spark, lake.raw_telemetry, lake.delay_facts, rules, options.time_zone)
+    telemetry.build_delay_facts(spark, lake.all_raw_telemetry, lake.delay_facts, rules, options.time_zone)
     telemetry.build_route_performance(spark, lake.delay_facts, lake.route_performance, rules)
 
 
 def _restate(spark: SparkSession, options: Options) -> None:
     """Rewrite a range of rollup dates with resent messages counted once."""
-    paths = options.lake.raw_telemetry, options.lake.route_performance
+    paths = options.lake.all_raw_telemetry, options.lake.route_performance
     dates = options.first_date, options.last_date
     maintenance.restate_route_performance(spark, *paths, *dates, _rules(options), options.time_zone)
 
@@ -88,12 +91,9 @@ def _restate(spark: SparkSession, options: Options) -> None:
 def _reconcile(spark: SparkSession, options: Options) -> None:
     """Count the route-days on which raw telemetry, facts and rollup agree or lag behind."""
     lake = options.lake
-    layers = (
-        read_reported_fields(spark, lake.raw_telemetry),
-        read_delay_facts(spark, lake.delay_facts),
-        read_route_performance(spark, lake.route_performance),
-    )
-    maintenance.reconcile(*layers, options.time_zone).groupBy("status").count().show()
+    raw = read_reported_fields(spark, lake.all_raw_telemetry)
+    derived = read_delay_facts(spark, lake.delay_facts), read_route_performance(spark, lake.route_performance)
+    maintenance.reconcile(raw, *derived, options.time_zone).groupBy("status").count().show()
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -109,7 +109,7 @@ def _repair(spark: SparkSession, options: Options) -> None:
 
 def _replay(spark: SparkSession, options: Options) -> None:
     """Publish all raw telemetry to a Kafka topic again."""
-    payloads = encode_messages(read_reported_fields(spark, options.lake.raw_telemetry))
+    payloads = encode_messages(read_reported_fields(spark, options.lake.all_raw_telemetry))
     KafkaTopic(options.servers, options.topic).publish(payloads)
 
 
@@ -118,6 +118,13 @@ def _feeds(spark: SparkSession, options: Options) -> None:
     schedules.ingest_feeds(spark, options.archives, options.lake.raw_schedules, options.lake.schedules, options.since)
 
 
+def _watch_feeds(spark: SparkSession, options: Options) -> None:
+    """Keep a live table of each feed's newest usable download."""
+    paths = options.lake.analytics("live_feeds"), options.lake.checkpoint("live_feeds")
+    archives = read_archives(spark, options.archives, streaming=True)
+    feeds.start_feed_watch(archives, *paths, options.interval).awaitTermination()
+
+
 def _curate(spark: SparkSession, options: Options) -> None:
     """Replace the curated schedule tables from the snapshots that have landed."""
     schedules.curate_schedules(spark, options.lake.raw_schedules, options.lake.schedules, options.up_to)
@@ -142,12 +149,14 @@ def _rules(options: Options) -> DelayRules:
 
 def _parser() -> argparse.ArgumentParser:
     source_help = "kafka://<servers>/<topic>, or a folder of messages"
-    lake, position, stream, rules, zone = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    lake.add_argument("lake", type=Lake, help="the lake's root folder")
+    lake, source, position, inbox, pace, rules, zone = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    lake.add_argument("root", metavar="lake", help="the lake's root folder")
+    lake.add_argument("--history", help="the lake's folder of raw telemetry from before the ingest, if it has one")
+    source.add_argument("source", help=source_help)
     position.add_argument("--start-at", choices=(LATEST, EARLIEST), default=LATEST, help="on the first start only")
-    stream.add_argument("source", help=source_help)
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="between micro-batches")
-    stream.add_argument("--once", dest="interval", action="store_const", const=None, help="stop when caught up")
+    inbox.add_argument("archives", help="a folder of <feed>/ingestion_date=<date>/<name>.zip")
+    pace.add_argument("--interval", default=DEFAULT_INTERVAL, help="between micro-batches")
+    pace.add_argument("--once", dest="interval", action="store_const", const=None, help="stop when caught up")
     rules.add_argument("--minor-seconds", type=int, default=STANDARD_RULES.minor_seconds)
     rules.add_argument("--severe-seconds", type=int, default=STANDARD_RULES.severe_seconds)
     zone.add_argument("--time-zone", default=UTC, help="of service dates and hours")
@@ -160,12 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, lake, stream, position, rules)
-    command("live", _live, lake, stream, position).add_argument("table", choices=LIVE_JOBS)
+    command("ingest", _ingest, lake, source, position, pace, rules)
+    command("live", _live, lake, source, position, pace).add_argument("table", choices=LIVE_JOBS)
     refresh = command("refresh", _refresh, lake, position, rules, zone)
     refresh.add_argument("--source", help=f"first ingest what waits in {source_help}")
-    refresh.add_argument("--history", help="a folder of raw telemetry from before the ingest")
     command("rebuild", _rebuild, lake, rules, zone)
+
     restate = command("restate", _restate, lake, rules, zone)
     restate.add_argument("first_date", type=date.fromisoformat)
     restate.add_argument("last_date", type=date.fromisoformat)
@@ -175,10 +184,12 @@ def _parser() -> argparse.ArgumentParser:
     replay = command("replay", _replay, lake)
     replay.add_argument("servers")
     replay.add_argument("topic")
-    feeds = command("feeds", _feeds, lake)
-    feeds.add_argument("archives", help="a folder of <feed>/ingestion_date=<date>/<name>.zip")
-    feeds.add_argument("--since", type=date.fromisoformat, help="the first date with downloads that are new")
+
+    daily = command("feeds", _feeds, lake, inbox)
+    daily.add_argument("--since", type=date.fromisoformat, help="the first date with downloads that are new")
+    command("watch-feeds", _watch_feeds, lake, inbox, pace)
     command("curate", _curate, lake).add_argument("--up-to", type=date.fromisoformat, default=date.max)
+
     report = command("report", _report)
     report.add_argument("query", choices=all_queries(), metavar="query", help="one of: %(choices)s")
     report.add_argument("data_dir")

@@ -26,7 +26,7 @@ def delay_spells(points: DataFrame, same: str, extra: Combiners | None = None) -
     """Each vehicle's unbroken sequences of points that agree in one column, with the course of their delay."""
     seeds = {"points": F.lit(1), **dict.fromkeys(_DELAY_COMBINERS, F.col("delay_seconds"))}
     combiners = {"points": F.sum, **_DELAY_COMBINERS, **(extra or {})}
-    return spells(points.withColumns(seeds), "vehicle_id", MAX_REPORT_GAP_SECONDS, combiners, [same])
+    return spells(points.withColumns(seeds), ["vehicle_id"], MAX_REPORT_GAP_SECONDS, combiners, [same])
 
 
 def vehicle_runs(telemetry: DataFrame) -> DataFrame:

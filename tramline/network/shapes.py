@@ -36,7 +36,7 @@ def route_legs(telemetry: DataFrame) -> DataFrame:
 
 
 def route_paths(legs: DataFrame) -> DataFrame:
-    """Each route's ``milestone`` numbers and positions, from :func:`route_legs`, which are read thrice."""
+    """Each route's ``milestone`` numbers and positions, from :func:`route_legs`, which are read three times."""
     draft = materialize(_milestones(_draft_legs(legs), "timestamp"), "drafts")
     spot = [F.round(axis, _POOLING_DECIMALS).alias(axis) for axis in ("lat", "lon")]
     pulls = nearest_within(
@@ -93,7 +93,8 @@ def _draft_legs(legs: DataFrame) -> DataFrame:
     seeded = legs.withColumn("fineness", -F.col("length_m"))
     combiners = {"length_m": F.sum, "fineness": F.min}
     is_journey = (F.col("length_m") >= MILESTONE_M) & (F.col("end_second") - F.col("start_second") <= DAY)
-    runs = spells(seeded, "vehicle_id", MAX_REPORT_GAP_SECONDS, combiners, ["route_id"]).where(is_journey)
+    every_run = spells(seeded, ["vehicle_id"], MAX_REPORT_GAP_SECONDS, combiners, ["route_id"])
+    runs = materialize(every_run.where(is_journey), "runs")
     # Runs are cut short far more often than they stray, so the ordinary length lies above the median.
     ordinary = runs.groupBy("route_id").agg(F.percentile_approx("length_m", 0.7).alias("ordinary_m"))
     candidates = runs.join(ordinary, "route_id").where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")

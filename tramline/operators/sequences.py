@@ -84,11 +84,11 @@ def seconds_since_previous(window: WindowSpec) -> Column:
 
 
 def spells(
-    points: DataFrame, key: str, max_gap: int, combiners: Combiners, same: Sequence[str] = ()
+    points: DataFrame, keys: Sequence[str], max_gap: int, combiners: Combiners, same: Sequence[str] = ()
 ) -> DataFrame:
     """Maximal sequences of a key's consecutive points, at most ``max_gap`` apart and equal in ``same``.
 
-    Returns the key, ``same``, ``start_second``, ``end_second`` and the combined columns. Spells are found
+    Returns the keys, ``same``, ``start_second``, ``end_second`` and the combined columns. Spells are found
     within each day, and then those few that lie near a midnight are joined up, however many days they last.
     """
     second = F.col("timestamp")
@@ -103,12 +103,12 @@ def spells(
     def continues_from_earlier_day(window: WindowSpec) -> Column:
         return continues(window) & (F.lag("_day").over(window) < F.col("_day"))
 
-    pieces = _merge(spans, [key, "_day"], same, continues, combiners)
+    pieces = _merge(spans, [*keys, "_day"], same, continues, combiners)
     midnight = F.col("_day") * DAY
     clear_of_midnight = (F.col("start_second") - max_gap >= midnight) & (F.col("end_second") + max_gap < midnight + DAY)
     # Pieces near a midnight meet in the null lane of their key. All others stay with their day.
     lanes = pieces.withColumn("_lane", F.when(clear_of_midnight, F.col("_day")))
-    return _merge(lanes, [key, "_lane"], same, continues_from_earlier_day, combiners).drop("_lane")
+    return _merge(lanes, [*keys, "_lane"], same, continues_from_earlier_day, combiners).drop("_lane")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, combiners: Combiners) -> DataFrame:

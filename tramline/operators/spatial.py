@@ -107,7 +107,8 @@ def _look_up(
     )
     placed = _in_own_cube(points, side)
     listed = placed.join(lists.where("NOT _crowded"), cube).select(*points.columns, "_candidates")
-    return listed, placed.join(lists.where("_crowded"), cube, "left_semi") if crowded_cubes else None
+    crowded = placed.join(lists.where("_crowded"), cube, "left_semi") if crowded_cubes else None
+    return listed, crowded
 
 
 def _search(positions: DataFrame, candidates: DataFrame, keys: Sequence[str], side: float, shortlist: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _search(positions: DataFrame, candidates: DataFrame, keys: Sequence[str], si
         candidates = materialize(_narrowed(candidates, positions, keys, side), "candidates")
         listed, positions = _look_up(positions, candidates, keys, side, shortlist)
         found.append(listed)
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _with_nearest(points: DataFrame, radius_m: float) -> DataFrame:

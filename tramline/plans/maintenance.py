@@ -12,7 +12,7 @@ from tramline.operators.telemetry import roll_up, with_labels, with_service_keys
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, ddl
 from tramline.session import spread
 from tramline.sources import parquet
-from tramline.sources.lake import BY_ARRIVAL, BY_SERVICE_DATE, read_delay_facts, read_reported_fields
+from tramline.sources.lake import BY_ARRIVAL, BY_SERVICE_DATE, Folders, read_delay_facts, read_reported_fields
 from tramline.sources.scratch import materialize, materialize_counted
 
 TARGET_FILE_BYTES = 128 << 20
@@ -85,7 +85,7 @@ def without_reappended_facts(facts: DataFrame) -> DataFrame:
 
 def restate_route_performance(
     spark: SparkSession,
-    raw_path: str,
+    raw_paths: Folders,
     rollup_path: str,
     first_date: date,
     last_date: date,
@@ -101,7 +101,7 @@ def restate_route_performance(
         raise ValueError(f"the range ends on {last_date}, before it starts on {first_date}")
     # A day's margin covers every time zone, and lets the scan skip files by their timestamps.
     near_range = F.col("timestamp").between(epoch_second(first_date) - DAY, epoch_second(last_date) + 2 * DAY)
-    distinct = read_reported_fields(spark, raw_path).where(near_range).dropDuplicates(list(MESSAGE))
+    distinct = read_reported_fields(spark, raw_paths).where(near_range).dropDuplicates(list(MESSAGE))
     in_range = F.col("service_date").between(first_date.isoformat(), last_date.isoformat())
     rollup = roll_up(with_service_keys(distinct, time_zone).where(in_range), rules=rules)
     parquet.replace_partitions(with_labels(rollup, {"restated": True}), rollup_path, BY_SERVICE_DATE)

@@ -30,8 +30,8 @@ def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup after the waiting messages have gone through the whole branch, on top of the history."""
-    lake = Lake.scratch(spark)
-    refresh_lake(spark, lake, message_source(data_dir), history_path=table_path(data_dir, "raw_telemetry"))
+    lake = Lake.scratch(spark, history=table_path(data_dir, "raw_telemetry"))
+    refresh_lake(spark, lake, message_source(data_dir))
     return read_route_performance(spark, lake.route_performance)
 
 

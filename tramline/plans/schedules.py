@@ -109,6 +109,13 @@ def scan_snapshots(spark: SparkSession, raw_root: str, file_name: str) -> tuple[
     return files.records(file_name, columns), skipped
 
 
+def read_snapshot_history(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """A table's numbered text records in all landed snapshots, which is what the schedule reports take."""
+    file_name = f"{table}.txt"
+    files = FeedFiles.in_folder(spark, raw_root, F.col("file_name") == file_name)
+    return files.records(file_name, list(GTFS_TABLES[table]), numbered=True)
+
+
 def to_curated(records: DataFrame, table: str, typed: bool = True) -> DataFrame:
     """The columns of a curated table from text records. A value that does not fit its type becomes null."""
     schema = _curated_schema(table, typed)

@@ -14,7 +14,7 @@ from tramline.functions.timekeys import UTC
 from tramline.operators.telemetry import Labels, roll_up, to_delay_facts, with_labels
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY
 from tramline.sources import parquet, storage
-from tramline.sources.lake import BY_SERVICE_DATE, Lake, read_delay_facts, read_reported_fields
+from tramline.sources.lake import BY_SERVICE_DATE, Folders, Lake, read_delay_facts, read_reported_fields
 from tramline.sources.messages import MessageSource
 from tramline.streaming.ingest import start_ingest
 from tramline.streaming.runner import append_to, start
@@ -26,7 +26,7 @@ class MixedUpkeepError(RuntimeError):
 
 def build_delay_facts(
     spark: SparkSession,
-    raw_path: str,
+    raw_paths: Folders,
     facts_path: str,
     rules: DelayRules = STANDARD_RULES,
     time_zone: str = UTC,
@@ -35,7 +35,7 @@ def build_delay_facts(
     """Replace the fact table by one fact per row of raw telemetry."""
     if _has_commit_log(spark, facts_path):
         raise MixedUpkeepError(f"{facts_path} is kept by refreshes; build into a new folder")
-    facts = to_delay_facts(read_reported_fields(spark, raw_path), rules, time_zone, clock)
+    facts = to_delay_facts(read_reported_fields(spark, raw_paths), rules, time_zone, clock)
     parquet.replace_table(facts, facts_path, BY_SERVICE_DATE)
 
 
@@ -49,23 +49,18 @@ def build_route_performance(
 def refresh_delay_facts(
     spark: SparkSession,
     lake: Lake,
-    history_path: str | None = None,
     rules: DelayRules = STANDARD_RULES,
     time_zone: str = UTC,
     labels: Labels | None = None,
 ) -> None:
-    """Append the facts of the raw files that no earlier run has processed.
-
-    Readers of the raw folder see only what the ingest committed there, so telemetry from before the ingest
-    stays in a folder of its own, ``history_path``. Pass it on every run or on none.
-    """
+    """Append the facts of the raw files that no earlier run has processed."""
     has_facts = parquet.partition_values(spark, lake.delay_facts, "service_date")
     if has_facts and not _has_commit_log(spark, lake.delay_facts):
         raise MixedUpkeepError(f"{lake.delay_facts} was built in one piece; refresh into a new lake")
     storage.make_folder(spark, lake.raw_telemetry)
     telemetry = parquet.stream_table(spark, lake.raw_telemetry, RAW_TELEMETRY).select(*MESSAGE)
-    if history_path is not None:
-        telemetry = telemetry.union(parquet.stream_table(spark, history_path, MESSAGE).select(*MESSAGE))
+    if lake.history is not None:
+        telemetry = telemetry.union(parquet.stream_table(spark, lake.history, MESSAGE).select(*MESSAGE))
     facts = with_labels(to_delay_facts(telemetry, rules, time_zone), labels).hint("rebalance", *BY_SERVICE_DATE)
     sink = append_to(facts, lake.delay_facts, BY_SERVICE_DATE)
     start(sink, lake.checkpoint("delay_facts"), interval=None).awaitTermination()
@@ -97,7 +92,6 @@ def refresh_lake(
     spark: SparkSession,
     lake: Lake,
     source: MessageSource | None = None,
-    history_path: str | None = None,
     rules: DelayRules = STANDARD_RULES,
     time_zone: str = UTC,
     labels: Labels | None = None,
@@ -109,7 +103,7 @@ def refresh_lake(
     if source is not None:
         checkpoint = lake.checkpoint("ingest")
         start_ingest(spark, source, lake.raw_telemetry, checkpoint, None, rules, labels=labels).awaitTermination()
-    refresh_delay_facts(spark, lake, history_path, rules, time_zone, labels)
+    refresh_delay_facts(spark, lake, rules, time_zone, labels)
     refresh_route_performance(spark, lake, rules, labels)
 
 

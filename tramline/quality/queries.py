@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.quality import messages, schedules, telemetry
+from tramline.quality import equipment, messages, schedules, telemetry
 from tramline.schemas import GTFS_TABLES
 from tramline.sources.dataset import load, load_telemetry
 from tramline.sources.feed_files import FeedFiles
@@ -30,6 +30,21 @@ def delay_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.rule_comparison(load_telemetry(spark, data_dir))
 
 
+def vehicle_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vehicle's clock, receiver, speedometer and passenger counter fail."""
+    return equipment.sensor_health(load_telemetry(spark, data_dir))
+
+
+def unlisted_route_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route ids that vehicles report but no schedule lists, and what was probably meant."""
+    return equipment.unlisted_routes(load_telemetry(spark, data_dir), load(spark, data_dir, "feed_routes"))
+
+
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which vehicles were reporting but nothing reached the lake."""
+    return equipment.outages(load_telemetry(spark, data_dir))
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that senders really use."""
     return messages.schema_drift(load(spark, data_dir, "telemetry_messages"))

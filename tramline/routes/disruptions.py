@@ -47,7 +47,9 @@ def episodes(telemetry: DataFrame, rule: DisruptionRule = STANDARD_DISRUPTION) -
     slot = period_number(F.col("timestamp"), rule.window_seconds).alias("slot")
     severely_late = F.when(STANDARD_RULES.is_severe(), F.col("vehicle_id")).alias("late_vehicle")
     observations = timed_observations(telemetry, "route_id")
-    per_vehicle = observations.groupBy("route_id", slot, severely_late).agg(*severity_totals())
+    counted = observations.groupBy("route_id", slot, severely_late).agg(*severity_totals())
+    # The join below would add this filter to one use only, and the two could then not share their scan.
+    per_vehicle = counted.where("slot IS NOT NULL")
 
     place = F.row_number().over(Window.partitionBy("route_id").orderBy("slot"))
     disrupted = (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tramline.schemas import SNAPSHOT, ddl
 from tramline.session import ship_with_tasks, spread
+from tramline.sources.parquet import ANY_FILE_AGE
 from tramline.sources.snapshot_paths import path_keys
 
 ship_with_tasks(__name__)
@@ -26,6 +27,7 @@ ship_with_tasks(__name__)
 ARCHIVE_KEY = {"archive_id": "bigint", **SNAPSHOT}
 PART_BYTES = 32 << 20
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MEMBER = {**ARCHIVE_KEY, "readable": "boolean", "member": "string", "size_bytes": "bigint", "sha256": "string"}
 _PART = {**SNAPSHOT, "file_name": "string", "content": "binary"}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -33,12 +35,13 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def read_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The archives at ``<feed>/ingestion_date=<date>/<name>.zip``.
+def read_archives(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """The archives at ``<feed>/ingestion_date=<date>/<name>.zip``, or a stream of them as they arrive.
 
     A name that is a number is the ``archive_id``. Other downloads are ordered by when they were stored.
     """
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else spark.read
+    files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
     number = F.regexp_extract("path", r"/(\d+)\.zip$", 1).try_cast("bigint")
     archive_id = F.coalesce(number, F.unix_millis("modificationTime"))
     return (

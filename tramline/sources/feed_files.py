@@ -8,7 +8,7 @@ file has to fit into one task, and the number of Spark jobs does not grow with t
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import field_value, header_names, split_record
@@ -28,9 +28,9 @@ _UP_TO_HEADER = r"\A\uFEFF?(?:[\x00-\x20]*(?:[\r\n]|\z))?([^\r\n]*)"
 class FeedFiles:
     """A set of CSV files with one record per non-blank line.
 
-    Both tables start with ``file_path``, ``feed_id``, ``ingestion_date`` and ``file_name``. ``headers`` has
+    Both tables have ``file_path``, ``feed_id``, ``ingestion_date`` and ``file_name``. ``headers`` has
     one row per file, with the names in its ``header``, null for an empty file. ``lines`` has one row per
-    record, with the text of its ``line``.
+    record, with the text of its ``line`` and the offset of the ``block`` of the file that it was read with.
     """
 
     headers: DataFrame
@@ -48,12 +48,13 @@ class FeedFiles:
             wanted &= only
 
         def located(scan: DataFrame) -> DataFrame:
-            return scan.select("_metadata.file_path", F.col("value").alias("line")).withColumns(keys).where(wanted)
+            lines = scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
+            return lines.withColumns(keys).where(wanted)
 
-        first_blocks = spark.read.text(root, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+        first_blocks = located(spark.read.text(root, recursiveFileLookup=True)).where("block = 0")
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
         records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
-        return cls(materialize(_headers(located(first_blocks)), "headers"), located(records))
+        return cls(materialize(_headers(first_blocks), "headers"), located(records))
 
     @classmethod
     def in_table(cls, files: DataFrame) -> "FeedFiles":
@@ -63,7 +64,7 @@ class FeedFiles:
         lines = files.select("file_path", *FILE_KEY, F.explode(F.split(body, r"[\r\n]+")).alias("line"))
         return cls(
             files.select("file_path", *FILE_KEY, header_names(header).alias("header")),
-            lines.where(F.col("line").rlike(_NOT_BLANK)),
+            lines.where(F.col("line").rlike(_NOT_BLANK)).withColumn("block", F.lit(0)),
         )
 
     def where(self, condition: Column) -> "FeedFiles":
@@ -75,26 +76,25 @@ class FeedFiles:
         dated = self.where(on_dates_of(snapshots))
         return FeedFiles(dated.headers.join(snapshots, list(SNAPSHOT), "left_semi"), dated.lines)
 
-    def records(self, file_name: str, columns: Sequence[str]) -> DataFrame:
-        """The named columns, as unchanged text, of every such file that has them all in any order or case."""
+    def records(self, file_name: str, columns: Sequence[str], numbered: bool = False) -> DataFrame:
+        """The named columns, as unchanged text, of every such file that has them all in any order or case.
+
+        ``numbered`` adds each record's ``line_no`` among the non-blank lines, at the price of a shuffle.
+        """
         files = self.where(F.col("file_name") == file_name)
         required = F.lit(list(columns))
-        places = files.headers.where(F.size(missing_columns(required)) == 0).select(
-            "file_path",
-            *SNAPSHOT,
-            F.transform(required, lambda name: F.array_position(_lower_case_header(), name) - 1)
-            .cast("array<int>")
-            .alias("places"),
-        )
-        split = (
-            files.lines.select("file_path", "line")
-            .join(places, "file_path")
+        places = F.transform(required, lambda name: (F.array_position(_lower_case_header(), name) - 1).cast("int"))
+        usable = files.headers.where(F.size(missing_columns(required)) == 0).withColumn("places", places)
+
+        lines, line_no = (_numbered(files.lines), ["line_no"]) if numbered else (files.lines, [])
+        picks = [f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns)]
+        return (
+            lines.drop(*FILE_KEY)
+            .join(usable, "file_path")
             .withColumn("fields", split_record(F.col("line")))
+            .selectExpr(*SNAPSHOT, *line_no, *picks)
+            .withColumns({name: field_value(F.col(name)) for name in columns})
         )
-        picked = split.selectExpr(
-            *SNAPSHOT, *(f"get(fields, places[{i}]) AS `{name}`" for i, name in enumerate(columns))
-        )
-        return picked.withColumns({name: field_value(F.col(name)) for name in columns})
 
     def lacking(self, file_name: str, columns: Sequence[str]) -> DataFrame:
         """The files that :meth:`records` skips, each with the array of its ``missing_columns``."""
@@ -141,3 +141,16 @@ def _headers(first_blocks: DataFrame) -> DataFrame:
         .withColumns({**path_keys(F.col("file_path")), "header": header_names(F.col("line"))})
         .drop("line")
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines within each block, and add the header and the lines of the blocks before it."""
+    block = ["file_path", "block"]
+    so_far = F.sum("count").over(Window.partitionBy(*FILE_KEY).orderBy(*block))
+    offsets = lines.groupBy(*FILE_KEY, *block).count().select(*block, (so_far - F.col("count") + 1).alias("offset"))
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("in_block", F.row_number().over(Window.partitionBy(*block).orderBy("place")))
+        .join(offsets, block)
+        .withColumn("line_no", F.col("offset") + F.col("in_block"))
+    )

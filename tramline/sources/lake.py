@@ -1,6 +1,8 @@
 """Where the lake keeps its tables, and readers for those of the telemetry branch."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,22 +14,33 @@ from tramline.sources.scratch import scratch_folder
 BY_ARRIVAL = ("ingest_date", "ingest_hour")
 BY_SERVICE_DATE = ("service_date",)
 
+Folders = str | Sequence[str]
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The standard layout below one root. Jobs that touch a single table take its path directly."""
+    """The standard layout below one root.
+
+    Readers of the raw folder see only what the ingest has committed there, so raw telemetry from before the
+    ingest stays in a folder of its own, ``history``. A lake has that from its first run on, or never.
+    """
 
     root: str
+    history: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the shared scratch folder."""
-        return cls(scratch_folder(spark, "lake"))
+    def scratch(cls, spark: SparkSession, history: str | None = None) -> "Lake":
+        """A new lake in the shared scratch folder."""
+        return cls(scratch_folder(spark, "lake"), history)
 
     @property
     def raw_telemetry(self) -> str:
         return f"{self.root}/raw/vehicle_telemetry"
 
+    @property
+    def all_raw_telemetry(self) -> list[str]:
+        return [self.raw_telemetry] if self.history is None else [self.raw_telemetry, self.history]
+
     @property
     def raw_schedules(self) -> str:
         return f"{self.root}/raw/gtfs"
@@ -56,9 +69,10 @@ def read_raw_telemetry(spark: SparkSession, path: str, **extra: str) -> DataFram
     return read_table(spark, path, {**RAW_TELEMETRY, **extra})
 
 
-def read_reported_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Raw telemetry without what the ingest derived from it."""
-    return read_table(spark, path, MESSAGE)
+def read_reported_fields(spark: SparkSession, paths: Folders) -> DataFrame:
+    """The raw telemetry of one or more folders, without what the ingest derived from it."""
+    folders = [paths] if isinstance(paths, str) else paths
+    return reduce(DataFrame.union, (read_table(spark, folder, MESSAGE) for folder in folders))
 
 
 def read_delay_facts(spark: SparkSession, path: str, **extra: str) -> DataFrame:

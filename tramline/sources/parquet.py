@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tramline.schemas import Schema, ddl
 from tramline.sources import storage
 
+# By default a stream silently skips a new file whose modification time lies a week back, as after a copy.
+ANY_FILE_AGE = "36500d"
+
 # How Spark spells a null value in the name of a partition folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -23,7 +26,7 @@ def stream_table(spark: SparkSession, path: str, schema: Schema, **options: obje
     if storage.is_file(spark, path):
         # The file source insists on a folder unless it is given a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
+    return spark.readStream.schema(ddl(schema)).options(maxFileAge=ANY_FILE_AGE, **options).parquet(path)
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str | None]:

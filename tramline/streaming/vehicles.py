@@ -111,7 +111,7 @@ def start_sessions(
             F.sum("delay_seconds").alias("delay_sum"),
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
-        arrived = spells(points, "vehicle_id", max_gap, _SESSION_TOTALS)
+        arrived = spells(points, ["vehicle_id"], max_gap, _SESSION_TOTALS)
 
         def merge(stored: DataFrame) -> DataFrame:
             # Sessions lie more than the gap apart, so a vehicle has only a few dozen per day.
