@@ -37,6 +37,8 @@ def plan(rows) -> str:
 def test_no_report_needs_a_small_side_a_product_or_a_single_task(spark, awkward_dir, name):
     text = plan(REPORTS[name](spark, awkward_dir))
     assert not re.search("Broadcast|CartesianProduct|EvalPython", text)
+    # Whatever the result rests on is a file, and so outlives any executor.
+    assert not re.search("ExistingRDD|InMemoryTableScan", text)
     # Only the one-row results of partial aggregates may be gathered in one place.
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", text):
         assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", gathered)

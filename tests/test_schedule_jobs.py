@@ -71,11 +71,12 @@ def test_curation_reads_each_file_by_its_own_header(spark, raw, curated):
         assert Counter(schedules.read_curated(spark, curated, table).collect()) == Counter(rows)
 
 
-def test_an_incomplete_snapshot_is_reported_and_the_last_good_one_kept(spark, raw, curated):
+def test_an_incomplete_snapshot_is_reported_and_the_last_good_one_kept(spark, raw, curated, caplog):
     put(raw, "metro", MONDAY, FEED)
     put(raw, "metro", TUESDAY, FEED)
     put(raw, "metro", WEDNESDAY, {**FEED, "stops.txt": "stop_name,stop_lon\n", "trips.txt": ""})
     faults = schedules.curate_schedules(spark, raw, curated)
+    assert "metro 2024-11-13 stops.txt MISSING_COLUMNS stop_id,stop_lat" in caplog.text
     assert sorted(faults.collect()) == [
         ("metro", WEDNESDAY, "stops.txt", "MISSING_COLUMNS", "stop_id,stop_lat"),
         ("metro", WEDNESDAY, "trips.txt", "MISSING_FILE", None),

@@ -9,7 +9,7 @@ from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.measures import sums
 from tramline.functions.timekeys import DAY, UTC, epoch_second
 from tramline.operators.telemetry import roll_up, with_labels, with_service_keys
-from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, ddl
+from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, Schema, ddl
 from tramline.session import spread
 from tramline.sources import parquet
 from tramline.sources.lake import BY_ARRIVAL, BY_SERVICE_DATE, Folders, read_delay_facts, read_reported_fields
@@ -34,7 +34,8 @@ def compact_raw_telemetry(
     dealt out evenly. Returns, per partition, the copy's ``row_count`` and ``delay_sum`` and the numbers of
     ``files_before`` and ``files_after``.
     """
-    source = _raw_files(spark, source_path)
+    schema = _stored_schema(spark, source_path)
+    source = _rows_in_files(spark, source_path, schema)
     before = materialize(_partition_sizes(source), "partition-sizes")
     shares = before.select(*BY_ARRIVAL, F.ceil(F.col("bytes") / target_bytes).alias("_files"))
     # Dealing by a row's place, not its content, is repeatable on a retry and also spreads equal rows.
@@ -42,7 +43,7 @@ def compact_raw_telemetry(
     dealt = spread(source.join(shares, list(BY_ARRIVAL)), *BY_ARRIVAL, file_number)
     dealt.drop("_file", "_bytes", "_row", "_files").write.parquet(target_path, "errorifexists", BY_ARRIVAL)
 
-    after = _partition_sizes(_raw_files(spark, target_path)).withColumnRenamed("files", "files_after")
+    after = _partition_sizes(_rows_in_files(spark, target_path, schema)).withColumnRenamed("files", "files_after")
     expected = before.selectExpr(*BY_ARRIVAL, "files AS files_before", "row_count AS expected_rows")
     differs = ~F.col("row_count").eqNullSafe(F.col("expected_rows"))
     report, faulty = materialize_counted(after.join(expected, list(BY_ARRIVAL), "full"), "compaction", differs)
@@ -127,15 +128,16 @@ def reconcile(telemetry: DataFrame, facts: DataFrame, rollup: DataFrame, time_zo
     return counts.withColumn("status", status)
 
 
-def _raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw telemetry with whatever columns its files have, and each row's place in them."""
-    declared = spark.read.schema(ddl(RAW_TELEMETRY)).parquet(path)
-    if not declared.isEmpty():
-        stored = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
-        declared = spark.read.schema(ddl(stored | dict.fromkeys(BY_ARRIVAL, "string"))).parquet(path)
-    return declared.selectExpr(
-        "*", "_metadata.file_path AS _file", "_metadata.file_size AS _bytes", "_metadata.row_index AS _row"
-    )
+def _stored_schema(spark: SparkSession, path: str) -> Schema:
+    """Every column that any raw file has, so that compaction loses none that a later ingest added."""
+    if not parquet.partition_values(spark, path, BY_ARRIVAL[0]):
+        return RAW_TELEMETRY
+    return dict(spark.read.parquet(path, mergeSchema=True).dtypes) | dict.fromkeys(BY_ARRIVAL, "string")
+
+
+def _rows_in_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    place = ("_metadata.file_path AS _file", "_metadata.file_size AS _bytes", "_metadata.row_index AS _row")
+    return spark.read.schema(ddl(schema)).parquet(path).selectExpr("*", *place)
 
 
 def _partition_sizes(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The schedule branch: downloaded archives to dated raw folders to the four curated GTFS tables."""
 
-import logging
 from datetime import date
 from functools import partial, reduce
 
@@ -9,15 +8,14 @@ from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import parsed_columns
 from tramline.operators.snapshots import newest_snapshots
+from tramline.quality.findings import warn_of
 from tramline.quality.schedules import check_snapshots
 from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
 from tramline.session import run_together
 from tramline.sources import parquet, versions
 from tramline.sources.archives import ARCHIVE_KEY, PART_BYTES, csv_parts, list_members, read_archives
 from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
-from tramline.sources.scratch import materialize_counted
-
-log = logging.getLogger(__name__)
+from tramline.sources.scratch import materialize
 
 BY_SNAPSHOT_DATE = ("ingestion_date",)
 
@@ -30,9 +28,8 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
     that says whether the archive was ``readable`` and whether this copy ``landed``.
     """
     wanted = list_members(archives, only=GTFS_FILES).selectExpr(*ARCHIVE_KEY, "readable", "member AS file_name")
-    members, unreadable = materialize_counted(wanted, "members", ~F.col("readable"))
-    if unreadable:
-        log.warning("skipped %d unreadable archives", unreadable)
+    members = materialize(wanted, "members")
+    warn_of(members.where("NOT readable").select(*ARCHIVE_KEY), "unreadable archive")
 
     newest = members.where("file_name IS NOT NULL").groupBy(*FILE_KEY).agg(F.max("archive_id").alias("archive_id"))
     to_land = newest.groupBy(*ARCHIVE_KEY).agg(F.collect_set("file_name").alias("file_names"))
@@ -72,18 +69,16 @@ def curate_schedules(
         in_question &= (day >= new_since.isoformat()) | on_dates_of(last_choices)
 
     files = FeedFiles.in_folder(spark, raw_root, in_question)
-    is_faulty = F.col("status") != "OK"
-    checks, faulty = materialize_counted(check_snapshots(files.headers), "snapshot-checks", is_faulty)
+    checks = materialize(check_snapshots(files.headers), "snapshot-checks")
     choices = newest_snapshots(checks.where("snapshot_complete"))
     if new_since is not None and _has_fallen_back(choices, last_choices):
         return curate_schedules(spark, raw_root, curated_root, up_to, typed=typed)
-    if faulty:
-        log.warning("passed over incomplete snapshots: %d files are missing or lack columns", faulty)
+    faults = warn_of(checks.where("status != 'OK'").drop("snapshot_complete"), "incomplete snapshot")
 
     chosen = files.of_snapshots(choices)
     writes = [partial(_curate_table, chosen, table, curated_root, typed) for table in GTFS_TABLES]
     run_together(spark, *writes, partial(versions.publish, choices, choices_path))
-    return checks.where(is_faulty).select(*FILE_KEY, "status", "missing_columns")
+    return faults
 
 
 def ingest_feeds(
@@ -103,10 +98,7 @@ def scan_snapshots(spark: SparkSession, raw_root: str, file_name: str) -> tuple[
     """One schedule file across all snapshots, untyped, and the files skipped for their ``missing_columns``."""
     files = FeedFiles.in_folder(spark, raw_root, F.col("file_name") == file_name)
     columns = list(GTFS_FILES[file_name])
-    skipped = files.lacking(file_name, columns)
-    if skipped_files := skipped.count():
-        log.warning("skipped %d files named %s that lack columns", skipped_files, file_name)
-    return files.records(file_name, columns), skipped
+    return files.records(file_name, columns), warn_of(files.lacking(file_name, columns), "file lacks columns")
 
 
 def read_snapshot_history(spark: SparkSession, raw_root: str, table: str) -> DataFrame:

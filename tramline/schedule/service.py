@@ -11,6 +11,7 @@ from tramline.functions.readings import has_values
 from tramline.operators.snapshots import newest_records, snapshot_sequence
 from tramline.operators.telemetry import daily_totals, timed_observations
 from tramline.schemas import SNAPSHOT, WEEKDAYS
+from tramline.session import spread
 
 
 def service_days(calendar: DataFrame, horizon_days: int = 365) -> DataFrame:
@@ -29,9 +30,10 @@ def running_trips(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     dates = _periods_in_force(trips, end).select(
         *SNAPSHOT, F.explode(F.sequence("ingestion_date", "last_date")).alias("service_date")
     )
+    feed_day = ["feed_id", "service_date"]
     return (
         trips.where(has_values("trip_id", "route_id"))
-        .join(services.join(dates, ["feed_id", "service_date"]), [*SNAPSHOT, "service_id"])
+        .join(spread(services.join(dates, feed_day), *feed_day), [*SNAPSHOT, "service_id"])
         .select("feed_id", "route_id", "service_date", "service_id", "trip_id")
     )
 
