@@ -175,7 +175,7 @@ def test_ingest_stamps_arrival_and_hides_the_files_of_an_unfinished_batch(spark,
 
 @pytest.mark.parametrize("backlog", [0, 2])
 def test_latest_skips_the_backlog_on_the_first_start_only(spark, topic, backlog):
-    topic.source = MessageFolder(topic.source.path, max_files_per_batch=1)
+    topic.source = MessageFolder(topic.source.path, batch_bytes=1)
     for _ in range(backlog):
         topic.send(report())
     topic.run(ingest.start_capture)
@@ -186,6 +186,16 @@ def test_latest_skips_the_backlog_on_the_first_start_only(spark, topic, backlog)
     assert sorted(row.message_id for row in captured) == [backlog, backlog + 1]
 
 
+def test_one_run_works_a_backlog_off_in_several_batches(spark, topic):
+    topic.source = MessageFolder(topic.source.path, EARLIEST, batch_bytes=1)
+    for delay in (10, 20, 90):
+        topic.send(report(delay_seconds=delay))
+    topic.run(routes.start_rollup)
+    (hour,) = routes.rollup_table(topic.path).read(spark).collect()
+    assert (hour.total_observations, hour.avg_delay_seconds) == (3, 40)
+    assert Path(topic.checkpoint, "commits", "2").exists()
+
+
 def test_a_batch_rewrites_only_the_dates_that_it_touches(topic):
     topic.send(report(timestamp=MIDNIGHT - 1), report(timestamp=MIDNIGHT), report(timestamp=None))
     topic.run(routes.start_rollup)

@@ -14,7 +14,8 @@ WITH points AS (
 )
 SELECT vehicle_id, min(event_time) AS start_time, max(event_time) AS end_time,
        max(event_second) - min(event_second) AS duration_seconds, count(*) AS points,
-       last(delay_seconds ORDER BY event_time)::BIGINT - first(delay_seconds ORDER BY event_time) AS delay_gained_seconds
+       last(delay_seconds ORDER BY event_time)::BIGINT - first(delay_seconds ORDER BY event_time)
+           AS delay_gained_seconds
 FROM numbered
 WHERE speed_kmh = 0
 GROUP BY vehicle_id, spell

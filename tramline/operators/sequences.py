@@ -95,7 +95,7 @@ def spells(
     spans = points.withColumns({"start_second": second, "end_second": second, "_day": period_number(second, DAY)})
 
     def continues(window: WindowSpec) -> Column:
-        condition = F.col("start_second") - F.lag("end_second").over(window) <= max_gap
+        condition = (F.col("start_second") - F.lag("end_second").over(window)) <= max_gap
         for column in same:
             condition &= F.col(column).eqNullSafe(F.lag(column).over(window))
         return condition
@@ -154,12 +154,11 @@ def _merge(
     combiners: Combiners,
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy("start_second")
-    numbered = spans.withColumn("_opens", F.when(continues(window), 0).otherwise(1)).withColumn(
-        "_number", F.sum("_opens").over(window)
-    )
     combiners = {"start_second": F.min, "end_second": F.max, **combiners}
     return (
-        numbered.groupBy(*keys, "_number", *constant)
+        spans.withColumn("_opens", F.when(continues(window), 0).otherwise(1))
+        .withColumn("_number", F.sum("_opens").over(window))
+        .groupBy(*keys, "_number", *constant)
         .agg(*(combine(column).alias(column) for column, combine in combiners.items()))
         .drop("_number")
     )

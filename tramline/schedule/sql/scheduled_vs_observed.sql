@@ -5,7 +5,8 @@ WITH scheduled AS (
     SELECT route_id, service_date, count(*) AS reports, count(DISTINCT vehicle_id) AS seen
     FROM observations
     WHERE route_id IS NOT NULL
-      AND service_date BETWEEN (SELECT min(ingestion_date) FROM feed_trips) AND (SELECT max(ingestion_date) FROM feed_trips)
+      AND service_date BETWEEN (SELECT min(ingestion_date) FROM feed_trips)
+                           AND (SELECT max(ingestion_date) FROM feed_trips)
     GROUP BY ALL
 )
 SELECT route_id, service_date, coalesce(trips, 0) AS scheduled_trips, coalesce(reports, 0) AS observations,

@@ -15,7 +15,8 @@ WITH counts AS (
 )
 SELECT feed_id, route_id, change_date, trips_before, trips_after,
        count(*) FILTER (earlier) AS observations_before, count(*) FILTER (NOT earlier) AS observations_after,
-       avg(delay_seconds) FILTER (earlier) AS avg_delay_before, avg(delay_seconds) FILTER (NOT earlier) AS avg_delay_after,
+       avg(delay_seconds) FILTER (earlier) AS avg_delay_before,
+       avg(delay_seconds) FILTER (NOT earlier) AS avg_delay_after,
        avg(on_time) FILTER (earlier) AS pct_on_time_before, avg(on_time) FILTER (NOT earlier) AS pct_on_time_after
 FROM around
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT feed_id, ingestion_date AS newer, lag(ingestion_date) OVER (PARTITION BY feed_id ORDER BY ingestion_date) AS older
+    SELECT feed_id, ingestion_date AS newer,
+           lag(ingestion_date) OVER (PARTITION BY feed_id ORDER BY ingestion_date) AS older
     FROM (SELECT DISTINCT feed_id, ingestion_date FROM feed_trips)
     QUALIFY older IS NOT NULL
 ), listed AS (

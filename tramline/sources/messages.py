@@ -2,7 +2,7 @@
 
 Both give a stream of ``message_id``, ``broker_time`` and ``value``. ``starting_position`` matters only on a
 checkpoint's first start: ``latest`` skips what is already waiting and ``earliest`` reads it. A restart
-always continues where the checkpoint stopped.
+always continues where the checkpoint stopped, and a long backlog is split into batches of bounded size.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.schemas import ENVELOPE
-from tramline.sources.parquet import stream_table
+from tramline.sources.parquet import BATCH_BYTES, stream_table
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -27,18 +27,17 @@ class KafkaTopic:
     servers: str
     topic: str
     starting_position: str = LATEST
-    max_messages_per_batch: int | None = None
+    batch_messages: int = 1_000_000_000
 
     def __post_init__(self) -> None:
         _check_position(self.starting_position)
 
     def reader_options(self) -> dict[str, object]:
-        limit = {"maxOffsetsPerTrigger": self.max_messages_per_batch} if self.max_messages_per_batch else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_position,
-            **limit,
+            "maxOffsetsPerTrigger": self.batch_messages,
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -56,18 +55,17 @@ class MessageFolder:
 
     path: str
     starting_position: str = LATEST
-    max_files_per_batch: int | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def __post_init__(self) -> None:
         _check_position(self.starting_position)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return stream_table(spark, self.path, ENVELOPE, **limit)
+        return stream_table(spark, self.path, ENVELOPE, self.batch_bytes)
 
     def pass_over(self, spark: SparkSession) -> DataFrame:
         """A stream that marks the files as read and opens none, because its filter prunes them all."""
-        return stream_table(spark, self.path, ENVELOPE).where("_metadata.file_size < 0")
+        return self.read(spark).where("_metadata.file_size < 0")
 
 
 MessageSource = KafkaTopic | MessageFolder

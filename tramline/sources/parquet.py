@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tramline.schemas import Schema, ddl
 from tramline.sources import storage
 
+# A backlog is worked off in batches of about this many bytes of files, so a failure costs one batch at most.
+BATCH_BYTES = 256 << 30
 # By default a stream silently skips a new file whose modification time lies a week back, as after a copy.
 ANY_FILE_AGE = "36500d"
 
@@ -21,12 +23,13 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
-def stream_table(spark: SparkSession, path: str, schema: Schema, **options: object) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: Schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of a folder as a stream that picks up new files. A single file is a stream of one batch."""
     if storage.is_file(spark, path):
         # The file source insists on a folder unless it is given a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(ddl(schema)).options(maxFileAge=ANY_FILE_AGE, **options).parquet(path)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(ddl(schema)).parquet(path)
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str | None]:

@@ -2,7 +2,8 @@
 
 ``<name>`` is a file, or a folder of part files as Spark writes it. The feed and the name may be spelled as
 partitions, ``feed_id=<feed>`` and ``file_name=<name>``. In a lake of one feed, which has no feed folders,
-the folder above the dates lends the feed its name.
+the folder above the dates lends the feed its name. Files with the same keys count as parts of one, so each
+snapshot must be stored in one spelling only.
 """
 
 from pyspark.sql import Column
