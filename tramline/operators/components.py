@@ -65,11 +65,12 @@ def _merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks = pd.concat([edges["rank_a"], edges["rank_b"]], ignore_index=True)
         nodes = pd.DataFrame({"node": ends, "rank": ranks}).drop_duplicates("node").sort_values("rank")
         a, b = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
-        offered = nodes.iloc[_lowest_connected(len(nodes), a, b)]
+        offered = nodes.iloc[lowest_connected(len(nodes), a, b)]
         yield nodes.assign(offered=offered["node"].to_numpy(), rank=offered["rank"].to_numpy())
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the lowest node that the edges from ``a`` to ``b`` connect it to."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
