@@ -46,7 +46,7 @@ class QualityRules:
     min_words: int = 50
     max_repeated_percent: int = 50
     # The share of documents that would stay if their vectors were normally distributed.
-    confidence: float = 0.9999
+    confidence: float = 0.999999
     min_peers: int = 30
 
 
