@@ -1,68 +1,85 @@
-"""Encoding with the ``tokenizers`` library, several times faster by encoding each distinct word once."""
+"""Encoding with the ``tokenizers`` library, several times faster by encoding each distinct word of a batch once."""
 
 import json
-import re
-from array import array
+import os
+from itertools import chain
 
 import numpy as np
-import regex
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tramline.llm.tasks import WordCache
 from tramline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The pattern by which byte-level tokenizers cut a text before they merge bytes.
-_PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Under that pattern, a space before a visible character always starts a new piece.
-_WORD_START = re.compile(r" (?=\S)")
-# Characters whose classes all versions of Unicode and all pattern engines agree on.
-_LATIN = re.compile(r"[\t\n\r -~À-ɏ]*")
-# Byte-level vocabularies spell the bytes that have no visible Latin-1 character as U+0100 and up.
-_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+# The bytes with which white space can begin in UTF-8. A byte-level tokenizer never merges across a space that
+# any other byte follows.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+# Each string and each call costs the library extra time, and each call holds its results in memory.
+_WORDS_PER_STRING, _STRINGS_PER_CALL = 200, 64
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        parts = json.loads(definition)
-        self._is_by_word = _is_plain_byte_level(parts)
-        self._added = re.compile("|".join(re.escape(token["content"]) for token in parts["added_tokens"]) or "(?!)")
-        self._words = WordCache(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        first, *rest = _WORD_START.split(text) if self._is_by_word else [text]
-        return np.frombuffer(self._encode_whole(first) + b"".join(map(self._words.__getitem__, rest)), np.int32)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a word after a space. Latin words go straight to the model, which saves most of the time."""
-        if not _LATIN.fullmatch(word) or self._added.search(word):
-            return self._encode_whole(" " + word)
-        if word.isalpha():
-            return self._encode_piece(" " + word)
-        first, *rest = _PRE_TOKENS.findall(" " + word)
-        return self._words[first[1:]] + b"".join(map(self._encode_piece, rest)) if rest else self._encode_piece(first)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return array("i", [token.id for token in self._merge(spelled)]).tobytes()
-
-
-def _is_plain_byte_level(parts: dict) -> bool:
-    """Whether the ids of a word are independent of the words around it."""
-    cutter = parts["pre_tokenizer"] or {}
-    return (
-        parts["normalizer"] is None
-        and (cutter.get("type"), cutter.get("add_prefix_space"), cutter.get("use_regex")) == ("ByteLevel", False, True)
-        and not parts["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
-    )
+        self._token_bytes = _token_bytes(json.loads(definition))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; none for null."""
+        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        bounds, starts_word = _layout(texts)
+        starts_word[bounds] = True
+        cuts = np.flatnonzero(starts_word)
+        words = _cut(texts, cuts).dictionary_encode()
+        by_word = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(cuts.searchsorted(bounds)), by_word.values)
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Encode the words strung together, and find their ids again by the bytes that these spell."""
+        bounds, starts_word = _layout(words)
+        starts_string = ~starts_word[bounds] | (np.diff(bounds, append=0) < 2)
+        starts_string[::_WORDS_PER_STRING] = True
+        ids = self._encode_each(_cut(words, bounds[starts_string])).values
+        return pa.ListArray.from_arrays(self._token_bytes[ids].cumsum().searchsorted(bounds, "right"), ids)
+
+    def _encode_each(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        lots = (texts.slice(start, _STRINGS_PER_CALL).to_pylist() for start in range(0, len(texts), _STRINGS_PER_CALL))
+        encoded = chain.from_iterable(self._tokenizer.encode_batch_fast(lot, add_special_tokens=False) for lot in lots)
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encoded], pa.list_(pa.int32()))
+
+
+def _layout(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the texts in their buffer, and for each byte and the end whether a word starts there."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.append(np.frombuffer(data, np.uint8, bounds[-1]), np.zeros(2, np.uint8))
+    return bounds, (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+
+
+def _cut(texts: pa.LargeStringArray, offsets: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(offsets.size - 1, pa.py_buffer(offsets), texts.buffers()[2])
+
+
+def _token_bytes(parts: dict) -> np.ndarray | None:
+    """How many bytes each id spells; ``None`` unless the ids of a word are independent of the words around it."""
+    cutter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    if (
+        parts["normalizer"] is not None
+        or (cutter.get("type"), cutter.get("add_prefix_space"), cutter.get("use_regex")) != ("ByteLevel", False, True)
+        or parts["model"]["type"] != "BPE"
+        or any(map(parts["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or sum(len(token) == 1 for token in parts["model"]["vocab"]) != 256
+        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    ):
+        return None
+    lengths = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])

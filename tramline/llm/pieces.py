@@ -8,6 +8,7 @@ any SentencePiece decoder, but some words are cut at other places than merging w
 import math
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tramline.llm.tasks import ValueFunction, WordCache, map_column, per_worker
+from tramline.llm.tasks import ValueFunction, map_column, per_worker
 from tramline.llm.viterbi import StreamingViterbi
 from tramline.session import ship_with_tasks
 
@@ -26,6 +27,26 @@ _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
 
 
+class WordCache(dict):
+    """Remembers what a function returned for short words, in bounded memory.
+
+    When it is full it forgets its newest quarter, because frequent words are met first.
+    """
+
+    def __init__(self, function: Callable[[str], bytes], capacity: int = 600_000, longest: int = 48):
+        super().__init__()
+        self._function, self._capacity, self._longest = function, capacity, longest
+
+    def __missing__(self, word: str) -> bytes:
+        value = self._function(word)
+        if len(word) <= self._longest:
+            if len(self) >= self._capacity:
+                for _ in range(self._capacity // 4 + 1):
+                    self.popitem()
+            self[word] = value
+        return value
+
+
 class PieceCodec:
     """Encodes and decodes with a serialized model, from which it takes the vocabulary and the normalization."""
 

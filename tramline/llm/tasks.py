@@ -37,9 +37,9 @@ def map_column(rows: DataFrame, column: str, schema: str, start_task: Callable[[
     return rows.mapInArrow(run, result)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+        step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
@@ -55,23 +55,3 @@ def per_worker(spark: SparkSession, build: Callable[[Any], Any], model: Any) ->
         return held["built"]
 
     return built
-
-
-class WordCache(dict):
-    """Remembers what a function returned for short words, in bounded memory.
-
-    When it is full it forgets its newest quarter, because frequent words are met first.
-    """
-
-    def __init__(self, function: Callable[[str], bytes], capacity: int = 600_000, longest: int = 48):
-        super().__init__()
-        self._function, self._capacity, self._longest = function, capacity, longest
-
-    def __missing__(self, word: str) -> bytes:
-        value = self._function(word)
-        if len(word) <= self._longest:
-            if len(self) >= self._capacity:
-                for _ in range(self._capacity // 4 + 1):
-                    self.popitem()
-            self[word] = value
-        return value

@@ -8,20 +8,23 @@ parallel, and a filter on ``doc_id`` skips files, stripes and row groups by thei
 sequence; documents know their place only within their file, so no task has to wait for another.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.llm.byte_bpe import TextEncoder
-from tramline.llm.tasks import ValueFunction, map_column, per_worker
+from tramline.llm.tasks import per_worker, slices
 from tramline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ENCODED = "offset bigint, n_tokens bigint, ids array<int>"
-_IDS = f"doc_id bigint, shard int, {_ENCODED}"
+# So much text is encoded at a time. The more it is, the more words repeat in it.
+_BATCH_BYTES = 16 << 20
+_IDS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint, first_token bigint"
 _ORC_OPTIONS = {
     "compression": "zstd",
@@ -60,7 +63,7 @@ def write_token_store(
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
     )
-    encoded = map_column(in_order, "text", _ENCODED, lambda: _appender(encoder(), end_id))
+    encoded = in_order.mapInArrow(lambda batches: _encode_shard(batches, encoder(), end_id), _IDS)
     encoded.write.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(f"{path}/ids")
 
     by_shard = _read(spark, path, "ids", _IDS).groupBy("shard")
@@ -84,13 +87,16 @@ def _read(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).orc(f"{path}/{table}")
 
 
-def _appender(encoder: TextEncoder, end_id: int) -> ValueFunction:
+def _encode_shard(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
     written = 0
-
-    def append(text: str | None) -> tuple:
-        nonlocal written
-        ids = np.append(encoder.encode(text or ""), np.int32(end_id))
+    for part in slices(batches, _BATCH_BYTES):
+        encoded = encoder.encode(part["text"])
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+        bounds = encoded.offsets.to_numpy() + np.arange(len(encoded) + 1)
+        yield (
+            part.drop_columns("text")
+            .append_column("offset", written + bounds[:-1])
+            .append_column("n_tokens", np.diff(bounds))
+            .append_column("ids", pa.ListArray.from_arrays(bounds, ids))
+        )
         written += ids.size
-        return written - ids.size, ids.size, ids
-
-    return append
