@@ -5,13 +5,13 @@ from itertools import cycle, islice
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import documents, odd_rows, prose
 from tramline.llm.corpus import tokenizer_file
-from tramline.llm.pieces import PieceCodec, WordCache, decode_documents, encode_documents
+from tramline.llm.pieces import BoundedCache, PieceCodec, decode_documents, encode_documents
 from tramline.llm.queries import PIECE_MODEL, sentence_pieces
 from tramline.llm.viterbi import StreamingViterbi
 
@@ -42,7 +42,7 @@ def test_ids_are_committed_while_the_text_goes_on():
 
 
 def test_the_word_cache_is_bounded_and_keeps_its_first_words():
-    cache = WordCache(str.encode, capacity=20, longest=3)
+    cache = BoundedCache(str.encode, capacity=20, longest=3)
     assert [cache[str(number)] for number in range(2000)] == [str(number).encode() for number in range(2000)]
     assert len(cache) <= 20 and "0" in cache and "1999" not in cache
 
@@ -60,6 +60,19 @@ def test_a_unigram_model_gives_the_ids_of_the_library(model_path):
     assert [codec.encode(text).tolist() for text in texts] == library.encode(texts)
 
 
+def test_a_bpe_model_gives_the_ids_of_the_library(model_path):
+    codec, library = PieceCodec(Path(model_path).read_bytes()), SentencePieceProcessor(model_file=model_path)
+    fragments = ["the", "ing", "tion", "aaaaaaa", "=====", " " * 9, ");\r", *"  ant\n\t.0é漢😀▁\x00"]
+
+    @settings(max_examples=1500, deadline=None)
+    @given(st.lists(st.sampled_from(fragments), max_size=40).map("".join) | st.text())
+    @example(prose(3, 400).replace(" ", "") + "a" * 999)
+    def agrees(text):
+        assert codec.encode(text).tolist() == library.encode(text)
+
+    agrees()
+
+
 def test_odd_rows_survive_the_round_trip_with_either_decoder(spark, model_path):
     encoded = encode_documents(documents(spark, odd_rows()), model_path)
     expected = Counter((row["doc_id"], row["text"] or "") for row in odd_rows())
@@ -80,8 +93,8 @@ def test_what_cannot_be_spelled_has_a_defined_result(spark, model_path):
     assert not encode_documents(lossy, model_path).first().round_trip
 
 
-def test_the_sample_takes_no_more_ids_than_merging_would(spark, sample_dir, model_path):
-    found = sentence_pieces(spark, sample_dir).drop("ids").toPandas()
-    texts = [row.text for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()]
-    assert len(found) == len(texts) and found["round_trip"].all()
-    assert found["n_tokens"].sum() <= sum(map(len, SentencePieceProcessor(model_file=model_path).encode(texts)))
+def test_the_sample_has_the_ids_of_the_library(spark, sample_dir, model_path):
+    found = sorted(sentence_pieces(spark, sample_dir).collect())
+    texts = [row.text for row in sorted(spark.read.parquet(f"{sample_dir}/documents.parquet").collect())]
+    assert [row.ids for row in found] == SentencePieceProcessor(model_file=model_path).encode(texts)
+    assert all(row.round_trip for row in found)

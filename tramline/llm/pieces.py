@@ -1,14 +1,16 @@
 """SentencePiece encoding by streaming Viterbi, and decoding. Neither shuffles.
 
-With a unigram model the ids are those of the ``sentencepiece`` library. A BPE model has ranks of merges in place
-of probabilities; they are turned into log-probabilities by Zipf's law. The ids then decode to the same text with
-any SentencePiece decoder, but some words are cut at other places than merging would cut them.
+The ids are those of the ``sentencepiece`` library for both kinds of model. A unigram model scores each piece. A
+BPE model scores merges, and constrains the transitions instead: a row of pieces is the result of merging exactly
+if merging the text of any two neighbours gives back those two (Berglund and van der Merwe, "Formalizing BPE
+tokenization", 2023), which leaves one path to every boundary. User-defined symbols get no special treatment.
 """
 
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sized
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,23 +29,23 @@ _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
 
 
-class WordCache(dict):
-    """Remembers what a function returned for short words, in bounded memory.
+class BoundedCache(dict):
+    """Remembers what a function returned for short keys, in bounded memory.
 
-    When it is full it forgets its newest quarter, because frequent words are met first.
+    When it is full it forgets its newest quarter, because frequent keys are met first.
     """
 
-    def __init__(self, function: Callable[[str], bytes], capacity: int = 600_000, longest: int = 48):
+    def __init__(self, function: Callable[[Sized], object], capacity: int = 600_000, longest: int = 48):
         super().__init__()
         self._function, self._capacity, self._longest = function, capacity, longest
 
-    def __missing__(self, word: str) -> bytes:
-        value = self._function(word)
-        if len(word) <= self._longest:
+    def __missing__(self, key: Sized) -> object:
+        value = self._function(key)
+        if len(key) <= self._longest:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):
                     self.popitem()
-            self[word] = value
+            self[key] = value
         return value
 
 
@@ -54,16 +56,20 @@ class PieceCodec:
         model = self._model = SentencePieceProcessor(model_proto=serialized)
         numbers = range(model.get_piece_size())
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        scores = {number: model.get_score(number) for number in numbers if not any(test(number) for test in special)}
-        if all(score.is_integer() for score in scores.values()):
-            scores = {number: -math.log(number + 2) for number in scores}
-        pieces = {model.id_to_piece(number): (number, score) for number, score in scores.items()}
+        ordinary = (number for number in numbers if not any(test(number) for test in special))
+        pieces = {model.id_to_piece(number): (number, model.get_score(number)) for number in ordinary}
+        self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._byte_ids = {int(model.id_to_piece(number)[1:-1], 16): number for number in filter(model.is_byte, numbers)}
 
-        self._viterbi = StreamingViterbi(pieces, self._fallback)
+        # The scores of a BPE model are ranks.
+        if all(score.is_integer() for score in self._scores.values()):
+            unscored = {piece: (number, 0.0) for piece, (number, _) in pieces.items()}
+            self._viterbi = StreamingViterbi(unscored, self._fallback, BoundedCache(self._survives_merging))
+        else:
+            self._viterbi = StreamingViterbi(pieces, self._fallback)
         # If no piece reaches into the next word, all paths converge between words, and a word's ids can be reused.
         self._is_by_word = all(_WORD.fullmatch(piece) for piece in pieces)
-        self._words = WordCache(lambda word: array("i", self._viterbi.segment(word)).tobytes())
+        self._words = BoundedCache(lambda word: array("i", self._viterbi.segment(word)).tobytes())
 
         spellings = {number: piece.replace(_SPACE, " ").encode() for piece, (number, _) in pieces.items()}
         spellings |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
@@ -82,6 +88,17 @@ class PieceCodec:
         data = spelled.buffers()[2][: spelled.total_values_length].to_pybytes()
         return data.decode(errors="replace").removeprefix(self._added_prefix)
 
+    def _survives_merging(self, pair: tuple[str, str]) -> bool:
+        parts, score_of, never = list("".join(pair)), self._scores.get, -math.inf
+        scores = [score_of(left + right, never) for left, right in pairwise(parts)]
+        while (best := max(scores, default=never)) > never:
+            place = scores.index(best)
+            parts[place] += parts.pop(place + 1)
+            del scores[place]
+            for near in range(max(place - 1, 0), min(place + 1, len(scores))):
+                scores[near] = score_of(parts[near] + parts[near + 1], never)
+        return parts == list(filter(None, pair))
+
     def _fallback(self, character: str) -> tuple[int, ...]:
         return tuple(map(self._byte_ids.get, character.encode())) if self._byte_ids else (self._model.unk_id(),)
 

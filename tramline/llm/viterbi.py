@@ -8,22 +8,31 @@ from tramline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A step of a path: its length in characters, its score, and its ids in reverse.
-Step = tuple[int, float, tuple[int, ...]]
+# A step of a path: its length in characters, its score, its text, and its ids in reverse.
+Step = tuple[int, float, str, tuple[int, ...]]
 
 # How much worse than the worst piece SentencePiece rates a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
 
 
 class StreamingViterbi:
-    """``pieces`` maps each piece to its id and score; ``fallback`` gives the ids of a character that is no piece."""
+    """``pieces`` maps each piece to its id and score; ``fallback`` gives the ids of a character that is no piece.
 
-    def __init__(self, pieces: Mapping[str, tuple[int, float]], fallback: Callable[[str], tuple[int, ...]]):
-        self._fallback = fallback
+    ``may_follow`` can forbid transitions: it says for a pair of pieces whether the second may follow the first,
+    which is empty at the start. It must leave exactly one path to every boundary.
+    """
+
+    def __init__(
+        self,
+        pieces: Mapping[str, tuple[int, float]],
+        fallback: Callable[[str], tuple[int, ...]],
+        may_follow: Mapping[tuple[str, str], bool] | None = None,
+    ):
+        self._fallback, self._may_follow = fallback, may_follow
         self._window = max(map(len, pieces))
         self._unknown_score = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY
         self._characters = {piece for piece in pieces if len(piece) == 1}
-        steps = {piece: (len(piece), score, (number,)) for piece, (number, score) in pieces.items()}
+        steps = {piece: (len(piece), score, piece, (number,)) for piece, (number, score) in pieces.items()}
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         # For each beginning of a piece, the pieces that it ends with, longest first.
         self._endings = {
@@ -38,8 +47,9 @@ class StreamingViterbi:
         outgrow that window, the ids up to the boundary on which all surviving paths converge are given out and
         forgotten. While paths stay apart, as in a long run of one character, the checks back off.
         """
-        endings, known, lowest = self._endings, self._characters, -math.inf
-        scores = deque([0.0], maxlen=self._window)
+        endings, known, may_follow, lowest = self._endings, self._characters, self._may_follow, -math.inf
+        # For each boundary in the window, the score and the last piece of the best path to it.
+        window = deque([(0.0, "")], maxlen=self._window)
         backpointers: list[Step] = []
         begun, check_at = "", self._window
         for character in characters:
@@ -48,13 +58,14 @@ class StreamingViterbi:
                 begun = begun[1:]
             options = endings[begun]
             if character not in known:
-                options += ((1, self._unknown_score, self._fallback(character)[::-1]),)
+                options += ((1, self._unknown_score, character, self._fallback(character)[::-1]),)
             best = lowest
             for option in options:
-                score = scores[-option[0]] + option[1]
-                if score > best:
+                score, last = window[-option[0]]
+                score += option[1]
+                if score > best and (may_follow is None or may_follow[last, option[2]]):
                     best, step = score, option
-            scores.append(best)
+            window.append((best, step[2]))
             backpointers.append(step)
 
             if len(backpointers) > check_at:
@@ -80,7 +91,7 @@ def _convergence(backpointers: list[Step], open_characters: int) -> int:
 def _path_to(backpointers: list[Step], boundary: int) -> list[int]:
     ids: list[int] = []
     while boundary:
-        length, _, step_ids = backpointers[boundary - 1]
+        length, _, _, step_ids = backpointers[boundary - 1]
         ids += step_ids
         boundary -= length
     return ids[::-1]
