@@ -1,6 +1,7 @@
 """From archives to landed files to curated tables. All feeds and their faults are made up."""
 
 import hashlib
+import os
 import zipfile
 from collections import Counter
 from datetime import date
@@ -15,9 +16,11 @@ from tests.rows import data_files, dicts, frame, zip_of
 from tramline.plans import queries, schedules
 from tramline.schedule.history import merge_stops, read_known_stops, trip_changes
 from tramline.schemas import GTFS_FILES, WEEKDAYS
-from tramline.sources.archives import list_members
+from tramline.sources import headers
+from tramline.sources.archives import csv_parts, list_members, read_archives
 from tramline.sources.feed_files import FeedFiles
 from tramline.stages.queries import land_gtfs_snapshot, select_feed_members
+from tramline.streaming.feeds import feed_status_table, start_feed_watch
 from tramline.streaming.queries import stream_feed_arrivals
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 11, day) for day in (11, 12, 13))
@@ -76,10 +79,10 @@ def test_an_incomplete_snapshot_is_reported_and_the_last_good_one_kept(spark, ra
     put(raw, "metro", TUESDAY, FEED)
     put(raw, "metro", WEDNESDAY, {**FEED, "stops.txt": "stop_name,stop_lon\n", "trips.txt": ""})
     faults = schedules.curate_schedules(spark, raw, curated)
-    assert "metro 2024-11-13 stops.txt MISSING_COLUMNS stop_id,stop_lat" in caplog.text
+    assert f"2, listed in {curated}/{schedules.INCOMPLETE_SNAPSHOTS}" in caplog.text
     assert sorted(faults.collect()) == [
         ("metro", WEDNESDAY, "stops.txt", "MISSING_COLUMNS", "stop_id,stop_lat"),
-        ("metro", WEDNESDAY, "trips.txt", "MISSING_FILE", None),
+        ("metro", WEDNESDAY, "trips.txt", "MISSING_COLUMNS", "direction_id,route_id,service_id,trip_id"),
     ]
     assert {row.ingestion_date for row in schedules.read_all_curated(spark, curated).collect()} == {TUESDAY}
 
@@ -128,13 +131,65 @@ def test_the_schedule_reports_run_on_landed_snapshots(spark, raw):
     assert (change.change_type, change.old_route_id, change.new_route_id) == ("CHANGED", "r1", "r2")
 
 
-def test_scanning_skips_and_reports_files_that_lack_a_column(spark, raw):
-    put(raw, "metro", MONDAY, {"stops.txt": "stop_id,stop_name,stop_lat,stop_lon\n1,a,2,3"})
-    put(raw, "metro", TUESDAY, {"stops.txt": "stop_lon,stop_lat,stop_name,stop_id\n3,2,a,1"})
+@pytest.mark.parametrize("arrow_reaches_the_store", [True, False])
+def test_scanning_skips_and_reports_files_that_lack_a_column(spark, raw, curated, monkeypatch, arrow_reaches_the_store):
+    if not arrow_reaches_the_store:
+        monkeypatch.setattr(headers, "_arrow_store", lambda paths: None)
+    put(raw, "mé tro", MONDAY, {"stops.txt": "\ufeff \r\nstop_id,stop_name,stop_lat,stop_lon\r1,a,2,3"})
+    put(raw, "mé tro", TUESDAY, {"stops.txt": "stop_lon,stop_lat,stop_name,stop_id\n3,2,a,1"})
     put(raw, "ferry", TUESDAY, {"stops.txt": "stop_id,stop_name,stop_lat\n1,a,2"})
-    records, skipped = schedules.scan_snapshots(spark, raw, "stops.txt")
-    assert sorted(records.collect()) == [("metro", day, "1", "a", "2", "3") for day in (MONDAY, TUESDAY)]
-    assert skipped.select("feed_id", "missing_columns").collect() == [("ferry", ["stop_lon"])]
+    put(raw, "empty", TUESDAY, {"stops.txt": ""})
+    records, skipped = schedules.scan_snapshots(spark, raw, "stops.txt", curated)
+    assert sorted(records.collect()) == [("mé tro", day, "1", "a", "2", "3") for day in (MONDAY, TUESDAY)]
+    expected = {"ferry": ["stop_lon"], "empty": list(GTFS_FILES["stops.txt"])}
+    assert dict(skipped.select("feed_id", "missing_columns").collect()) == expected
+
+
+def test_every_finding_is_stored_however_many_there_are(spark, tmp_path, raw, curated):
+    inbox, skipped = str(tmp_path / "inbox"), str(tmp_path / "skipped")
+    for number in range(30):
+        put(inbox, f"feed {number}", MONDAY, {"1.zip": zip_of(dict.fromkeys(FEED, "")), "2.zip": "<html>busy</html>"})
+    schedules.ingest_feeds(spark, inbox, raw, curated)
+    schedules.scan_snapshots(spark, raw, "stops.txt", skipped)
+    stored = f"{raw}/{schedules.UNREADABLE_ARCHIVES}", f"{curated}/{schedules.INCOMPLETE_SNAPSHOTS}", skipped
+    assert [spark.read.parquet(f"{path}/version=1").count() for path in stored] == [30, 30 * 4, 30]
+
+
+def test_a_snapshot_of_only_empty_files_is_reported(spark, raw, curated):
+    put(raw, "metro", MONDAY, {"stops.txt": "", "trips.txt": "", "routes.txt": ""})
+    statuses = Counter(row.status for row in schedules.curate_schedules(spark, raw, curated).collect())
+    assert statuses == {"MISSING_COLUMNS": 3, "MISSING_FILE": 1}
+
+
+def test_zips_with_one_modification_time_neither_double_a_record_nor_stop_a_job(spark, tmp_path, raw, curated):
+    inbox = str(tmp_path / "inbox")
+    later = zip_of({**FEED, "trips.txt": FEED["trips.txt"] + "t1,r1,wk,1"})
+    put(inbox, "metro", MONDAY, {"am.zip": zip_of(FEED), "pm.zip": later})
+    put(inbox, "ferry", MONDAY, {"am.zip": zip_of(FEED), "pm.zip": "<html>busy</html>"})
+    for file in Path(inbox).rglob("*.zip"):
+        os.utime(file, (1_700_000_000,) * 2)
+    landing, _ = schedules.ingest_feeds(spark, inbox, raw, curated)
+    assert [(row.feed_id, row.path[-6:]) for row in landing.where("NOT readable").collect()] == [("ferry", "pm.zip")]
+    records = schedules.read_all_curated(spark, curated).collect()
+    assert Counter(row.feed_id for row in records) == {"metro": 5, "ferry": 4}
+
+    paths = str(tmp_path / "feeds"), str(tmp_path / "checkpoint")
+    start_feed_watch(read_archives(spark, inbox, streaming=True), *paths, interval=None).awaitTermination()
+    statuses = feed_status_table(paths[0]).read(spark).select("feed_id", "archives", "unreadable", "is_stale")
+    assert sorted(statuses.collect()) == [("ferry", 2, 1, False), ("metro", 2, 0, False)]
+
+
+def test_damage_that_shows_in_the_last_member_lands_nothing_and_no_zip_is_shuffled(spark, raw):
+    stored = BytesIO()
+    with zipfile.ZipFile(stored, "w") as archive:
+        archive.writestr("stops.txt", "stop_id\nfrom the damaged zip")
+        archive.writestr("trips.txt", "trip_id\nintact")
+    sound, damaged = zip_of({"stops.txt": "stop_id\nold"}), stored.getvalue().replace(b"intact", b"broken")
+    downloads = archives(spark, (1, "metro", MONDAY, sound), (2, "metro", MONDAY, damaged))
+    report = schedules.land_archives(downloads, raw).select("archive_id", "readable", "file_name", "landed")
+    assert sorted(report.collect()) == [(1, True, "stops.txt", True), (2, False, None, False)]
+    assert FeedFiles.in_folder(spark, raw).records("stops.txt", ["stop_id"]).collect() == [("metro", MONDAY, "old")]
+    assert "Exchange" not in csv_parts(downloads, GTFS_FILES)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_large_member_lands_in_parts_and_a_new_download_replaces_only_its_own_files(spark, raw):
@@ -145,7 +200,7 @@ def test_a_large_member_lands_in_parts_and_a_new_download_replaces_only_its_own_
     many = [f" é{number:04} " for number in range(500)]
     large = zip_of({**FEED, "stops.txt": "\r\n".join(["\ufeffstop_id", *many])})
     schedules.land_archives(archives(spark, (1, "", MONDAY, zip_of(FEED)), (2, "", TUESDAY, large)), raw, 1000)
-    before = data_files(raw)
+    before = {file for file in data_files(raw) if file.suffix == ".txt"}
     assert len(before) > 8 and stop_ids() == many
 
     schedules.land_archives(archives(spark, (3, "", TUESDAY, zip_of({"stops.txt": "stop_id\nonly"}))), raw)

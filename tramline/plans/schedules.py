@@ -3,21 +3,23 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import parsed_columns
 from tramline.operators.snapshots import newest_snapshots
-from tramline.quality.findings import warn_of
+from tramline.quality.findings import store_findings
 from tramline.quality.schedules import check_snapshots
 from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
 from tramline.session import run_together
 from tramline.sources import parquet, versions
-from tramline.sources.archives import ARCHIVE_KEY, PART_BYTES, csv_parts, list_members, read_archives
+from tramline.sources.archives import PART_BYTES, archive_identity, csv_parts, read_archives
 from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
 from tramline.sources.scratch import materialize
 
 BY_SNAPSHOT_DATE = ("ingestion_date",)
+# Each run's findings, below the raw folder, where the underscore hides them from scans, and below the curated one.
+UNREADABLE_ARCHIVES, INCOMPLETE_SNAPSHOTS = "_unreadable_archives", "incomplete_snapshots"
 
 
 def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -25,25 +27,33 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
 
     Of several downloads of one feed and day, each file comes from the last that has it, so pass all of
     them. Landing replaces just those files. Returns one row per wanted member, or per archive without any,
-    that says whether the archive was ``readable`` and whether this copy ``landed``.
+    that says whether the archive was ``readable`` and whether this copy ``landed``. The unreadable ones are
+    also stored in ``UNREADABLE_ARCHIVES``.
     """
-    wanted = list_members(archives, only=GTFS_FILES).selectExpr(*ARCHIVE_KEY, "readable", "member AS file_name")
-    members = materialize(wanted, "members")
-    warn_of(members.where("NOT readable").select(*ARCHIVE_KEY), "unreadable archive")
+    identity = list(archive_identity(archives))
+    parts = materialize(csv_parts(archives, GTFS_FILES, part_bytes), "parts", large_rows=True)
+    found = parts.groupBy(*identity).agg(
+        F.every("readable").alias("readable"), F.collect_set("file_name").alias("names")
+    )
+    newest = F.max(F.when(F.col("readable"), F.struct(*identity))).over(Window.partitionBy(*FILE_KEY))
+    members = found.select(*identity, "readable", F.explode_outer("names").alias("file_name"))
+    landed = F.col("file_name").isNotNull() & newest.eqNullSafe(F.struct(*identity))
+    members = materialize(members.withColumn("landed", landed), "members")
 
-    newest = members.where("file_name IS NOT NULL").groupBy(*FILE_KEY).agg(F.max("archive_id").alias("archive_id"))
-    to_land = newest.groupBy(*ARCHIVE_KEY).agg(F.collect_set("file_name").alias("file_names"))
+    unreadable = members.where("NOT readable").select(*identity).distinct()
+    unreadable = store_findings(unreadable, f"{raw_root}/{UNREADABLE_ARCHIVES}", "unreadable archives")
     (
-        csv_parts(archives.join(to_land, list(ARCHIVE_KEY)), part_bytes)
-        .withColumn("content", F.col("content").cast("string"))
+        # Copies that do not land are few, so Spark can broadcast them and leave the parts where they are.
+        parts.where("file_name IS NOT NULL")
+        .join(members.where("NOT landed"), [*identity, "file_name"], "left_anti")
+        .select(*FILE_KEY, F.col("content").cast("string"))
         .write.partitionBy(*FILE_KEY)
         # Each row is a complete CSV file.
         .options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic")
         .mode("overwrite")
         .text(raw_root)
     )
-    landed = newest.withColumn("landed", F.lit(True))
-    return members.join(landed, [*FILE_KEY, "archive_id"], "left").fillna({"landed": False})
+    return members.where("readable").union(unreadable.selectExpr("*", "false", "NULL", "false"))
 
 
 def curate_schedules(
@@ -59,7 +69,8 @@ def curate_schedules(
     All headers are checked before anything is written, so a feed's four tables always come from one
     snapshot, and a faulty download leaves the feed on its last good one. If nothing dated before
     ``new_since`` has landed since the last run, passing it spares reading all history again. With ``typed``
-    off, numbers and flags stay text. Returns the files that keep a snapshot from being complete.
+    off, numbers and flags stay text. Returns the files that keep a snapshot from being complete, which are also
+    stored in ``INCOMPLETE_SNAPSHOTS``.
     """
     choices_path = f"{curated_root}/snapshots"
     day = F.col("ingestion_date")
@@ -73,12 +84,12 @@ def curate_schedules(
     choices = newest_snapshots(checks.where("snapshot_complete"))
     if new_since is not None and _has_fallen_back(choices, last_choices):
         return curate_schedules(spark, raw_root, curated_root, up_to, typed=typed)
-    faults = warn_of(checks.where("status != 'OK'").drop("snapshot_complete"), "incomplete snapshot")
 
+    faults = checks.where("status != 'OK'").drop("snapshot_complete")
+    report = partial(store_findings, faults, f"{curated_root}/{INCOMPLETE_SNAPSHOTS}", "faults of snapshots")
     chosen = files.of_snapshots(choices)
     writes = [partial(_curate_table, chosen, table, curated_root, typed) for table in GTFS_TABLES]
-    run_together(spark, *writes, partial(versions.publish, choices, choices_path))
-    return faults
+    return run_together(spark, report, *writes, partial(versions.publish, choices, choices_path))[0]
 
 
 def ingest_feeds(
@@ -94,11 +105,15 @@ def ingest_feeds(
     return land_archives(archives, raw_root), curate_schedules(spark, raw_root, curated_root, new_since=since)
 
 
-def scan_snapshots(spark: SparkSession, raw_root: str, file_name: str) -> tuple[DataFrame, DataFrame]:
-    """One schedule file across all snapshots, untyped, and the files skipped for their ``missing_columns``."""
+def scan_snapshots(spark: SparkSession, raw_root: str, file_name: str, report_path: str) -> tuple[DataFrame, DataFrame]:
+    """One schedule file across all snapshots, untyped, and the files skipped for their ``missing_columns``.
+
+    The skipped files, empty ones among them, are also stored in ``report_path``.
+    """
     files = FeedFiles.in_folder(spark, raw_root, F.col("file_name") == file_name)
     columns = list(GTFS_FILES[file_name])
-    return files.records(file_name, columns), warn_of(files.lacking(file_name, columns), "file lacks columns")
+    skipped = store_findings(files.lacking(file_name, columns), report_path, "files that lack columns")
+    return files.records(file_name, columns), skipped
 
 
 def read_snapshot_history(spark: SparkSession, raw_root: str, table: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from tramline.sources import parquet, versions
 
-_LOGGED_FINDINGS = 20
+log = logging.getLogger(__name__)
 
 
-def warn_of(findings: DataFrame, what: str) -> DataFrame:
-    """Log the first few findings of a stored table, and return all of them for the caller to keep."""
-    first = findings.take(_LOGGED_FINDINGS + 1)
-    for finding in first[:_LOGGED_FINDINGS]:
-        log.warning("%s: %s", what, " ".join(str(value) for value in finding if value is not None))
-    if len(first) > _LOGGED_FINDINGS:
-        log.warning("%s: %d more", what, findings.count() - _LOGGED_FINDINGS)
-    return findings
+def store_findings(findings: DataFrame, path: str, what: str) -> DataFrame:
+    """Store all of a run's findings as the next version of a table, log where and how many, and return them."""
+    seen = Observation()
+    folder = versions.publish(findings.observe(seen, F.count("*").alias("rows")), path)
+    if seen.get["rows"]:
+        log.warning("%s: %d, listed in %s", what, seen.get["rows"], folder)
+    return parquet.read_table(findings.sparkSession, folder, dict(findings.dtypes))

@@ -1,8 +1,9 @@
 """Zip archives of schedules, unpacked on the executors.
 
-An archive is a row of ``archive_id``, ``feed_id``, ``ingestion_date`` and ``content``. A zip cannot be
-split, so the unit of parallel work is the archive. Members are inflated as streams and are never held
-whole, and their names are only ever compared, never used as paths.
+An archive is a row of ``archive_id``, ``feed_id``, ``ingestion_date`` and ``content``, and, if it was read
+from a file, its ``path``. A zip cannot be split, so the unit of parallel work is the archive, which is unpacked
+where it is read. Members are inflated as streams and are never held whole, and their names are only ever
+compared, never used as paths.
 """
 
 import hashlib
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.schemas import SNAPSHOT, ddl
-from tramline.session import ship_with_tasks, spread
-from tramline.sources.parquet import ANY_FILE_AGE
+from tramline.session import ship_with_tasks
+from tramline.sources.parquet import ANY_FILE_AGE, BATCH_BYTES
 from tramline.sources.snapshot_paths import path_keys
 
 ship_with_tasks(__name__)
@@ -28,8 +29,8 @@ ARCHIVE_KEY = {"archive_id": "bigint", **SNAPSHOT}
 PART_BYTES = 32 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_MEMBER = {**ARCHIVE_KEY, "readable": "boolean", "member": "string", "size_bytes": "bigint", "sha256": "string"}
-_PART = {**SNAPSHOT, "file_name": "string", "content": "binary"}
+_MEMBER = {"readable": "boolean", "member": "string", "size_bytes": "bigint", "sha256": "string"}
+_PART = {"readable": "boolean", "file_name": "string", "content": "binary"}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # What ``zipfile`` raises for cut-off, corrupt and encrypted archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -38,46 +39,61 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ru
 def read_archives(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """The archives at ``<feed>/ingestion_date=<date>/<name>.zip``, or a stream of them as they arrive.
 
-    A name that is a number is the ``archive_id``. Other downloads are ordered by when they were stored.
+    A name that is a number is the ``archive_id``. Other downloads get the time at which they were stored. Ids
+    can thus be equal, and then the ``path`` tells downloads apart and orders them.
     """
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else spark.read
+    stream = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BATCH_BYTES)
+    reader = stream if streaming else spark.read
     files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
     number = F.regexp_extract("path", r"/(\d+)\.zip$", 1).try_cast("bigint")
     archive_id = F.coalesce(number, F.unix_millis("modificationTime"))
     return (
         files.withColumns({**path_keys(F.col("_metadata.file_path")), "archive_id": archive_id})
         .where("ingestion_date IS NOT NULL")
-        .select(*ARCHIVE_KEY, "content")
+        .select(*ARCHIVE_KEY, "path", "content")
     )
 
 
+def archive_identity(rows: DataFrame) -> dict[str, str]:
+    """The columns that tell one download from another, in archives or in what was unpacked from them."""
+    return {**ARCHIVE_KEY, "path": "string"} if "path" in rows.columns else ARCHIVE_KEY
+
+
 def list_members(archives: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """One row per file in each archive, with the ``size_bytes`` and ``sha256`` of its inflated bytes.
 
     With ``only``, other members are not even inflated. An archive without a listed member still gives one
     row, with a null ``member``; ``readable`` tells whether that is because it is damaged.
     """
-    listing = partial(_member_batches, only=None if only is None else frozenset(only))
-    return archives.select(*ARCHIVE_KEY, "content").mapInPandas(listing, ddl(_MEMBER))
+    identity = archive_identity(archives)
+    schema = {**identity, **_MEMBER}
+    listing = partial(_member_batches, columns=list(schema), only=None if only is None else frozenset(only))
+    return archives.select(*identity, "content").mapInPandas(listing, ddl(schema))
 
 
-def csv_parts(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """The members that each archive's array ``file_names`` names, cut into CSV files of bounded size.
+def csv_parts(archives: DataFrame, names: Collection[str], part_bytes: int = PART_BYTES) -> DataFrame:
+    """The named members of each archive, inflated once and cut into CSV files of bounded size.
 
-    Every part ends with a whole record and repeats the member's header, so parts need no order.
+    Every part ends with a whole record and repeats the member's header, so parts need no order. Damage may
+    show only after some parts are out, so each archive ends with a row without ``file_name`` that says whether it
+    was ``readable``.
     """
-    to_cut = spread(archives, *ARCHIVE_KEY).select(*SNAPSHOT, "file_names", "content")
-    return to_cut.mapInPandas(partial(_part_batches, part_bytes=part_bytes), ddl(_PART))
+    identity = archive_identity(archives)
+    schema = {**identity, **_PART}
+    cutting = partial(_part_batches, columns=list(schema), names=frozenset(names), part_bytes=part_bytes)
+    return archives.select(*identity, "content").mapInPandas(cutting, ddl(schema))
 
 
-def _member_batches(batches: Iterator[pd.DataFrame], only: frozenset[str] | None) -> Iterator[pd.DataFrame]:
+def _member_batches(
+    batches: Iterator[pd.DataFrame], columns: list[str], only: frozenset[str] | None
+) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [
             (*key, *member)
             for *key, content in batch.itertuples(index=False)
             for member in _describe_members(content, only)
         ]
-        yield pd.DataFrame(rows, columns=list(_MEMBER), dtype=object)
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 def _describe_members(content: bytes, only: frozenset[str] | None) -> list[tuple]:
@@ -95,27 +111,39 @@ def _describe_members(content: bytes, only: frozenset[str] | None) -> list[tuple
     return described or [(True, None, None, None)]
 
 
-def _part_batches(batches: Iterator[pd.DataFrame], part_bytes: int) -> Iterator[pd.DataFrame]:
+def _part_batches(
+    batches: Iterator[pd.DataFrame], columns: list[str], names: frozenset[str], part_bytes: int
+) -> Iterator[pd.DataFrame]:
     rows, held_bytes = [], 0
     for batch in batches:
-        for *snapshot, names, content in batch.itertuples(index=False):
-            for name in names:
-                for part in _cut_member(content, name, part_bytes):
-                    rows.append((*snapshot, name, part))
-                    held_bytes += len(part)
-                    if held_bytes >= part_bytes:
-                        yield pd.DataFrame(rows, columns=list(_PART))
-                        rows, held_bytes = [], 0
+        for *key, content in batch.itertuples(index=False):
+            for readable, name, part in _cut_archive(content, names, part_bytes):
+                rows.append((*key, readable, name, part))
+                held_bytes += len(part)
+                if held_bytes >= part_bytes:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held_bytes = [], 0
     if rows:
-        yield pd.DataFrame(rows, columns=list(_PART))
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def _cut_archive(content: bytes, names: frozenset[str], part_bytes: int) -> Iterator[tuple[bool, str | None, bytes]]:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for name in sorted(names.intersection(archive.namelist())):
+                with archive.open(name) as member:
+                    yield from ((True, name, part) for part in _cut_member(member, part_bytes))
+    except _DAMAGE:
+        yield False, None, b""
+    else:
+        yield True, None, b""
 
 
-def _cut_member(content: bytes, name: str, part_bytes: int) -> Iterator[bytes]:
+def _cut_member(member: zipfile.ZipExtFile, part_bytes: int) -> Iterator[bytes]:
     """At least one part, so that an empty member lands too. The writer adds the last line end."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(name) as member:
-        lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in member)
-        header = next((line for line in lines if line.strip()), b"")
-        while True:
-            yield (header + member.read(part_bytes) + member.readline()).removesuffix(b"\n")
-            if not member.peek(1):
-                return
+    lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in member)
+    header = next((line for line in lines if line.strip()), b"")
+    while True:
+        yield (header + member.read(part_bytes) + member.readline()).removesuffix(b"\n")
+        if not member.peek(1):
+            return

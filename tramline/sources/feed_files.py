@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import field_value, header_names, split_record
 from tramline.schemas import GTFS_FILES, SNAPSHOT
+from tramline.sources.headers import NOT_BLANK, first_lines
 from tramline.sources.parquet import distinct_partitions, in_partitions
 from tramline.sources.scratch import materialize
 from tramline.sources.snapshot_paths import path_keys
 
 FILE_KEY = (*SNAPSHOT, "file_name")
 
-_NOT_BLANK = r"[^\x00-\x20]"
 # A byte-order mark, any blank lines, and then the header.
 _UP_TO_HEADER = r"\A\uFEFF?(?:[\x00-\x20]*(?:[\r\n]|\z))?([^\r\n]*)"
 
@@ -40,21 +40,20 @@ class FeedFiles:
     def in_folder(cls, spark: SparkSession, root: str, only: Column | None = None) -> "FeedFiles":
         """The schedule files below dated snapshot folders, or ``only`` those whose keys meet a condition.
 
-        The keys come from the path, so other files are not opened. A file of zero bytes counts as absent.
+        The keys come from the path, so other files are not opened.
         """
-        keys = path_keys(F.col("file_path"))
         wanted = F.col("file_name").isin(*GTFS_FILES) & F.col("ingestion_date").isNotNull()
         if only is not None:
             wanted &= only
 
-        def located(scan: DataFrame) -> DataFrame:
-            lines = scan.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
-            return lines.withColumns(keys).where(wanted)
+        def located(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(path_keys(F.col("file_path"))).where(wanted)
 
-        first_blocks = located(spark.read.text(root, recursiveFileLookup=True)).where("block = 0")
+        headers = first_lines(spark, root, located).withColumn("header", header_names(F.col("line"))).drop("line")
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
         records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
-        return cls(materialize(_headers(first_blocks), "headers"), located(records))
+        lines = records.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
+        return cls(materialize(headers, "headers"), located(lines))
 
     @classmethod
     def in_table(cls, files: DataFrame) -> "FeedFiles":
@@ -64,7 +63,7 @@ class FeedFiles:
         lines = files.select("file_path", *FILE_KEY, F.explode(F.split(body, r"[\r\n]+")).alias("line"))
         return cls(
             files.select("file_path", *FILE_KEY, header_names(header).alias("header")),
-            lines.where(F.col("line").rlike(_NOT_BLANK)).withColumn("block", F.lit(0)),
+            lines.where(F.col("line").rlike(NOT_BLANK)).withColumn("block", F.lit(0)),
         )
 
     def where(self, condition: Column) -> "FeedFiles":
@@ -131,18 +130,6 @@ def _lower_case_header() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
 
-def _headers(first_blocks: DataFrame) -> DataFrame:
-    # One task reads the lines of a block in order, so a row counter finds the first.
-    placed = first_blocks.withColumn("place", F.monotonically_increasing_id())
-    first = F.min_by("line", F.when(F.col("line").rlike(_NOT_BLANK), F.col("place")))
-    return (
-        placed.groupBy("file_path")
-        .agg(first.alias("line"))
-        .withColumns({**path_keys(F.col("file_path")), "header": header_names(F.col("line"))})
-        .drop("line")
-    )
-
-
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number the lines within each block, and add the header and the lines of the blocks before it."""
     block = ["file_path", "block"]

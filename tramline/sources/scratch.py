@@ -19,11 +19,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tramline-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and return them as a scan of the result, which lasts as long as the application."""
+def materialize(rows: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
+    """Compute the rows once and return them as a scan of the result, which lasts as long as the application.
+
+    With ``large_rows`` the writer looks at the size of its buffer after every row, not every hundred or more.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, mode="errorifexists")
+    checks = {f"parquet.page.size.row.check.{bound}": 1 for bound in ("min", "max")} if large_rows else {}
+    rows.write.options(**checks).parquet(path, mode="errorifexists")
     storage.delete_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -10,10 +10,12 @@ from tramline.schemas import Schema
 from tramline.sources import parquet, storage
 
 
-def publish(rows: DataFrame, path: str) -> None:
+def publish(rows: DataFrame, path: str) -> str:
+    """Write the next version and return its folder."""
     folder = f"{path}/version={max(_numbers(rows.sparkSession, path), default=0) + 1}"
     parquet.create_table(rows, folder)
     storage.touch(rows.sparkSession, f"{folder}/_complete")
+    return folder
 
 
 def read_latest(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tramline.functions.measures import sums
 from tramline.schemas import GTFS_FILES
-from tramline.sources.archives import ARCHIVE_KEY, list_members
+from tramline.sources.archives import archive_identity, list_members
 from tramline.streaming.runner import DEFAULT_INTERVAL, for_each_batch, start
 from tramline.streaming.tables import LiveTable, with_stored
 
@@ -46,7 +46,8 @@ def start_feed_watch(
 
 
 def _download_statuses(members: DataFrame) -> DataFrame:
-    downloads = members.groupBy(*ARCHIVE_KEY, "readable").agg((F.count("member") == len(GTFS_FILES)).alias("usable"))
+    usable = (F.count("member") == len(GTFS_FILES)).alias("usable")
+    downloads = members.groupBy(*archive_identity(members), "readable").agg(usable)
     return downloads.selectExpr(
         "feed_id",
         "1 AS archives",
