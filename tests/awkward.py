@@ -10,6 +10,7 @@ import io
 import math
 import random
 from datetime import date, timedelta
+from itertools import zip_longest
 
 from tests.rows import at, payload, report, second, zip_of
 from tramline.functions.timekeys import DAY, FIRST_SECOND, LAST_SECOND
@@ -18,6 +19,7 @@ from tramline.schemas import GTFS_TABLES, MESSAGE, WEEKDAYS
 # The last two sort one way by code point and the other way in UTF-16.
 ROUTES = ["route_1", "route_2", "route_3", "ROUTE_1", "route_1 ", "", "\uffed", "\U0001f68c"]
 FEEDS = ["metro", "a b+c/d=%41", "_énord", "007"]
+ZONES = ["UTC", "America/St_Johns", "town time"]
 TOWNS = [(49.25, -123.1), (-16.8, 179.994), (89.9915, 0.0), (-0.004, -0.004)]
 GAPS = [30] * 20 + [45] * 10 + [0, 1, 299, 300, 301, 600, 601, 900, 901, 1800, 1801, 3600, 3601]
 DELAYS = [-61, -1, 0, 59, 60, 61, 120, 299, 300, 301, 600, 601]
@@ -74,9 +76,37 @@ def tables() -> dict[str, list[dict]]:
         **schedules,
         "feed_files": files,
         "feed_archives": archives,
+        "feed_stop_times": _stop_times(chance),
+        "feed_time_zones": [{"feed_id": feed, "time_zone": zone} for feed, zone in zip(FEEDS, ZONES)],
     }
 
 
+def _stop_times(chance: random.Random) -> list[dict]:
+    """The first feed's trips leave around the midnight at which the vehicles set out, the others' in the morning."""
+    rows = []
+    for feed, zone in zip_longest(FEEDS, ZONES):
+        starts = [85_500, 85_800, 86_100, 86_400] if zone == "UTC" else [25_199, 25_200, 25_560, 26_000]
+        for day in [-2, *sorted(chance.sample(range(30), 4))]:
+            calls = [call for trip in [*range(17), 3, 99] for call in _calls(chance, f"t{trip}", chance.choice(starts))]
+            chance.shuffle(calls)
+            snapshot = {"feed_id": feed, "ingestion_date": date(2024, 10, 18) + timedelta(day)}
+            rows += [{**snapshot, "line_no": line, **call} for line, call in enumerate(calls, 2)]
+    return rows
+
+
+def _calls(chance: random.Random, trip: str, moment: int) -> list[dict]:
+    calls, first_stop = [], chance.choice([0, 1, 1, 3])
+    for place in range(chance.randint(1, 10)):
+        width = chance.randint(1, 2)
+        time = f"{moment // 3600:0{width}}:{moment // 60 % 60:02}:{moment % 60:02}"
+        call = [trip, f"{first_stop + 2 * place:03}", f"{5 * place:0{width}}", time]
+        if chance.random() < 0.1:
+            call[chance.randrange(4)] = chance.choice([None, "2b", "12:61:00", " 7:00:00", "1234567890"])
+        calls.append(dict(zip(("trip_id", "stop_id", "stop_sequence", "departure_time"), call)))
+        moment += chance.choice([120, 120, 119, 10, 0, -60])
+    return calls
+
+
 def _telemetry(chance: random.Random, days: range) -> list[dict]:
     midnights = [second("2024-10-19 00:00") + day * DAY for day in days]
     starts = [*midnights, second("2024-11-03 09:00"), 0, second("1582-10-10 00:00"), second("0001-01-03 00:00")]

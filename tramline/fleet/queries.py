@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.fleet import peers, runs, trips, usage
-from tramline.sources.dataset import load, load_telemetry
+from tramline.schedule.queries import dated_timetable
+from tramline.sources.dataset import load_telemetry
 
 
 def vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,5 @@ def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronic_delay_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring departures and how many of their days are late."""
-    schedule = load(spark, data_dir, "feed_trips"), load(spark, data_dir, "feed_calendar")
-    return trips.chronic_trips(load_telemetry(spark, data_dir), *schedule)
+    """Every observed trip of the timetable and how many of its days are late, and the runs that fit no trip."""
+    return trips.chronic_trips(load_telemetry(spark, data_dir), dated_timetable(spark, data_dir))

@@ -1,149 +1,101 @@
-"""Scheduled trips that run late day after day.
+"""Runs matched to the timetable's trips, and the trips that run late day after day.
 
-Telemetry names no trip and the lake holds no stop times, so the two cannot be joined on an id. A trip is
-recognised the way riders know it: by its route, its heading and its departure time. A run's start less its
-reported delay is the time at which it was due to leave, and over many days those times pile up at the
-timetable's departures.
+Telemetry names no trip. But a run's start less its reported delay is the time at which it was due to leave, and
+that is looked up among the departures of its route.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tramline.fleet.runs import delay_spells
+from tramline.fleet.runs import vehicle_runs
 from tramline.functions.delay import STANDARD_RULES
-from tramline.functions.geo import wrap_longitude
-from tramline.functions.timekeys import DAY, LOCAL_TIME_ZONE, MINUTE, date_of_second, wall_clock_second
-from tramline.operators.ranking import keep_greatest
-from tramline.operators.sequences import earliest, latest, vehicle_points
-from tramline.operators.telemetry import located_observations
+from tramline.functions.timekeys import DAY, LOCAL_TIME_ZONE, date_of_second, period_number, wall_clock_second
+from tramline.operators.sequences import over_time
 from tramline.routes.rankings import is_chronic
-from tramline.schedule.service import running_trips
-from tramline.session import spread
+from tramline.schedule.timetable import DATED_TRIP
 from tramline.sources.scratch import materialize
 
-_TRIP = ["route_id", "heading", "minute"]
-_SERVICE = ["feed_id", "service_id"]
-_MINUTES_PER_DAY = DAY // MINUTE
-# Fewer points than this are a stray report and show no heading.
-_MIN_RUN_POINTS = 3
-_GOOD_MATCH = 0.75
+MATCH_SECONDS = 300
 
+# Runs without a trip are pooled by the quarter of an hour in which they were due.
+_SLOT_SECONDS = 900
 
-def chronic_trips(
-    telemetry: DataFrame,
-    trips: DataFrame,
-    calendar: DataFrame,
-    time_zone: str = LOCAL_TIME_ZONE,
-    tolerance_minutes: int = 3,
-    min_days: int = 3,
-) -> DataFrame:
-    """One row per departure seen on ``min_days`` or more, on any of which its route was scheduled to run.
 
-    A day is late if the departure's mean delay is not on time. ``service_id`` is the route's service whose
-    dates fit the observed ones best, and ``service_match`` that fit, from 0 to 1. The departure is one of
-    that service's ``candidate_trips``. ``trip_id`` names it only where the service has a single trip, which
-    fits this departure well and no other.
-    """
-    runs = materialize(_due_runs(telemetry, time_zone), "runs")
-    days = materialize(_departure_days(runs, tolerance_minutes), "departures")
-    late = ~STANDARD_RULES.is_on_time("delay")
-    record = days.groupBy(*_TRIP).agg(
-        F.count("*").alias("observed_days"),
-        F.count_if(late).alias("late_days"),
-        F.avg(late.cast("int")).alias("late_share"),
-        F.avg("delay").alias("avg_delay_seconds"),
-    )
-    recurring = record.where(F.col("observed_days") >= min_days)
-    claimants = F.count("*").over(Window.partitionBy("route_id", *_SERVICE))
-    is_certain = (F.col("candidate_trips") == 1) & (claimants == 1) & (F.col("service_match") >= _GOOD_MATCH)
-    return _with_best_service(recurring, days, running_trips(trips, calendar)).select(
-        "route_id",
-        "heading",
-        F.expr("format_string('%02d:%02d', minute div 60, minute % 60) AS scheduled_departure"),
-        *_SERVICE,
-        "service_match",
-        "candidate_trips",
-        F.when(is_certain, F.col("trip_id")).alias("trip_id"),
-        "observed_days",
-        "late_days",
-        "late_share",
-        "avg_delay_seconds",
-        is_chronic("observed_days", "late_share").alias("is_chronic"),
-    )
+def match_runs(telemetry: DataFrame, timetable: DataFrame, tolerance: int = MATCH_SECONDS) -> DataFrame:
+    """Every run with its ``due`` second and the trip of its route that leaves its first call nearest to that.
 
+    The trip is given by ``feed_id``, ``service_date``, ``trip_id`` and ``departure_seconds``, which are null if
+    none leaves within ``tolerance`` seconds. Of two equally near departures the earlier counts. Of trips that
+    leave in the same second the lowest counts, and ``rival_trip_id`` then names the highest.
+    """
+    due = F.unix_seconds("start_time") - F.col("first_delay")
+    runs = materialize(vehicle_runs(telemetry).withColumn("due", due), "runs")
 
-def _due_runs(telemetry: DataFrame, time_zone: str) -> DataFrame:
-    """Each run with the local minute since the epoch at which it was ``due``, and how far it moved."""
-    observations = located_observations(telemetry, "vehicle_id", "route_id", "delay_seconds")
-    points = vehicle_points(observations, "delay_seconds", "route_id", "lat", "lon")
-    ends = {"first_lat": earliest, "first_lon": earliest, "lat": latest, "lon": latest}
-    runs = delay_spells(points.selectExpr("*", "lat AS first_lat", "lon AS first_lon"), "route_id", ends)
-    due = wall_clock_second(F.timestamp_seconds(F.col("start_second") - F.col("first_delay")), time_zone)
-    return runs.where(F.col("points") >= _MIN_RUN_POINTS).select(
+    first_call = F.min_by(F.struct("departure_seconds", "departs_at"), "stop_sequence").alias("first")
+    departures = timetable.groupBy(*DATED_TRIP, "route_id").agg(first_call)
+    departures = departures.selectExpr(
         "route_id",
-        "points",
-        "delay_sum",
-        F.round(due / MINUTE).cast("bigint").alias("due"),
-        (F.col("lat") - F.col("first_lat")).alias("north"),
-        (wrap_longitude(F.col("lon") - F.col("first_lon")) * F.cos(F.radians("lat"))).alias("east"),
-    )
-
-
-def _departure_days(runs: DataFrame, tolerance: int) -> DataFrame:
-    """The mean ``delay`` of each departure on each date on which it was seen."""
-    # One axis per route keeps a diagonal route from getting four headings.
-    axes = runs.groupBy("route_id").agg(F.expr("avg(int(abs(north) >= abs(east))) >= 0.5 AS north_south"))
-    headed = runs.join(axes, "route_id").selectExpr(
-        "*",
-        "if(north_south, if(north >= 0, 'NORTH', 'SOUTH'), if(east >= 0, 'EAST', 'WEST')) AS heading",
-        f"pmod(due, {_MINUTES_PER_DAY}) AS minute",
+        "unix_seconds(first.departs_at) AS timestamp",
+        "struct(feed_id, trip_id, service_date, first.departure_seconds) AS trip",
     )
-    departure = F.expr("due + coalesce(shift, 0)")
-    return (
-        headed.join(_shifts_to_departures(headed, tolerance), _TRIP, "left")
-        .withColumn("minute", F.pmod(departure, _MINUTES_PER_DAY))
-        .groupBy(*_TRIP, date_of_second(departure * MINUTE).alias("service_date"))
-        .agg((F.sum("delay_sum") / F.sum("points")).alias("delay"))
+    moments = (
+        departures.union(runs.selectExpr("route_id", "due", "NULL"))
+        .groupBy("route_id", "timestamp")
+        .agg(F.min("trip").alias("trip"), F.expr("nullif(max(trip), min(trip)).trip_id AS rival_trip_id"))
     )
 
+    def nearest(window: WindowSpec) -> dict[str, Column]:
+        departure = "if(trip IS NULL, NULL, struct(timestamp AS leaves, trip, rival_trip_id))"
+        before = F.expr(f"last({departure}) IGNORE NULLS").over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return {"before": before, "after": F.expr(f"lead({departure}) IGNORE NULLS").over(window)}
 
-def _shifts_to_departures(runs: DataFrame, tolerance: int) -> DataFrame:
-    """For each ``minute`` of the day near a peak of due times, the ``shift`` that leads to the nearest."""
-
-    def seen_from_nearby(minutes: DataFrame) -> GroupedData:
-        shifted = minutes.withColumn("shift", F.explode(F.sequence(F.lit(-tolerance), F.lit(tolerance))))
-        nearby = F.pmod(F.col("minute") - F.col("shift"), _MINUTES_PER_DAY)
-        return shifted.withColumn("minute", nearby).groupBy(*_TRIP)
+    after_is_nearer = "before IS NULL OR after.leaves - timestamp < timestamp - before.leaves"
+    matches = (
+        over_time(moments, ["route_id"], nearest, before=tolerance, after=tolerance)
+        .selectExpr("route_id", "timestamp AS due", f"if({after_is_nearer}, after, before) AS match")
+        .where(F.abs(F.col("match.leaves") - F.col("due")) <= tolerance)
+        .select("route_id", "due", "match.trip.*", "match.rival_trip_id")
+    )
+    return runs.join(matches, ["route_id", "due"], "left")
 
-    # A route has at most 1440 minutes per heading, so all three steps can share one shuffle.
-    minutes = spread(runs.groupBy(*_TRIP).count(), "route_id", "heading")
-    weight = F.col("count") * (tolerance + 1 - F.abs("shift"))
-    # Less than one, this only breaks ties, in favour of the earlier minute.
-    lateness = F.col("shift") / _MINUTES_PER_DAY
-    density = seen_from_nearby(minutes).agg(F.sum(weight).alias("density"))
-    densest = seen_from_nearby(density).agg(F.max_by("shift", F.col("density") - lateness).alias("shift"))
-    peaks = densest.where("shift = 0")
-    return seen_from_nearby(peaks).agg(F.min_by("shift", F.abs("shift") + lateness).alias("shift"))
 
+def chronic_trips(
+    telemetry: DataFrame, timetable: DataFrame, time_zone: str = LOCAL_TIME_ZONE, min_days: int = 3
+) -> DataFrame:
+    """One row per trip that a run was matched to, with how many of its days were late. Every run counts in one row.
 
-def _with_best_service(record: DataFrame, days: DataFrame, scheduled: DataFrame) -> DataFrame:
-    """Add the service whose dates have the highest Jaccard similarity to a departure's."""
-    counted = scheduled.groupBy("route_id", *_SERVICE, "service_date").agg(
-        F.count_distinct("trip_id").alias("trips"), F.max("trip_id").alias("trip_id")
-    )
-    service_days = materialize(counted, "service-days")
-    services = service_days.groupBy("route_id", *_SERVICE).agg(
-        F.count("*").alias("scheduled_days"),
-        F.max("trips").alias("candidate_trips"),
-        F.max_by("trip_id", "service_date").alias("trip_id"),
+    A day is late if the mean delay of the trip's runs is not on time. ``scheduled_departure`` is by the trip's
+    latest observed date, and ``rival_trip_id`` is a trip that the runs could as well belong to. Runs that fit no
+    trip get rows that are not ``is_scheduled``, per route and quarter of an hour in ``time_zone``. ``is_rare``
+    marks the rows seen on fewer than ``min_days``.
+    """
+    local = wall_clock_second(F.timestamp_seconds("due"), time_zone)
+    slot = F.when(F.isnull("trip_id"), period_number(F.pmod(local, DAY), _SLOT_SECONDS) * _SLOT_SECONDS)
+    trip = ["route_id", "feed_id", "trip_id", "slot"]
+    days = (
+        match_runs(telemetry, timetable)
+        .withColumns({"slot": slot, "service_date": F.coalesce("service_date", date_of_second(local))})
+        .groupBy(*trip, "service_date")
+        .agg(
+            F.count("*").alias("runs"),
+            F.expr("sum(round(avg_delay_seconds * points)) / sum(points) AS delay"),
+            F.expr("max(coalesce(departure_seconds, slot)) DIV 60 AS minute"),
+            F.max("rival_trip_id").alias("rival_trip_id"),
+        )
     )
-    matches = (
-        spread(days, "route_id", "service_date")
-        .join(service_days, ["route_id", "service_date"])
-        .groupBy(*_TRIP, *_SERVICE)
-        .count()
-        .join(services, ["route_id", *_SERVICE])
-        .join(record, _TRIP)
-        .withColumn("service_match", F.expr("count / (observed_days + scheduled_days - count)"))
+    late = ~STANDARD_RULES.is_on_time("delay")
+    record = days.groupBy(*trip).agg(
+        F.expr("max_by(format_string('%02d:%02d', minute DIV 60, minute % 60), service_date) AS scheduled_departure"),
+        F.max("rival_trip_id").alias("rival_trip_id"),
+        F.sum("runs").alias("runs"),
+        F.count("*").alias("observed_days"),
+        F.count_if(late).alias("late_days"),
+        F.avg(late.cast("int")).alias("late_share"),
+        F.avg("delay").alias("avg_delay_seconds"),
     )
-    return keep_greatest(matches, record.columns, ["service_match", *_SERVICE, "candidate_trips", "trip_id"])
+    flags = {
+        "is_scheduled": F.isnotnull("trip_id"),
+        "is_rare": F.col("observed_days") < min_days,
+        "is_chronic": is_chronic("observed_days", "late_share"),
+    }
+    return record.withColumns(flags).drop("slot")

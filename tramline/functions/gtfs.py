@@ -39,6 +39,17 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def parse_sequence(text: Column) -> Column:
+    """A ``stop_sequence`` of one to nine digits."""
+    return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
+
+
+def parse_time(text: Column) -> Column:
+    """``H:MM:SS`` or ``HH:MM:SS`` as seconds. The hours may pass 23, for trips that run beyond midnight."""
+    hours, minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(part)).try_cast("int") for part in (1, 2, 3))
+    return F.when(text.rlike(r"^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"), 3600 * hours + 60 * minutes + seconds)
+
+
 def parse_flag(text: Column) -> Column:
     return F.when(text.isin("0", "1"), text == "1")
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.network import cells, connections, shapes, stations, stops
+from tramline.network import cells, connections, segments, shapes, stations, stops
 from tramline.operators.snapshots import current_stops
+from tramline.schedule.queries import dated_timetable
 from tramline.sources.dataset import load, load_telemetry
 from tramline.sources.scratch import materialize
 
@@ -59,9 +60,15 @@ def interchange_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's path and order of stops."""
+    """Each route's paths, one per direction and branch, and their order of stops."""
     return shapes.route_shapes(load_telemetry(spark, data_dir), _current_stops(spark, data_dir))
 
 
+def segment_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled and the driven time between consecutive timing points."""
+    timetable = dated_timetable(spark, data_dir)
+    return segments.running_times(load_telemetry(spark, data_dir), timetable, _current_stops(spark, data_dir))
+
+
 def _current_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(current_stops(load(spark, data_dir, "feed_stops")), "stops")

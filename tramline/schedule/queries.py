@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramline.schedule import history, service
+from tramline.schedule import history, journeys, service, timetable
 from tramline.sources.dataset import load, load_telemetry
 from tramline.sources.parquet import read_table
 from tramline.sources.scratch import scratch_folder
@@ -40,3 +40,16 @@ def scheduled_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality in the weeks before and after a route's number of trips changed."""
     return service.change_impact(load_telemetry(spark, data_dir), load(spark, data_dir, "feed_trips"))
+
+
+def dated_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instant at which each trip leaves each of its timing points on each date, read back after storing."""
+    tables = (load(spark, data_dir, f"feed_{table}") for table in ("trips", "calendar", "stop_times", "time_zones"))
+    path = scratch_folder(spark, "timetable")
+    timetable.publish_timetable(timetable.dated_calls(*tables), path)
+    return timetable.read_timetable(spark, path)
+
+
+def timetable_journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a rider who sets out at seven from a town's busiest stop reaches every other, day by day."""
+    return journeys.journey_times(dated_timetable(spark, data_dir))

@@ -20,24 +20,27 @@ def service_days(calendar: DataFrame, horizon_days: int = 365) -> DataFrame:
     return _running_dates(newest_records(calendar).withColumn("last_date", last_date))
 
 
-def running_trips(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+def running_trips(trips: DataFrame, calendar: DataFrame, *extra: str) -> DataFrame:
     """Each trip record once for every ``service_date`` on which it runs, up to the newest trips snapshot.
 
     A date goes by the feed's latest trips snapshot and, separately, its latest calendar on or before it.
+    ``extra`` names further columns of the records to keep.
     """
-    end = _date_bound(trips, F.max)
-    services = _running_dates(calendar.join(_periods_in_force(calendar, end), list(SNAPSHOT)))
-    dates = _periods_in_force(trips, end).select(
-        *SNAPSHOT, F.explode(F.sequence("ingestion_date", "last_date")).alias("service_date")
-    )
+    services = _running_dates(calendar.join(_periods_in_force(calendar, _date_bound(trips, F.max)), list(SNAPSHOT)))
     feed_day = ["feed_id", "service_date"]
     return (
         trips.where(has_values("trip_id", "route_id"))
-        .join(spread(services.join(dates, feed_day), *feed_day), [*SNAPSHOT, "service_id"])
-        .select("feed_id", "route_id", "service_date", "service_id", "trip_id")
+        .join(spread(services.join(dates_in_force(trips, trips), feed_day), *feed_day), [*SNAPSHOT, "service_id"])
+        .select("feed_id", "route_id", "service_date", "service_id", "trip_id", *extra)
     )
 
 
+def dates_in_force(records: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each snapshot of some records with every ``service_date`` that goes by it, up to the newest trips snapshot."""
+    periods = _periods_in_force(records, _date_bound(trips, F.max))
+    return periods.select(*SNAPSHOT, F.explode(F.sequence("ingestion_date", "last_date")).alias("service_date"))
+
+
 def scheduled_trips(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per feed, route and date, the distinct trips and services that were to run."""
     route_days = running_trips(trips, calendar).groupBy("feed_id", "route_id", "service_date")

@@ -16,6 +16,13 @@ TABLES: Mapping[str, Schema] = {
         f"feed_{table}": {**SNAPSHOT, "line_no": "bigint", **dict.fromkeys(columns, "string")}
         for table, columns in GTFS_TABLES.items()
     },
+    "feed_stop_times": {
+        **SNAPSHOT,
+        "line_no": "bigint",
+        **dict.fromkeys(("trip_id", "stop_id", "stop_sequence", "departure_time"), "string"),
+    },
+    # The IANA name of the zone of each feed's timetable.
+    "feed_time_zones": {"feed_id": "string", "time_zone": "string"},
     # Whole CSV files, and the zip archives in which publishers deliver them.
     "feed_files": {"file_path": "string", **SNAPSHOT, "file_name": "string", "content": "string"},
     "feed_archives": {"archive_id": "bigint", **SNAPSHOT, "content": "binary"},
