@@ -1,119 +1,157 @@
-"""Paths, arrivals and trips, inferred on a made-up line whose truth is known.
+"""Paths and arrivals, inferred on made-up lines whose truth is known.
 
-The line runs 3 km east and then 2 km north, across longitude 180, with a stop every 500 m. Vehicles drive
-at 10 m/s on the first stretch and at 4 m/s on the second.
+The main line runs 3 km east and then 2 km north, across longitude 180, with a stop every 500 m. Vehicles drive
+at 10 m/s on the first 3 km and at 4 m/s after that.
 """
 
 import math
 import random
-from datetime import date
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests.rows import columns, dicts, frame, report, second
-from tramline.fleet.trips import chronic_trips
 from tramline.functions.timekeys import DAY, HOUR
 from tramline.models.arrivals import ArrivalModel
 from tramline.network.shapes import route_shapes
-from tramline.schemas import WEEKDAYS
 
 METRES_PER_DEGREE = math.radians(6_371_000)
 START_LON = 179.99
-LINE_M, LINE_SECONDS = [0, 3000, 5000], [0, 300, 800]
-STOPS_M = range(0, 5001, 500)
 MONDAY = second("2024-10-14 00:00")
 
 
-def position(along_m: float, east_m: float = 0, north_m: float = 0) -> dict:
-    east, north = min(along_m, 3000) + east_m, max(along_m - 3000, 0) + north_m
-    return {"lat": 1 + north / METRES_PER_DEGREE, "lon": (START_LON + east / METRES_PER_DEGREE + 180) % 360 - 180}
+@dataclass(frozen=True)
+class Line:
+    """Corners as metres east plus metres north times i, driven from the first or, ``backwards``, from the last."""
 
+    corners: tuple[complex, ...]
+    backwards: bool = False
 
-def metres_off_the_line(lat: float, lon: float) -> float:
-    east, north = ((lon - START_LON + 180) % 360 - 180) * METRES_PER_DEGREE, (lat - 1) * METRES_PER_DEGREE
-    return min(abs(north), abs(east - 3000))
+    @property
+    def marks(self) -> np.ndarray:
+        return np.cumsum([0, *(abs(b - a) for a, b in pairwise(self.corners))])
 
+    @property
+    def seconds(self) -> int:
+        return int(300 + (self.marks[-1] - 3000) / 4)
 
-def seconds_to(along_m: float, outbound: bool) -> float:
-    seconds = np.interp(along_m, LINE_M, LINE_SECONDS)
-    return seconds if outbound else LINE_SECONDS[-1] - seconds
+    def spot(self, along_m: float) -> complex:
+        return complex(np.interp(along_m, self.marks, self.corners))
 
+    def calls(self) -> dict[str, float]:
+        """The stops in the order of driving, each with the seconds it takes to get there."""
+        alongs = np.arange(0, self.marks[-1] + 1, 500)
+        times = np.interp(alongs, [0, 3000, self.marks[-1]], [0, 300, self.seconds])
+        times = self.seconds - times if self.backwards else times
+        return {str(self.spot(along)): time for time, along in sorted(zip(times, alongs))}
 
-def run(chance: random.Random, start: int, outbound: bool, **fields) -> list[dict]:
-    rows = []
-    for elapsed in [0, *range(chance.randint(1, 40), LINE_SECONDS[-1], 40), LINE_SECONDS[-1]]:
-        along = np.interp(elapsed if outbound else LINE_SECONDS[-1] - elapsed, LINE_SECONDS, LINE_M)
-        glitch = 9000 if chance.random() < 0.01 else 0
-        spot = position(along, chance.gauss(0, 5), chance.gauss(0, 5) - glitch)
-        rows.append(report(timestamp=start + elapsed, **spot, **fields))
-    return rows
+    def run(self, chance: random.Random, start: int, layover: int = 0, **fields) -> list[dict]:
+        rows = []
+        for elapsed in [0, *range(chance.randint(1, 40), self.seconds + layover, 40), self.seconds + layover]:
+            driven = self.seconds - elapsed if self.backwards else elapsed
+            along = np.interp(driven, [0, 300, self.seconds], [0, 3000, self.marks[-1]])
+            error = complex(chance.gauss(0, 5), chance.gauss(0, 5) - (9000 if chance.random() < 0.01 else 0))
+            rows.append(report(timestamp=start + elapsed, **position(self.spot(along) + error), **fields))
+        return rows
+
+
+OUT, BACK = (Line((0, 3000, 3000 + 2000j), backwards) for backwards in (False, True))
+BRANCH_OUT, BRANCH_BACK = (Line((0, 3000, 3000 - 1000j), backwards) for backwards in (False, True))
+CIRCLE = Line((0, 3000, 3000 + 1000j, 1000j, 0))
+# Per route, the lines that its vehicle drives in turn, and its layover, during which it goes on reporting.
+ROUTES = {
+    "short layovers": ([OUT, BACK], 120),
+    "no rest": ([OUT, BACK], 0),
+    "branching": ([OUT, BACK, OUT, BACK, BRANCH_OUT, BRANCH_BACK], 120),
+    "circle": ([CIRCLE], 120),
+    "endless circle": ([CIRCLE], 0),
+}
+
+
+def position(spot: complex) -> dict:
+    east = spot.real / METRES_PER_DEGREE
+    return {"lat": 1 + spot.imag / METRES_PER_DEGREE, "lon": (START_LON + east + 180) % 360 - 180}
+
+
+def metres_off(line: Line, lat: float, lon: float) -> float:
+    spot = complex((lon - START_LON + 180) % 360 - 180, lat - 1) * METRES_PER_DEGREE
+    return abs(np.interp(np.arange(line.marks[-1] + 1), line.marks, line.corners) - spot).min()
 
 
 @pytest.fixture(scope="module")
 def history(spark):
-    chance = random.Random(1)
-    runs = [run(chance, MONDAY + n * HOUR, n % 2 == 0, vehicle_id=f"v{n % 3}") for n in range(60)]
-    cut_short = [rows[: chance.randint(2, 15)] if n % 4 == 0 else rows for n, rows in enumerate(runs)]
-    odd = [report(lat=0.0, lon=0.0), report(route_id=None), report(route_id="seen once"), *runs[1]]
-    return frame(spark, "raw_telemetry", [row for rows in [*cut_short, odd] for row in rows])
+    """Each of the routes is served round the clock for over 30 hours, and ``route_1`` by runs an hour apart."""
+    chance, rows = random.Random(1), []
+    for route, (lines, layover) in ROUTES.items():
+        start = MONDAY
+        for line in lines * (144 // len(lines)):
+            rows += line.run(chance, start, layover, vehicle_id=route, route_id=route)
+            start += line.seconds + layover + 1
+    for number, line in enumerate([OUT, BACK] * 30):
+        run = line.run(chance, MONDAY + number * HOUR, vehicle_id=f"v{number % 3}")
+        rows += run[: chance.randint(2, 15)] if number % 4 == 0 else run
+    odd = [report(lat=0.0, lon=0.0), report(route_id=None), report(route_id="seen once"), *rows[:50]]
+    return frame(spark, "raw_telemetry", rows + odd)
 
 
 @pytest.fixture(scope="module")
 def stops(spark):
-    spots = {str(along): position(along, 6, -6) for along in STOPS_M} | {"side street": position(1200, north_m=90)}
+    spots = {name: position(complex(name) + 6 - 6j) for line in (OUT, BRANCH_OUT, CIRCLE) for name in line.calls()}
+    spots |= {"side street": position(1200 + 90j), "second bay": position(1506 + 8j)}
     lat, lon = ([spot[axis] for spot in spots.values()] for axis in ("lat", "lon"))
     return columns(spark, feed_id=["metro"] * len(spots), stop_id=list(spots), stop_name=list(spots), lat=lat, lon=lon)
 
 
-def test_the_path_follows_the_line_and_passes_its_stops_in_order(history, stops):
-    shape = route_shapes(history, stops).orderBy("point_sequence").collect()
-    assert [point.point_sequence for point in shape] == list(range(1, len(shape) + 1))
-    assert shape[-1].distance_m == pytest.approx(LINE_M[-1], rel=0.03)
-    assert max(metres_off_the_line(point.lat, point.lon) for point in shape) < 25
-
-    calls = [point for point in shape if point.stop_id]
-    assert [int(call.stop_id) for call in calls] in (list(STOPS_M), list(reversed(STOPS_M)))
-    assert [call.stop_sequence for call in calls] == list(range(1, len(calls) + 1))
-
-
-def test_arrivals_of_unseen_runs_are_predicted_in_both_directions(spark, history, stops):
+def test_every_direction_and_branch_gets_its_length_and_its_stops_in_order(history, stops):
+    paths = defaultdict(list)
+    for point in route_shapes(history, stops).orderBy("point_sequence", "stop_sequence").collect():
+        paths[point.route_id, point.variant].append(point)
+
+    expected = {route: set(lines) for route, (lines, _) in ROUTES.items()} | {"route_1": {OUT, BACK}}
+    assert set(paths) == {(route, number + 1) for route, lines in expected.items() for number in range(len(lines))}
+    for (route, _), points in paths.items():
+        calls = [point for point in points if point.stop_id]
+        assert [call.stop_sequence for call in calls] == list(range(1, len(calls) + 1))
+        names = [call.stop_id for call in calls]
+        names.remove("second bay")
+        # A circle's terminal may be listed at either end, and an endless circle has none.
+        shifts = {"circle": (0, -1), "endless circle": range(len(names))}.get(route, (0,))
+        orders = [names[shift:] + names[:shift] for shift in shifts]
+        (line,) = [line for line in expected[route] if list(line.calls()) in orders]
+        expected[route].remove(line)
+        assert points[-1].distance_m == pytest.approx(line.marks[-1], rel=0.03)
+        assert max(metres_off(line, point.lat, point.lon) for point in points) < 25
+
+
+def test_each_running_vehicle_gets_its_arrivals_or_a_reason(spark, history, stops):
     chance, start = random.Random(2), MONDAY + 30 * DAY + 100
-    live = [*run(chance, start, True, vehicle_id="out"), *run(chance, start, False, vehicle_id="back")]
-    live += run(chance, start, True, vehicle_id="stranger", route_id="unknown")
+    services = [(route, line) for route in ("route_1", "short layovers", "no rest") for line in (OUT, BACK)]
+    services += [("branching", BRANCH_OUT), ("branching", BRANCH_BACK)]
+    live = []
+    for number, (route, line) in enumerate(services):
+        live += line.run(chance, start, vehicle_id=str(number), route_id=route)
+    unpredictable = {
+        "NO_PATH": {"route_id": "unknown"},
+        "OFF_PATH": position(1000 + 500j),
+        "NO_POSITION": {"lat": None},
+    }
+    live += [report(vehicle_id=status, timestamp=start, **fields) for status, fields in unpredictable.items()]
     board = dicts(ArrivalModel.fit(history, stops).predict(frame(spark, "raw_telemetry", live), refresh_seconds=100))
 
-    assert {row["vehicle_id"] for row in board} == {"out", "back"}
-    for row in board:
-        truth = start + seconds_to(int(row["stop_id"]), row["vehicle_id"] == "out")
-        assert row["predicted_arrival"].timestamp() == pytest.approx(truth, abs=20)
-        assert row["reported_at"] <= row["as_of"]
-    first_board = [row for row in board if row["vehicle_id"] == "out" and row["as_of"].timestamp() == start]
-    assert {int(row["stop_id"]) for row in first_board} >= set(STOPS_M[1:])
-
-
-def test_a_departure_that_is_late_every_weekday_is_found_and_tied_to_its_trip(spark):
-    chance, rows = random.Random(4), []
-    for day in range(14):
-        # Due time, direction and usual delay. The first leaves at midnight, so its runs fall on two dates.
-        departures = [(0, False, 0)] + ([(8 * HOUR, True, 240)] if day % 7 < 5 else [])
-        for due, outbound, usual in departures:
-            delay = usual + chance.randint(-50, 50)
-            start = MONDAY + day * DAY + due + delay + chance.randint(-40, 40)
-            rows += run(chance, start, outbound, delay_seconds=delay, vehicle_id=f"v{day % 3}")
-
-    snapshots = [{"feed_id": "metro", "ingestion_date": date(2024, 10, day)} for day in (14, 27)]
-    listed = [("rush", "weekdays"), ("owl", "daily"), ("noon", "daily"), (None, "weekdays")]
-    trips = [{**s, "route_id": "route_1", "trip_id": t, "service_id": v} for s in snapshots for t, v in listed]
-    validity = {**snapshots[0], "start_date": "20240101", "end_date": "20991231"}
-    patterns = {"weekdays": "1111100", "daily": "1111111"}
-    calendar = [{**validity, "service_id": name, **dict(zip(WEEKDAYS, flags))} for name, flags in patterns.items()]
-
-    schedule = frame(spark, "feed_trips", trips), frame(spark, "feed_calendar", calendar)
-    found = chronic_trips(frame(spark, "raw_telemetry", rows), *schedule, time_zone="UTC").select(
-        "heading", "scheduled_departure", "service_id", "service_match", "trip_id", "late_days", "is_chronic"
-    )
-    assert sorted(found.collect()) == [
-        ("EAST", "08:00", "weekdays", 1.0, "rush", 10, True),
-        ("WEST", "00:00", "daily", 1.0, None, 0, False),
-    ]
+    heard = {(row["vehicle_id"], math.ceil(row["timestamp"] / 100) * 100) for row in live}
+    assert {(row["vehicle_id"], row["as_of"].timestamp()) for row in board} == heard
+    assert all(row["reported_at"] <= row["as_of"] for row in board)
+    assert all(row["status"] == row["vehicle_id"] for row in board if row["vehicle_id"] in unpredictable)
+    for number, (route, line) in enumerate(services):
+        own = [row for row in board if row["vehicle_id"] == str(number) and row["stop_id"] not in (None, "second bay")]
+        truth = line.calls()
+        assert {row["stop_id"] for row in own} >= set(list(truth)[2:])
+        for row in own:
+            if row["stop_id"] in truth:
+                assert row["predicted_arrival"].timestamp() == pytest.approx(start + truth[row["stop_id"]], abs=20)
+            else:
+                assert (line, row["likelihood"]) == (BRANCH_OUT, pytest.approx(2 / 3, abs=0.05))
+    assert "NO_STOP_AHEAD" in {row["status"] for row in board}

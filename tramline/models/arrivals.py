@@ -1,8 +1,8 @@
 """When running vehicles will reach the stops ahead of them.
 
-History gives each route's path, its stops, and the usual riding time from the start of the path to every
-milestone, waits at stops and lights included. A live vehicle is placed on that path, and its arrival at a
-stop is its last report plus the difference of two riding times.
+History gives the paths of each route, one per direction and branch, their stops, and the usual riding time from
+the start of a path to every milestone, waits at stops and lights included. A live vehicle is placed on the paths
+along which it last moved, and its arrival at a stop is its last report plus the difference of two riding times.
 """
 
 from dataclasses import dataclass
@@ -10,21 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tramline.network.shapes import CORRIDOR_M, route_legs, route_paths, stops_on_paths
+from tramline.functions.geo import distance_m
+from tramline.functions.measures import sum_if
+from tramline.network.journeys import MOVE_M, VARIANT, journeys_by_variant, legs_of, route_legs
+from tramline.network.shapes import CORRIDOR_M, route_paths, stops_on_paths
 from tramline.operators.ranking import keep_greatest
-from tramline.operators.sequences import MAX_REPORT_GAP_SECONDS, legs, over_time, vehicle_points
+from tramline.operators.sequences import MAX_DRIVING_SPEED_KMH, MAX_REPORT_GAP_SECONDS, over_time, vehicle_points
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import nearest_within
-from tramline.operators.telemetry import located_observations
+from tramline.operators.telemetry import located_observations, timed_observations
 from tramline.sources.scratch import materialize
 
-# A stretch that few vehicles were seen on leans on its route's mean pace, as if by this many more passes.
-_PRIOR_PASSES = 3
+_BOARDING = ["vehicle_id", "refresh"]
 
 
 @dataclass(frozen=True)
 class ArrivalModel:
-    """``paths`` and their ``stops``, both with the ``ride_seconds`` from the start of the route's path."""
+    """``paths`` and their ``stops``, both with the riding time from the start of the path."""
 
     paths: DataFrame
     stops: DataFrame
@@ -32,85 +34,142 @@ class ArrivalModel:
     @classmethod
     def fit(cls, history: DataFrame, stops: DataFrame) -> "ArrivalModel":
         driven = materialize(route_legs(history), "legs")
-        paths = materialize(route_paths(driven), "paths")
-        timed = materialize(_with_riding_times(paths, driven), "riding-times")
-        served = stops_on_paths(paths, stops).join(timed, ["route_id", "milestone"])
-        calls = served.select("route_id", *STOP_KEY, "stop_name", "ride_seconds")
+        journeys = journeys_by_variant(driven)
+        driven = materialize(legs_of(journeys, driven), "legs")
+        timed = materialize(_with_riding_times(route_paths(journeys, driven), driven), "riding-times")
+        served = stops_on_paths(timed, stops).join(timed, [*VARIANT, "milestone"])
+        calls = served.selectExpr(
+            *VARIANT, *STOP_KEY, "stop_name", "milestone AS stop_milestone", "ride_seconds AS stop_seconds"
+        )
         return cls(timed, materialize(calls, "route-stops"))
 
     def predict(self, live: DataFrame, refresh_seconds: int = MAX_REPORT_GAP_SECONDS) -> DataFrame:
         """The arrival board as of each refresh: every vehicle heard since the last one, at each stop ahead.
 
-        A board uses no report later than its ``as_of``, so past boards can be checked against what followed.
+        Where a vehicle may yet take several branches, ``likelihood`` is the share of their journeys that serve the
+        stop. A vehicle without a prediction has one row whose ``status`` says why: it has NO_POSITION, its route
+        has NO_PATH, it is OFF_PATH, or there is NO_STOP_AHEAD. A board uses no report later than its ``as_of``, so
+        past boards can be checked against what followed.
         """
-        observations = located_observations(live, "vehicle_id", "route_id")
-        points = vehicle_points(observations, "route_id", "lat", "lon")
-        placed = nearest_within(
-            points, self.paths, CORRIDOR_M, labels=["ride_seconds", "full_seconds"], keys=["route_id"]
-        )
-        headed = over_time(placed, ["vehicle_id", "route_id"], _heading, before=MAX_REPORT_GAP_SECONDS)
-        latest = keep_greatest(
-            headed.withColumn("refresh", F.ceil(F.col("timestamp") / refresh_seconds) * refresh_seconds),
-            ["vehicle_id", "refresh"],
-            ["timestamp", "route_id", "ride_seconds", "heading"],
+        refresh = F.ceil(F.col("timestamp") / refresh_seconds) * refresh_seconds
+        heard = timed_observations(live, "vehicle_id").withColumn("refresh", refresh)
+        heard = heard.groupBy(*_BOARDING).agg(F.max(F.struct("timestamp", "route_id")).alias("heard"))
+        points = vehicle_points(located_observations(live, "vehicle_id", "route_id"), "route_id", "lat", "lon")
+        tracked = over_time(points, ["vehicle_id", "route_id"], _came_from, before=MAX_REPORT_GAP_SECONDS)
+        order = ["timestamp", "route_id", "lat", "lon", "came_from"]
+        latest = materialize(keep_greatest(tracked.withColumn("refresh", refresh), _BOARDING, order), "positions")
+        placed = materialize(self._placed(latest), "placed")
+
+        status = (
+            F.when(F.isnotnull("wait"), "PREDICTED")
+            .when(F.col("is_placed"), "NO_STOP_AHEAD")
+            .when(F.isnull("has_path"), "NO_PATH")
+            .when(F.isnull("lat"), "NO_POSITION")
+            .otherwise("OFF_PATH")
         )
-        wait = F.ceil((F.col("stop_seconds") - F.col("ride_seconds")) * F.col("heading"))
         return (
-            latest.join(self.stops.withColumnRenamed("ride_seconds", "stop_seconds"), "route_id")
-            .where(wait > 0)
+            heard.join(latest, _BOARDING, "left")
+            .withColumns({name: F.coalesce(name, f"heard.{name}") for name in ("timestamp", "route_id")})
+            .join(placed.selectExpr(*_BOARDING, "true AS is_placed").distinct(), _BOARDING, "left")
+            .join(self._waits(placed), _BOARDING, "left")
+            .join(self.paths.selectExpr("route_id", "true AS has_path").distinct(), "route_id", "left")
             .select(
                 F.timestamp_seconds("refresh").alias("as_of"),
                 "vehicle_id",
                 "route_id",
                 F.timestamp_seconds("timestamp").alias("reported_at"),
+                status.alias("status"),
                 *STOP_KEY,
                 "stop_name",
-                wait.alias("seconds_to_arrival"),
-                F.timestamp_seconds(F.col("timestamp") + wait).alias("predicted_arrival"),
+                "likelihood",
+                F.col("wait").alias("seconds_to_arrival"),
+                F.timestamp_seconds(F.col("timestamp") + F.col("wait")).alias("predicted_arrival"),
             )
         )
 
+    def _placed(self, latest: DataFrame) -> DataFrame:
+        """Each vehicle on the paths along which it moved forward or, failing that, on those that it is merely on."""
+        ends = latest.selectExpr(
+            *_BOARDING,
+            "route_id",
+            "stack(2, true, lat, lon, false, came_from.lat, came_from.lon) AS (is_now, lat, lon)",
+        )
+        variants = self.paths.where("milestone = 0").select(*VARIANT, "journeys")
+        tried = ends.where("lat IS NOT NULL").join(variants, "route_id")
+        return (
+            nearest_within(tried, self.paths, CORRIDOR_M, labels=["milestone", "ride_seconds"], keys=VARIANT)
+            .groupBy(*_BOARDING, *VARIANT, "journeys")
+            .agg(
+                F.expr("max(milestone) FILTER (WHERE is_now) AS milestone"),
+                F.expr("max(ride_seconds) FILTER (WHERE is_now) AS ride_seconds"),
+                F.expr("max(milestone) FILTER (WHERE NOT is_now) AS milestone_before"),
+            )
+            .where("milestone IS NOT NULL")
+            .withColumn("progress", F.expr("coalesce(sign(milestone - milestone_before), 0)"))
+            .withColumn("best", F.max("progress").over(Window.partitionBy(*_BOARDING)))
+            .where("progress = best AND progress >= 0")
+        )
+
+    def _waits(self, placed: DataFrame) -> DataFrame:
+        # A vehicle within a milestone of a stop is at it.
+        ahead = placed.join(self.stops, VARIANT).where("stop_milestone > milestone + 1")
+        open_ways = ahead.select(*_BOARDING, "variant", "journeys").distinct()
+        totals = open_ways.groupBy(*_BOARDING).agg(F.sum("journeys").alias("all_journeys"))
+        waits = ahead.groupBy(*_BOARDING, *STOP_KEY, "stop_name").agg(
+            F.expr("ceil(sum((stop_seconds - ride_seconds) * journeys) / sum(journeys)) AS wait"),
+            F.sum("journeys").alias("journeys"),
+        )
+        return waits.join(totals, _BOARDING).withColumn("likelihood", F.col("journeys") / F.col("all_journeys"))
+
 
-def _heading(window: WindowSpec) -> dict[str, Column]:
-    """1 along the path and -1 against it. A vehicle that has not moved is taken to face the farther end."""
-    here = F.col("ride_seconds")
-    moved = here - F.first("ride_seconds").over(window.rangeBetween(-MAX_REPORT_GAP_SECONDS, 0))
-    towards = F.when(moved != 0, moved).otherwise(F.col("full_seconds") / 2 - here)
-    return {"heading": F.when(towards >= 0, 1).otherwise(-1)}
+def _came_from(window: WindowSpec) -> dict[str, Column]:
+    """The last recent position from which the vehicle has driven to its present one; null if it has stood still."""
 
+    def is_drive(point: Column) -> Column:
+        reach_m = (F.col("timestamp") - point.timestamp) * MAX_DRIVING_SPEED_KMH / 3.6
+        return distance_m(point.lat, point.lon, "lat", "lon").between(MOVE_M, reach_m)
 
-def _with_riding_times(paths: DataFrame, driven: DataFrame) -> DataFrame:
-    """Share each leg's time among the stretches that it covers; a stretch is named by its far milestone."""
-    points = driven.select("vehicle_id", "route_id", "timestamp", "lat", "lon")
-    placed = nearest_within(points, paths, CORRIDOR_M, labels=["milestone"], keys=["route_id"])
+    recent = F.collect_list(F.struct("timestamp", "lat", "lon")).over(window.rangeBetween(-MAX_REPORT_GAP_SECONDS, -1))
+    return {"came_from": F.array_max(F.filter(recent, is_drive))}
+
+
+def _with_riding_times(paths: DataFrame, legs: DataFrame) -> DataFrame:
+    """Share each leg's time among the stretches that it covers; a stretch is named by its far milestone.
+
+    The first and last leg of a journey may hold part of a layover. They count only on stretches that no inner
+    leg covers, and there as no slower than the nearest stretch that one does.
+    """
+    starts = nearest_within(legs, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT).selectExpr(
+        *VARIANT,
+        "gap_seconds",
+        "timestamp NOT IN (start_second, end_second) AS is_inner",
+        "milestone AS far",
+        "previous_lat AS lat",
+        "previous_lon AS lon",
+    )
     moves = (
-        legs(placed, ["milestone"], keys=["vehicle_id", "route_id"])
-        .groupBy(
-            "route_id",
-            F.greatest("milestone", "previous_milestone").alias("far"),
-            F.expr("abs(milestone - previous_milestone) AS stretches"),
-        )
+        nearest_within(starts, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT)
+        # Noise can take a waiting vehicle one milestone back.
+        .where("far >= milestone - 1")
+        .groupBy(*VARIANT, "is_inner", "far", F.expr("far - milestone AS stretches"))
         .agg(F.sum("gap_seconds").alias("seconds"), F.count("*").alias("legs"))
     )
-    # A leg that stays at one milestone adds its time there, but no pass.
+
+    def pace(counts: Column) -> Column:
+        # A leg that gets no further adds its time there, but no pass.
+        seconds = sum_if(counts, F.expr("seconds / greatest(stretches, 1)"))
+        return F.try_divide(seconds, sum_if(counts & (F.col("stretches") > 0), "legs"))
+
     stretches = (
         moves.selectExpr("*", "explode(sequence(far - greatest(stretches, 1) + 1, far)) AS milestone")
-        .groupBy("route_id", "milestone")
-        .agg(
-            F.expr("sum(seconds / greatest(stretches, 1)) AS seconds"),
-            F.expr("sum(if(stretches > 0, legs, 0)) AS passes"),
-        )
+        .groupBy(*VARIANT, "milestone")
+        .agg(pace(F.col("is_inner")).alias("inner_pace"), pace(~F.col("is_inner")).alias("outer_pace"))
     )
-    route = Window.partitionBy("route_id")
-    mean_pace = F.try_divide(F.sum("seconds").over(route), F.sum("passes").over(route))
-    pace = (F.col("seconds") + mean_pace * _PRIOR_PASSES) / (F.col("passes") + _PRIOR_PASSES)
+    onward, back = (Window.partitionBy(*VARIANT).orderBy(way("milestone")) for way in (F.asc, F.desc))
+    nearest = F.coalesce(*(F.last("inner_pace", ignorenulls=True).over(way) for way in (onward, back)))
+    usual = F.coalesce("inner_pace", F.least("outer_pace", nearest), F.lit(0.0))
     return (
-        paths.join(stretches, ["route_id", "milestone"], "left")
-        .fillna(0, ["seconds", "passes"])
-        .withColumn("pace", F.when(F.col("milestone") == 0, 0.0).otherwise(pace))
-        .select(
-            *paths.columns,
-            F.sum("pace").over(route.orderBy("milestone")).alias("ride_seconds"),
-            F.sum("pace").over(route).alias("full_seconds"),
-        )
+        paths.join(stretches, [*VARIANT, "milestone"], "left")
+        .withColumn("pace", F.when(F.col("milestone") > 0, usual).otherwise(0.0))
+        .select(*paths.columns, F.sum("pace").over(onward).alias("ride_seconds"))
     )

@@ -1,20 +1,20 @@
-"""The path of each route and the order of its stops, reconstructed from vehicle positions.
+"""The paths of each route and the order of its stops, reconstructed from vehicle positions.
 
-One ordinary run of the route serves as a first draft. It cuts corners between its reports, so every
-position ever reported on the route then pulls the nearest part of the draft towards itself, whichever way
-that vehicle was heading. A route gets one path, in the direction of its draft; branches are not traced.
+A route gets a path for each direction and branch. One ordinary journey of a variant serves as its first draft. It
+cuts corners between its reports, so the positions of all the variant's journeys then pull the nearest part of the
+draft towards themselves. A variant that only drives along others of its route, as a short working does, adds no path.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.functions.geo import distance_m, wrap_longitude
-from tramline.functions.timekeys import DAY
+from tramline.functions.geo import bearing, distance_m, wrap_longitude
+from tramline.network.journeys import VARIANT, journeys_by_variant, legs_of, route_legs
 from tramline.operators.ranking import keep_greatest
-from tramline.operators.sequences import MAX_REPORT_GAP_SECONDS, driven_legs, spells, vehicle_points
 from tramline.operators.snapshots import STOP_KEY
-from tramline.operators.spatial import nearest_within
-from tramline.operators.telemetry import located_observations
+from tramline.operators.spatial import join_within, nearest_within
 from tramline.sources.scratch import materialize
 
 # A path is a row of numbered milestones this far apart.
@@ -26,58 +26,47 @@ KERB_M = 40.0
 
 # Positions are pooled on a grid of about 11 m before they are matched.
 _POOLING_DECIMALS = 4
+# A variant is a path of its own if so many of its points are off all those that go before it.
+_MIN_NEW_POINTS = 3
 
 
-def route_legs(telemetry: DataFrame) -> DataFrame:
-    """The legs that vehicles drove without changing route, jumps of position left out."""
-    observations = located_observations(telemetry, "vehicle_id", "route_id")
-    driven = driven_legs(vehicle_points(observations, "route_id", "lat", "lon"), ["route_id"])
-    return driven.where("route_id = previous_route_id AND NOT is_jump").drop("previous_route_id", "is_jump")
-
+def route_paths(journeys: DataFrame, legs: DataFrame) -> DataFrame:
+    """The ``milestone`` numbers and positions of each variant that adds a path, with its number of ``journeys``.
 
-def route_paths(legs: DataFrame) -> DataFrame:
-    """Each route's ``milestone`` numbers and positions, from :func:`route_legs`, which are read three times."""
-    draft = materialize(_milestones(_draft_legs(legs), "timestamp"), "drafts")
-    spot = [F.round(axis, _POOLING_DECIMALS).alias(axis) for axis in ("lat", "lon")]
-    pulls = nearest_within(
-        legs.groupBy("route_id", *spot).count(),
-        draft.withColumn("draft_lon", F.col("lon")),
-        CORRIDOR_M,
-        labels=["milestone", "draft_lon"],
-        keys=["route_id"],
-    )
-    eastward = F.sum(wrap_longitude(F.col("lon") - F.col("draft_lon")) * F.col("count")) / F.sum("count")
-    refined = pulls.groupBy("route_id", "milestone", "draft_lon").agg(
-        F.expr("sum(lat * count) / sum(count) AS lat"),
-        wrap_longitude(F.col("draft_lon") + eastward).alias("lon"),
-    )
-    in_order = Window.partitionBy("route_id").orderBy("milestone")
-    chained = refined.withColumns({f"previous_{axis}": F.lag(axis).over(in_order) for axis in ("lat", "lon")})
-    length = distance_m("previous_lat", "previous_lon", "lat", "lon")
-    return _milestones(chained.where("previous_lat IS NOT NULL").withColumn("length_m", length), "milestone")
+    ``legs`` are those of the journeys, and are read twice.
+    """
+    journeys = journeys.where("journeys IS NOT NULL")
+    drafts = materialize(_milestones(_draft_legs(journeys, legs), "timestamp"), "drafts")
+    points = materialize(_pulled_points(drafts, legs), "path-points")
+    paths = materialize(_milestones(points, "milestone"), "paths")
+    usage = journeys.select(*VARIANT, "journeys").distinct().join(_adding_streets(points, paths), VARIANT)
+    return materialize(paths.drop("bearing").join(usage, VARIANT), "paths")
 
 
 def stops_on_paths(paths: DataFrame, stops: DataFrame) -> DataFrame:
-    """The stops beside each route's path, each with its nearest ``milestone`` and its ``stop_sequence``.
-
-    Of several stops at one milestone, such as the bays of an exchange, the route gets the closest.
-    """
-    labels = [*STOP_KEY, "stop_name", "stop_lat", "stop_lon"]
-    located = stops.selectExpr("*", "lat AS stop_lat", "lon AS stop_lon")
-    away = F.struct(distance_m("lat", "lon", "stop_lat", "stop_lon"), "milestone")
+    """All stops beside each path, each with its nearest ``milestone`` and its ``stop_sequence``."""
+    labels = [*STOP_KEY, "stop_name"]
+    beside = join_within(paths, stops.selectExpr(*labels, "lat AS other_lat", "lon AS other_lon"), KERB_M)
+    in_order = Window.partitionBy(*VARIANT).orderBy("milestone", *STOP_KEY)
     return (
-        nearest_within(paths, located, KERB_M, labels)
-        .groupBy("route_id", *labels)
-        .agg(F.min_by("milestone", away).alias("milestone"))
-        .withColumn("stop_sequence", F.row_number().over(Window.partitionBy("route_id").orderBy("milestone")))
+        beside.groupBy(*VARIANT, *labels)
+        .agg(F.min_by("milestone", F.struct("distance_m", "milestone")).alias("milestone"))
+        .withColumn("stop_sequence", F.row_number().over(in_order))
     )
 
 
 def route_shapes(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per point of each route's path; the stop columns are set where it passes a stop."""
-    paths = materialize(route_paths(materialize(route_legs(telemetry), "legs")), "paths")
-    return paths.join(stops_on_paths(paths, stops), ["route_id", "milestone"], "left").select(
+    """One row per point of each path, and one more for each further stop there; the stop columns are null elsewhere.
+
+    ``variant`` numbers the paths of a route from 1. A route on which no vehicle was seen to move has none.
+    """
+    legs = materialize(route_legs(telemetry), "legs")
+    journeys = journeys_by_variant(legs)
+    paths = route_paths(journeys, materialize(legs_of(journeys, legs), "legs"))
+    return paths.join(stops_on_paths(paths, stops), [*VARIANT, "milestone"], "left").select(
         "route_id",
+        F.dense_rank().over(Window.partitionBy("route_id").orderBy("variant")).alias("variant"),
+        "journeys",
         (F.col("milestone") + 1).alias("point_sequence"),
         (F.col("milestone") * MILESTONE_M).alias("distance_m"),
         "lat",
@@ -88,37 +77,87 @@ def route_shapes(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def _draft_legs(legs: DataFrame) -> DataFrame:
-    """Per route, the legs of the most finely sampled run among those of ordinary length."""
-    seeded = legs.withColumn("fineness", -F.col("length_m"))
-    combiners = {"length_m": F.sum, "fineness": F.min}
-    is_journey = (F.col("length_m") >= MILESTONE_M) & (F.col("end_second") - F.col("start_second") <= DAY)
-    every_run = spells(seeded, ["vehicle_id"], MAX_REPORT_GAP_SECONDS, combiners, ["route_id"])
-    runs = materialize(every_run.where(is_journey), "runs")
-    # Runs are cut short far more often than they stray, so the ordinary length lies above the median.
-    ordinary = runs.groupBy("route_id").agg(F.percentile_approx("length_m", 0.7).alias("ordinary_m"))
-    candidates = runs.join(ordinary, "route_id").where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")
-    drafts = keep_greatest(candidates, ["route_id"], ["fineness", "start_second", "end_second", "vehicle_id"])
-    of_vehicle = legs.join(drafts, ["route_id", "vehicle_id"])
-    return of_vehicle.where("timestamp BETWEEN start_second AND end_second")
+def _draft_legs(journeys: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per variant, the legs of the most finely sampled journey among those of ordinary length, for one lap."""
+    # Journeys are cut short far more often than they stray, so the ordinary length lies above the median.
+    ordinary = journeys.groupBy(*VARIANT).agg(F.percentile_approx("length_m", 0.7).alias("ordinary_m"))
+    candidates = journeys.join(ordinary, VARIANT).where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")
+    order = ["fineness", "start_second", "vehicle_id"]
+    drafts = keep_greatest(candidates.withColumn("fineness", -F.col("longest_leg_m")), VARIANT, order)
+    driven = legs.join(drafts, [*VARIANT, "vehicle_id", "start_second"], "left_semi")
+    in_order = Window.partitionBy(*VARIANT).orderBy("timestamp")
+    # This closes the holes that jumps of position have left.
+    driven = driven.withColumns(
+        {f"previous_{axis}": F.coalesce(F.lag(axis).over(in_order), f"previous_{axis}") for axis in ("lat", "lon")}
+    )
+
+    # On a circle without a layover, a lap is over when a leg runs through the start again, or cuts a corner there.
+    start = F.first(F.struct("previous_lat", "previous_lon")).over(in_order)
+    from_start, to_start = (
+        distance_m(f"{end}lat", f"{end}lon", "start.previous_lat", "start.previous_lon") for end in ("", "previous_")
+    )
+    has_left = F.max(to_start).over(in_order) > 4 * CORRIDOR_M
+    closes = has_left & (from_start + to_start < math.sqrt(2) * F.col("length_m"))
+    laps = F.count_if("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ends = {axis: F.expr(f"if(closes, start.previous_{axis}, {axis})") for axis in ("lat", "lon")}
+    lap = driven.withColumn("start", start).withColumn("closes", closes).withColumn("laps", laps).where("laps = 0")
+    return lap.withColumns(ends)
+
+
+def _pulled_points(drafts: DataFrame, legs: DataFrame) -> DataFrame:
+    """The mean of the positions around each milestone of a draft, chained to the one before as a segment."""
+
+    def spot(end: str) -> Column:
+        return F.struct(*(F.round(f"{end}{axis}", _POOLING_DECIMALS).alias(axis) for axis in ("lat", "lon")))
+
+    ends = F.array(spot(""), F.when(F.col("timestamp") == F.col("start_second"), spot("previous_")))
+    spots = legs.select(*VARIANT, F.inline(ends)).where("lat IS NOT NULL").groupBy(*VARIANT, "lat", "lon").count()
+    pulls = nearest_within(spots, drafts, CORRIDOR_M, labels=["milestone"], keys=VARIANT)
+    moments = {"north": F.col("lat"), "sine": F.sin(F.radians("lon")), "cosine": F.cos(F.radians("lon")), "n": F.lit(1)}
+    summed = pulls.groupBy(*VARIANT, "milestone").agg(
+        *(F.sum(value * F.col("count")).alias(name) for name, value in moments.items())
+    )
+
+    in_order = Window.partitionBy(*VARIANT).orderBy("milestone")
+    # The adjoining milestones count half, which keeps the receivers' noise from lengthening the path.
+    north, sine, cosine, n = (F.col(name) + F.sum(name).over(in_order.rangeBetween(-1, 1)) for name in moments)
+    points = summed.withColumns({"lat": north / n, "lon": F.degrees(F.atan2(sine, cosine))}).drop(*moments)
+    chained = points.withColumns({f"previous_{axis}": F.lag(axis).over(in_order) for axis in ("lat", "lon")})
+    return chained.where("previous_lat IS NOT NULL")
+
+
+def _adding_streets(points: DataFrame, paths: DataFrame) -> DataFrame:
+    """The variants that drive some street, or in some direction, that none of a lower number does."""
+    # Pooled by spot and course, the paths are as few as the streets, however many variants share them.
+    spot = [(F.round(F.col(axis) * 2000) / 2000).alias(f"other_{axis}") for axis in ("lat", "lon")]
+    course = (F.round(F.col("bearing") * 4 / math.pi) * math.pi / 4).alias("course")
+    streets = paths.groupBy("route_id", *spot, course).agg(F.min("variant").alias("first_variant"))
+    same_way = F.cos(bearing("previous_lat", "previous_lon", "lat", "lon") - F.col("course")) > 0.3
+    known = join_within(points, streets, CORRIDOR_M, ["route_id"]).where(same_way & F.expr("first_variant < variant"))
+    new = points.join(known.select(*VARIANT, "milestone"), [*VARIANT, "milestone"], "left_anti")
+    return new.groupBy(*VARIANT).count().where(f"variant = 1 OR count >= {_MIN_NEW_POINTS}").drop("count")
 
 
 def _milestones(segments: DataFrame, order: str) -> DataFrame:
-    """Evenly spaced points along each route's chain of straight segments."""
-    in_order = Window.partitionBy("route_id").orderBy(order)
-    short_of_end = (F.col("until_m") - F.col("milestone") * MILESTONE_M) / F.col("length_m")
+    """Evenly spaced points along each variant's chain of straight segments, the last one near its end."""
+    in_order = Window.partitionBy(*VARIANT).orderBy(order)
+    ends = ("previous_lat", "previous_lon", "lat", "lon")
+    rounding = F.when(F.lead(order).over(in_order).isNull(), 0.5).otherwise(0)
+    short_of_end = F.greatest(F.col("until_m") - F.col("milestone") * MILESTONE_M, F.lit(0)) / F.col("length_m")
     back_east = wrap_longitude(F.col("previous_lon") - F.col("lon")) * short_of_end
     return (
-        segments.where("length_m > 0")
+        segments.withColumn("length_m", distance_m(*ends))
+        .where("length_m > 0")
         .withColumn("until_m", F.sum("length_m").over(in_order))
-        .withColumn("reached", F.floor(F.col("until_m") / MILESTONE_M).cast("int"))
+        .withColumn("reached", F.floor(F.col("until_m") / MILESTONE_M + rounding).cast("int"))
         .withColumn("reached_before", F.lag("reached", default=-1).over(in_order))
         .where("reached > reached_before")
         .withColumn("milestone", F.explode(F.expr("sequence(reached_before + 1, reached)")))
         .select(
-            "route_id",
+            *VARIANT,
             "milestone",
             (F.col("lat") + (F.col("previous_lat") - F.col("lat")) * short_of_end).alias("lat"),
             wrap_longitude(F.col("lon") + back_east).alias("lon"),
+            bearing(*ends).alias("bearing"),
         )
     )

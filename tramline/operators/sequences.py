@@ -84,13 +84,21 @@ def seconds_since_previous(window: WindowSpec) -> Column:
 
 
 def spells(
-    points: DataFrame, keys: Sequence[str], max_gap: int, combiners: Combiners, same: Sequence[str] = ()
+    points: DataFrame,
+    keys: Sequence[str],
+    max_gap: int,
+    combiners: Combiners,
+    same: Sequence[str] = (),
+    opens: str | None = None,
 ) -> DataFrame:
     """Maximal sequences of a key's consecutive points, at most ``max_gap`` apart and equal in ``same``.
 
     Returns the keys, ``same``, ``start_second``, ``end_second`` and the combined columns. Spells are found
     within each day, and then those few that lie near a midnight are joined up, however many days they last.
+    A point for which the column ``opens`` is true always begins a spell.
     """
+    if opens:
+        combiners = {**combiners, opens: earliest}
     second = F.col("timestamp")
     spans = points.withColumns({"start_second": second, "end_second": second, "_day": period_number(second, DAY)})
 
@@ -98,7 +106,7 @@ def spells(
         condition = (F.col("start_second") - F.lag("end_second").over(window)) <= max_gap
         for column in same:
             condition &= F.col(column).eqNullSafe(F.lag(column).over(window))
-        return condition
+        return condition & ~F.col(opens).eqNullSafe(True) if opens else condition
 
     def continues_from_earlier_day(window: WindowSpec) -> Column:
         return continues(window) & (F.lag("_day").over(window) < F.col("_day"))
