@@ -1,13 +1,17 @@
 """Reports in situations that their SQL definitions do not reach: many tasks, other parameters, stored output."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_result
-from tests.rows import frame, report, second
-from tramline.functions.timekeys import DAY
+from tests.rows import dicts, frame, report, second
+from tramline.functions.timekeys import DAY, HOUR
 from tramline.models.regression import delay_regression
 from tramline.network import connections
 from tramline.network.queries import interchange_travel_times
+from tramline.quality.equipment import outages
+from tramline.quality.queries import ingest_outages
 from tramline.quality.telemetry import validate_telemetry
 from tramline.routes import distributions
 from tramline.routes.queries import route_delay_comovement
@@ -51,3 +55,21 @@ def test_validation_stores_rows_unchanged_and_names_every_broken_rule(spark, tmp
     expected = frame(spark, "raw_telemetry", faulty).withColumn("broken_rules", broken)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/clean"), frame(spark, "raw_telemetry", sound))
     assert spark.read.parquet(f"{tmp_path}/quarantine").collect() == expected.collect()
+
+
+def test_only_a_silence_after_which_the_fleet_catches_up_is_an_outage(spark):
+    def landed(vehicle: str, made: int, ingested: int) -> dict:
+        return report(vehicle_id=vehicle, timestamp=made, ingest_time=datetime.fromtimestamp(ingested, UTC))
+
+    prompt = [landed("prompt", hour * HOUR, hour * HOUR) for hour in range(4)]
+    outage = [landed(vehicle, 1800, HOUR) for vehicle in "abc"]
+    one_vehicle = [landed("a", HOUR + 60 * minute, 2 * HOUR) for minute in range(5, 55)]
+    each_in_its_own_time = [landed(vehicle, 2 * HOUR + 1800, day * DAY) for day, vehicle in enumerate("abc", 1)]
+    found = outages(frame(spark, "raw_telemetry", prompt + outage + one_vehicle + each_in_its_own_time))
+    expected = [(3, 3, 3, "OUTAGE"), (50, 1, 1, "LATE_UPLOAD"), (3, 3, 0, "LATE_UPLOAD")]
+    assert [row[2:] for row in found.orderBy("start_time").collect()] == expected
+
+
+def test_the_sample_has_one_outage(spark, sample_dir):
+    (outage,) = dicts(ingest_outages(spark, sample_dir).where("kind = 'OUTAGE'"))
+    assert (outage["start_time"].day, outage["end_time"].day) == (23, 24)

@@ -1,13 +1,13 @@
 """Tracing bad telemetry to something that can be fixed: a sensor, a mistyped route id, or the ingest itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.functions.measures import sums
 from tramline.functions.readings import has_valid_occupancy, has_valid_position, has_valid_speed, has_values
-from tramline.functions.timekeys import DAY, MINUTE, period_number
-from tramline.operators.sequences import MAX_REPORT_GAP_SECONDS, spells
+from tramline.functions.timekeys import DAY, HOUR, MINUTE, period_number
+from tramline.operators.sequences import spells
 from tramline.operators.telemetry import timed_observations
+from tramline.sources.scratch import materialize
 
 
 def sensor_health(telemetry: DataFrame, min_reports: int = 20, max_fault_share: float = 0.5) -> DataFrame:
@@ -61,26 +61,36 @@ def unlisted_routes(telemetry: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def outages(telemetry: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """The runs of clock minutes in which reports were made but no row at all was ingested.
+def outages(
+    telemetry: DataFrame, min_minutes: int = 10, catch_up_minutes: int = 15, min_vehicles: int = 3
+) -> DataFrame:
+    """The runs of clock minutes in which no row at all was ingested, although reports were made that landed later.
 
-    A quiet night is no outage, as it has no reports either. An outage shows once its backlog has landed.
+    When the ingest comes back, the backlog of all vehicles lands together, whereas vehicles that were out of
+    reach upload each in its own time. So a silence is an OUTAGE only if at least ``min_vehicles``, and half of
+    those affected, were caught up right after it; otherwise it is a LATE_UPLOAD. A quiet night has no row.
     """
-    made = timed_observations(telemetry).selectExpr("timestamp", "1 AS delayed_reports", "0 AS arrivals")
-    arrived = telemetry.selectExpr("unix_seconds(ingest_time)", "0", "1")
-    minutes = (
-        made.union(arrived)
-        .groupBy((period_number(F.col("timestamp"), MINUTE) * MINUTE).alias("timestamp"))
-        .agg(*sums("delayed_reports", "arrivals"))
-        .withColumn("silent", F.col("arrivals") == 0)
+    arrival = F.unix_seconds("ingest_time")
+    minutes = telemetry.select((period_number(arrival, MINUTE) * MINUTE).alias("timestamp")).distinct()
+    # Busy spells lie ``min_minutes`` apart, so the calendar bounds their number.
+    resumed = F.lead("start_second").over(Window.orderBy("start_second"))
+    silences = spells(minutes, [], min_minutes * MINUTE, {}).select(
+        (F.col("end_second") + MINUTE).alias("stopped"), resumed.alias("resumed")
     )
-    end = F.col("end_second") + MINUTE
+    hours = F.sequence(period_number(F.col("stopped"), HOUR), period_number(F.col("resumed"), HOUR))
+    silent_hours = materialize(silences.withColumn("hour", F.explode(hours)), "silences")
+
+    caught_up = arrival < F.col("resumed") + catch_up_minutes * MINUTE
+    is_outage = F.col("vehicles_caught_up") >= F.greatest(F.lit(min_vehicles), F.col("vehicles") / 2)
     return (
-        spells(minutes, [], MAX_REPORT_GAP_SECONDS, {"delayed_reports": F.sum}, same=["silent"])
-        .where(F.col("silent") & (end - F.col("start_second") >= min_minutes * MINUTE))
-        .select(
-            F.timestamp_seconds("start_second").alias("start_time"),
-            F.timestamp_seconds(end).alias("end_time"),
-            "delayed_reports",
+        timed_observations(telemetry)
+        .join(silent_hours, period_number(F.col("timestamp"), HOUR) == F.col("hour"))
+        .where(F.expr("timestamp >= stopped AND timestamp < resumed") & (arrival >= F.col("resumed")))
+        .groupBy(F.timestamp_seconds("stopped").alias("start_time"), F.timestamp_seconds("resumed").alias("end_time"))
+        .agg(
+            F.count("*").alias("delayed_reports"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.count_distinct(F.when(caught_up, F.col("vehicle_id"))).alias("vehicles_caught_up"),
         )
+        .withColumn("kind", F.when(is_outage, "OUTAGE").otherwise("LATE_UPLOAD"))
     )

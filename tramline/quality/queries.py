@@ -41,7 +41,7 @@ def unlisted_route_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which vehicles were reporting but nothing reached the lake."""
+    """The periods in which vehicles were reporting but nothing reached the lake, and which were outages."""
     return equipment.outages(load_telemetry(spark, data_dir))
 
 

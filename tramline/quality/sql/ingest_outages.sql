@@ -1,22 +1,14 @@
 -- uses: observations
-WITH minutes AS (
-    SELECT clock_minute, reports, arrivals IS NULL AS silent
-    FROM (
-        SELECT date_trunc('minute', event_time) AS clock_minute, count(*) AS reports
-        FROM observations WHERE event_time IS NOT NULL GROUP BY 1
-    ) FULL JOIN (
-        SELECT date_trunc('minute', ingested) AS clock_minute, count(*) AS arrivals FROM observations GROUP BY 1
-    ) USING (clock_minute)
-), marked AS (
-    SELECT *, date_diff('second', lag(clock_minute) OVER w, clock_minute) > 300 OR NOT lag(silent) OVER w AS opens
-    FROM minutes
-    WINDOW w AS (ORDER BY clock_minute)
-), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (ORDER BY clock_minute) AS outage FROM marked
+WITH silences AS (
+    SELECT clock_minute + INTERVAL 1 MINUTE AS start_time, lead(clock_minute) OVER (ORDER BY clock_minute) AS end_time
+    FROM (SELECT DISTINCT date_trunc('minute', ingested) AS clock_minute FROM observations)
+    QUALIFY date_diff('minute', start_time, end_time) >= 10
+), delayed AS (
+    SELECT *, ingested < end_time + INTERVAL 15 MINUTE AS caught_up
+    FROM silences JOIN observations ON event_time >= start_time AND event_time < end_time AND ingested >= end_time
 )
-SELECT min(clock_minute) AS start_time, max(clock_minute) + INTERVAL 1 MINUTE AS end_time,
-       sum(reports)::BIGINT AS delayed_reports
-FROM numbered
-WHERE silent
-GROUP BY outage
-HAVING date_diff('minute', start_time, end_time) >= 10
+SELECT start_time, end_time, count(*) AS delayed_reports, count(DISTINCT vehicle_id) AS vehicles,
+       count(DISTINCT vehicle_id) FILTER (caught_up) AS vehicles_caught_up,
+       if(vehicles_caught_up >= 3 AND 2 * vehicles_caught_up >= vehicles, 'OUTAGE', 'LATE_UPLOAD') AS kind
+FROM delayed
+GROUP BY 1, 2
