@@ -68,3 +68,20 @@ def test_a_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir):
 
 def test_no_shuffle_gathers_a_whole_vehicle(spark, sample_dir):
     assert not re.search(r"hashpartitioning\(vehicle_id#\d+, \d+\)", plan(vehicle_runs(spark, sample_dir)))
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("stop_punctuality", 1, 5),
+        ("vehicle_runs", 1, 3),
+        # These two rest on one histogram of the raw rows, which they have stored before.
+        ("chronic_delay_vehicles", 0, 8),
+        ("ingest_lag_profile", 0, 9),
+    ],
+)
+def test_passes_over_raw_telemetry(spark, sample_dir, name, scans, shuffles):
+    text = plan(REPORTS[name](spark, sample_dir))
+    assert text.count("raw_telemetry.parquet") == scans
+    assert len(re.findall(r"\bExchange", text)) <= shuffles

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.measures import sum_if
-from tramline.functions.timekeys import HOUR, MINUTE, period_number, period_start
+from tramline.functions.timekeys import HOUR, MINUTE, period_number, period_start, service_date
 from tramline.operators.ranking import keep_greatest
 from tramline.operators.spatial import CUBE, huddle, join_within
 from tramline.operators.telemetry import located_observations, timed_observations
+from tramline.sources.scratch import materialize
 
 
 def chronic_vehicles(telemetry: DataFrame, margin_seconds: int = 60) -> DataFrame:
     """Each vehicle's delay against that of the other vehicles on the same route in the same hour.
 
-    The peers' mean is the route-hour's total less the vehicle's own, so vehicles are never paired.
+    The peers' mean is the route-hour's total less the vehicle's own, so vehicles are never paired. The rows are
+    read once, into a histogram in which a repeated row is one.
     """
     observations = timed_observations(telemetry, "vehicle_id", "route_id", "delay_seconds")
     route_hour = ["route_id", "hour_start"]
-    own = observations.groupBy(*route_hour, "vehicle_id").agg(
-        F.count("*").alias("own_rows"), F.sum("delay_seconds").alias("own_sum")
+    histogram = materialize(observations.groupBy(*route_hour, "vehicle_id", "delay_seconds").count(), "delays")
+    own = histogram.groupBy(*route_hour, "vehicle_id").agg(
+        F.sum("count").alias("own_rows"), F.expr("sum(delay_seconds * count) AS own_sum")
     )
     everyone = own.groupBy(*route_hour).agg(
         F.sum("own_rows").alias("all_rows"), F.sum("own_sum").alias("all_sum")
@@ -30,14 +33,14 @@ def chronic_vehicles(telemetry: DataFrame, margin_seconds: int = 60) -> DataFram
     )
     behind = F.col("delay_seconds") - F.col("peer_delay") > margin_seconds
     return (
-        observations.join(peers, [*route_hour, "vehicle_id"])
+        histogram.join(peers, [*route_hour, "vehicle_id"])
         .groupBy("vehicle_id")
         .agg(
-            F.count("*").alias("compared_observations"),
-            F.count_distinct("service_date").alias("compared_days"),
-            F.avg("delay_seconds").alias("avg_delay_seconds"),
-            F.avg("peer_delay").alias("avg_peer_delay_seconds"),
-            F.avg(behind.cast("int")).alias("pct_behind_peers"),
+            F.sum("count").alias("compared_observations"),
+            F.count_distinct(service_date(F.col("hour_start"))).alias("compared_days"),
+            F.expr("sum(delay_seconds * count) / sum(count) AS avg_delay_seconds"),
+            F.expr("sum(peer_delay * count) / sum(count) AS avg_peer_delay_seconds"),
+            (sum_if(behind, "count") / F.sum("count")).alias("pct_behind_peers"),
         )
     )
 

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.measures import READINGS, measures
+from tramline.functions.measures import measures_of_totals, summed_totals, totals
 from tramline.functions.readings import has_valid_position
 from tramline.operators.sequences import over_time, seconds_since_previous
 from tramline.operators.snapshots import STOP_KEY
@@ -18,8 +18,10 @@ STOP_RADIUS_M = 100.0
 
 def stop_punctuality(telemetry: DataFrame, stops: DataFrame, radius_m: float = STOP_RADIUS_M) -> DataFrame:
     """Every stop with the punctuality of the observations to which it is the nearest within the radius."""
-    reports = telemetry.where(has_valid_position()).select("lat", "lon", *READINGS)
-    served = nearest_within(reports, stops, radius_m, STOP_KEY).groupBy(*STOP_KEY).agg(*measures())
+    # Reduced to totals on the map side, a depot or a stuck receiver is matched once and is no hot key.
+    spots = telemetry.where(has_valid_position()).groupBy("lat", "lon").agg(*totals())
+    summed = nearest_within(spots, stops, radius_m, STOP_KEY).groupBy(*STOP_KEY).agg(*summed_totals())
+    served = summed.select(*STOP_KEY, *measures_of_totals())
     return stops.join(served, list(STOP_KEY), "left").selectExpr(
         *STOP_KEY,
         "stop_name",
@@ -35,7 +37,7 @@ def stop_arrivals(
 ) -> DataFrame:
     """The moments at which a route's vehicle is at a stop where it was not in the ``dwell_seconds`` before."""
     observations = located_observations(telemetry, "vehicle_id", "route_id")
-    reports = observations.select("vehicle_id", "route_id", "timestamp", "lat", "lon")
+    reports = observations.select("vehicle_id", "route_id", "timestamp", "lat", "lon").distinct()
     visit = ["route_id", *STOP_KEY, "vehicle_id"]
     sightings = nearest_within(reports, stops, radius_m, STOP_KEY).select(*visit, "timestamp").distinct()
     return _with_gap(sightings, visit, dwell_seconds).where("gap IS NULL").drop("gap")

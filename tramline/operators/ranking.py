@@ -19,17 +19,23 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *extra: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    *extra: Column,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per key, the integer values at ascending places ``ceil(percent / 100 * n)``, never interpolated.
 
     Null values are not among the ``n``; null keys form groups. The rows are first reduced to a histogram of
     ``value`` and ``count``, over which any ``extra`` aggregates are taken too. Running counts go first over
     blocks of values and then within the blocks, so even a key whose values all differ is spread out.
+    A row stands for as many as its ``weight`` says, by default for one.
     """
     histogram = (
         rows.groupBy(*keys, value)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .withColumns(
             {
                 "_block": F.struct(*keys, F.floor(F.col(value) / _VALUES_PER_BLOCK).alias("_number")),

@@ -21,6 +21,7 @@ from tramline.operators.ranking import exact_percentiles
 from tramline.schemas import MESSAGE, REQUIRED_FIELDS
 from tramline.session import run_together
 from tramline.sources.parquet import read_table, replace_table
+from tramline.sources.scratch import materialize
 
 
 def violations() -> dict[str, Column]:
@@ -84,12 +85,13 @@ def lag_profile(telemetry: DataFrame) -> DataFrame:
     arrival = F.unix_seconds("ingest_time")
     event = F.when(is_plausible_second(F.col("timestamp")), F.col("timestamp"))
     event_day = period_number(event, DAY)
-    arrivals = telemetry.select(
+    alike = telemetry.groupBy(
         period_start(arrival, HOUR).alias("ingest_hour_start"),
         (arrival - event).alias("lag"),
         (period_number(event, HOUR) < period_number(arrival, HOUR)).alias("is_late"),
         F.when(event_day < period_number(arrival, DAY), event_day).alias("earlier_day"),
     )
+    arrivals = materialize(alike.count(), "lags")
     lags = exact_percentiles(
         arrivals,
         ["ingest_hour_start"],
@@ -98,11 +100,12 @@ def lag_profile(telemetry: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_seconds"),
         F.sum("count").alias("total_rows"),
         sum_if(F.isnull("lag"), "count").alias("untimed_rows"),
+        weight="count",
     )
     reopened = (
         arrivals.where("is_late")
         .groupBy("ingest_hour_start")
-        .agg(F.count("*").alias("late_rows"), F.count_distinct("earlier_day").alias("earlier_dates"))
+        .agg(F.sum("count").alias("late_rows"), F.count_distinct("earlier_day").alias("earlier_dates"))
     )
     return lags.join(reopened, "ingest_hour_start", "left").selectExpr(
         "ingest_hour_start",
