@@ -13,7 +13,7 @@ from tramline.models import queries
 from tramline.models.early_warning import early_warnings
 from tramline.models.forecast import backtest_delay_forecast, forecast_errors
 from tramline.models.occupancy import impute_occupancy
-from tramline.models.profiles import profile_clusters
+from tramline.models.profiles import ClusteringError, profile_clusters
 from tramline.models.queries import SPLIT_DATE
 from tramline.models.regression import delay_regression
 from tramline.routes import sketches
@@ -35,7 +35,9 @@ def timed_rows(data_dir: str, *required: str) -> pd.DataFrame:
 
 def scrambled(telemetry, column: str, since: int):
     """The telemetry with other, still valid, values in one column from some second on."""
-    other = F.when(F.col(column).between(0, 50), 50 - F.col(column)).otherwise(F.col(column))
+    # Delays are mirrored at the severe threshold, so that every label turns into its opposite.
+    mirrored = F.when(F.col(column).between(0, 50), 50 - F.col(column)).otherwise(F.col(column))
+    other = 601 - F.col(column) if column == "delay_seconds" else mirrored
     return telemetry.withColumn(column, F.when(F.col("timestamp") >= since, other).otherwise(F.col(column)))
 
 
@@ -74,7 +76,7 @@ def test_regression_equals_least_squares_on_the_rows(spark, data_dirs, data):
     )
     coefficients, (unexplained,), *_ = np.linalg.lstsq(design, rows["delay_seconds"])
     r_squared = 1 - unexplained / (rows["delay_seconds"].var(ddof=0) * len(rows))
-    found = {term: tuple(figures) for term, *figures in queries.delay_factor_regression(spark, data_dir).collect()}
+    found = {term: tuple(figures) for term, *figures in queries.delay_driver_regression(spark, data_dir).collect()}
     assert found == {term: pytest.approx((value, len(rows), r_squared)) for term, value in zip(design, coefficients)}
 
 
@@ -177,6 +179,14 @@ def test_every_route_is_nearest_to_its_own_peer_group(spark, data_dirs, data):
     data_dir = data_dirs[data]
     found = queries.route_profile_clusters(spark, data_dir).toPandas()
     measures = found[list(MEASURES)]
+
+    rows = pd.read_parquet(table_path(data_dir, "raw_telemetry"))
+    rows = rows.assign(on_time=rows["delay_seconds"] <= 60, severe=rows["delay_seconds"] > 300).groupby("route_id")
+    profiles = rows[["delay_seconds", "speed_kmh", "occupancy", "on_time", "severe"]].mean()
+    profiles = profiles[rows.size() >= 100].dropna()
+    assert sorted(found["route_id"]) == sorted(profiles.index)
+    assert np.allclose(measures, profiles.loc[found["route_id"]])
+
     scores = (measures - measures.mean()) / measures.std(ddof=0)
     centres = scores.groupby(found["cluster"]).mean()
     distances = ((scores.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -194,6 +204,14 @@ def test_peer_groups_of_few_distinct_profiles(spark, speeds):
     assert len({row.cluster for row in found}) == len(set(speeds))
 
 
+def test_groups_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tramline.models.profiles._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("tramline.models.profiles._MAX_ATTEMPTS", 1)
+    rows = [report(route_id=f"r{speed}", speed_kmh=speed) for speed in range(30)]
+    with pytest.raises(ClusteringError):
+        profile_clusters(frame(spark, "raw_telemetry", rows), min_observations=1)
+
+
 @on_sample_and_awkward_data
 def test_small_vehicle_counts_are_estimated_exactly(spark, data_dirs, data):
     data_dir = data_dirs[data]

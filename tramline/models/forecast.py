@@ -63,7 +63,8 @@ def backtest_delay_forecast(
         ),
         "forecast",
     )
-    log.info("delay forecast from %s on: %s", split_date, forecast_errors(forecast))
+    # Logged as a warning, the lowest level that shows without any set-up of logging.
+    log.warning("delay forecast from %s on: %s", split_date, forecast_errors(forecast))
     return forecast
 
 

@@ -9,7 +9,11 @@ from tramline.functions.measures import MEASURES, measures, varies
 from tramline.functions.readings import has_values
 from tramline.sources.scratch import materialize_counted
 
-_MAX_ATTEMPTS = 5
+_MAX_ATTEMPTS, _MAX_ITERATIONS = 5, 500
+
+
+class ClusteringError(RuntimeError):
+    """No start led to settled groups that all have a route."""
 
 
 def profile_clusters(
@@ -45,10 +49,11 @@ def _standardised(profiles: DataFrame) -> Column:
 def _fit(profiles: DataFrame, groups: int, seed: int) -> KMeansModel:
     """Iterate until no route changes sides. An unlucky start can leave a cluster empty; then start anew."""
     # The default block solver fails where there are fewer distinct profiles than groups.
-    k_means = KMeans(k=groups, solver="row", tol=1e-9, maxIter=500, predictionCol="cluster")
+    k_means = KMeans(k=groups, solver="row", tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
     for attempt in range(_MAX_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).setInitSteps(2 + 2 * attempt).fit(profiles)
         used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == groups or used == profiles.select(*MEASURES).distinct().count():
-            break
-    return model
+        is_full = used == groups or used == profiles.select(*MEASURES).distinct().count()
+        if is_full and model.summary.numIter < _MAX_ITERATIONS:
+            return model
+    raise ClusteringError(f"{_MAX_ATTEMPTS} starts gave no {groups} settled groups; try another seed or fewer groups")

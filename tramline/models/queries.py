@@ -24,7 +24,7 @@ def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_delay(load_telemetry(spark, data_dir))
 
 
-def delay_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How speed, load, weekends and time of day relate to delay."""
     return delay_regression(load_telemetry(spark, data_dir))
 
