@@ -1,10 +1,13 @@
 """A lake run from the command line."""
 
+from collections import Counter
+
 import pytest
 
 from tests.rows import deliver, envelopes, payload, report, zip_of
 from tests.test_schedule_jobs import FEED, MONDAY, put
 from tramline.cli import LIVE_JOBS, main, parse_source
+from tramline.plans.mart import read_mart
 from tramline.plans.schedules import read_all_curated
 from tramline.sources.lake import Lake, read_delay_facts, read_raw_telemetry, read_route_performance
 from tramline.sources.messages import KafkaTopic, MessageFolder
@@ -28,16 +31,36 @@ def test_telemetry_commands(spark, tmp_path, capsys):
     assert read_delay_facts(spark, f"{tmp_path}/repaired").count() == 2
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("table", LIVE_JOBS)
-def test_a_live_table_starts_after_the_backlog(spark, tmp_path, table):
-    lake, topic = Lake(f"{tmp_path}/lake"), f"{tmp_path}/topic"
-    command = ["live", lake.root, topic, table, "--once"]
+def test_a_live_table_starts_after_the_backlog_and_takes_thresholds(spark, tmp_path_factory, table):
+    folder = tmp_path_factory.mktemp(table)
+    lake, topic = Lake(f"{folder}/lake"), f"{folder}/topic"
+    deliver(lake.raw_telemetry, "raw_telemetry", [report()])
+    put(lake.raw_schedules, "metro", MONDAY, FEED)
+    # By the standard thresholds all of these reports would be on time.
+    command = ["live", lake.root, topic, table, "--once", "--minor-seconds", "1", "--severe-seconds", "2"]
     for lot, vehicle in enumerate(["backlog", "live"]):
-        reports = [report(vehicle_id=vehicle, route_id=vehicle, timestamp=n, delay_seconds=n * 400) for n in range(6)]
+        reports = [report(vehicle_id=vehicle, route_id=vehicle, timestamp=n, delay_seconds=n * 4) for n in range(6)]
         deliver(topic, "telemetry_messages", envelopes(map(payload, reports), 10 * lot))
         main(command, spark)
     stored = str(spark.read.parquet(lake.analytics(f"live_{table}")).collect())
     assert "live" in stored and "backlog" not in stored
+    assert "SEVERE" in stored or "_status" not in stored
+
+
+def test_the_mart_is_published_from_the_lake_that_the_jobs_built(spark, tmp_path):
+    lake, topic, inbox = Lake(f"{tmp_path}/lake"), f"{tmp_path}/topic", f"{tmp_path}/inbox"
+    deliver(topic, "telemetry_messages", envelopes([payload(report(route_id="r1")), payload(report()), b"{}"]))
+    trips = FEED["trips.txt"] + "t1,r1,wk,0\nt1,r1,wk,1\nt2,r1,wk,0\n,r1,wk,0"
+    put(inbox, "metro", MONDAY, {"gtfs.zip": zip_of({**FEED, "trips.txt": trips})})
+    put(inbox, "ferry", MONDAY, {"gtfs.zip": zip_of(FEED)})
+    main(["ingest", lake.root, topic, "--start-at", "earliest", "--once"], spark)
+    for command in (["refresh"], ["feeds", inbox], ["publish"], ["publish"]):
+        main([command[0], lake.root, *command[1:]], spark)
+    published = read_mart(spark, lake).select("route_id", "service_hour", "feed_id", "route_short_name", "listed_trips")
+    expected = [("r1", 8, "metro", "007", 2), ("route_1", 8, None, None, None), (None,) * 5]
+    assert Counter(published.collect()) == Counter(expected)
 
 
 def test_schedule_commands(spark, tmp_path):

@@ -9,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.compare import assert_same_rows, defined_result
-from tests.rows import at, columns, data_files, deliver, dicts, envelopes, payload, report, second
+from tests.rows import at, columns, data_files, deliver, dicts, envelopes, payload, report, second, write_data_folder
 from tramline.functions.timekeys import DAY
 from tramline.schemas import ENVELOPE
 from tramline.sources import parquet
 from tramline.sources.dataset import TABLES, load, load_telemetry, table_path
 from tramline.sources.lake import read_raw_telemetry
 from tramline.sources.messages import EARLIEST, KafkaTopic, MessageFolder, kafka_envelopes
-from tramline.streaming import feeds, ingest, queries, routes, transitions, vehicles
+from tramline.streaming import board, feeds, ingest, logs, queries, routes, transitions, vehicles
 
 MIDNIGHT = second("2024-11-12 00:00")
 
@@ -51,6 +52,9 @@ def failing_writes():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(parquet, "replace_partitions", write_and_maybe_fail)
+        # The third batch of every test merges the folders of the two before it.
+        patch.setattr(logs, "MERGE_EVERY", 2)
+        patch.setattr(logs, "MAX_FOLDERS", 1)
         yield
 
 
@@ -68,8 +72,10 @@ class Topic:
         deliver(self.source.path, "telemetry_messages", envelopes(map(payload, reports), self.sent))
         self.sent += len(reports)
 
-    def run(self, job, *arguments, **options) -> None:
-        job(self.spark, self.source, *arguments, self.path, self.checkpoint, None, **options).awaitTermination()
+    def run(self, job, *arguments, **options) -> StreamingQuery:
+        query = job(self.spark, self.source, *arguments, self.path, self.checkpoint, None, **options)
+        query.awaitTermination()
+        return query
 
     def run_through_crashes(self, job, *arguments) -> None:
         """Let the job fail right after its first write, then after its second, and so on until it gets through."""
@@ -126,17 +132,37 @@ def test_short_periods_change_no_result(spark, tmp_path_factory, awkward_dir, qu
 
 
 def test_each_message_lands_in_one_folder_and_rejects_keep_their_bytes(spark, topic, awkward_dir):
-    accepted_path = f"{topic.path}-accepted"
+    quarantine_path = f"{topic.path}-quarantine"
     for lot in shuffled_lots(awkward_dir, lots=2):
         deliver(topic.source.path, "telemetry_messages", lot)
-        topic.run_through_crashes(ingest.start_quarantine, accepted_path)
-    accepted = ingest.accepted_table(accepted_path).read(spark)
-    rejected = ingest.quarantine_table(topic.path).read(spark)
+        topic.run_through_crashes(ingest.start_quarantine, quarantine_path)
+    accepted = ingest.accepted_table(topic.path).read(spark)
+    rejected = ingest.quarantine_table(quarantine_path).read(spark)
     messages = load(spark, awkward_dir, "telemetry_messages")
     assert_same_rows(accepted.select("message_id").union(rejected.select("message_id")), messages.select("message_id"))
     assert_same_rows(rejected.select(*ENVELOPE), messages.join(accepted, "message_id", "left_anti"))
 
 
+def test_the_board_survives_disorder_and_crashes_and_quarantines_each_reject_once(spark, topic, awkward_dir):
+    static = load_telemetry(spark, awkward_dir), load(spark, awkward_dir, "feed_routes"), f"{topic.path}-quarantine"
+    for lot, run in zip(shuffled_lots(awkward_dir, lots=2), (topic.run, topic.run_through_crashes)):
+        deliver(topic.source.path, "telemetry_messages", lot)
+        run(board.start_route_board, *static)
+    assert_same_rows(board.read_board(spark, topic.path), defined_result(queries.live_route_board, awkward_dir))
+
+    verdicts = spark.createDataFrame(defined_result(queries.telemetry_quarantine, awkward_dir)).where("verdict != 'OK'")
+    expected = load(spark, awkward_dir, "telemetry_messages").join(verdicts, "message_id")
+    assert_same_rows(ingest.quarantine_table(static[2]).read(spark).select(*expected.columns), expected)
+
+
+def test_a_route_leaves_the_board_with_its_last_vehicle(spark, topic, empty_dir):
+    static = load_telemetry(spark, empty_dir), load(spark, empty_dir, "feed_routes"), f"{topic.path}-quarantine"
+    for offset, route in enumerate(["route_1", "route_2"]):
+        topic.send(report(timestamp=MIDNIGHT + offset, route_id=route))
+        topic.run(board.start_route_board, *static)
+        assert [row.route_id for row in board.read_board(spark, topic.path).collect()] == [route]
+
+
 def test_enrichment_resumes(spark, topic, awkward_dir):
     for lot in shuffled_lots(awkward_dir, lots=2):
         deliver(topic.source.path, "telemetry_messages", lot)
@@ -233,6 +259,26 @@ def test_a_late_message_moves_a_status_change_that_lies_days_ahead(spark, topic)
     assert list(change.values()) == ["bus", at("2024-11-16"), at("2024-11-12"), "route_1", "ON_TIME", "SEVERE", 500]
 
 
+def test_status_changes_follow_many_small_batches_in_any_order(spark, topic):
+    chance = random.Random(3)
+    seconds = [0, 1, 2, 1800, 3599, 3600, 3 * 3600, DAY - 1, DAY, 3 * DAY]
+    sent = [
+        report(
+            vehicle_id=f"v{chance.randrange(40)}",
+            timestamp=MIDNIGHT + chance.choice(seconds),
+            delay_seconds=chance.choice([0, 100, 400]),
+        )
+        for _ in range(300)
+    ]
+    topic.source = MessageFolder(topic.source.path, EARLIEST, batch_bytes=1)
+    for start in range(0, len(sent), 60):
+        topic.send(*sent[start : start + 60])
+    topic.run(transitions.start_status_changes)
+    data_dir = write_data_folder(topic.folder, telemetry_messages=envelopes(map(payload, sent)))
+    stored = transitions.change_table(topic.path).read(spark).select(*transitions.STATUS_CHANGE)
+    assert_same_rows(stored, defined_result(queries.stream_status_changes, data_dir))
+
+
 def test_a_recovery_on_the_next_day_completes_a_stored_report(spark, topic):
     for offset, delay, expected in [(-1, 400, None), (3599, 0, 3600), (10, 60, 11), (DAY, 0, 11)]:
         topic.send(report(timestamp=MIDNIGHT + offset, delay_seconds=delay))
@@ -252,3 +298,11 @@ def test_a_topic_starts_at_the_latest_offsets_unless_told_otherwise():
     assert KafkaTopic("broker:9092", "vehicles").reader_options()["startingOffsets"] == "latest"
     with pytest.raises(ValueError):
         KafkaTopic("broker:9092", "vehicles", "yesterday")
+
+
+def test_further_options_reach_the_connector_but_no_log():
+    # The password is made up.
+    options = {"kafka.security.protocol": "SSL", "kafka.ssl.key.password": "made-up"}
+    topic = KafkaTopic("broker:9092", "vehicles", options=options)
+    assert options.items() <= topic.reader_options().items() and options.items() <= topic.writer_options().items()
+    assert "made-up" not in repr(topic)

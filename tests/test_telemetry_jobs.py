@@ -11,9 +11,16 @@ from tests.compare import assert_same_rows
 from tests.rows import at, data_files, deliver, dicts, envelopes, frame, payload, report, second
 from tramline.functions.delay import DelayRules
 from tramline.operators.telemetry import roll_up, to_delay_facts
-from tramline.plans import maintenance, telemetry
-from tramline.sources.lake import Lake, read_delay_facts, read_raw_telemetry, read_route_performance
-from tramline.sources.messages import EARLIEST, MessageFolder
+from tramline.plans import maintenance, periods, telemetry
+from tramline.sources.lake import (
+    Lake,
+    read_delay_facts,
+    read_lake_facts,
+    read_raw_telemetry,
+    read_reported_fields,
+    read_route_performance,
+)
+from tramline.sources.messages import EARLIEST, KafkaTopic, MessageFolder
 from tramline.streaming.ingest import start_ingest
 
 # Route, time, speed, delay and occupancy of reports on both sides of every threshold, an hour and a day.
@@ -62,7 +69,7 @@ def stored_rollup(spark, lake) -> set:
 def test_building_twice_leaves_one_copy(spark, lake):
     deliver(lake.raw_telemetry, "raw_telemetry", REPORTS)
     build(spark, lake)
-    build(spark, lake)
+    build(spark, lake, rebalance=False)
     stamps = [row.ingestion_ts for row in read_delay_facts(spark, lake.delay_facts).collect()]
     assert stamps[0] is not None and stamps == stamps[:1] * len(REPORTS)
     assert stored_rollup(spark, lake) == ROLLUP
@@ -167,6 +174,51 @@ def test_compaction_keeps_every_row_and_column_and_splits_only_large_partitions(
     assert data_files(lake.raw_telemetry) == before
 
 
+def test_compaction_takes_a_range_of_dates_and_passes_over_half_written_files(spark, lake, tmp_path):
+    source, target = MessageFolder(str(tmp_path / "topic"), EARLIEST), str(tmp_path / "compact")
+    for day in (11, 12, 13):
+        deliver(source.path, "telemetry_messages", envelopes([payload(report())], day))
+        clock = at(f"2024-11-{day} 07:00")
+        start_ingest(spark, source, lake.raw_telemetry, lake.checkpoint("ingest"), None, clock=clock).awaitTermination()
+    # Made-up damage: a leftover beside the wanted date's file, and other dates that cannot be opened.
+    for file in data_files(lake.raw_telemetry):
+        (file.with_name("part-lost.parquet") if "2024-11-12" in str(file) else file).write_bytes(b"PAR1")
+    compacted = maintenance.compact_raw_telemetry(spark, lake.raw_telemetry, target, *[date(2024, 11, 12)] * 2)
+    assert compacted.collect() == [("2024-11-12", "07", 1, 0, 1, 1)]
+
+
+def test_after_compaction_a_refresh_needs_nothing_of_a_finished_period_and_adds_no_fact_twice(spark, tmp_path):
+    first, topic = Lake(f"{tmp_path}/lake", f"{tmp_path}/history"), f"{tmp_path}/topic"
+    deliver(first.history, "raw_telemetry", PROMPT[:3])
+    deliver(topic, "telemetry_messages", envelopes(map(payload, PROMPT[3:7])))
+    lake = periods.roll_lake(spark, first, MessageFolder(topic, EARLIEST))
+    deliver(topic, "telemetry_messages", envelopes(map(payload, PROMPT[7:]), 100))
+    lake = periods.compact_lake(spark, periods.roll_lake(spark, lake, MessageFolder(topic)))
+    assert Lake.at(spark, first.root, first.history) == lake == Lake(first.root, first.history, 2, 2)
+
+    # Made-up damage shows that nothing opens the finished periods' files, logs or checkpoints any more.
+    for finished in (first, Lake(first.root, period=1)):
+        checkpoints = map(finished.period_checkpoint, ("ingest", "delay_facts", "route_performance"))
+        for folder in (finished.raw_telemetry, finished.delay_facts, *checkpoints):
+            for file in filter(Path.is_file, Path(folder).rglob("*")):
+                file.write_bytes(b"unreadable")
+    deliver(topic, "telemetry_messages", envelopes([payload(LATE)], 200))
+    telemetry.refresh_lake(spark, lake, MessageFolder(topic, EARLIEST))
+    assert stored_rollup(spark, lake) == ROLLUP
+    assert read_lake_facts(spark, lake).count() == len(REPORTS)
+    assert read_reported_fields(spark, lake.all_raw_telemetry).count() == len(REPORTS)
+
+
+def test_a_topic_goes_on_from_the_last_committed_offsets_of_another_checkpoint(spark, tmp_path):
+    # A made-up checkpoint in Spark's format, whose last batch never finished.
+    for log, batches in {"offsets": (9, 10, 11), "commits": (9, 10)}.items():
+        (tmp_path / log).mkdir()
+        for batch in batches:
+            (tmp_path / log / str(batch)).write_text(f'v1\n{{}}\n{{"vehicles":{{"0":{batch}00}}}}')
+    topic = KafkaTopic("broker:9092", "vehicles").after(spark, str(tmp_path))
+    assert topic.reader_options()["startingOffsets"] == '{"vehicles":{"0":1000}}'
+
+
 def test_repair_keeps_true_repeats_with_the_stamp_of_the_run_that_first_saw_them(spark):
     runs = {
         "2024-10-21": {"repeated": 1, None: 1, "withdrawn": 2, "thinned": 3},

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -12,60 +12,74 @@ from tramline.catalog import all_queries
 from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.timekeys import UTC
 from tramline.operators.telemetry import encode_messages
-from tramline.plans import maintenance, schedules, telemetry
+from tramline.plans import maintenance, mart, periods, schedules, telemetry
 from tramline.session import build_session
 from tramline.sources.archives import read_archives
-from tramline.sources.lake import Lake, read_delay_facts, read_reported_fields, read_route_performance
+from tramline.sources.lake import Lake, read_lake_facts, read_reported_fields, read_route_performance
 from tramline.sources.messages import EARLIEST, LATEST, KafkaTopic, MessageFolder, MessageSource
 from tramline.sources.parquet import create_table
-from tramline.streaming import feeds, ingest, routes, transitions, vehicles
+from tramline.streaming import board, feeds, ingest, routes, transitions, vehicles
 from tramline.streaming.runner import DEFAULT_INTERVAL
 
 Options = argparse.Namespace
 
-# The live tables that need nothing but messages.
+# Each live table's job, and what it takes from the lake besides the messages.
 LIVE_JOBS = {
-    "messages": ingest.start_capture,
-    "distinct_telemetry": ingest.start_deduplication,
-    "route_performance": routes.start_rollup,
-    "disruption_alerts": routes.start_alerts,
-    "vehicle_state": vehicles.start_vehicle_state,
-    "vehicle_sessions": vehicles.start_sessions,
-    "status_changes": transitions.start_status_changes,
-    "delay_recovery": transitions.start_recoveries,
+    "messages": (ingest.start_capture,),
+    "accepted_telemetry": (ingest.start_quarantine, "quarantine"),
+    "distinct_telemetry": (ingest.start_deduplication,),
+    "enriched_telemetry": (ingest.start_enrichment, "routes"),
+    "route_performance": (routes.start_rollup,),
+    "disruption_alerts": (routes.start_alerts,),
+    "baseline_deviation": (routes.start_deviations, "history"),
+    "route_board": (board.start_route_board, "history", "routes", "quarantine"),
+    "vehicle_state": (vehicles.start_vehicle_state,),
+    "vehicle_sessions": (vehicles.start_sessions,),
+    "status_changes": (transitions.start_status_changes,),
+    "delay_recovery": (transitions.start_recoveries,),
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if "root" in options:
-        options.lake = Lake(options.root, options.history)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tramline").setLevel(logging.INFO)
-    options.run(spark or build_session(f"tramline {options.command}"), options)
+    spark = spark or build_session(f"tramline {options.command}")
+    if "root" in options:
+        options.lake = Lake.at(spark, options.root, options.history)
+    options.run(spark, options)
 
 
-def parse_source(address: str, starting_position: str = LATEST) -> MessageSource:
+def parse_source(
+    address: str, starting_position: str = LATEST, kafka_options: Mapping[str, str] | None = None
+) -> MessageSource:
     """``kafka://<servers>/<topic>`` is a topic; anything else is a folder of messages."""
     if not address.startswith("kafka://"):
         return MessageFolder(address, starting_position)
     servers, _, topic = address.removeprefix("kafka://").partition("/")
     if not servers or not topic:
         raise ValueError(f"expected kafka://<servers>/<topic>, got {address!r}")
-    return KafkaTopic(servers, topic, starting_position)
+    return KafkaTopic(servers, topic, starting_position, options=kafka_options or {})
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Stream messages into raw telemetry."""
-    paths = options.lake.raw_telemetry, options.lake.checkpoint("ingest")
-    ingest.start_ingest(spark, _source(options), *paths, options.interval, _rules(options)).awaitTermination()
+    query = telemetry.start_lake_ingest(spark, options.lake, _source(options), options.interval, _rules(options))
+    query.awaitTermination()
 
 
 def _live(spark: SparkSession, options: Options) -> None:
     """Keep a live table current from the messages."""
-    name = f"live_{options.table}"
-    paths = options.lake.analytics(name), options.lake.checkpoint(name)
-    LIVE_JOBS[options.table](spark, _source(options), *paths, options.interval).awaitTermination()
+    lake, name = options.lake, f"live_{options.table}"
+    job, *needs = LIVE_JOBS[options.table]
+    offers = {
+        "history": lambda: read_reported_fields(spark, lake.all_raw_telemetry),
+        "routes": lambda: schedules.read_snapshot_history(spark, lake.raw_schedules, "routes"),
+        "quarantine": lambda: lake.analytics(f"{name}_quarantine"),
+    }
+    arguments = (*(offers[need]() for need in needs), lake.analytics(name), lake.checkpoint(name), options.interval)
+    thresholds = {"rules": _rules(options)} if "rules" in inspect.signature(job).parameters else {}
+    job(spark, _source(options), *arguments, **thresholds).awaitTermination()
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -74,10 +88,23 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     telemetry.refresh_lake(spark, options.lake, source, _rules(options), options.time_zone)
 
 
+def _roll(spark: SparkSession, options: Options) -> None:
+    """Finish the lake's open period and begin the next. The ingest must not run meanwhile."""
+    periods.roll_lake(spark, options.lake, _source(options), _rules(options), options.time_zone)
+
+
+def _compact_periods(spark: SparkSession, options: Options) -> None:
+    """Compact the finished periods, and have the lake read the copies."""
+    periods.compact_lake(spark, options.lake)
+
+
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Replace facts and rollup from all raw telemetry, in a lake that is not kept by refresh."""
     lake, rules = options.lake, _rules(options)
-    telemetry.build_delay_facts(spark, lake.all_raw_telemetry, lake.delay_facts, rules, options.time_zone)
+    if lake.period:
+        raise telemetry.MixedUpkeepError(f"{lake.root} is kept by refreshes; build into a new lake")
+    paths = lake.all_raw_telemetry, lake.delay_facts
+    telemetry.build_delay_facts(spark, *paths, rules, options.time_zone, rebalance=options.rebalance)
     telemetry.build_route_performance(spark, lake.delay_facts, lake.route_performance, rules)
 
 
@@ -92,13 +119,14 @@ def _reconcile(spark: SparkSession, options: Options) -> None:
     """Count the route-days on which raw telemetry, facts and rollup agree or lag behind."""
     lake = options.lake
     raw = read_reported_fields(spark, lake.all_raw_telemetry)
-    derived = read_delay_facts(spark, lake.delay_facts), read_route_performance(spark, lake.route_performance)
+    derived = read_lake_facts(spark, lake), read_route_performance(spark, lake.route_performance)
     maintenance.reconcile(raw, *derived, options.time_zone).groupBy("status").count().show()
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Copy raw telemetry into a new folder with few large files."""
-    report = maintenance.compact_raw_telemetry(spark, options.lake.raw_telemetry, options.target)
+    """Copy raw telemetry of the open period into a new folder with few large files."""
+    dates = options.first_date, options.last_date
+    report = maintenance.compact_raw_telemetry(spark, options.lake.raw_telemetry, options.target, *dates)
     report.groupBy().sum("row_count", "files_before", "files_after").show()
 
 
@@ -110,7 +138,7 @@ def _repair(spark: SparkSession, options: Options) -> None:
 def _replay(spark: SparkSession, options: Options) -> None:
     """Publish all raw telemetry to a Kafka topic again."""
     payloads = encode_messages(read_reported_fields(spark, options.lake.all_raw_telemetry))
-    KafkaTopic(options.servers, options.topic).publish(payloads)
+    KafkaTopic(options.servers, options.topic, options=dict(options.kafka_option)).publish(payloads)
 
 
 def _feeds(spark: SparkSession, options: Options) -> None:
@@ -130,6 +158,11 @@ def _curate(spark: SparkSession, options: Options) -> None:
     schedules.curate_schedules(spark, options.lake.raw_schedules, options.lake.schedules, options.up_to)
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Replace the dashboard table from the stored rollup and the curated schedules."""
+    mart.publish_mart(spark, options.lake)
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Run a query over a data folder, and show its first rows or store them all."""
     result = all_queries()[options.query](spark, options.data_dir)
@@ -140,7 +173,7 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 
 def _source(options: Options) -> MessageSource:
-    return parse_source(options.source, options.start_at)
+    return parse_source(options.source, options.start_at, dict(options.kafka_option))
 
 
 def _rules(options: Options) -> DelayRules:
@@ -149,7 +182,9 @@ def _rules(options: Options) -> DelayRules:
 
 def _parser() -> argparse.ArgumentParser:
     source_help = "kafka://<servers>/<topic>, or a folder of messages"
-    lake, source, position, inbox, pace, rules, zone = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    lake, source, kafka, inbox, pace, rules, zone = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    kafka.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    position = argparse.ArgumentParser(add_help=False, parents=[kafka])
     lake.add_argument("root", metavar="lake", help="the lake's root folder")
     lake.add_argument("--history", help="the lake's folder of raw telemetry from before the ingest, if it has one")
     source.add_argument("source", help=source_help)
@@ -173,15 +208,21 @@ def _parser() -> argparse.ArgumentParser:
     command("live", _live, lake, source, position, pace).add_argument("table", choices=LIVE_JOBS)
     refresh = command("refresh", _refresh, lake, position, rules, zone)
     refresh.add_argument("--source", help=f"first ingest what waits in {source_help}")
-    command("rebuild", _rebuild, lake, rules, zone)
+    rebuild = command("rebuild", _rebuild, lake, rules, zone)
+    rebuild.add_argument("--no-shuffle", dest="rebalance", action="store_false", help="at the price of more files")
 
     restate = command("restate", _restate, lake, rules, zone)
     restate.add_argument("first_date", type=date.fromisoformat)
     restate.add_argument("last_date", type=date.fromisoformat)
     command("reconcile", _reconcile, lake, zone)
-    command("compact", _compact, lake).add_argument("target", help="a folder that does not exist yet")
+    command("roll", _roll, lake, source, position, rules, zone)
+    command("compact-periods", _compact_periods, lake)
+    compact = command("compact", _compact, lake)
+    compact.add_argument("target", help="a folder that does not exist yet")
+    compact.add_argument("--first-date", type=date.fromisoformat, default=date.min, help="of arrival")
+    compact.add_argument("--last-date", type=date.fromisoformat, default=date.max, help="of arrival")
     command("repair", _repair, lake).add_argument("target", help="a folder that does not exist yet")
-    replay = command("replay", _replay, lake)
+    replay = command("replay", _replay, lake, kafka)
     replay.add_argument("servers")
     replay.add_argument("topic")
 
@@ -189,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--since", type=date.fromisoformat, help="the first date with downloads that are new")
     command("watch-feeds", _watch_feeds, lake, inbox, pace)
     command("curate", _curate, lake).add_argument("--up-to", type=date.fromisoformat, default=date.max)
+    command("publish", _publish, lake)
 
     report = command("report", _report)
     report.add_argument("query", choices=all_queries(), metavar="query", help="one of: %(choices)s")

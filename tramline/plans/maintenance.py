@@ -26,22 +26,30 @@ class CompactionError(RuntimeError):
 
 
 def compact_raw_telemetry(
-    spark: SparkSession, source_path: str, target_path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    first_date: date = date.min,
+    last_date: date = date.max,
+    target_bytes: int = TARGET_FILE_BYTES,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Copy raw telemetry into a new folder with few large files, and verify the copy.
+    """Copy the raw telemetry of a range of ingest dates into a new folder with few large files, and verify the copy.
 
-    The source stays untouched. A partition below ``target_bytes`` becomes one file, and a larger one is
-    dealt out evenly. Returns, per partition, the copy's ``row_count`` and ``delay_sum`` and the numbers of
-    ``files_before`` and ``files_after``.
+    The source stays untouched, and no file of another date is opened. A partition below ``target_bytes`` becomes
+    one file, and a larger one is dealt out evenly. Returns, per partition, the copy's ``row_count`` and
+    ``delay_sum`` and the numbers of ``files_before`` and ``files_after``.
     """
-    schema = _stored_schema(spark, source_path)
-    source = _rows_in_files(spark, source_path, schema)
+    stored = parquet.partition_values(spark, source_path, "ingest_date")
+    dates = [day for day in stored if first_date <= date.fromisoformat(day) <= last_date]
+    schema = _stored_schema(spark, source_path, dates)
+    source = _rows_in_files(spark, source_path, schema).where(parquet.in_partitions("ingest_date", dates))
     before = materialize(_partition_sizes(source), "partition-sizes")
     shares = before.select(*BY_ARRIVAL, F.ceil(F.col("bytes") / target_bytes).alias("_files"))
     # Dealing by a row's place, not its content, is repeatable on a retry and also spreads equal rows.
     file_number = F.pmod(F.xxhash64("_file", "_row"), F.col("_files"))
     dealt = spread(source.join(shares, list(BY_ARRIVAL)), *BY_ARRIVAL, file_number)
-    dealt.drop("_file", "_bytes", "_row", "_files").write.parquet(target_path, "errorifexists", BY_ARRIVAL)
+    dealt.drop("_file", "_bytes", "_row", "_files").write.parquet(target_path, mode, BY_ARRIVAL)
 
     after = _partition_sizes(_rows_in_files(spark, target_path, schema)).withColumnRenamed("files", "files_after")
     expected = before.selectExpr(*BY_ARRIVAL, "files AS files_before", "row_count AS expected_rows")
@@ -128,11 +136,14 @@ def reconcile(telemetry: DataFrame, facts: DataFrame, rollup: DataFrame, time_zo
     return counts.withColumn("status", status)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> Schema:
-    """Every column that any raw file has, so that compaction loses none that a later ingest added."""
-    if not parquet.partition_values(spark, path, BY_ARRIVAL[0]):
+def _stored_schema(spark: SparkSession, path: str, dates: list[str]) -> Schema:
+    """Every column that a raw file of the dates has, so that compaction loses none that a later ingest added."""
+    if not dates:
         return RAW_TELEMETRY
-    return dict(spark.read.parquet(path, mergeSchema=True).dtypes) | dict.fromkeys(BY_ARRIVAL, "string")
+    folders = [parquet.partition_folder(path, "ingest_date", day) for day in dates]
+    # Past the commit log, the folders also show what unfinished batches left half written.
+    merged = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True).parquet(*folders)
+    return dict(merged.dtypes) | dict.fromkeys(BY_ARRIVAL, "string")
 
 
 def _rows_in_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -5,19 +5,28 @@ jobs do only what is new since their last run, and are the ones to schedule. The
 commit log, so a fact table is kept by one way or the other, never both.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.timekeys import UTC
 from tramline.operators.telemetry import Labels, roll_up, to_delay_facts, with_labels
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY
 from tramline.sources import parquet, storage
-from tramline.sources.lake import BY_SERVICE_DATE, Folders, Lake, read_delay_facts, read_reported_fields
-from tramline.sources.messages import MessageSource
+from tramline.sources.lake import (
+    BY_SERVICE_DATE,
+    Folders,
+    Lake,
+    read_delay_facts,
+    read_lake_facts,
+    read_reported_fields,
+)
+from tramline.sources.messages import KafkaTopic, MessageSource
 from tramline.streaming.ingest import start_ingest
-from tramline.streaming.runner import append_to, start
+from tramline.streaming.runner import DEFAULT_INTERVAL, append_to, start
 
 
 class MixedUpkeepError(RuntimeError):
@@ -31,12 +40,17 @@ def build_delay_facts(
     rules: DelayRules = STANDARD_RULES,
     time_zone: str = UTC,
     clock: datetime | None = None,
+    rebalance: bool = True,
 ) -> None:
-    """Replace the fact table by one fact per row of raw telemetry."""
+    """Replace the fact table by one fact per row of raw telemetry.
+
+    The job's only shuffle serves to size its files. Raw telemetry that is stored by arrival is nearly in order
+    of service date already, and can do without ``rebalance``.
+    """
     if _has_commit_log(spark, facts_path):
         raise MixedUpkeepError(f"{facts_path} is kept by refreshes; build into a new folder")
     facts = to_delay_facts(read_reported_fields(spark, raw_paths), rules, time_zone, clock)
-    parquet.replace_table(facts, facts_path, BY_SERVICE_DATE)
+    parquet.replace_table(facts, facts_path, BY_SERVICE_DATE, rebalance)
 
 
 def build_route_performance(
@@ -46,6 +60,21 @@ def build_route_performance(
     parquet.replace_table(roll_up(read_delay_facts(spark, facts_path), rules=rules), rollup_path, BY_SERVICE_DATE)
 
 
+def start_lake_ingest(
+    spark: SparkSession,
+    lake: Lake,
+    source: MessageSource,
+    interval: str | None = DEFAULT_INTERVAL,
+    rules: DelayRules = STANDARD_RULES,
+    labels: Labels | None = None,
+) -> StreamingQuery:
+    """Ingest into the lake's open period, from where the period before it stopped."""
+    if lake.period and isinstance(source, KafkaTopic):
+        source = source.after(spark, replace(lake, period=lake.period - 1).period_checkpoint("ingest"))
+    checkpoint = lake.period_checkpoint("ingest")
+    return start_ingest(spark, source, lake.raw_telemetry, checkpoint, interval, rules, labels=labels)
+
+
 def refresh_delay_facts(
     spark: SparkSession,
     lake: Lake,
@@ -59,11 +88,11 @@ def refresh_delay_facts(
         raise MixedUpkeepError(f"{lake.delay_facts} was built in one piece; refresh into a new lake")
     storage.make_folder(spark, lake.raw_telemetry)
     telemetry = parquet.stream_table(spark, lake.raw_telemetry, RAW_TELEMETRY).select(*MESSAGE)
-    if lake.history is not None:
+    if lake.history is not None and lake.period == 0:
         telemetry = telemetry.union(parquet.stream_table(spark, lake.history, MESSAGE).select(*MESSAGE))
     facts = with_labels(to_delay_facts(telemetry, rules, time_zone), labels).hint("rebalance", *BY_SERVICE_DATE)
     sink = append_to(facts, lake.delay_facts, BY_SERVICE_DATE)
-    start(sink, lake.checkpoint("delay_facts"), interval=None).awaitTermination()
+    start(sink, lake.period_checkpoint("delay_facts"), interval=None).awaitTermination()
 
 
 def refresh_route_performance(
@@ -78,14 +107,14 @@ def refresh_route_performance(
     def rewrite_dates(new_facts: DataFrame, _batch_id: int) -> None:
         dates = parquet.distinct_partitions(new_facts, "service_date")
         if dates:
-            facts = read_delay_facts(spark, lake.delay_facts).where(parquet.in_partitions("service_date", dates))
+            facts = read_lake_facts(spark, lake, dates)
             rollup = with_labels(roll_up(facts, rules=rules), labels)
             parquet.replace_partitions(rollup, lake.route_performance, BY_SERVICE_DATE)
 
     storage.make_folder(spark, lake.route_performance)
     new_dates = parquet.stream_table(spark, lake.delay_facts, DELAY_FACTS).select("service_date")
     sink = new_dates.writeStream.foreachBatch(rewrite_dates)
-    start(sink, lake.checkpoint("route_performance"), interval=None).awaitTermination()
+    start(sink, lake.period_checkpoint("route_performance"), interval=None).awaitTermination()
 
 
 def refresh_lake(
@@ -101,8 +130,7 @@ def refresh_lake(
     Leave ``source`` out where the ingest runs continuously as a job of its own.
     """
     if source is not None:
-        checkpoint = lake.checkpoint("ingest")
-        start_ingest(spark, source, lake.raw_telemetry, checkpoint, None, rules, labels=labels).awaitTermination()
+        start_lake_ingest(spark, lake, source, None, rules, labels).awaitTermination()
     refresh_delay_facts(spark, lake, rules, time_zone, labels)
     refresh_route_performance(spark, lake, rules, labels)
 

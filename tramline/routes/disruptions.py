@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.functions.delay import STANDARD_RULES
+from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.measures import sums
 from tramline.functions.timekeys import period_number
 from tramline.operators.telemetry import timed_observations
@@ -29,10 +29,10 @@ class DisruptionRule:
 STANDARD_DISRUPTION = DisruptionRule()
 
 
-def severity_totals() -> list[Column]:
+def severity_totals(rules: DelayRules = STANDARD_RULES) -> list[Column]:
     return [
         F.count("*").alias("observations"),
-        F.count_if(STANDARD_RULES.is_severe()).alias("severe_observations"),
+        F.count_if(rules.is_severe()).alias("severe_observations"),
         F.max("delay_seconds").alias("max_delay_seconds"),
     ]
 

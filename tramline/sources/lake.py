@@ -1,13 +1,14 @@
 """Where the lake keeps its tables, and readers for those of the telemetry branch."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, ROUTE_PERFORMANCE
-from tramline.sources.parquet import read_table
+from tramline.sources import storage
+from tramline.sources.parquet import in_partitions, partition_values, read_partitions, read_table
 from tramline.sources.scratch import scratch_folder
 
 # Raw telemetry is partitioned by when it arrived, everything derived from it by when it happened.
@@ -23,10 +24,25 @@ class Lake:
 
     Readers of the raw folder see only what the ingest has committed there, so raw telemetry from before the
     ingest stays in a folder of its own, ``history``. A lake has that from its first run on, or never.
+
+    Raw telemetry and facts go into the folders of the open ``period``. The first ``compacted`` periods are read
+    from their compacted copies; see :mod:`tramline.plans.periods`.
     """
 
     root: str
     history: str | None = None
+    period: int = 0
+    compacted: int = 0
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, history: str | None = None) -> "Lake":
+        """The lake below a root, in the period that it has reached."""
+        recorded = (tuple(map(int, name.split("-"))) for name in storage.child_names(spark, f"{root}/periods"))
+        return cls(root, history, *max(recorded, default=(0, 0)))
+
+    def record(self, spark: SparkSession) -> None:
+        """Make ``period`` and ``compacted`` what :meth:`at` finds."""
+        storage.touch(spark, f"{self.root}/periods/{self.period}-{self.compacted}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: str | None = None) -> "Lake":
@@ -35,11 +51,24 @@ class Lake:
 
     @property
     def raw_telemetry(self) -> str:
-        return f"{self.root}/raw/vehicle_telemetry"
+        return self._of_period(f"{self.root}/raw/vehicle_telemetry")
 
     @property
     def all_raw_telemetry(self) -> list[str]:
-        return [self.raw_telemetry] if self.history is None else [self.raw_telemetry, self.history]
+        ingested = [*map(self.compacted_telemetry, range(self.compacted)), *(p.raw_telemetry for p in self.uncompacted)]
+        return ingested if self.history is None else [*ingested, self.history]
+
+    @property
+    def uncompacted(self) -> list["Lake"]:
+        """The periods that are read from their own folders, the open one last."""
+        return [replace(self, period=number) for number in range(self.compacted, self.period + 1)]
+
+    def compacted_telemetry(self, period: int) -> str:
+        return f"{self.root}/raw/compacted_telemetry/{period}"
+
+    @property
+    def compacted_facts(self) -> str:
+        return f"{self.root}/curated/facts/compacted_delay_facts"
 
     @property
     def raw_schedules(self) -> str:
@@ -47,7 +76,7 @@ class Lake:
 
     @property
     def delay_facts(self) -> str:
-        return f"{self.root}/curated/facts/delay_facts"
+        return self._of_period(f"{self.root}/curated/facts/delay_facts")
 
     @property
     def schedules(self) -> str:
@@ -57,12 +86,23 @@ class Lake:
     def route_performance(self) -> str:
         return self.analytics("route_performance")
 
+    @property
+    def mart(self) -> str:
+        return self.analytics("route_performance_mart")
+
     def analytics(self, table: str) -> str:
         return f"{self.root}/analytics/{table}"
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
+    def period_checkpoint(self, job: str) -> str:
+        """The checkpoint of a job that begins anew in every period."""
+        return self._of_period(self.checkpoint(job))
+
+    def _of_period(self, path: str) -> str:
+        return f"{path}-{self.period}" if self.period else path
+
 
 def read_raw_telemetry(spark: SparkSession, path: str, **extra: str) -> DataFrame:
     """Everything that the ingest stores. ``extra`` gives the types of further columns, here and below."""
@@ -79,5 +119,16 @@ def read_delay_facts(spark: SparkSession, path: str, **extra: str) -> DataFrame:
     return read_table(spark, path, {**DELAY_FACTS, **extra})
 
 
+def read_lake_facts(spark: SparkSession, lake: Lake, dates: Collection[str | None] | None = None) -> DataFrame:
+    """The facts of all periods. With ``dates``, no other service date of the compacted ones is even listed."""
+    facts = reduce(DataFrame.union, (read_delay_facts(spark, period.delay_facts) for period in lake.uncompacted))
+    if dates is None:
+        dates = partition_values(spark, lake.compacted_facts, "service_date")
+    else:
+        facts = facts.where(in_partitions("service_date", dates))
+    compacted = read_partitions(spark, lake.compacted_facts, {**DELAY_FACTS, "period": "int"}, "service_date", dates)
+    return facts.union(compacted.where(f"period < {lake.compacted}").drop("period"))
+
+
 def read_route_performance(spark: SparkSession, path: str, **extra: str) -> DataFrame:
     return read_table(spark, path, {**ROUTE_PERFORMANCE, **extra})

@@ -5,13 +5,15 @@ checkpoint's first start: ``latest`` skips what is already waiting and ``earlies
 always continues where the checkpoint stopped, and a long backlog is split into batches of bounded size.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.schemas import ENVELOPE
-from tramline.sources.parquet import BATCH_BYTES, stream_table
+from tramline.sources import storage
+from tramline.sources.parquet import BATCH_BYTES, read_table, stream_table
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -22,12 +24,17 @@ _OFFSET_BITS = 48
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic; the session needs Spark's ``spark-sql-kafka-0-10`` connector."""
+    """A topic; the session needs Spark's ``spark-sql-kafka-0-10`` connector.
+
+    ``options`` are further ones of that connector, such as ``kafka.security.protocol``. They may hold passwords,
+    so they are never printed.
+    """
 
     servers: str
     topic: str
     starting_position: str = LATEST
     batch_messages: int = 1_000_000_000
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         _check_position(self.starting_position)
@@ -38,15 +45,24 @@ class KafkaTopic:
             "subscribe": self.topic,
             "startingOffsets": self.starting_position,
             "maxOffsetsPerTrigger": self.batch_messages,
+            **self.options,
         }
 
+    def writer_options(self) -> dict[str, object]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
+
     def read(self, spark: SparkSession) -> DataFrame:
         return kafka_envelopes(spark.readStream.load(format="kafka", **self.reader_options()))
 
+    def after(self, spark: SparkSession, checkpoint: str) -> "KafkaTopic":
+        """The topic from the offsets up to which another, stopped query has read it."""
+        last = max(int(name) for name in storage.child_names(spark, f"{checkpoint}/commits") if name.isdigit())
+        *_, (offsets,) = spark.read.text(f"{checkpoint}/offsets/{last}").collect()
+        return replace(self, options={**self.options, "startingOffsets": offsets})
+
     def publish(self, payloads: DataFrame) -> None:
         """Send the ``value`` of each row. A retried task sends its messages again."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        payloads.select("value").write.save(format="kafka", **options)
+        payloads.select("value").write.save(format="kafka", **self.writer_options())
 
 
 @dataclass(frozen=True)
@@ -63,6 +79,9 @@ class MessageFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return stream_table(spark, self.path, ENVELOPE, self.batch_bytes)
 
+    def files(self, spark: SparkSession) -> set[str]:
+        return set(read_table(spark, self.path, ENVELOPE).inputFiles())
+
     def pass_over(self, spark: SparkSession) -> DataFrame:
         """A stream that marks the files as read and opens none, because its filter prunes them all."""
         return self.read(spark).where("_metadata.file_size < 0")

@@ -56,7 +56,7 @@ def read_partitions(
     present = partition_values(spark, path, column).intersection(values)
     if not present:
         return empty_table(spark, schema)
-    folders = [_partition_folder(path, column, value) for value in present]
+    folders = [partition_folder(path, column, value) for value in present]
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*folders).select(*schema)
 
 
@@ -74,8 +74,10 @@ def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     _writer(rows, partition_by).mode("errorifexists").parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+    """Without ``rebalance`` nothing is shuffled, and each task writes a file into every partition that it meets."""
+    writer = _writer(rows, partition_by) if rebalance else rows.write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -86,10 +88,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 def blank_partition(spark: SparkSession, path: str, schema: Schema, column: str, value: str | None) -> None:
     """Replace one partition by no rows, which :func:`replace_partitions` has no way to say."""
     stored = {name: data_type for name, data_type in schema.items() if name != column}
-    replace_table(empty_table(spark, stored), _partition_folder(path, column, value))
+    replace_table(empty_table(spark, stored), partition_folder(path, column, value))
 
 
-def _partition_folder(path: str, column: str, value: str | None) -> str:
+def partition_folder(path: str, column: str, value: str | None) -> str:
     return f"{path}/{column}={_NULL_PARTITION if value is None else value}"
 
 

@@ -61,11 +61,6 @@ def micro_batch_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "200 milliseconds")
 
 
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is stored after the ingest has run twice from one checkpoint."""
-    return _ingest(spark, data_dir, None, None)
-
-
 # From raw telemetry to delay facts.
 
 
@@ -261,16 +256,14 @@ def _route_hours(spark: SparkSession, data_dir: str, *measures: str) -> DataFram
     return telemetry.roll_up(project_delay_facts(spark, data_dir)).select(*telemetry.ROUTE_HOUR, *measures)
 
 
-def _ingest(spark: SparkSession, data_dir: str, *intervals: str | None) -> DataFrame:
-    """Start the ingest once per interval, each time until it has caught up."""
+def _ingest(spark: SparkSession, data_dir: str, interval: str | None) -> DataFrame:
     scratch = lake.Lake.scratch(spark)
     paths = scratch.raw_telemetry, scratch.checkpoint("ingest")
-    for interval in intervals:
-        query = start_ingest(spark, message_source(data_dir), *paths, interval, clock=FIXED_CLOCK)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+    query = start_ingest(spark, message_source(data_dir), *paths, interval, clock=FIXED_CLOCK)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return lake.read_raw_telemetry(spark, scratch.raw_telemetry)
 
 

@@ -5,6 +5,7 @@ Every ``start_*`` function returns a running query. ``interval`` is the time bet
 together: to start over, give both new paths.
 
 Vehicles deliver reports days late, and no job here drops them. That rules out watermarks, without which
-Spark's state store would grow for ever. So the jobs keep their state in the lake, partitioned by event
-time, and a micro-batch reads and rewrites only the partitions that it touches.
+Spark's state store would grow for ever. So the jobs keep their state in the lake. Tables with a row per
+report are only added to (``logs``). Tables of totals, which grow with the routes and vehicles and not with the
+messages, are rewritten in the partitions that a micro-batch touches (``tables``).
 """

@@ -8,15 +8,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.readings import has_values
-from tramline.functions.timekeys import DAY, period_number, run_time, service_date
+from tramline.functions.timekeys import HOUR, run_time, service_date
 from tramline.operators.snapshots import ROUTE_DETAILS, route_directory
 from tramline.operators.telemetry import Labels, parse_messages, with_arrival_keys, with_labels
 from tramline.quality.messages import OK, with_verdicts
 from tramline.schemas import ENVELOPE, GTFS_TABLES, MESSAGE, RAW_TELEMETRY
 from tramline.sources.lake import BY_ARRIVAL
-from tramline.sources.messages import MessageSource
+from tramline.sources.messages import MessageFolder, MessageSource
 from tramline.sources.scratch import materialize
-from tramline.streaming.runner import DEFAULT_INTERVAL, append_to, for_each_batch, subscribe
+from tramline.streaming.logs import EventLog
+from tramline.streaming.runner import (
+    DEFAULT_INTERVAL,
+    BatchFunction,
+    Sink,
+    append_to,
+    for_each_batch,
+    parsed_batches,
+    pass_over,
+    subscribe,
+)
 from tramline.streaming.tables import LiveTable
 
 ENRICHED = {
@@ -46,12 +56,12 @@ def start_ingest(
 
     Each row keeps its ``message_id``, by which it can be traced back to the source.
     """
+    return subscribe(spark, source, _raw_sink(raw_path, rules, clock, labels), checkpoint, interval)
 
-    def sink(messages: DataFrame) -> DataStreamWriter:
-        arrived = with_arrival_keys(parse_messages(messages, rules).withColumn("ingest_time", run_time(clock)))
-        return append_to(with_labels(arrived.select("message_id", *RAW_TELEMETRY), labels), raw_path, BY_ARRIVAL)
 
-    return subscribe(spark, source, sink, checkpoint, interval)
+def skip_waiting_files(spark: SparkSession, source: MessageFolder, raw_path: str, checkpoint: str) -> None:
+    """Let an ingest's checkpoint record the files that are there now, so that it reads only those that follow."""
+    pass_over(spark, source, _raw_sink(raw_path), checkpoint)
 
 
 def start_capture(
@@ -68,12 +78,13 @@ def start_enrichment(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
+    rules: DelayRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Append each message with its route's agency, names and mode, as the schedules had them at the start."""
     directory = materialize(route_directory(routes), "routes")
 
     def sink(messages: DataFrame) -> DataStreamWriter:
-        labelled = parse_messages(messages).join(directory, "route_id", "left")
+        labelled = parse_messages(messages, rules).join(directory, "route_id", "left")
         return append_to(labelled.withColumn("route_known", has_values("feed_id")).select(*ENRICHED), path)
 
     return subscribe(spark, source, sink, checkpoint, interval)
@@ -92,10 +103,11 @@ def quarantine_table(path: str) -> LiveTable:
 def start_quarantine(
     spark: SparkSession,
     source: MessageSource,
-    accepted_path: str,
     quarantine_path: str,
+    accepted_path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
+    rules: DelayRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Store sound messages parsed, and all others with the reason and their unchanged bytes."""
 
@@ -104,15 +116,21 @@ def start_quarantine(
         accepted_table(accepted_path).append(batch.where(sound), batch_id)
         quarantine_table(quarantine_path).append(batch.where(~sound), batch_id)
 
+    return subscribe(spark, source, vetted_batches(split, rules), checkpoint, interval)
+
+
+def vetted_batches(apply: BatchFunction, rules: DelayRules) -> Sink:
+    """A sink that hands the parsed messages to a function, each with its verdict and ``broker_date``."""
+
     def sink(messages: DataFrame) -> DataStreamWriter:
         dated = messages.withColumn("broker_date", service_date(F.col("broker_time")))
-        return for_each_batch(with_verdicts(parse_messages(dated)), split)
+        return for_each_batch(with_verdicts(parse_messages(dated, rules)), apply)
 
-    return subscribe(spark, source, sink, checkpoint, interval)
+    return sink
 
 
-def deduplicated_table(path: str) -> LiveTable:
-    return LiveTable(path, {**MESSAGE, "event_time": "timestamp", "period": "bigint", "batch_id": "bigint"}, "period")
+def deduplicated_table(path: str, period_seconds: int = HOUR) -> EventLog:
+    return EventLog(path, {**MESSAGE, "event_time": "timestamp"}, period_seconds)
 
 
 def start_deduplication(
@@ -121,29 +139,36 @@ def start_deduplication(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
-    period_seconds: int = DAY,
+    period_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Append each observation once, however much later it is resent.
 
     Messages without a vehicle or a time cannot be told apart and are all kept. A resend has the event time
-    of its original, so a batch consults only the stored rows of its own periods. Shorter ones mean less to
-    read and more files; their length must stay the same for the life of the table.
+    of its original, so a batch consults only the stored rows of its own seconds. The length of a period must
+    stay the same for the life of the table.
     """
-    table = deduplicated_table(path)
+    table = deduplicated_table(path, period_seconds)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        table.merge_batches(batch.sparkSession, batch_id)
         identified = has_values("vehicle_id", "event_time")
         # Packed into one struct, the fields compare null equal to null.
         reading = F.struct(*batch.columns).alias("reading")
         arrived = batch.where(identified).select(reading).distinct()
-        stored = table.read(batch.sparkSession, table.partitions_of(batch.where(identified)))
+        stored = table.look_up(batch.where(identified), F.col("timestamp"), F.col("timestamp"), batch_id)
         # The semi-join comes first so that Spark can broadcast a small batch and not shuffle the stored rows.
-        resent = stored.where(F.col("batch_id") < batch_id).select(reading).join(arrived, "reading", "left_semi")
+        resent = stored.select(reading).join(arrived, "reading", "left_semi")
         unseen = arrived.join(resent, "reading", "left_anti").select("reading.*")
         table.append(unseen.unionByName(batch.where(~identified)), batch_id)
 
+    return subscribe(spark, source, parsed_batches(list(table.schema), append_unseen), checkpoint, interval)
+
+
+def _raw_sink(
+    raw_path: str, rules: DelayRules = STANDARD_RULES, clock: datetime | None = None, labels: Labels | None = None
+) -> Sink:
     def sink(messages: DataFrame) -> DataStreamWriter:
-        period = period_number(F.unix_seconds("event_time"), period_seconds).alias("period")
-        return for_each_batch(parse_messages(messages).select(*MESSAGE, "event_time", period), append_unseen)
+        arrived = with_arrival_keys(parse_messages(messages, rules).withColumn("ingest_time", run_time(clock)))
+        return append_to(with_labels(arrived.select("message_id", *RAW_TELEMETRY), labels), raw_path, BY_ARRIVAL)
 
-    return subscribe(spark, source, sink, checkpoint, interval)
+    return sink

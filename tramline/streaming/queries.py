@@ -12,7 +12,7 @@ from tramline.sources.dataset import TABLES, load, load_telemetry, message_sourc
 from tramline.sources.lake import read_raw_telemetry
 from tramline.sources.parquet import read_table, stream_table
 from tramline.sources.scratch import scratch_folder
-from tramline.streaming import feeds, ingest, routes, transitions, vehicles
+from tramline.streaming import board, feeds, ingest, routes, transitions, vehicles
 
 
 def telemetry_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each message, read from the accepted and the quarantine folder."""
-    accepted_path = scratch_folder(spark, "accepted")
-    quarantine_path = _replay(ingest.start_quarantine, spark, data_dir, accepted_path)
+    quarantine_path = scratch_folder(spark, "quarantine")
+    accepted_path = _replay(ingest.start_quarantine, spark, data_dir, quarantine_path)
     accepted = ingest.accepted_table(accepted_path).read(spark).select("message_id", F.lit(OK).alias("verdict"))
     rejected = ingest.quarantine_table(quarantine_path).read(spark).select("message_id", "verdict", "bad_fields")
     return rejected.unionByName(accepted, allowMissingColumns=True)
@@ -87,6 +87,13 @@ def stream_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.recovery_table(path).read(spark).select(*transitions.RECOVERY)
 
 
+def live_route_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's current vehicles and their delay against what is usual, with unsound messages quarantined."""
+    static = load_telemetry(spark, data_dir), load(spark, data_dir, "feed_routes")
+    path = _replay(board.start_route_board, spark, data_dir, *static, scratch_folder(spark, "quarantine"))
+    return board.read_board(spark, path)
+
+
 def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's newest usable download."""
     folder = scratch_folder(spark, "stream")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.measures import MEASURES, READINGS, TOTALS, measure_of_totals, summed_totals, sums, totals
 from tramline.functions.readings import has_values
 from tramline.functions.timekeys import DAY, period_number
@@ -47,14 +48,19 @@ def rollup_table(path: str) -> LiveTable:
 
 
 def start_rollup(
-    spark: SparkSession, source: MessageSource, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+    spark: SparkSession,
+    source: MessageSource,
+    path: str,
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    rules: DelayRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep the hourly route rollup current; a late message corrects the hour in which it happened."""
     table = rollup_table(path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         observations = with_service_keys(batch)
-        arrived = with_text_keys(observations.groupBy(*ROUTE_HOUR).agg(*totals()))
+        arrived = with_text_keys(observations.groupBy(*ROUTE_HOUR).agg(*totals(rules)))
 
         def merge(stored: DataFrame) -> DataFrame:
             summed = with_stored(arrived, stored).groupBy(*ROUTE_HOUR).agg(*summed_totals())
@@ -76,7 +82,8 @@ def start_alerts(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
-    rule: DisruptionRule = STANDARD_DISRUPTION,
+    rules: DelayRules = STANDARD_RULES,
+    disruption: DisruptionRule = STANDARD_DISRUPTION,
     slide_seconds: int = 300,
 ) -> StreamingQuery:
     """Keep a table of the sliding windows in which a route is disrupted.
@@ -89,14 +96,14 @@ def start_alerts(
     keys = ("route_id", "window_start", "window_end", "epoch_day")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sliding = F.window("event_time", f"{rule.window_seconds} seconds", f"{slide_seconds} seconds")
+        sliding = F.window("event_time", f"{disruption.window_seconds} seconds", f"{slide_seconds} seconds")
         windowed = (
             batch.where(has_values("route_id", "event_time"))
             .select("route_id", "delay_seconds", sliding)
             .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
             .withColumn("epoch_day", period_number(F.unix_seconds("window_start"), DAY))
         )
-        arrived = windowed.groupBy(*keys).agg(*severity_totals())
+        arrived = windowed.groupBy(*keys).agg(*severity_totals(rules))
 
         def merge(stored: DataFrame) -> DataFrame:
             return (
@@ -108,7 +115,7 @@ def start_alerts(
 
         days = windows.partitions_of(windowed)
         windows.update(batch.sparkSession, days, batch_id, merge)
-        alerts.replace(windows.read(batch.sparkSession, days).where(rule.holds()), days)
+        alerts.replace(windows.read(batch.sparkSession, days).where(disruption.holds()), days)
 
     sink = parsed_batches(["route_id", "event_time", "delay_seconds"], add)
     return subscribe(spark, source, sink, checkpoint, interval)
@@ -130,6 +137,15 @@ def hourly_baseline(history: DataFrame) -> DataFrame:
     )
 
 
+def kept_baseline(history: DataFrame, checkpoint: str) -> DataFrame:
+    """The :func:`hourly_baseline` of a job's first start, which is kept with its checkpoint."""
+    spark, path = history.sparkSession, f"{checkpoint}/baseline"
+    if not storage.exists(spark, f"{path}/_complete"):
+        parquet.replace_table(hourly_baseline(history), path)
+        storage.touch(spark, f"{path}/_complete")
+    return parquet.read_table(spark, path, _BASELINE)
+
+
 def start_deviations(
     spark: SparkSession,
     source: MessageSource,
@@ -145,10 +161,7 @@ def start_deviations(
     """
     table = deviation_table(path)
     keys = (*ROUTE_HOUR, "hour_start")
-    baseline_path = f"{checkpoint}/baseline"
-    if not storage.exists(spark, f"{baseline_path}/_complete"):
-        parquet.replace_table(hourly_baseline(history), baseline_path)
-        storage.touch(spark, f"{baseline_path}/_complete")
+    baseline = kept_baseline(history, checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         observations = timed_observations(batch, "route_id", "delay_seconds")
@@ -158,7 +171,6 @@ def start_deviations(
 
         def merge(stored: DataFrame) -> DataFrame:
             summed = with_stored(arrived, stored).groupBy(*keys).agg(*sums("observations", "delay_sum"))
-            baseline = parquet.read_table(batch.sparkSession, baseline_path, _BASELINE)
             mean = F.try_divide("delay_sum", "observations")
             return (
                 summed.join(baseline, ["route_id", "service_hour"], "left")

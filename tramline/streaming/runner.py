@@ -5,12 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.operators.telemetry import parse_messages
+from tramline.session import cached
 from tramline.sources import storage
 from tramline.sources.messages import LATEST, MessageFolder, MessageSource
 
 DEFAULT_INTERVAL = "10 seconds"
 
+_SUBSCRIBED = "_subscribed"
+
 Sink = Callable[[DataFrame], DataStreamWriter]
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -29,14 +33,20 @@ def subscribe(
     the checkpoint record the waiting files without reading them. A marker keeps later starts from doing
     the same, also if nothing was waiting the first time.
     """
-    subscribed = f"{checkpoint}/_subscribed"
-    if isinstance(source, MessageFolder) and not storage.exists(spark, subscribed):
+    if isinstance(source, MessageFolder) and not storage.exists(spark, f"{checkpoint}/{_SUBSCRIBED}"):
         if source.starting_position == LATEST:
-            start(sink(source.pass_over(spark)), checkpoint, None).awaitTermination()
-        storage.touch(spark, subscribed)
+            pass_over(spark, source, sink, checkpoint)
+        else:
+            storage.touch(spark, f"{checkpoint}/{_SUBSCRIBED}")
     return start(sink(source.read(spark)), checkpoint, interval)
 
 
+def pass_over(spark: SparkSession, source: MessageFolder, sink: Sink, checkpoint: str) -> None:
+    """Record a folder's waiting files in a checkpoint without reading them."""
+    start(sink(source.pass_over(spark)), checkpoint, None).awaitTermination()
+    storage.touch(spark, f"{checkpoint}/{_SUBSCRIBED}")
+
+
 def append_to(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Spark's Parquet sink, whose commit log hides the files of an unfinished batch from readers."""
     writer = rows.writeStream.format("parquet").option("path", path)
@@ -47,15 +57,12 @@ def for_each_batch(rows: DataFrame, apply: BatchFunction) -> DataStreamWriter:
     """A sink that may use each micro-batch several times while its source is read and parsed once."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return rows.writeStream.foreachBatch(apply_cached)
 
 
-def parsed_batches(columns: Sequence[str], apply: BatchFunction) -> Sink:
+def parsed_batches(columns: Sequence[str], apply: BatchFunction, rules: DelayRules = STANDARD_RULES) -> Sink:
     """A sink that hands some columns of the parsed messages to a function, batch by batch."""
-    return lambda messages: for_each_batch(parse_messages(messages).select(*columns), apply)
+    return lambda messages: for_each_batch(parse_messages(messages, rules).select(*columns), apply)

@@ -1,21 +1,22 @@
 """Live tables of how a vehicle's delay develops: its changes of status, and its recoveries.
 
-Both depend on the order of a vehicle's reports in event time, which a late message rewrites. So both keep
-a log of the reports they need, cut into periods of ``period_seconds``, and work out again only the periods
-of those vehicles that a batch touches. Shorter periods mean less to read per batch and more files. Their
-length must stay the same for the life of the checkpoint.
+Both depend on the order of a vehicle's reports in event time, which a late message rewrites. Neither rewrites
+anything that it has stored: a batch appends the rows that it adds or revises, and looks up only the stretches of
+time that can bear on them. The length of ``period_seconds`` must stay the same for the life of the checkpoint.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramline.functions.delay import STANDARD_RULES
+from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.readings import has_values
-from tramline.functions.timekeys import DAY, HOUR, period_number
+from tramline.functions.timekeys import DAY, HOUR, LAST_SECOND, period_number
 from tramline.operators.ranking import keep_greatest
 from tramline.operators.sequences import over_time
+from tramline.session import cached
 from tramline.sources.messages import MessageSource
+from tramline.streaming.logs import EventLog
 from tramline.streaming.runner import DEFAULT_INTERVAL, parsed_batches, subscribe
 from tramline.streaming.tables import LiveTable, with_stored
 
@@ -38,16 +39,14 @@ RECOVERY = {
     "recovery_seconds": "bigint",
 }
 
-_VEHICLE_PERIOD = ["vehicle_id", "period"]
-_KEYS = {"vehicle_id": "string", "period": "bigint"}
+_POINT = {"vehicle_id": "string", "timestamp": "bigint"}
 # Of a vehicle's reports for one second, the greatest in this order counts.
 _READING = {"message_id": "bigint", "delay_status": "string", "route_id": "string", "delay_seconds": "int"}
-_STANDING = ("event_time", "message_id", "delay_status")
-_CLOSING = {"closing": "struct<event_time timestamp, message_id bigint, delay_status string>", "touched_by": "bigint"}
+_LINKED = {**_POINT, **_READING, "previous": "struct<timestamp bigint, delay_status string>"}
 
 
-def change_table(path: str) -> LiveTable:
-    return LiveTable(path, {**STATUS_CHANGE, **_KEYS}, "period", retracts=True)
+def change_table(path: str, period_seconds: int = HOUR) -> EventLog:
+    return EventLog(path, {**STATUS_CHANGE, **_POINT, "withdrawn": "boolean"}, period_seconds, key=tuple(_POINT))
 
 
 def start_status_changes(
@@ -56,43 +55,65 @@ def start_status_changes(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
-    period_seconds: int = DAY,
+    rules: DelayRules = STANDARD_RULES,
+    period_seconds: int = HOUR,
+    buckets: int = 8,
 ) -> StreamingQuery:
     """Log each report whose live status differs from the vehicle's previous one, however long ago that was.
 
-    A table of each period's closing report carries the status across periods, and across any silence.
+    A report in order needs only its vehicle's latest one, which is kept in hash ``buckets``. For a late report
+    there is a log in which every report names the one before it, so the next stored report is all that is needed.
     """
-    changes = change_table(path)
-    log = LiveTable(f"{checkpoint}/reports", {**_KEYS, "event_time": "timestamp", **_READING}, "period")
-    closings = LiveTable(f"{checkpoint}/closings", {**_KEYS, **_CLOSING}, "period")
+    changes = change_table(path, period_seconds)
+    log = EventLog(f"{checkpoint}/reports", _LINKED, period_seconds, key=tuple(_POINT))
+    # The periods in which each vehicle reported, each by its first second.
+    visits = EventLog(f"{checkpoint}/visits", _POINT, DAY)
+    latest = LiveTable(f"{checkpoint}/latest", {**_POINT, **_READING, "bucket": "bigint"}, "bucket")
+
+    def opening(second: str) -> Column:
+        return period_number(F.col(second), period_seconds) * period_seconds
+
+    def stored_from(late: DataFrame, batch_id: int) -> DataFrame:
+        """The stored reports from each late one to the end of its period, and those of the vehicle's next period."""
+        in_past = late.where(opening("timestamp") < opening("latest_second"))
+        in_past = in_past.select("vehicle_id", opening("timestamp").alias("timestamp"), F.lit(True).alias("is_late"))
+        visited = visits.look_up(in_past, F.col("timestamp"), F.lit(LAST_SECOND), batch_id)
+        following = (
+            in_past.unionByName(visited.join(in_past, "vehicle_id", "left_semi").withColumn("is_late", F.lit(False)))
+            .groupBy(*_POINT)
+            .agg(F.max("is_late").alias("is_late"))
+            .withColumn("follows", F.lag("is_late").over(Window.partitionBy("vehicle_id").orderBy("timestamp")))
+            .where("follows")
+        )
+        starts = late.select(*_POINT).union(following.select(*_POINT))
+        stored = log.look_up(starts, F.col("timestamp"), opening("timestamp") + period_seconds - 1, batch_id)
+        return stored.join(late, "vehicle_id", "left_semi")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        reports = _usable_reports(batch, period_seconds)
-        log.append(reports, batch_id)
-
-        def close(stored: DataFrame) -> DataFrame:
-            arrived = reports.select(*_KEYS, F.struct(*_STANDING).alias("closing"), F.lit(batch_id).alias("touched_by"))
-            latest = [F.max(column).alias(column) for column in ("closing", "touched_by")]
-            return with_stored(arrived, stored).groupBy(*_KEYS).agg(*latest)
-
-        closings.update(session, closings.partitions_of(reports), batch_id, close)
-        heard = reports.select("vehicle_id").distinct()
-        stale = _stale_periods(closings.read(session).join(heard, "vehicle_id", "left_semi"), batch_id)
-        periods = changes.partitions_of(stale)
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            still_valid = stored.join(stale, _VEHICLE_PERIOD, "left_anti")
-            return with_stored(_status_changes(log.read(session, periods), stale), still_valid)
-
-        changes.update(session, periods, batch_id, rewrite)
-
-    sink = parsed_batches(["vehicle_id", "timestamp", "event_time", *_READING], add)
+        reports = _usable_reports(batch).select(*_POINT, *_READING)
+        bucketed = reports.withColumn("bucket", F.pmod(F.xxhash64("vehicle_id"), buckets))
+
+        def advance(before: DataFrame) -> DataFrame:
+            known = before.drop("bucket").join(reports, "vehicle_id", "left_semi")
+            compared = reports.join(known.selectExpr("vehicle_id", "timestamp AS latest_second"), "vehicle_id", "left")
+            entered = compared.where(~opening("timestamp").eqNullSafe(opening("latest_second")))
+            stored = stored_from(compared.where("timestamp <= latest_second"), batch_id)
+            with cached(_relinked(reports, known, stored)) as revised:
+                log.append(revised, batch_id)
+                changes.append(_as_changes(revised), batch_id)
+            visits.append(entered.select("vehicle_id", opening("timestamp").alias("timestamp")).distinct(), batch_id)
+            return keep_greatest(with_stored(bucketed, before), ["vehicle_id", "bucket"], ["timestamp", *_READING])
+
+        for table in (log, visits, changes):
+            table.merge_batches(batch.sparkSession, batch_id)
+        latest.update(batch.sparkSession, latest.partitions_of(bucketed), batch_id, advance)
+
+    sink = parsed_batches([*_POINT, "event_time", *_READING], add, rules)
     return subscribe(spark, source, sink, checkpoint, interval)
 
 
-def recovery_table(path: str) -> LiveTable:
-    return LiveTable(path, {**RECOVERY, "timestamp": "bigint", **_KEYS}, "period")
+def recovery_table(path: str, period_seconds: int = HOUR) -> EventLog:
+    return EventLog(path, {**RECOVERY, "timestamp": "bigint"}, period_seconds, key=("message_id",))
 
 
 def start_recoveries(
@@ -101,76 +122,95 @@ def start_recoveries(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
-    period_seconds: int = DAY,
+    rules: DelayRules = STANDARD_RULES,
+    period_seconds: int = HOUR,
     horizon: int = HOUR,
 ) -> StreamingQuery:
     """Pair each severely late report with the vehicle's first on-time one in the next ``horizon`` seconds.
 
     A severe report is stored at once and completed when its recovery arrives, in whichever order they come.
     """
-    recoveries = recovery_table(path)
-    log = LiveTable(f"{checkpoint}/on_time", {**_KEYS, "timestamp": "bigint"}, "period")
+    recoveries = recovery_table(path, period_seconds)
+    log = EventLog(f"{checkpoint}/on_time", _POINT, period_seconds)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        reports = _usable_reports(batch, period_seconds)
-        log.append(reports.where(STANDARD_RULES.is_on_time()), batch_id)
-
-        second = F.col("timestamp")
-        in_reach = F.sequence(*(period_number(second + offset, period_seconds) for offset in (-horizon, horizon)))
-        scope = reports.select("vehicle_id", F.explode(in_reach).alias("period")).distinct()
-        periods = recoveries.partitions_of(scope)
-        on_time = log.read(batch.sparkSession, periods).join(scope, _VEHICLE_PERIOD, "left_semi")
-
-        def merge(stored: DataFrame) -> DataFrame:
-            arrived = reports.where(STANDARD_RULES.is_severe()).withColumn("recovery_seconds", F.lit(None))
-            severe = with_stored(arrived, stored)
-            found = _waits(severe.join(scope, _VEHICLE_PERIOD, "left_semi"), on_time, horizon)
-            wait = F.least("recovery_seconds", "wait")
-            return severe.join(found, ["vehicle_id", "timestamp"], "left").withColumns(
-                {"recovery_seconds": wait, "recovered_at": F.timestamp_seconds(second + wait)}
-            )
-
-        recoveries.update(batch.sparkSession, periods, batch_id, merge)
-
-    sink = parsed_batches(["message_id", "vehicle_id", "route_id", "timestamp", "event_time", "delay_seconds"], add)
-    return subscribe(spark, source, sink, checkpoint, interval)
+        for table in (log, recoveries):
+            table.merge_batches(batch.sparkSession, batch_id)
+        reports, second = _usable_reports(batch), F.col("timestamp")
+        on_time, severe = reports.where(rules.is_on_time()).select(*_POINT), reports.where(rules.is_severe())
+
+        waiting = recoveries.look_up(on_time, second - horizon, second - 1, batch_id)
+        later = log.look_up(severe, second + 1, second + horizon, batch_id).join(severe, "vehicle_id", "left_semi")
+        cases = severe.withColumn("is_new", F.lit(True)).unionByName(
+            waiting.join(on_time, "vehicle_id", "left_semi"), allowMissingColumns=True
+        )
+        revised = (
+            cases.join(_waits(cases, with_stored(on_time, later), horizon), list(_POINT), "left")
+            .where(f"is_new OR wait < coalesce(recovery_seconds, {horizon + 1})")
+            .withColumn("recovery_seconds", F.col("wait"))
+            .withColumn("recovered_at", F.timestamp_seconds(second + F.col("wait")))
+        )
+        recoveries.append(revised, batch_id)
+        log.append(on_time, batch_id)
 
+    columns = ["message_id", "vehicle_id", "route_id", "timestamp", "event_time", "delay_seconds"]
+    return subscribe(spark, source, parsed_batches(columns, add, rules), checkpoint, interval)
 
-def _usable_reports(batch: DataFrame, period_seconds: int) -> DataFrame:
-    usable = batch.where(has_values("vehicle_id", "event_time", "delay_seconds"))
-    return usable.withColumn("period", period_number(F.col("timestamp"), period_seconds))
 
+def _usable_reports(batch: DataFrame) -> DataFrame:
+    return batch.where(has_values("vehicle_id", "event_time", "delay_seconds"))
 
-def _stale_periods(closings: DataFrame, batch_id: int) -> DataFrame:
-    """The periods that a batch touched and each one's successor, with the report before them as ``opening``."""
-    in_order = Window.partitionBy("vehicle_id").orderBy("period")
-    touched = F.col("touched_by") == batch_id
-    return (
-        closings.withColumn("opening", F.lag("closing").over(in_order))
-        .withColumn("stale", touched | F.lag(touched).over(in_order))
-        .where("stale")
-        .select(*_KEYS, "opening")
-    )
 
+def _relinked(arrived: DataFrame, latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The reports that are new, or whose reading or ``previous`` changes, each with the ``old`` stored one.
 
-def _status_changes(log: DataFrame, periods: DataFrame) -> DataFrame:
-    counted = keep_greatest(log.join(periods, _VEHICLE_PERIOD), [*_KEYS, "event_time"], [*_READING, "opening"])
-    in_order = Window.partitionBy(*_KEYS).orderBy("event_time")
+    A report's predecessor is the latest of three: the one before it among these rows, the one that it named so
+    far, and the one that the next stored report names, if that lies before it.
+    """
+    reading = F.struct(*_READING).alias("reading")
+    points = (
+        arrived.select(*_POINT, reading, F.lit(True).alias("arrived"), F.lit(None).alias("old"))
+        .union(latest.select(*_POINT, reading, F.lit(False), F.lit(None)))
+        .union(stored.select(*_POINT, reading, F.lit(False), F.struct(reading, "previous")))
+        .groupBy(*_POINT)
+        .agg(*(F.max(column).alias(column) for column in ("reading", "arrived", "old")))
+        .selectExpr("*", "struct(timestamp, reading.delay_status) AS link", f"floor(timestamp / {DAY}) AS day")
+    )
+    # Windows run within a vehicle's day, and over its days; a backlog may hold a long history of one vehicle.
+    in_day = Window.partitionBy("vehicle_id", "day").orderBy("timestamp")
+    by_day = Window.partitionBy("vehicle_id").orderBy("day")
+    next_old = F.expr("lead(old) IGNORE NULLS")
+    days = (
+        points.groupBy("vehicle_id", "day")
+        .agg(F.max("link").alias("link"), F.expr("min_by(old, timestamp) FILTER (WHERE old IS NOT NULL) AS old"))
+        .select("vehicle_id", "day", F.lag("link").over(by_day).alias("before"), next_old.over(by_day).alias("after"))
+    )
+    before = F.coalesce(F.lag("link").over(in_day), "before")
+    named = F.coalesce("old", next_old.over(in_day), "after")["previous"]
+    named_is_later = "named.timestamp < timestamp AND (before IS NULL OR named.timestamp > before.timestamp)"
     return (
-        counted.withColumn("previous", F.coalesce(F.lag(F.struct(*_STANDING)).over(in_order), "opening"))
-        .where("delay_status != previous.delay_status")
-        .selectExpr(
-            *_KEYS,
-            "event_time",
-            "previous.event_time AS previous_time",
-            "route_id",
-            "previous.delay_status AS from_status",
-            "delay_status AS to_status",
-            "delay_seconds",
-        )
+        points.join(days, ["vehicle_id", "day"])
+        .withColumns({"before": before, "named": named})
+        .withColumn("previous", F.expr(f"if({named_is_later}, named, before)"))
+        .where("if(old IS NULL, arrived, old != struct(reading, previous))")
+        .select(*_POINT, "reading.*", "previous", "old")
     )
 
 
+def _as_changes(revised: DataFrame) -> DataFrame:
+    return revised.selectExpr(
+        *_POINT,
+        "timestamp_seconds(timestamp) AS event_time",
+        "timestamp_seconds(previous.timestamp) AS previous_time",
+        "route_id",
+        "previous.delay_status AS from_status",
+        "delay_status AS to_status",
+        "delay_seconds",
+        "coalesce(delay_status = previous.delay_status, true) AS withdrawn",
+        "old.reading.delay_status != old.previous.delay_status AS was_change",
+    ).where("NOT withdrawn OR was_change")
+
+
 def _waits(severe: DataFrame, on_time: DataFrame, horizon: int) -> DataFrame:
     """Per vehicle and second of a severe report, the ``wait`` for its next on-time report, if in the horizon."""
     flags = severe.selectExpr("vehicle_id", "timestamp", "true AS severe").union(

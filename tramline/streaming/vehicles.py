@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.measures import READINGS
 from tramline.functions.readings import has_values
 from tramline.functions.timekeys import DAY, period_number
@@ -50,6 +51,7 @@ def start_vehicle_state(
     path: str,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
+    rules: DelayRules = STANDARD_RULES,
     buckets: int = 8,
 ) -> StreamingQuery:
     """Keep every vehicle's newest report; a late message is counted but never replaces a newer one.
@@ -79,7 +81,7 @@ def start_vehicle_state(
 
         table.update(batch.sparkSession, table.partitions_of(arrived), batch_id, merge)
 
-    sink = parsed_batches(["vehicle_id", "broker_time", *_REPORT], add)
+    sink = parsed_batches(["vehicle_id", "broker_time", *_REPORT], add, rules)
     return subscribe(spark, source, sink, checkpoint, interval)
 
 
