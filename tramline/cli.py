@@ -205,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("ingest", _ingest, lake, source, position, pace, rules)
-    command("live", _live, lake, source, position, pace).add_argument("table", choices=LIVE_JOBS)
+    command("live", _live, lake, source, position, pace, rules).add_argument("table", choices=LIVE_JOBS)
     refresh = command("refresh", _refresh, lake, position, rules, zone)
     refresh.add_argument("--source", help=f"first ingest what waits in {source_help}")
     rebuild = command("rebuild", _rebuild, lake, rules, zone)

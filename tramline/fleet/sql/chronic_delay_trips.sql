@@ -1,6 +1,6 @@
 -- uses: matched_runs
 WITH placed AS (
-    SELECT *, timezone('America/Vancouver', to_timestamp(due)) AS local,
+    SELECT *, timezone('America/Vancouver', to_timestamp(epoch(start_time))) AS local,
            if(trip_id IS NULL, hour(local) * 3600 + minute(local) // 15 * 900, NULL) AS slot
     FROM matched_runs
 ), days AS (

@@ -17,7 +17,7 @@ from tramline.sources.scratch import materialize
 
 MATCH_SECONDS = 300
 
-# Runs without a trip are pooled by the quarter of an hour in which they were due.
+# Runs without a trip are pooled by the quarter of an hour in which they set out.
 _SLOT_SECONDS = 900
 
 
@@ -69,7 +69,7 @@ def chronic_trips(
     trip get rows that are not ``is_scheduled``, per route and quarter of an hour in ``time_zone``. ``is_rare``
     marks the rows seen on fewer than ``min_days``.
     """
-    local = wall_clock_second(F.timestamp_seconds("due"), time_zone)
+    local = wall_clock_second(F.col("start_time"), time_zone)
     slot = F.when(F.isnull("trip_id"), period_number(F.pmod(local, DAY), _SLOT_SECONDS) * _SLOT_SECONDS)
     trip = ["route_id", "feed_id", "trip_id", "slot"]
     days = (
