@@ -9,17 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tramline.definitions import sql_definition
-from tramline.sources.dataset import TABLES, table_path
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement over those tables that a data folder has."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

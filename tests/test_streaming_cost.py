@@ -52,7 +52,7 @@ def test_merging_the_folders_of_a_period_survives_a_crash_and_keeps_the_last_rev
     batches = [([1, 2, 3, 15], "first", False), ([2], "second", False), ([3], "third", True)]
     for batch_id, (seconds, value, withdrawn) in enumerate(batches):
         rows = columns(spark, timestamp=seconds, value=[value] * len(seconds), withdrawn=[withdrawn] * len(seconds))
-        log.merge_batches(spark, batch_id)
+        log.merge_batches(rows, batch_id)
         log.append(rows, batch_id)
 
     write = parquet.replace_table
@@ -62,7 +62,7 @@ def test_merging_the_folders_of_a_period_survives_a_crash_and_keeps_the_last_rev
 
     with monkeypatch.context() as patch:
         patch.setattr(parquet, "replace_table", lose_the_period)
-        log.merge_batches(spark, 3)
-    log.merge_batches(spark, 3)
+        log.merge_batches(rows, 3)
+    log.merge_batches(rows, 3)
     assert sorted(log.read(spark).drop("withdrawn").collect()) == [(1, "first"), (2, "second"), (15, "first")]
     assert [folder.name for folder in Path(tmp_path, "period=0").glob("batch_id=*")] == ["batch_id=2"]

@@ -150,7 +150,7 @@ def start_deduplication(
     table = deduplicated_table(path, period_seconds)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batches(batch.sparkSession, batch_id)
+        table.merge_batches(batch, batch_id)
         identified = has_values("vehicle_id", "event_time")
         # Packed into one struct, the fields compare null equal to null.
         reading = F.struct(*batch.columns).alias("reading")

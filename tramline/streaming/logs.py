@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.functions.timekeys import period_number
+from tramline.functions.timekeys import is_plausible_second, period_number
 from tramline.operators.ranking import keep_greatest
 from tramline.schemas import Schema
 from tramline.sources import parquet, storage
@@ -32,11 +32,16 @@ class EventLog:
     def _table(self) -> LiveTable:
         return LiveTable(self.path, {**self.schema, "period": "bigint", "batch_id": "bigint"}, "period")
 
+    @property
+    def _period(self) -> Column:
+        second = F.col("timestamp")
+        return F.when(is_plausible_second(second), period_number(second, self.period_seconds))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._current(self._table.read(spark))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.append(rows.withColumn("period", period_number(F.col("timestamp"), self.period_seconds)), batch_id)
+        self._table.append(rows.withColumn("period", self._period), batch_id)
 
     def look_up(self, rows: DataFrame, first: Column, last: Column, batch_id: int) -> DataFrame:
         """What earlier batches stored from the ``first`` to the ``last`` second of any of the rows, or a little more.
@@ -52,27 +57,28 @@ class EventLog:
         in_spans = " OR ".join(f"timestamp >= {low}L AND timestamp <= {high}L" for low, high in spans) or "false"
         return self._current(self._table.read(spark, reached).where(f"batch_id < {batch_id} AND ({in_spans})"))
 
-    def merge_batches(self, spark: SparkSession, batch_id: int) -> None:
-        """Now and then, put the many small folders of a period together. A batch calls this before anything else.
+    def merge_batches(self, batch: DataFrame, batch_id: int) -> None:
+        """Now and then, put together the many small folders of a batch's periods and of those just before them.
 
-        The rows are first copied aside, so that a second attempt can finish what the first left half done.
+        A batch calls this before anything else. The rows are first copied aside, so that a second attempt can
+        finish what the first left half done.
         """
         if not batch_id or batch_id % MERGE_EVERY:
             return
-        copy = f"{self.path}/_merging/rows"
+        spark, copy = batch.sparkSession, f"{self.path}/_merging/rows"
         marker = f"{copy}/_batch_{batch_id}"
         if not storage.exists(spark, marker):
-            crowded = [
-                period
-                for period in self._table.stored_partitions(spark)
-                if len(storage.child_names(spark, parquet.partition_folder(self.path, "period", period))) > MAX_FOLDERS
-            ]
+            recent = batch.select(F.explode(F.array(self._period, self._period - 1)).alias("period"))
+            folders = {period: self._folder(period) for period in self._table.partitions_of(recent)}
+            crowded = [period for period in folders if len(storage.child_names(spark, folders[period])) > MAX_FOLDERS]
             parquet.replace_table(self._table.read(spark, crowded).where(f"batch_id < {batch_id}"), copy, ["period"])
             storage.touch(spark, marker)
         for period in parquet.partition_values(spark, copy, "period"):
             rows = self._current(parquet.read_partitions(spark, copy, self._table.schema, "period", [period]))
-            folder = parquet.partition_folder(self.path, "period", period)
-            parquet.replace_table(rows.withColumn("batch_id", F.lit(batch_id - 1)), folder, ["batch_id"])
+            parquet.replace_table(rows.withColumn("batch_id", F.lit(batch_id - 1)), self._folder(period), ["batch_id"])
+
+    def _folder(self, period: str | None) -> str:
+        return parquet.partition_folder(self.path, "period", period)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.key:

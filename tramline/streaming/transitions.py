@@ -105,7 +105,7 @@ def start_status_changes(
             return keep_greatest(with_stored(bucketed, before), ["vehicle_id", "bucket"], ["timestamp", *_READING])
 
         for table in (log, visits, changes):
-            table.merge_batches(batch.sparkSession, batch_id)
+            table.merge_batches(batch, batch_id)
         latest.update(batch.sparkSession, latest.partitions_of(bucketed), batch_id, advance)
 
     sink = parsed_batches([*_POINT, "event_time", *_READING], add, rules)
@@ -135,7 +135,7 @@ def start_recoveries(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         for table in (log, recoveries):
-            table.merge_batches(batch.sparkSession, batch_id)
+            table.merge_batches(batch, batch_id)
         reports, second = _usable_reports(batch), F.col("timestamp")
         on_time, severe = reports.where(rules.is_on_time()).select(*_POINT), reports.where(rules.is_severe())
 
