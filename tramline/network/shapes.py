@@ -26,6 +26,8 @@ KERB_M = 40.0
 
 # Positions are pooled on a grid of about 11 m before they are matched.
 _POOLING_DECIMALS = 4
+# The first pass reaches into the corners that the draft has cut, and the second sharpens them.
+_PULL_REACHES_M = (3 * CORRIDOR_M, CORRIDOR_M)
 # A variant is a path of its own if so many of its points are off all those that go before it.
 _MIN_NEW_POINTS = 3
 
@@ -36,9 +38,11 @@ def route_paths(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     ``legs`` are those of the journeys, and are read twice.
     """
     journeys = journeys.where("journeys IS NOT NULL")
-    drafts = materialize(_milestones(_draft_legs(journeys, legs), "timestamp"), "drafts")
-    points = materialize(_pulled_points(drafts, legs), "path-points")
-    paths = materialize(_milestones(points, "milestone"), "paths")
+    paths = materialize(_milestones(_draft_legs(journeys, legs), "timestamp"), "drafts")
+    spots = materialize(_pooled_positions(legs), "spots")
+    for reach_m in _PULL_REACHES_M:
+        points = materialize(_pulled_points(paths, spots, reach_m), "path-points")
+        paths = materialize(_milestones(points, "milestone"), "paths")
     usage = journeys.select(*VARIANT, "journeys").distinct().join(_adding_streets(points, paths), VARIANT)
     return materialize(paths.drop("bearing").join(usage, VARIANT), "paths")
 
@@ -79,8 +83,8 @@ def route_shapes(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
 
 def _draft_legs(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     """Per variant, the legs of the most finely sampled journey among those of ordinary length, for one lap."""
-    # Journeys are cut short far more often than they stray, so the ordinary length lies above the median.
-    ordinary = journeys.groupBy(*VARIANT).agg(F.percentile_approx("length_m", 0.7).alias("ordinary_m"))
+    # Journeys cut corners far more often than they stray, so the ordinary length lies well above the median.
+    ordinary = journeys.groupBy(*VARIANT).agg(F.percentile_approx("length_m", 0.9).alias("ordinary_m"))
     candidates = journeys.join(ordinary, VARIANT).where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")
     order = ["fineness", "start_second", "vehicle_id"]
     drafts = keep_greatest(candidates.withColumn("fineness", -F.col("longest_leg_m")), VARIANT, order)
@@ -104,15 +108,17 @@ def _draft_legs(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     return lap.withColumns(ends)
 
 
-def _pulled_points(drafts: DataFrame, legs: DataFrame) -> DataFrame:
-    """The mean of the positions around each milestone of a draft, chained to the one before as a segment."""
-
+def _pooled_positions(legs: DataFrame) -> DataFrame:
     def spot(end: str) -> Column:
         return F.struct(*(F.round(f"{end}{axis}", _POOLING_DECIMALS).alias(axis) for axis in ("lat", "lon")))
 
     ends = F.array(spot(""), F.when(F.col("timestamp") == F.col("start_second"), spot("previous_")))
-    spots = legs.select(*VARIANT, F.inline(ends)).where("lat IS NOT NULL").groupBy(*VARIANT, "lat", "lon").count()
-    pulls = nearest_within(spots, drafts, CORRIDOR_M, labels=["milestone"], keys=VARIANT)
+    return legs.select(*VARIANT, F.inline(ends)).where("lat IS NOT NULL").groupBy(*VARIANT, "lat", "lon").count()
+
+
+def _pulled_points(drafts: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
+    """The mean of the positions around each milestone of a draft, chained to the one before as a segment."""
+    pulls = nearest_within(spots, drafts, reach_m, labels=["milestone"], keys=VARIANT, shortlist=256)
     moments = {"north": F.col("lat"), "sine": F.sin(F.radians("lon")), "cosine": F.cos(F.radians("lon")), "n": F.lit(1)}
     summed = pulls.groupBy(*VARIANT, "milestone").agg(
         *(F.sum(value * F.col("count")).alias(name) for name, value in moments.items())
