@@ -63,6 +63,15 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, similarity):
     assert Counter(jaccard_classes(documents(spark, rows), similarity).collect()) == classes_of_all_pairs(rows)
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr("tramline.llm.jaccard_join.jaccard_matrix", refuse)
+    docs = documents(spark, [document(number, edited(prose(1, 200), 2, number)) for number in range(3000)])
+    assert jaccard_classes(docs).drop("doc_id").collect() == [(0, 2999, 3000)] * 3000
+
+
 def test_the_sample_has_the_classes_of_all_pairs(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     assert Counter(near_duplicate_classes(spark, sample_dir).collect()) == classes_of_all_pairs(rows)

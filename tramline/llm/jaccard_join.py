@@ -3,12 +3,14 @@
 1. Documents with the same set of shingles become one item, so copies cost nothing further.
 2. An LSH forest over the items' signatures puts candidates into common nodes.
 3. Nodes with the same pivot form a neighbourhood, so that a text travels once for all the trees in which it
-   meets the same partners. Large neighbourhoods are cut into tiles of bounded size.
-4. A tile verifies its candidates on their whole shingle sets. It passes on no pairs, but each item's number of
+   meets the same partners.
+4. In large neighbourhoods, the items close to a common centre form a core, whose members are provably all linked
+   and are never compared. What else they hold is cut into tiles of bounded size.
+5. A tile verifies its candidates on their whole shingle sets. It passes on no pairs, but each item's number of
    links and one edge that keeps it connected; the classes are the components of these edges.
 
-Memory is bounded everywhere. The work for one group of distinct near copies is quadratic, as exact numbers of
-links demand, and is spread over its tiles.
+Memory is bounded everywhere, and a group of close copies costs linear work however large it is. Only items so far
+from their group that their links are in doubt are compared with all of it, as exact numbers of links demand.
 """
 
 from dataclasses import dataclass
@@ -19,12 +21,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tramline.llm.cores import find_cores
 from tramline.llm.corpus import row_key, with_keys, without_keys
 from tramline.llm.lsh_forest import Forest, matched_nodes
 from tramline.llm.shingles import jaccard_matrix, permutations, shingle_set, signature
 from tramline.llm.tasks import ValueFunction, map_column
 from tramline.operators.components import lowest_connected, with_components
 from tramline.session import ship_with_tasks, spread
+from tramline.sources.parquet import empty_table
 from tramline.sources.scratch import materialize, materialize_counted
 
 ship_with_tasks(__name__)
@@ -73,9 +77,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()), "shingle-sets")
 
-    tiles = _tiles(items, texts, similarity)
-    verified = tiles.applyInArrow(lambda tile: _verify(tile, similarity), "item bigint, links bigint, root bigint")
-    classes = _classes(items, materialize(verified, "links"))
+    classes = _classes(items, _links(items, texts, similarity))
     return sketches.join(classes, "digest", "left").selectExpr(
         "key", "nvl(first, key) AS first", "nvl(n_links, 0) AS n_links", "nvl(class_size, 1) AS class_size"
     )
@@ -108,40 +110,80 @@ def _sketcher(similarity: Similarity) -> ValueFunction:
     return sketch
 
 
-def _tiles(items: DataFrame, texts: DataFrame, similarity: Similarity) -> GroupedData:
-    """The candidates with their texts, grouped by pivot and by pair of blocks of the pivot's neighbourhood."""
+def _links(items: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of an ``item``, some of its ``links``, counted in documents, and a ``root`` that these connect it to."""
     matched = matched_nodes(items, similarity.forest, similarity.threshold)
-    candidates, count = materialize_counted(matched.join(items.drop("digest", "signature"), "item"), "candidates")
-    pivot = F.explode(F.expr("array_distinct(filter(pivots, p -> p >= 0))"))
+    matched, count = materialize_counted(matched.join(items.drop("digest", "signature"), "item"), "candidates")
+    wanted = with_keys(texts, F.col("key"), matched.select("key"), count).dropDuplicates(["key"])
+    candidates = materialize(wanted.join(matched, "key").select("item", "copies", "pivots", "text"), "candidates")
+
+    members = matched.select(
+        "item",
+        F.greatest("size", F.lit(similarity.block_shingles // similarity.block_items)).alias("load"),
+        F.explode(F.expr("array_distinct(filter(pivots, p -> p >= 0))")).alias("pivot"),
+    )
+    loads = members.groupBy("pivot").agg(F.sum("load").alias("load"))
+    large, crowds = materialize_counted(loads.where(F.col("load") > similarity.block_shingles), "neighbourhoods")
+    cores = empty_table(items.sparkSession, {"item": "bigint", "core": "bigint"})
+    if crowds:
+        crowded = members.join(large, "pivot", "left_semi").drop("load")
+        cores = find_cores(crowded, candidates.select("item", "text"), similarity.shingle_words, similarity.threshold)
+
+    tiles = _tiles(candidates, members.join(cores, "item", "left"), similarity.block_shingles)
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, similarity), "item bigint, links bigint, root bigint")
+    in_cores = cores.join(matched, "item")
+    totals = in_cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("item").alias("root"))
+    proven = in_cores.join(totals, "core").selectExpr("item", "total - copies", "root")
+    return materialize(verified.union(proven), "links")
+
 
-    load = F.greatest(F.count("*") / similarity.block_items, F.sum("size") / similarity.block_shingles)
-    large = candidates.withColumn("pivot", pivot).groupBy("pivot").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
+def _tiles(candidates: DataFrame, members: DataFrame, block_load: int) -> GroupedData:
+    """The candidates grouped by pivot and by pair of blocks of the pivot's neighbourhood.
+
+    A neighbourhood's ``main`` core has blocks of its own, which follow the ``loose`` ones and meet only those.
+    """
+    of_core = F.when(F.isnotnull("core"), F.struct("load", "core"))
+    layouts = (
+        members.groupBy("pivot", "core")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("pivot")
+        .agg(F.max(of_core).alias("main"), F.sum("load").alias("load"))
+        .selectExpr(
+            "pivot",
+            "main.core AS main",
+            f"ceil(nvl(main.load, 0) / {block_load}) AS tight",
+            f"ceil((load - nvl(main.load, 0)) / {block_load}) AS loose",
+        )
+    )
     places = (
-        candidates.select("key", pivot.alias("pivot"))
-        .join(materialize(large, "neighbourhoods"), "pivot", "left")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("pivot", F.coalesce("blocks", F.lit(1)).alias("blocks"))).alias("places"))
+        members.join(materialize(layouts.where("tight > 0 OR loose > 1"), "layouts"), "pivot", "left")
+        .fillna({"tight": 0, "loose": 1})
+        .where("loose > 0")
+        .withColumn("block", F.expr("if(core = main, loose + pmod(hash(item), tight), pmod(hash(item), loose))"))
+        .withColumn("partners", F.expr("if(core = main, loose, loose + tight)"))
+        .groupBy("item", "core")
+        .agg(F.collect_list(F.struct("pivot", "block", "partners")).alias("places"))
     )
-    wanted = with_keys(texts, F.col("key"), candidates.select("key"), count).dropDuplicates(["key"])
     tiled = (
-        wanted.join(candidates.join(places, "key"), "key")
-        .selectExpr("item", "copies", "pivots", "text", "inline(places)")
-        .selectExpr("*", "pmod(xxhash64(item), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        candidates.join(places, "item")
+        .select(*candidates.columns, F.coalesce("core", -1 - F.col("item")).alias("core"), F.inline("places"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("partners", "other")
     )
     return spread(tiled, "pivot", "low", "high").groupBy("pivot", "low", "high")
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-    items, copies, block = (tile[name].to_numpy() for name in ("item", "copies", "block"))
+    items, copies, core, block = (tile[name].to_numpy() for name in ("item", "copies", "core", "block"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
     # A pair may meet in several neighbourhoods. It counts in that of the first tree in which it meets.
     pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     meets = pivots[left, None] == pivots[right]
     is_ours = meets.any(axis=2) & (np.take_along_axis(pivots[left], meets.argmax(axis=2), axis=1) == pivot)
+    is_ours &= core[left, None] != core[right]
     if low == high:
         is_ours = np.triu(is_ours, 1)
 
