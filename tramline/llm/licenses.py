@@ -6,6 +6,7 @@ how few licences use them. Cosines are a join of the passages' terms with the te
 are used.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ class _Index:
     # ``term``, its ``idf``, and its ``postings``: the templates that hold it, with its weight in their unit vectors.
     terms: DataFrame
     unseen_idf: Column
+    words: list[str]
     # A text without any of these words cannot reach the threshold.
     cues: list[str]
 
@@ -60,7 +62,7 @@ def scan_licenses(
         "path",
         steps.alias("directory"),
         is_license_file.alias("is_license_file"),
-        _passages(F.col("text"), is_license_file, index.cues).alias("passages"),
+        _passages(F.col("text"), is_license_file, index, threshold).alias("passages"),
     )
     listed = materialize(listed, "license-passages")
 
@@ -120,15 +122,20 @@ def _own_licenses(listed: DataFrame, index: _Index, threshold: float) -> DataFra
     return best.select("key", "match.license", "match.similarity")
 
 
-def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
-    """Those passages of a text that hold a cue, each as its words with spaces between."""
+def _passages(text: Column, is_license_file: Column, index: _Index, threshold: float) -> Column:
+    """Those passages of a text that can reach the threshold, each as its words with spaces between."""
+    cues, known = (F.split(F.lit(" ".join(words)), " ") for words in (index.cues, index.words))
 
-    def has_cue(words: Column) -> Column:
-        return F.arrays_overlap(words, F.split(F.lit(" ".join(cues)), " "))
+    def can_match(words: Column) -> Column:
+        # A word that no template has adds two terms of the greatest weight that match nothing. Each other word
+        # adds at most two terms, of which n occurrences have no more than 4 n / e times that squared weight.
+        foreign = F.size(F.array_except(words, known))
+        useful, useless = 2 * (F.size(words) - foreign) * 4 / math.e, 2 * foreign - 1
+        return F.arrays_overlap(words, cues) & (useful >= threshold**2 * (useful + useless))
 
     passages = F.concat(F.array(F.when(is_license_file, text)), *(F.split(text, pattern) for pattern in _BREAKS))
-    worded = F.filter(F.transform(F.array_distinct(passages), _words), has_cue)
-    return F.when(has_cue(_words(text)), F.transform(worded, lambda words: F.array_join(words, " ")))
+    worded = F.filter(F.transform(F.array_distinct(passages), _words), can_match)
+    return F.when(F.arrays_overlap(_words(text), cues), F.transform(worded, lambda words: F.array_join(words, " ")))
 
 
 def _words(text: Column) -> Column:
@@ -162,7 +169,8 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold:
         .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY template))"))
     )
     terms = vectors.groupBy("term", "idf").agg(F.expr("collect_list(struct(template, license, weight)) AS postings"))
-    return _Index(terms, idf(F.lit(0)), _cues(vectors, threshold))
+    words = sorted(word for (word,) in terms.select("term").where("term NOT LIKE '% %'").collect())
+    return _Index(terms, idf(F.lit(0)), words, _cues(vectors, threshold))
 
 
 def _cues(vectors: DataFrame, threshold: float) -> list[str]:
