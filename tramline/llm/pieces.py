@@ -26,7 +26,9 @@ ship_with_tasks(__name__)
 
 # SentencePiece's spelling of a space.
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
+_LETTER = r"[^\W\d_¹²³]"
+# Ways to cut a text into words, the finest first: also where letters begin and end, only at spaces, or not at all.
+_WORD_PATTERNS = (f"▁*+(?:{_LETTER}++|(?:(?!{_LETTER})[^▁])+)|▁+", "▁*+[^▁]+|▁+", "(?s).+")
 
 
 class BoundedCache(dict):
@@ -68,7 +70,7 @@ class PieceCodec:
         else:
             self._viterbi = StreamingViterbi(pieces, self._fallback)
         # If no piece reaches into the next word, all paths converge between words, and a word's ids can be reused.
-        self._is_by_word = all(_WORD.fullmatch(piece) for piece in pieces)
+        self._word = next(word for word in map(re.compile, _WORD_PATTERNS) if all(map(word.fullmatch, pieces)))
         self._words = BoundedCache(lambda word: array("i", self._viterbi.segment(word)).tobytes())
 
         spellings = {number: piece.replace(_SPACE, " ").encode() for piece, (number, _) in pieces.items()}
@@ -78,8 +80,7 @@ class PieceCodec:
         self._added_prefix = " " if model.normalize("a").startswith(_SPACE) else ""
 
     def encode(self, text: str) -> np.ndarray:
-        normalized = self._model.normalize(text)
-        words = _WORD.findall(normalized) if self._is_by_word else [normalized]
+        words = self._word.findall(self._model.normalize(text))
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
