@@ -33,7 +33,8 @@ def ids_of(vocabulary):
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_word_by_word_changes_no_id(name):
+def test_encoding_word_by_word_changes_no_id(monkeypatch, name):
+    monkeypatch.setattr("tramline.llm.byte_bpe._KNOWN_WORDS", 300)
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
     fragments = ["the", "It", "'s", "'ll", "<|endoftext|>", "42", "...", *"    \n\t\r.'é×ß漢😀\u00a0\u2003\x1c\x85\x00"]

@@ -1,4 +1,4 @@
-"""Encoding with the ``tokenizers`` library, several times faster by encoding each distinct word of a batch once."""
+"""Encoding with the ``tokenizers`` library, several times faster by encoding each distinct word once."""
 
 import json
 import os
@@ -17,6 +17,8 @@ ship_with_tasks(__name__)
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 # Each string and each call costs the library extra time, and each call holds its results in memory.
 _WORDS_PER_STRING, _STRINGS_PER_CALL = 200, 64
+# So many words are remembered from batch to batch, in about 50 MB. The frequent ones are met first.
+_KNOWN_WORDS = 1_000_000
 
 
 class TextEncoder:
@@ -29,6 +31,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
@@ -38,8 +41,11 @@ class TextEncoder:
         bounds, starts_word = _layout(texts)
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word)
-        words = _cut(texts, cuts).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        known = len(self._known)
+        words = pa.concat_arrays([self._known, _cut(texts, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(pa.concat_arrays([words.dictionary[known:]]))])
+        self._known, self._known_ids = words.dictionary[:_KNOWN_WORDS], ids[:_KNOWN_WORDS]
+        by_word = ids.take(words.indices[known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(cuts.searchsorted(bounds)), by_word.values)
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
