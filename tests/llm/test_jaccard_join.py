@@ -13,7 +13,7 @@ from tests.rows import columns
 from tramline.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from tramline.llm.lsh_forest import Forest, matched_nodes
 from tramline.llm.queries import near_duplicate_classes
-from tramline.llm.shingles import permutations, shingle_set, signature
+from tramline.llm.shingles import jaccard_matrix, permutations, shingle_set, signature
 
 
 def classes_of_all_pairs(rows: list[dict]) -> Counter:
@@ -40,6 +40,12 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def filled_form(number: int) -> str:
+    words = prose(3, 100).split()
+    words[10 + 10 * (number % 3)], words[70] = f"name{number}", f"date{number}"
+    return " ".join([*words, f"serial{number}"])
+
+
 def tangled_rows() -> list[dict]:
     numbers = [f"w{number}" for number in range(400)]
     texts = [
@@ -49,6 +55,11 @@ def tangled_rows() -> list[dict]:
         # A chain whose ends have nothing in common, and texts that share only a long passage.
         *(" ".join(numbers[start : start + 100]) for start in range(0, 300, 10)),
         *(f"{prose(2, 90)} {prose(seed, 20)}" for seed in range(100, 190)),
+        # Pages of a template that are linked only through the blank form, and a copy that shares one page's fields.
+        *(filled_form(number) for number in range(60)),
+        *[filled_form(0), filled_form(1), prose(3, 100), f"{filled_form(1)} and a few more words"],
+        # Pages of a template that are all linked to each other.
+        *(f"{prose(4, 100)} page{number % 50}" for number in range(70)),
         # Exactly at the threshold, just below it, and shorter than a shingle.
         *["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r", "so short", "So  short", "so"],
     ]
@@ -72,6 +83,19 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_members(s
     assert jaccard_classes(docs).drop("doc_id").collect() == [(0, 2999, 3000)] * 3000
 
 
+def test_crowds_that_share_a_template_or_a_passage_are_thinned_out_before_they_are_compared(spark, monkeypatch):
+    def only_a_few(sets, left, right):
+        assert len(sets) <= 4
+        return jaccard_matrix(sets, left, right)
+
+    monkeypatch.setattr("tramline.llm.jaccard_join.jaccard_matrix", only_a_few)
+    forms = [prose(3, 100), *map(filled_form, range(900))]
+    footed = [" ".join([*(f"w{page}-{n}" for n in range(26 + page % 3)), prose(5, 100)]) for page in range(900)]
+    docs = documents(spark, list(map(document, range(1801), forms + footed)))
+    found = jaccard_classes(docs, Similarity(block_items=4)).orderBy("doc_id").drop("doc_id").collect()
+    assert found == [(0, 900, 901), *[(0, 1, 901)] * 900, *((number, 0, 1) for number in range(901, 1801))]
+
+
 def test_the_sample_has_the_classes_of_all_pairs(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     assert Counter(near_duplicate_classes(spark, sample_dir).collect()) == classes_of_all_pairs(rows)

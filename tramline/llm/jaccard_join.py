@@ -4,13 +4,16 @@
 2. An LSH forest over the items' signatures puts candidates into common nodes.
 3. Nodes with the same pivot form a neighbourhood, so that a text travels once for all the trees in which it
    meets the same partners.
-4. In large neighbourhoods, the items close to a common centre form a core, whose members are provably all linked
+4. Large neighbourhoods are thinned out: items with too many shingles of their own go, and of those that differ in
+   nothing else one stands in for all.
+5. Where they stay large, the items close to a common centre form a core, whose members are provably all linked
    and are never compared. What else they hold is cut into tiles of bounded size.
-5. A tile verifies its candidates on their whole shingle sets. It passes on no pairs, but each item's number of
+6. A tile verifies its candidates on their whole shingle sets. It passes on no pairs, but each item's number of
    links and one edge that keeps it connected; the classes are the components of these edges.
 
-Memory is bounded everywhere, and a group of close copies costs linear work however large it is. Only items so far
-from their group that their links are in doubt are compared with all of it, as exact numbers of links demand.
+Memory is bounded everywhere. Close copies, pages of one template and texts that merely share a passage cost linear
+work however many they are. Only items whose links are still in doubt are compared with all that is left of their
+group, as exact numbers of links demand.
 """
 
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ from tramline.llm.corpus import row_key, with_keys, without_keys
 from tramline.llm.lsh_forest import Forest, matched_nodes
 from tramline.llm.shingles import jaccard_matrix, permutations, shingle_set, signature
 from tramline.llm.tasks import ValueFunction, map_column
+from tramline.llm.twins import find_stand_ins, thinned, with_twins
 from tramline.operators.components import lowest_connected, with_components
 from tramline.session import ship_with_tasks, spread
 from tramline.sources.parquet import empty_table
@@ -115,18 +119,46 @@ def _links(items: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     matched = matched_nodes(items, similarity.forest, similarity.threshold)
     matched, count = materialize_counted(matched.join(items.drop("digest", "signature"), "item"), "candidates")
     wanted = with_keys(texts, F.col("key"), matched.select("key"), count).dropDuplicates(["key"])
-    candidates = materialize(wanted.join(matched, "key").select("item", "copies", "pivots", "text"), "candidates")
+    candidates = materialize(wanted.join(matched, "key").select("item", "pivots", "text"), "candidates")
 
-    members = matched.select(
+    members = _members(matched, similarity)
+    crowded = _crowded(members, similarity)
+    if crowded is None:
+        return _compare(matched, candidates, None, similarity)
+
+    crowd = materialize(crowded.select("item", "copies").distinct(), "crowds")
+    visited = materialize(members.join(crowd, "item", "left_semi").select("pivot").distinct(), "neighbourhoods")
+    around = materialize_counted(members.join(visited, "pivot", "left_semi").select("item").distinct(), "crowds")
+    nearby = with_keys(candidates.select("item", "text"), F.col("item"), *around)
+    stand_ins = find_stand_ins(crowd, nearby, similarity.shingle_words, similarity.threshold)
+
+    matched = materialize(thinned(matched, stand_ins), "candidates")
+    crowded = _crowded(_members(matched, similarity), similarity)
+    return with_twins(_compare(matched, candidates, crowded, similarity), stand_ins)
+
+
+def _members(matched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each item once for the ``pivot`` of each neighbourhood that it is in, with the ``load`` it puts on a tile."""
+    return matched.select(
         "item",
+        "copies",
         F.greatest("size", F.lit(similarity.block_shingles // similarity.block_items)).alias("load"),
         F.explode(F.expr("array_distinct(filter(pivots, p -> p >= 0))")).alias("pivot"),
     )
+
+
+def _crowded(members: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """The members of the neighbourhoods that do not fit into one tile, if there are any."""
     loads = members.groupBy("pivot").agg(F.sum("load").alias("load"))
-    large, crowds = materialize_counted(loads.where(F.col("load") > similarity.block_shingles), "neighbourhoods")
-    cores = empty_table(items.sparkSession, {"item": "bigint", "core": "bigint"})
-    if crowds:
-        crowded = members.join(large, "pivot", "left_semi").drop("load")
+    large, count = materialize_counted(loads.where(F.col("load") > similarity.block_shingles), "neighbourhoods")
+    return members.join(large, "pivot", "left_semi") if count else None
+
+
+def _compare(matched: DataFrame, candidates: DataFrame, crowded: DataFrame | None, similarity: Similarity) -> DataFrame:
+    """The rows of :func:`_links` among the ``matched`` items, proven in cores or verified in tiles."""
+    members = _members(matched, similarity)
+    cores = empty_table(matched.sparkSession, {"item": "bigint", "core": "bigint"})
+    if crowded is not None:
         cores = find_cores(crowded, candidates.select("item", "text"), similarity.shingle_words, similarity.threshold)
 
     tiles = _tiles(candidates, members.join(cores, "item", "left"), similarity.block_shingles)
@@ -161,12 +193,12 @@ def _tiles(candidates: DataFrame, members: DataFrame, block_load: int) -> Groupe
         .where("loose > 0")
         .withColumn("block", F.expr("if(core = main, loose + pmod(hash(item), tight), pmod(hash(item), loose))"))
         .withColumn("partners", F.expr("if(core = main, loose, loose + tight)"))
-        .groupBy("item", "core")
+        .groupBy("item", "copies", "core")
         .agg(F.collect_list(F.struct("pivot", "block", "partners")).alias("places"))
     )
     tiled = (
         candidates.join(places, "item")
-        .select(*candidates.columns, F.coalesce("core", -1 - F.col("item")).alias("core"), F.inline("places"))
+        .select(*candidates.columns, "copies", F.expr("nvl(core, -1 - item) AS core"), F.inline("places"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("partners", "other")
