@@ -58,9 +58,18 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
     assert [drawn["code"], drawn.sum()] == pytest.approx([supply["code"], 0.4 * supply.sum()], rel=0.005)
 
 
+def test_sources_run_dry_one_after_another(spark):
+    sizes = {"a": 10, "b": 140, "c": 180, "d": 670}
+    docs = documents(spark, [document(size, "word " * size, "en", source) for source, size in sizes.items()])
+    planned = plan_mix(docs, Mix(0.52, flattening=0)).selectExpr("source", "n_tokens * probability")
+    assert dict(planned.collect()) == pytest.approx({"a": 10, "b": 140, "c": 180, "d": 190})
+
+
 def test_cells_too_many_to_gather_give_the_same_probabilities(skewed, monkeypatch):
     for module in (corpus, mixing):
         monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    # A window would put all cells of a hot value into one task.
+    monkeypatch.delattr(mixing, "Window")
     planned = plan_of(skewed, Mix(0.3))
     for margin in MARGINS:
         roots = planned.groupby(margin)["n_tokens"].sum() ** 0.5

@@ -3,7 +3,8 @@
 The documents are reduced to a table of cells, one per combination of the three. Iterative proportional fitting
 (Deming and Stephan, 1940) scales the cells' weights to one margin after the other until all are met. A cell's
 weight, capped at 1, is the probability with which each of its documents is drawn. Only built-in functions are
-used, and texts are not shuffled while the cells are few enough to broadcast.
+used. While the cells are few enough to broadcast, one task rakes them and texts are not shuffled. Beyond that, as
+when every web host is a source, each step is an aggregation and a join, and no task sees a whole margin.
 """
 
 import logging
@@ -104,19 +105,17 @@ def _draw(mix: Mix) -> Column:
 def _probabilities(narrow: DataFrame, mix: Mix) -> DataFrame:
     totals = narrow.groupBy(*(F.col("cell")[margin].alias(margin) for margin in MARGINS))
     cells, count = materialize_counted(totals.agg(F.sum("n_tokens").alias("tokens")), "mix-cells")
+    are_few = count * _CELL_BYTES <= BROADCAST_BYTES
 
-    def gathered(rows: DataFrame) -> DataFrame:
-        # Within one partition, the windows of a sweep need no shuffle.
-        return rows.coalesce(1) if count * _CELL_BYTES <= BROADCAST_BYTES else rows
-
+    targets = _targets(cells, mix)
     raked = cells.withColumn("weight", F.lit(float(mix.token_share)))
     for margin in MARGINS:
-        targets = _targets(gathered(cells), margin, mix)
-        raked = raked.join(targets, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
-    raked = materialize(gathered(raked), "mix-cells")
+        wanted = targets.where(F.col("margin") == margin).select("value", F.col("target").alias(f"{margin}_target"))
+        raked = _join_on_value(raked, margin, wanted)
+    raked = materialize(raked, "mix-cells")
 
     for _ in range(0, mix.max_sweeps, _SWEEPS_PER_JOB):
-        raked, missed = materialize_counted(_sweeps(gathered(raked)), "mix-cells", F.col("error") > mix.tolerance)
+        raked, missed = materialize_counted(_sweeps(raked, are_few), "mix-cells", F.col("error") > mix.tolerance)
         if not missed:
             break
     else:
@@ -127,30 +126,64 @@ def _probabilities(narrow: DataFrame, mix: Mix) -> DataFrame:
     return broadcast_if_small(result, count, _CELL_BYTES)
 
 
-def _targets(cells: DataFrame, margin: str, mix: Mix) -> DataFrame:
-    """The tokens to draw for each ``value`` of a margin."""
-    values = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("supply"))
-    supply = F.col("supply")
-    if margin in mix.targets:
-        named = F.create_map(*(F.lit(part) for value, x in mix.targets[margin].items() for part in (value, float(x))))
-        weight = F.coalesce(F.try_element_at(named, F.col("value")), F.lit(0.0))
-    else:
-        weight = F.pow(supply, mix.flattening)
+def _targets(cells: DataFrame, mix: Mix) -> DataFrame:
+    """The ``target`` of tokens for each ``value`` of each ``margin``: its weight times a level, or all that it has.
+
+    The level starts as if no value could run dry. Those that do leave the rest of their share to the others, which
+    raises the level, until no further value runs dry.
+    """
+    supply, weight = F.col("supply"), F.col("weight")
+    pairs = F.array(*(F.struct(F.lit(margin).alias("margin"), F.col(margin).alias("value")) for margin in MARGINS))
+    values = cells.select(F.inline(pairs), "tokens").groupBy("margin", "value").agg(F.sum("tokens").alias("supply"))
+    values = materialize(values.withColumn("weight", _wanted_weight(mix)), "mix-values")
+
+    levels, dry_values = dict.fromkeys(MARGINS, 0.0), None
+    while True:
+        wanted = weight * _look_up(levels, "margin")
+        is_dry = (weight > 0) & (supply <= wanted)
+        left = mix.token_share * F.sum(supply) - F.sum(F.when(is_dry, supply).otherwise(0))
+        level = F.try_divide(left, F.sum(F.when(~is_dry, weight)))
+        margins = values.groupBy("margin").agg(level.alias("level"), F.count_if(is_dry).alias("dry")).collect()
+        if dry_values == (dry_values := sum(row.dry for row in margins)):
+            return values.select("margin", "value", F.least(supply, wanted).alias("target"))
+        levels |= {row.margin: max(levels[row.margin], row.level or 0.0) for row in margins}
+
+
+def _wanted_weight(mix: Mix) -> Column:
+    named = (
+        F.when(F.col("margin") == margin, F.coalesce(_look_up(weights, "value"), F.lit(0.0)))
+        for margin, weights in mix.targets.items()
+    )
+    return F.coalesce(*named, F.pow("supply", mix.flattening))
+
 
-    # Values run dry in the order of their supply per weight. For each, find the level at which the budget would
-    # be spent if all before it were dry; the true level is the highest of these.
-    in_order = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "value")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = mix.token_share * F.sum(supply).over(everything) - F.sum(supply).over(in_order) + supply
-    sharers = F.sum(weight).over(everything) - F.sum(weight).over(in_order) + weight
-    levels = values.withColumn("level", F.when(weight > 0, left / sharers).otherwise(0.0))
-    return levels.select("value", F.least(supply, weight * F.max("level").over(everything)).alias(f"{margin}_target"))
+def _look_up(numbers: Mapping[str, float], key: str) -> Column:
+    entries = (F.lit(part) for name, number in numbers.items() for part in (name, float(number)))
+    return F.try_element_at(F.create_map(*entries), F.col(key))
 
 
-def _sweeps(cells: DataFrame) -> DataFrame:
+def _join_on_value(cells: DataFrame, margin: str, by_value: DataFrame) -> DataFrame:
+    return cells.join(by_value, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
+
+
+def _sweeps(cells: DataFrame, are_few: bool) -> DataFrame:
+    """The cells after some more sweeps, each with the greatest relative ``error`` of the targets that it counts in."""
+    drawn = F.expr("sum(tokens * least(weight, 1))")
+
+    def measured(cells: DataFrame, margin: str) -> DataFrame:
+        if are_few:
+            return cells.withColumn("drawn", drawn.over(Window.partitionBy(margin)))
+        cells = materialize(cells.drop("drawn"), "mix-cells")
+        return _join_on_value(cells, margin, cells.groupBy(F.col(margin).alias("value")).agg(drawn.alias("drawn")))
+
     def shortfall(margin: str) -> str:
-        return f"coalesce(try_divide({margin}_target, sum(tokens * least(weight, 1)) OVER (PARTITION BY {margin})), 1)"
+        return f"coalesce(try_divide({margin}_target, drawn), 1)"
 
+    # Within one partition, the windows need no shuffle.
+    cells = (cells.coalesce(1) if are_few else cells).withColumn("error", F.lit(0.0))
     for margin in MARGINS[::-1] * _SWEEPS_PER_JOB:
-        cells = cells.withColumn("weight", F.expr(f"least(weight * {shortfall(margin)}, {_MAX_WEIGHT}D)"))
-    return cells.withColumn("error", F.greatest(*(F.expr(f"abs({shortfall(margin)} - 1)") for margin in MARGINS)))
+        scaled = F.expr(f"least(weight * {shortfall(margin)}, {_MAX_WEIGHT}D)")
+        cells = measured(cells, margin).withColumn("weight", scaled)
+    for margin in MARGINS:
+        cells = measured(cells, margin).withColumn("error", F.expr(f"greatest(error, abs({shortfall(margin)} - 1))"))
+    return cells.drop("drawn")
