@@ -8,8 +8,10 @@ from tramline.catalog import queries_of
 from tramline.fleet.queries import vehicle_runs
 from tramline.operators.telemetry import parse_messages, roll_up, to_delay_facts
 from tramline.plans.queries import delay_facts
+from tramline.quality.schedules import check_snapshots
 from tramline.routes.queries import route_trends, worst_routes_per_day
 from tramline.sources.dataset import load
+from tramline.sources.feed_files import FeedFiles
 from tramline.sources.parquet import in_partitions
 
 REPORTS = {
@@ -85,3 +87,8 @@ def test_passes_over_raw_telemetry(spark, sample_dir, name, scans, shuffles):
     text = plan(REPORTS[name](spark, sample_dir))
     assert text.count("raw_telemetry.parquet") == scans
     assert len(re.findall(r"\bExchange", text)) <= shuffles
+
+
+def test_snapshots_are_checked_in_one_shuffle_and_without_a_join(spark, sample_dir):
+    text = plan(check_snapshots(FeedFiles.in_table(load(spark, sample_dir, "feed_files")).headers))
+    assert text.count("Exchange") == 1 and "Join" not in text

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import parsed_columns
-from tramline.operators.snapshots import newest_snapshots
 from tramline.quality.findings import store_findings
 from tramline.quality.schedules import check_snapshots
 from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
@@ -32,17 +31,17 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
     """
     identity = list(archive_identity(archives))
     parts = materialize(csv_parts(archives, GTFS_FILES, part_bytes), "parts", large_rows=True)
-    found = parts.groupBy(*identity).agg(
-        F.every("readable").alias("readable"), F.collect_set("file_name").alias("names")
-    )
+    # One shuffle serves both the grouping by archive and the choice among a day's downloads.
+    by_archive = parts.drop("content").repartition(*SNAPSHOT).groupBy(*identity)
+    found = by_archive.agg(F.every("readable").alias("readable"), F.collect_set("file_name").alias("names"))
     newest = F.max(F.when(F.col("readable"), F.struct(*identity))).over(Window.partitionBy(*FILE_KEY))
     members = found.select(*identity, "readable", F.explode_outer("names").alias("file_name"))
     landed = F.col("file_name").isNotNull() & newest.eqNullSafe(F.struct(*identity))
     members = materialize(members.withColumn("landed", landed), "members")
 
     unreadable = members.where("NOT readable").select(*identity).distinct()
-    unreadable = store_findings(unreadable, f"{raw_root}/{UNREADABLE_ARCHIVES}", "unreadable archives")
-    (
+    report = partial(store_findings, unreadable, f"{raw_root}/{UNREADABLE_ARCHIVES}", "unreadable archives")
+    writer = (
         # Copies that do not land are few, so Spark can broadcast them and leave the parts where they are.
         parts.where("file_name IS NOT NULL")
         .join(members.where("NOT landed"), [*identity, "file_name"], "left_anti")
@@ -51,8 +50,8 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
         # Each row is a complete CSV file.
         .options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic")
         .mode("overwrite")
-        .text(raw_root)
     )
+    unreadable, _ = run_together(archives.sparkSession, report, partial(writer.text, raw_root))
     return members.where("readable").union(unreadable.selectExpr("*", "false", "NULL", "false"))
 
 
@@ -80,12 +79,13 @@ def curate_schedules(
         in_question &= (day >= new_since.isoformat()) | on_dates_of(last_choices)
 
     files = FeedFiles.in_folder(spark, raw_root, in_question)
-    checks = materialize(check_snapshots(files.headers), "snapshot-checks")
-    choices = newest_snapshots(checks.where("snapshot_complete"))
+    best = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("snapshot_complete"), day.desc())) == 1
+    checks = materialize(check_snapshots(files.headers).withColumn("best", best), "snapshot-checks")
+    choices = checks.where("best AND snapshot_complete").select(*SNAPSHOT)
     if new_since is not None and _has_fallen_back(choices, last_choices):
         return curate_schedules(spark, raw_root, curated_root, up_to, typed=typed)
 
-    faults = checks.where("status != 'OK'").drop("snapshot_complete")
+    faults = checks.where("status != 'OK'").drop("snapshot_complete", "best")
     report = partial(store_findings, faults, f"{curated_root}/{INCOMPLETE_SNAPSHOTS}", "faults of snapshots")
     chosen = files.of_snapshots(choices)
     writes = [partial(_curate_table, chosen, table, curated_root, typed) for table in GTFS_TABLES]

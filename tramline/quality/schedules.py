@@ -14,20 +14,22 @@ def check_snapshots(headers: DataFrame, *extra: Column) -> DataFrame:
     """Four rows per snapshot, one for each file that it needs, from the ``headers`` of the files it has.
 
     ``status`` is MISSING_FILE, MISSING_COLUMNS or OK, and ``snapshot_complete`` says that all four are OK.
-    ``extra`` are further aggregates over a file's parts.
+    ``extra`` are further aggregates over a file's parts. The one shuffle is by feed, whose files the calendar bounds.
     """
     names = (F.lit(item) for name, schema in GTFS_FILES.items() for item in (name, sorted(schema)))
     required = F.try_element_at(F.create_map(*names), "file_name")
-    present = headers.groupBy(*FILE_KEY).agg(F.max(F.array_join(missing_columns(required), ",")).alias("lacks"), *extra)
-    needed = headers.select(*SNAPSHOT).distinct().withColumn("file_name", F.explode(F.lit(list(GTFS_FILES))))
+    needed = headers.select(*SNAPSHOT, F.explode(F.lit(list(GTFS_FILES))).alias("file_name"))
+    present = headers.where(required.isNotNull()).withColumn("lacks", F.array_join(missing_columns(required), ","))
+    by_feed = needed.unionByName(present, allowMissingColumns=True).repartition("feed_id")
+    files = by_feed.groupBy(*FILE_KEY).agg(F.max("lacks").alias("lacks"), *extra)
 
     lacks = F.col("lacks")
     status = F.when(lacks.isNull(), "MISSING_FILE").when(lacks != "", "MISSING_COLUMNS").otherwise("OK")
-    return needed.join(present, list(FILE_KEY), "left").select(
+    return files.select(
         *FILE_KEY,
         status.alias("status"),
         F.when(lacks != "", lacks).alias("missing_columns"),
-        *present.drop(*FILE_KEY, "lacks").columns,
+        *files.drop(*FILE_KEY, "lacks").columns,
         F.every(status == "OK").over(Window.partitionBy(*SNAPSHOT)).alias("snapshot_complete"),
     )
 
