@@ -81,6 +81,19 @@ def test_each_payload_gives_one_row_with_its_readable_fields_and_a_verdict(spark
         assert [fields, row["verdict"], row["bad_fields"]] == expected, text
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["7", "7.1", "7.10", "1e3", "1E+3", "-0", "-0.50", "1e999", "9" * 30]
+    routes = {
+        **{f'{{"route_id" :\n{number} , "lat": 7.10}}': number for number in numbers},
+        '{"route_id": "\\"route_id\\": 7.10}"}': '"route_id": 7.10}',
+        '{"extra": {"route_id": 7.10}, "route_id": "r"}': "r",
+        # Quoting must not mend what is no JSON number.
+        **{f'{{"route_id": {broken}}}': None for broken in ("07", "7.", "1e", "7.1.0")},
+    }
+    messages = frame(spark, "telemetry_messages", envelopes(map(str.encode, routes)))
+    assert [row["route_id"] for row in dicts(parse_messages(messages))] == list(routes.values())
+
+
 def test_drift_tells_kinds_by_their_spelling(spark):
     kinds = {
         "7": "integer",

@@ -8,6 +8,10 @@ from tramline.schemas import MESSAGE, ddl
 # The field of a parsed message that is set if anything in its text did not fit.
 FLAW = "_flaw"
 
+# A text field that holds a number. Unless it is quoted, the parser respells 7.10 as 7.1 and 1e3 as 1000.0.
+_TEXT_FIELDS = "|".join(name for name, kind in MESSAGE.items() if kind == "string")
+_NUMBER_AS_TEXT = rf'("(?:{_TEXT_FIELDS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}}])'
+
 
 def decode_payload(payload: Column) -> Column:
     """The payload as text; null if it is not UTF-8."""
@@ -17,11 +21,13 @@ def decode_payload(payload: Column) -> Column:
 def parse_message(text: Column, non_finite: bool = False) -> Column:
     """A struct of the declared fields and :data:`FLAW`. No input raises an error.
 
-    A missing or mistyped field is null by itself. JSON cannot spell NaN or infinity; ``non_finite`` accepts
-    the quoted names that :func:`encode_message` writes for them, which otherwise count as mistyped.
+    A missing or mistyped field is null by itself. A number in a text field keeps its spelling, so that the ids
+    7.1 and 7.10 stay apart. JSON cannot spell NaN or infinity; ``non_finite`` accepts the quoted names that
+    :func:`encode_message` writes for them, which otherwise count as mistyped.
     """
     options = {"columnNameOfCorruptRecord": FLAW, "allowNonNumericNumbers": str(non_finite).lower()}
-    return F.from_json(text, ddl({**MESSAGE, FLAW: "string"}), options)
+    quoted = F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')
+    return F.from_json(quoted, ddl({**MESSAGE, FLAW: "string"}), options)
 
 
 def is_complete_object(text: Column) -> Column:
