@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import document, documents, odd_rows, plain, prose
+from tests.llm.samples import document, documents, odd_rows, plain, plan, prose
 from tramline.llm import corpus, mixing
 from tramline.llm.mixing import MARGINS, Mix, plan_mix, sample_mix
 
@@ -77,6 +77,16 @@ def test_cells_too_many_to_gather_give_the_same_probabilities(skewed, monkeypatc
         assert np.allclose(expected_tokens(planned, margin), wanted, rtol=0.003)
 
 
+@pytest.mark.parametrize(("source", "is_broadcast"), [("web", True), ("web" * 500, False)], ids=["short", "long"])
+def test_the_bound_on_the_broadcast_counts_the_bytes_of_the_names(spark, set_conf, monkeypatch, source, is_broadcast):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(mixing, "_SWEEPS_PER_JOB", 1)
+    planned = plan_mix(documents(spark, [document(1, "a b", "en", source)]))
+    assert ("Broadcast" in plan(planned)) == is_broadcast
+    assert planned.first().probability == 0.5
+
+
 def test_contradictory_targets_are_reported_and_sources_prevail(spark, caplog):
     docs = documents(spark, [document(1, "a", "en", "web"), document(2, "a", "de", "books")])
     mix = Mix(0.5, {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, max_sweeps=6)

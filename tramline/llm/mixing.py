@@ -14,13 +14,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.llm.corpus import BROADCAST_BYTES, broadcast_if_small, uniform, unused_name
+from tramline.llm.corpus import BROADCAST_BYTES, uniform, unused_name
 from tramline.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
 MARGINS = ("source", "lang", "topic")
 
+# What a cell takes apart from the names of its values, which are measured.
 _CELL_BYTES = 256
 _SWEEPS_PER_JOB = 6
 # Targets that cannot be met would drive weights beyond any bound.
@@ -104,8 +105,9 @@ def _draw(mix: Mix) -> Column:
 
 def _probabilities(narrow: DataFrame, mix: Mix) -> DataFrame:
     totals = narrow.groupBy(*(F.col("cell")[margin].alias(margin) for margin in MARGINS))
-    cells, count = materialize_counted(totals.agg(F.sum("n_tokens").alias("tokens")), "mix-cells")
-    are_few = count * _CELL_BYTES <= BROADCAST_BYTES
+    cells = materialize(totals.agg(F.sum("n_tokens").alias("tokens")), "mix-cells")
+    (size,) = cells.select(F.sum(_CELL_BYTES + F.octet_length(F.concat_ws("", *MARGINS)))).first()
+    are_few = (size or 0) <= BROADCAST_BYTES
 
     targets = _targets(cells, mix)
     raked = cells.withColumn("weight", F.lit(float(mix.token_share)))
@@ -123,7 +125,7 @@ def _probabilities(narrow: DataFrame, mix: Mix) -> DataFrame:
 
     probability = F.when(F.col("tokens") > 0, F.least("weight", F.lit(1.0))).otherwise(0.0)
     result = raked.select(F.struct(*MARGINS).alias("cell"), probability.alias("probability"))
-    return broadcast_if_small(result, count, _CELL_BYTES)
+    return F.broadcast(result) if are_few else result
 
 
 def _targets(cells: DataFrame, mix: Mix) -> DataFrame:
