@@ -49,10 +49,11 @@ class FeedFiles:
         def located(rows: DataFrame) -> DataFrame:
             return rows.withColumns(path_keys(F.col("file_path"))).where(wanted)
 
-        headers = first_lines(spark, root, located).withColumn("header", header_names(F.col("line"))).drop("line")
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
         records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
         lines = records.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
+        beginnings = first_lines(spark, root, records.inputFiles(), located)
+        headers = beginnings.withColumn("header", header_names(F.col("line"))).drop("line")
         return cls(materialize(headers, "headers"), located(lines))
 
     @classmethod

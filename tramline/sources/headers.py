@@ -2,7 +2,7 @@
 
 import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import unquote
 
@@ -20,21 +20,23 @@ NOT_BLANK = r"[^\x00-\x20]"
 _FILES_PER_TASK = 2000
 
 
-def first_lines(spark: SparkSession, root: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``choose`` makes of the ``file_path`` of the files below ``root``, with each one's first non-blank ``line``.
+def first_lines(
+    spark: SparkSession, root: str, files: Iterable[str], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``choose`` makes of the ``file_path`` of the ``files``, with each one's first non-blank ``line``.
 
-    The files come from the listing, because Spark's scans pass over those of zero bytes. Where Arrow can reach the
-    store, tasks open each file and read just that line. Elsewhere Spark has to scan the chosen files.
+    ``files`` is the listing of ``root``, because Spark's scans pass over files of zero bytes. Where Arrow can reach
+    the store, tasks open each file and read just that line. Elsewhere Spark has to scan the chosen files.
     """
-    scan = spark.read.text(root, recursiveFileLookup=True)
     # Spelled as the scans spell ``_metadata.file_path``.
-    paths = [path.replace(":///", ":/", 1) for path in scan.inputFiles()]
+    paths = [path.replace(":///", ":/", 1) for path in files]
     listing = choose(spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())})))
 
     if store := _arrow_store(paths):
         tasks = listing.repartition(len(paths) // _FILES_PER_TASK + 1, "file_path")
         return tasks.mapInArrow(partial(_read_first_lines, *store), f"{listing.schema.toDDL()}, line string")
 
+    scan = spark.read.text(root, recursiveFileLookup=True)
     first_blocks = scan.where("_metadata.file_block_start = 0").selectExpr("_metadata.file_path", "value AS line")
     # One task reads the lines of a block in order, so a row counter finds the first.
     placed = choose(first_blocks).where(F.col("line").rlike(NOT_BLANK))
