@@ -15,7 +15,7 @@ from tests.llm.samples import with_clashing_columns
 from tests.rows import columns
 from tramline.definitions import sql_definition
 from tramline.llm.queries import nearest_embeddings
-from tramline.llm.search import ImpactIndex, quantise, top_k
+from tramline.llm.search import ImpactIndex, block_count, quantise, top_k
 
 MATRICES = arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=40), elements=st.integers(-300, 300))
 
@@ -51,6 +51,12 @@ def test_shards_and_blocks_change_nothing_when_a_third_of_the_vectors_are_copies
     assert sorted(found.collect()) == expected
 
 
+def test_vectors_are_copied_only_as_often_as_memory_or_idle_tasks_call_for():
+    assert block_count(200_000, 8192, shards=1221, tasks=200) == 25
+    assert block_count(8000, 8192, shards=50, tasks=200) == 4
+    assert block_count(20, 8192, shards=1, tasks=200) == 1
+
+
 @pytest.fixture(scope="module")
 def odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (1, [1.0]), (1, [1.0]), (2, []), (3, [-1.0, 1.0, 5.0])]

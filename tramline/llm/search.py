@@ -23,6 +23,8 @@ _LEVELS = 48
 _CHECKPOINTS = (0.55, 0.65, 0.75, 0.85, 1.0)
 # Reading postings ends when at most this share of a shard, or twice k, can still be among the best.
 _RESCORED_SHARE = 0.1
+# Fewer queries than this do not repay a further copy of a shard and its index.
+_LEAST_BLOCK = 1024
 _LOWEST = np.iinfo(np.int64).min
 
 
@@ -32,7 +34,7 @@ def quantise(vector: Column, scale: int = 256) -> Column:
     return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), scaled)
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192, block_size: int = 1024) -> DataFrame:
+def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192, block_size: int = 8192) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products, or all if fewer.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. A query never finds its own id, and ties go to the
@@ -41,7 +43,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192
     Scores that might not fit 64 bits are an error.
     """
     (queries, query_count), (vectors, vector_count) = _usable(queries), _usable(vectors)
-    blocks, shards = query_count // block_size + 1, vector_count // shard_size + 1
+    shards = vector_count // shard_size + 1
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = block_count(query_count, block_size, shards, tasks)
 
     def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
@@ -57,6 +61,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_count(queries: int, block_size: int, shards: int, tasks: int) -> int:
+    """Each block costs a shuffled copy of all vectors, so blocks are full unless that would leave tasks idle."""
+    return max(queries // block_size + 1, min(math.ceil(tasks / shards), queries // _LEAST_BLOCK + 1))
+
+
 class ImpactIndex:
     """The rows of a matrix, inverted: a segment lists the rows whose component in one dimension has one level."""
 
