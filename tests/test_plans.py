@@ -78,6 +78,8 @@ def test_no_shuffle_gathers_a_whole_vehicle(spark, sample_dir):
     [
         ("stop_punctuality", 1, 5),
         ("vehicle_runs", 1, 3),
+        # Both sides of its join begin with the same scan and shuffle, which run once.
+        ("vehicle_bunching", 2, 6),
         # These two rest on one histogram of the raw rows, which they have stored before.
         ("chronic_delay_vehicles", 0, 8),
         ("ingest_lag_profile", 0, 9),
@@ -89,6 +91,13 @@ def test_passes_over_raw_telemetry(spark, sample_dir, name, scans, shuffles):
     assert len(re.findall(r"\bExchange", text)) <= shuffles
 
 
+def test_both_sides_of_the_bunching_join_share_one_scan(spark, sample_dir):
+    rows = REPORTS["vehicle_bunching"](spark, sample_dir)
+    rows.collect()
+    executed = plan(rows).partition("== Initial Plan ==")[0]
+    assert executed.count("raw_telemetry.parquet") == 1 and "ReusedExchange" in executed
+
+
 def test_snapshots_are_checked_in_one_shuffle_and_without_a_join(spark, sample_dir):
     text = plan(check_snapshots(FeedFiles.in_table(load(spark, sample_dir, "feed_files")).headers))
     assert text.count("Exchange") == 1 and "Join" not in text
