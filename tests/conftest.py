@@ -35,7 +35,6 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # On small data the JVM's optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("FATAL")

@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans. The default cache of 100 classes is too small to keep them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation every stream and cloned session has its own class loader, and compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
