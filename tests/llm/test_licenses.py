@@ -9,15 +9,60 @@ from collections import Counter
 import pytest
 
 from tests.llm.samples import prose, with_clashing_columns
+from tramline.llm import licenses
 from tramline.llm.license_templates import RESERVED, TEMPLATES
 from tramline.llm.licenses import UNKNOWN, scan_licenses
 
 FULL_TEXTS = dict(TEMPLATES)
+# Notices and other sentences made up for the test, with the licence that each states.
+REWORDED = {
+    "This project is licensed under the MIT License.": "MIT",
+    "Distributed under the MIT License.": "MIT",
+    "This project is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "This project is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "This article is licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Copyright 2020 Acme, all rights reserved.": RESERVED,
+    "Copyright Acme, all rights reserved, but yours to use on the terms of the MIT licence": "MIT",
+    "Frobnicator is MIT-licensed, see the file next to this one.": "MIT",
+    '{"name": "frobnicator", "license": "ISC"}': "ISC",
+    "# Frobnicator is made available by Acme under the Apache\n# License (v2.0) to everyone.": "Apache-2.0",
+    "This work is licensed under the GNU General Public License v3.0.": "GPL-3.0",
+    "You may pass it on under version 2 of the GNU General Public License.": "GPL-2.0",
+    "Our firmware ships under GPLv2 or later.": "GPL-2.0",
+    "The library falls under the GNU Lesser General Public License (LGPL) version 2.1.": "LGPL-2.1",
+    "The bindings use the GNU Lesser General Public Licence v3.": "LGPL-3.0",
+    "The server is offered under AGPL-3.0-only.": "AGPL-3.0",
+    "Use is governed by the 3-clause BSD license.": "BSD-3-Clause",
+    "Acme provides this tool under a BSD 2-Clause licence.": "BSD-2-Clause",
+    "Everything here is covered by the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "Photo by Nobody, CC BY-SA 4.0, cropped.": "CC-BY-SA-4.0",
+    "Text is shared under Creative Commons Attribution-NonCommercial-ShareAlike 4.0 terms.": "CC-BY-NC-SA-4.0",
+    "An open article under the terms of the Creative Commons Attribution License 4.0.": "CC-BY-4.0",
+    "The tables are given away under CC0.": "CC0-1.0",
+    "Reuse is permitted (the Affero GPL v3).": "AGPL-3.0",
+    "The toolkit follows the GNU Lesser General Public License version 2.": "LGPL-2.0",
+    "All of it comes under the MIT open source license.": "MIT",
+    "We chose the Unlicense for these scripts.": "Unlicense",
+    "This is not licensed under the GNU GPLv3 but under the ISC License.": "ISC",
+}
+NO_NOTICES = (
+    "They studied at MIT and hold a driving license.",
+    "Wir fahren mit der Bahn.",
+    "The general public may attend on day 3.",
+    "All seats are reserved, and rights of way apply.",
+    "This work is licensed under the Frobnicator License.",
+    "Our old parser came with Apache License 1.1 attached.",
+    "This project is not licensed under the MIT License.",
+    "Unlike the MIT License, our terms forbid resale.",
+    "Our terms are incompatible with GPLv3.",
+    "Install apache2 from build 17cc0e5.",
+    "A fishing licence costs 4.0 crowns.",
+)
 
 
-def scan(spark, files: list[tuple]) -> list:
+def scan(spark, files: list[tuple], **options) -> list:
     rows = spark.createDataFrame(files, "doc_id bigint, path string, text string")
-    return scan_licenses(with_clashing_columns(rows)).collect()
+    return scan_licenses(with_clashing_columns(rows), **options).collect()
 
 
 def test_files_state_or_inherit_their_licence(spark):
@@ -53,27 +98,50 @@ def test_files_state_or_inherit_their_licence(spark):
     assert all(row.inherited == (row.path != row.license_path) for row in found if row.license)
 
 
-def test_cosines_equal_dense_arithmetic_and_the_cues_lose_no_match(spark):
-    def terms(text: str) -> Counter:
-        words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
-        return Counter([*words, *zip(words, words[1:])])
+def test_a_licence_is_found_however_the_sentence_around_its_name_is_worded(spark):
+    cases = [*REWORDED.items(), *dict.fromkeys(NO_NOTICES).items()]
+    cases += [(f"{prose(n)} {text} {prose(-n)}", spdx) for n, (text, spdx) in enumerate(cases)]
+    found = scan(spark, [(number, "x.txt", text) for number, (text, _) in enumerate(cases)])
+    assert {cases[row.doc_id][0]: row.license for row in found} == dict(cases)
 
-    users = Counter(term for _, term in {(spdx, term) for spdx, text in TEMPLATES for term in terms(text)})
 
-    def unit_vector(text: str) -> dict:
-        weights = {
-            term: (1 + math.log(times)) * (1 + math.log((1 + len(FULL_TEXTS)) / (1 + users[term])))
-            for term, times in terms(text).items()
-        }
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+def test_a_name_goes_before_an_inherited_licence_and_after_a_whole_notice(spark):
+    files = [
+        (0, "app/LICENSE", "Released under the ISC License.\n\nAn old fork of ours chose GPLv3 for its plugins."),
+        (1, "app/own.py", "# Distributed under the MIT License."),
+        (2, "app/other.py", "pass"),
+    ]
+    found = sorted((row.doc_id, row.license, row.inherited) for row in scan(spark, files))
+    assert found == [(0, "ISC", False), (1, "MIT", False), (2, "ISC", True)]
+
+
+def test_cosines_equal_dense_arithmetic_and_the_cues_lose_no_match(spark, monkeypatch):
+    # With few common words, the bound on a passage's cosines comes into play.
+    monkeypatch.setattr(licenses, "_COMMON_WORDS", 2)
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
 
     chance = random.Random(1)
     texts = [
         " ".join(word.rstrip(".") if chance.random() > 0.12 else chance.choice(["", "zebra"]) for word in text.split())
         for _, text in TEMPLATES * 2
     ]
+    holders = [*TEMPLATES, *enumerate(texts)]
+    users = Counter(word for _, word in {(holder, word) for holder, text in holders for word in words(text)})
+
+    def unit_vector(text: str) -> dict:
+        terms = Counter([*zip(words(text)), *zip(words(text), words(text)[1:])])
+        total = 1 + len(FULL_TEXTS) + len(texts)
+        weights = {
+            term: (1 + math.log(times)) * (1 + math.log(total / (1 + min(users[word] for word in term))))
+            for term, times in terms.items()
+        }
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
     vectors = [unit_vector(text) for _, text in TEMPLATES]
-    found = sorted(scan(spark, [(number, "x.txt", text) for number, text in enumerate(texts)]), key=lambda row: row[0])
+    files = [(number, "x.txt", text) for number, text in enumerate(texts)]
+    found = sorted(scan(spark, files, names=()), key=lambda row: row[0])
     for row, passage in zip(found, map(unit_vector, texts), strict=True):
         best = max(sum(weight * vector.get(term, 0) for term, weight in passage.items()) for vector in vectors)
         assert row.similarity == (pytest.approx(best) if best >= 0.8 else None)

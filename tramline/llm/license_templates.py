@@ -1,5 +1,7 @@
 """The wording by which common licences are granted, under their SPDX identifiers."""
 
+from itertools import product
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names under which short notices mention each licence.
@@ -24,6 +26,7 @@ _NAMES = {
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPLv3"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPLv3"),
     "MIT": ("the MIT License",),
@@ -91,3 +94,66 @@ TEMPLATES = (
     *_TITLES.items(),
     *_TEXTS.items(),
 )
+
+# The names of licences that have versions.
+_VERSIONED = {
+    "AGPL": ("AGPL", "Affero GPL", "Affero General Public License"),
+    "Apache": ("Apache License", "Apache Public License"),
+    "GPL": ("GPL", "General Public License"),
+    "LGPL": ("LGPL", "Lesser GPL", "Library GPL", "Lesser General Public License", "Library General Public License"),
+    "MPL": ("MPL", "Mozilla Public License"),
+}
+_NICKNAMES = {
+    "Apache-2.0": ("Apache 2 License",),
+    "BSD-2-Clause": ("Simplified BSD License", "FreeBSD License", "two-clause BSD"),
+    "BSD-3-Clause": ("New BSD License", "Modified BSD License", "Revised BSD License", "three-clause BSD"),
+    "CC0-1.0": ("under CC0", "Creative Commons Zero"),
+    "MIT": ("Expat License",),
+}
+# These abbreviations mean other things too, so they name a licence only next to a word that says so.
+_AMBIGUOUS = {"CC0-1.0": "CC0", "ISC": "ISC", "MIT": "MIT"}
+_GRANTS = ("available", "distributed", "licensed", "published", "released")
+_AS_LICENSE = (
+    *("{} License", "{} licensed", "License: {}", "License-Identifier: {}"),
+    *(verb + " under {}" for verb in _GRANTS),
+)
+_SPELLINGS = {
+    "License": "Licence",
+    "CC-BY": "Creative Commons BY",
+    "Creative Commons Attribution": "CC Attribution",
+    "NonCommercial": "Non-Commercial",
+    "NoDerivatives": "No-Derivatives",
+    "ShareAlike": "Share-Alike",
+}
+
+
+def _bare_names(spdx: str) -> list[str]:
+    family, _, version = spdx.partition("-")
+    names = {spdx, *_NICKNAMES.get(spdx, ())} - set(_AMBIGUOUS.values())
+    if spdx in _AMBIGUOUS:
+        names |= {form.format(_AMBIGUOUS[spdx]) for form in _AS_LICENSE}
+    elif family in _VERSIONED:
+        for name, number in product(_VERSIONED[family], (version, version.removesuffix(".0"))):
+            names |= {f"{name} {number}", f"{number} of the {name}"}
+            is_short = name.endswith(family)
+            names |= {f"{name}v{number}", f"{name} License {number}"} if is_short else {f"{name} ({family}) {number}"}
+    elif family == "BSD":
+        names |= {f"{version} BSD", f"BSD License {version}"}
+    else:
+        title = _NAMES[spdx][-1].removeprefix("a ").removesuffix(" 4.0 International License")
+        names |= {f"{title} 4.0", f"{title} License 4.0"}
+    for usual, other in _SPELLINGS.items():
+        names |= {name.replace(usual, other) for name in names}
+    return sorted(names)
+
+
+# Pairs of a licence and a few words that name it within any sentence.
+NAMES = (
+    *((spdx, name) for spdx in _NAMES for name in _bare_names(spdx)),
+    ("Unlicense", "Unlicense"),
+    (RESERVED, "all rights reserved"),
+)
+# Words that may stand anywhere in a name without changing it.
+PADDING = ("international", "open", "software", "source", "v", "ver", "version")
+# The words of the names that do not tell one licence from another.
+FILLERS = (*_GRANTS, "identifier", "licence", "license", "of", "the", "under")

@@ -1,22 +1,23 @@
 """Licence scans of file trees: TF-IDF cosine to templates, then inheritance from the nearest directory.
 
 A notice may head a file, end it or stand anywhere between, so every paragraph and sentence is a passage, and so
-is the whole of a licence file. Terms are words and pairs of words, weighted by the logarithm of their count and by
-how few licences use them. Cosines are a join of the passages' terms with the templates'. Only built-in functions
-are used.
+is the whole of a licence file. A sentence can be worded in any way around a licence's name, so windows of its words
+are also compared with the bare names. Terms are words and pairs of words, weighted by the logarithm of their count
+and by how few of all scanned files hold them; a pair counts as rare as its rarer word. Cosines are a join of the
+passages' terms with the templates'. Only built-in functions are used.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramline.llm.arrays import let
-from tramline.llm.corpus import row_key
-from tramline.llm.license_templates import RESERVED, TEMPLATES
-from tramline.sources.scratch import materialize
+from tramline.llm.corpus import broadcast_if_small, row_key, with_keys
+from tramline.llm.license_templates import FILLERS, NAMES, PADDING, RESERVED, TEMPLATES
+from tramline.sources.scratch import materialize, materialize_counted
 
 # SPDX's word for terms that could not be identified.
 UNKNOWN = "NOASSERTION"
@@ -25,24 +26,45 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?
 _WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 # Where passages end: at blank lines, at lines of only comment marks, and after each line or sentence.
 _BREAKS = (r"\n[ \t\r]*+\n", r"\n[ \t\r#*/;-]*+\n", r"\n|[.!?]\s")
-# Words of ordinary prose, which make poor cues.
-_COMMON_WORDS = ("a", "and", "by", "for", "in", "is", "of", "or", "that", "the", "this", "to", "with")
+# Where a name cannot go on: at the end of a sentence or paragraph, but not of a line.
+_SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r#*/;-]*+\n"
+# A clause that names a licence in order to say that it is not the file's own.
+_DENIAL = (
+    r"(?i)\b(?:(?:not|never|no longer)\s++(?:(?:\w+ed|available)\s++)?(?:under|covered by)|unlike|instead of"
+    r"|rather than|(?:in)?compatible with)\b[^,;:\n]*?(?=[,;:\n]|\b(?:and|are|but|is)\b|\z)"
+)
+_VOCABULARY_ROW_BYTES = 128
+# So many of the commonest words are listed, to know a least weight of all others. This changes only the cost.
+_COMMON_WORDS = 1000
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The templates as sparse vectors. Their number bounds its size, so it is always broadcast."""
-
-    # ``term``, its ``idf``, and its ``postings``: the templates that hold it, with its weight in their unit vectors.
+    """The templates and names as sparse vectors, and the weights of all words."""
+
+    # Each ``word`` of the files and templates, with its ``idf``.
+    vocabulary: DataFrame
+    # The weights of the templates' words. A word that is neither among them nor common has at least ``rare_idf``.
+    known: dict[str, float]
+    common: list[str]
+    rare_idf: float
+    # ``term`` and its ``postings``: the templates that hold it, with its weight in their unit vectors.
     terms: DataFrame
-    unseen_idf: Column
-    words: list[str]
-    # A text without any of these words cannot reach the threshold.
+    # ``template``, its ``license``, whether it ``is_name``, its ``words``, and the marks among them as ``wanted``.
+    templates: DataFrame
+    # A passage without any of the first words cannot reach the threshold, nor a window without any of the second.
     cues: list[str]
+    name_cues: list[str]
+    # The words and version numbers that tell one licence's name from another's.
+    marks: list[str]
+    longest_name: int
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.8,
+    names: Sequence[tuple[str, str]] = NAMES,
 ) -> DataFrame:
     """Per row of ``files``: ``doc_id``, ``path``, ``license``, ``similarity``, ``inherited`` and ``license_path``.
 
@@ -51,10 +73,13 @@ def scan_licenses(
     file (LICENSE, COPYING and the like) of its nearest directory that has one. A licence file that fits no template
     is ``NOASSERTION`` and hides those above it. Of several in one directory the most similar counts.
 
+    ``names`` count for the licences that have a template, in a window with the same distinguishing words and version.
+    A name goes after a passage that matches as a whole, unless that passage lacks such a word of its template.
+
     Without any licence the last four columns are null. A null or empty text has no passage, and a null path no
     directory. Null ids and repeated rows are passed on, and no rows give no rows.
     """
-    index = _index(files.sparkSession, templates, threshold)
+    index = _index(files, templates, names, threshold)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     steps = F.array_remove(F.split(F.regexp_replace("path", r"(?<![^/])[^/]*+\z", ""), "/"), "")
     listed = files.select(
@@ -94,48 +119,106 @@ def _nearest(directories: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def _own_licenses(listed: DataFrame, index: _Index, threshold: float) -> DataFrame:
-    passages = listed.select("key", F.explode("passages").alias("words"))
-    passages = passages.withColumn("passage", F.unhex(F.md5("words")))
+    passages = listed.select("key", F.inline("passages"))
+    passages = passages.withColumn("passage", F.unhex(F.md5(F.concat_ws(":", "is_name", "words"))))
     # A notice that many files share is scored once.
-    counts = (
-        passages.dropDuplicates(["passage"])
-        .select("passage", F.explode(_terms(F.split("words", " "))).alias("term"))
-        .groupBy("passage", "term")
-        .count()
+    words = F.split("words", " ")
+    distinct = materialize(passages.drop("key").dropDuplicates(["passage"]), "license-wordings")
+    counts = distinct.select("passage", F.explode(_terms(words)).alias("term")).groupBy("passage", "term").count()
+    used = materialize_counted(distinct.select(F.explode(words)).distinct(), "license-words")
+    weights = materialize_counted(with_keys(index.vocabulary, F.col("word"), *used), "license-weights")
+    cosines = (
+        _unit_vectors(counts, "passage", broadcast_if_small(*weights, _VOCABULARY_ROW_BYTES))
+        .join(F.broadcast(index.terms), "term")
+        .select("passage", "norm", F.col("weight").alias("value"), F.inline("postings"))
+        .groupBy("passage", "template")
+        .agg(F.expr("round(sum(value * weight), 9) AS similarity"), F.expr("round(max(norm), 9) AS norm"))
+        .where(F.col("similarity") >= threshold)
     )
-    weighted = counts.join(F.broadcast(index.terms), "term", "left").select(
-        "passage", "postings", ((1 + F.log("count")) * F.coalesce("idf", index.unseen_idf)).alias("value")
+    marks = F.array_intersect(words, _array(index.marks))
+    marked = distinct.select("passage", "is_name", marks.alias("marks"), F.size(words).alias("length"))
+    complete = F.size(F.array_except("wanted", "marks")) == 0
+    is_whole_name = complete & (F.size("marks") == F.size("wanted")) & (F.col("length") >= F.size("words"))
+    rank = F.struct(
+        (F.col("license") == RESERVED).alias("reserved"),
+        (~complete).alias("incomplete"),
+        "is_name",
+        (-F.round(F.col("similarity") * F.col("norm"), 5)).alias("lightness"),
+        "license",
+        "norm",
+        "similarity",
     )
-    match = F.struct("license", "similarity", "norm")
     closest = (
-        weighted.withColumn("norm", F.sqrt(F.sum(F.pow("value", 2)).over(Window.partitionBy("passage"))))
-        .select("passage", "norm", "value", F.inline("postings"))
-        .groupBy("passage", "template", "license")
-        .agg(F.expr("round(sum(value * weight / norm), 9) AS similarity"), F.expr("round(max(norm), 9) AS norm"))
-        .where(F.col("similarity") >= threshold)
+        cosines.join(marked, "passage")
+        .join(F.broadcast(index.templates), ["template", "is_name"])
+        .where(~F.col("is_name") | is_whole_name)
         .groupBy("passage")
-        .agg(F.min_by(match, F.struct(-F.col("similarity"), "license")).alias("match"))
+        .agg(F.min_by(rank, F.struct(-F.col("similarity"), "license", ~complete)).alias("match"))
     )
-    matches = passages.join(materialize(closest.select("passage", "match.*"), "license-matches"), "passage")
-    rank = F.struct(F.col("license") == RESERVED, -F.col("similarity") * F.col("norm"), "license")
-    best = matches.groupBy("key").agg(F.min_by(match, rank).alias("match"))
-    return best.select("key", "match.license", "match.similarity")
+    matches = passages.join(materialize(closest, "license-matches"), "passage")
+    return matches.groupBy("key").agg(F.min("match").alias("match")).select("key", "match.license", "match.similarity")
 
 
 def _passages(text: Column, is_license_file: Column, index: _Index, threshold: float) -> Column:
-    """Those passages of a text that can reach the threshold, each as its words with spaces between."""
-    cues, known = (F.split(F.lit(" ".join(words)), " ") for words in (index.cues, index.words))
+    """Those passages and windows of a text that can reach the threshold, as ``words`` with spaces between."""
+    cues, name_cues = _array(index.cues), _array(index.name_cues)
 
-    def can_match(words: Column) -> Column:
-        # A word that no template has adds two terms of the greatest weight that match nothing. Each other word
-        # adds at most two terms, of which n occurrences have no more than 4 n / e times that squared weight.
-        foreign = F.size(F.array_except(words, known))
-        useful, useless = 2 * (F.size(words) - foreign) * 4 / math.e, 2 * foreign - 1
-        return F.arrays_overlap(words, cues) & (useful >= threshold**2 * (useful + useless))
+    def with_cue(parts: Column, cues: Column) -> Column:
+        return F.filter(F.transform(F.array_distinct(parts), _words), lambda words: F.arrays_overlap(words, cues))
+
+    def tagged(worded: Column, is_name: bool) -> Column:
+        joined = F.array_distinct(F.transform(worded, lambda words: F.array_join(words, " ")))
+        return F.transform(joined, lambda words: F.struct(words.alias("words"), F.lit(is_name).alias("is_name")))
 
     passages = F.concat(F.array(F.when(is_license_file, text)), *(F.split(text, pattern) for pattern in _BREAKS))
-    worded = F.filter(F.transform(F.array_distinct(passages), _words), can_match)
-    return F.when(F.arrays_overlap(_words(text), cues), F.transform(worded, lambda words: F.array_join(words, " ")))
+    sentences = F.transform(F.split(text, _SENTENCE_END), lambda sentence: F.regexp_replace(sentence, _DENIAL, " "))
+    unpadded = F.transform(with_cue(sentences, name_cues), lambda words: F.filter(words, lambda w: ~w.isin(*PADDING)))
+    windows = F.flatten(F.transform(unpadded, lambda words: _windows(words, index)))
+    worded = F.filter(with_cue(passages, cues), lambda words: _greatest_cosine(words, index) >= threshold - 1e-6)
+    found = F.concat(tagged(worded, False), tagged(windows, True))
+    return F.when(F.arrays_overlap(_words(text), F.array_union(cues, name_cues)), found)
+
+
+def _greatest_cosine(words: Column, index: _Index) -> Column:
+    """A bound on the cosines of a passage with a cue: the share of its norm that the templates' words can make up."""
+    known = F.map_from_arrays(_array(index.known), _array(map(str, index.known.values())).cast("array<double>"))
+
+    def squares(idfs: Column) -> Column:
+        def with_pair(idf: Column, i: Column) -> Column:
+            following = F.get(idfs, i + 1)
+            return idf**2 + F.when(following.isNotNull(), F.greatest(idf, following) ** 2).otherwise(0)
+
+        return F.aggregate(F.array_compact(F.transform(idfs, with_pair)), F.lit(0.0), lambda total, x: total + x)
+
+    # A term that occurs n times has no more than 4 n / e times the squared weight of one occurrence.
+    useful = 4 / math.e * let(F.transform(words, lambda word: F.when(word.isin(*index.known), known[word])), squares)
+    # Each rare word adds itself and, unless it is the last, a pair, and neither matches anything.
+    rare = F.size(F.array_except(words, _array([*index.known, *index.common])))
+    return F.sqrt(useful / (useful + F.greatest(2 * rare - 1, F.lit(0)) * index.rare_idf**2))
+
+
+def _windows(words: Column, index: _Index) -> Column:
+    """Every run of words that holds a cue and a mark, and is at most one word longer than the longest name."""
+    cues, marks = _array(index.name_cues), _array(index.marks)
+
+    def around(place: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            starts = F.sequence(F.greatest(place - length + 1, F.lit(1)), place)
+            return F.transform(starts, lambda start: _run(words, start, length))
+
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(index.longest_name + 1)), of_length))
+
+    places = F.array_compact(F.transform(words, lambda word, i: F.when(F.array_contains(cues, word), i + 1)))
+    return F.filter(F.flatten(F.transform(places, around)), lambda window: F.arrays_overlap(window, marks))
+
+
+def _run(words: Column, start: Column, length: Column) -> Column:
+    """Like ``slice``, which inside a lambda copies the whole array for every call."""
+    return F.transform(F.sequence(start, F.least(start + length - 1, F.size(words))), lambda i: F.get(words, i - 1))
+
+
+def _array(words: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def _words(text: Column) -> Column:
@@ -150,41 +233,70 @@ def _terms(words: Column) -> Column:
     return let(words, lambda bound: F.concat(bound, pairs(bound)))
 
 
-def _index(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> _Index:
-    licenses, wordings = map(list, zip(*templates))
-    rows = spark.range(len(templates), numPartitions=1).select(
+def _unit_vectors(counts: DataFrame, owner: str, vocabulary: DataFrame) -> DataFrame:
+    """To the ``count`` of each ``term`` of an ``owner``, add the ``norm`` of its vector and the term's ``weight``."""
+    for side, end in (("first", 1), ("last", -1)):
+        counts = counts.withColumn(side, F.substring_index("term", " ", end))
+        counts = counts.join(vocabulary.toDF(side, f"{side}_idf"), side)
+    value = (1 + F.log("count")) * F.greatest("first_idf", "last_idf")
+    norm = F.sqrt(F.sum(value * value).over(Window.partitionBy(owner)))
+    return counts.withColumn("norm", norm).withColumn("weight", value / F.col("norm"))
+
+
+def _vocabulary(files: DataFrame, worded: DataFrame, licenses: int) -> DataFrame:
+    """Each ``word``, its ``idf`` and whether it ``is_known`` from a template.
+
+    Every licence counts as one more file, so that a small scan has weights too.
+    """
+    in_files = files.select(F.explode(F.array_distinct(_words(F.col("text")))), F.lit(False))
+    in_licenses = worded.select("license", F.explode("words")).distinct().select("col", F.lit(True))
+    idf = 1 + F.log((1 + files.count() + licenses) / (1 + F.count("*")))
+    by_word = in_files.union(in_licenses).toDF("word", "is_known").groupBy("word")
+    return materialize(by_word.agg(idf.alias("idf"), F.max("is_known").alias("is_known")), "license-vocabulary")
+
+
+def _index(
+    files: DataFrame, templates: Sequence[tuple[str, str]], names: Sequence[tuple[str, str]], threshold: float
+) -> _Index:
+    sought = {spdx for spdx, _ in templates}
+    licenses, wordings = map(list, zip(*templates, *(name for name in names if name[0] in sought)))
+    worded = files.sparkSession.range(len(wordings), numPartitions=1).select(
         F.col("id").alias("template"),
         F.lit(licenses)[F.col("id")].alias("license"),
-        F.explode(_terms(_words(F.lit(wordings)[F.col("id")]))).alias("term"),
+        (F.col("id") >= len(templates)).alias("is_name"),
+        _words(F.lit(wordings)[F.col("id")]).alias("words"),
     )
-
-    def idf(users: Column) -> Column:
-        return 1 + F.log((1 + len(set(licenses))) / (1 + users))
-
-    vectors = (
-        rows.groupBy("template", "license", "term")
-        .count()
-        .withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-        .withColumn("weight", F.expr("(1 + ln(count)) * idf"))
-        .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY template))"))
+    vocabulary = _vocabulary(files, worded, len(sought))
+    known = vocabulary.where("is_known").drop("is_known")
+    common = vocabulary.orderBy("idf", "word").take(_COMMON_WORDS)
+    rows = worded.select("template", "is_name", F.explode(_terms(F.col("words"))).alias("term"))
+    counts = rows.groupBy(*rows.columns).count()
+    vectors = materialize(_unit_vectors(counts, "template", F.broadcast(known)), "license-vectors")
+
+    cues = _cues(vectors, threshold).collect()
+    name_words = [row.words for row in worded.where("is_name").collect()]
+    marks = sorted({word for words in name_words for word in words}.difference(FILLERS))
+    return _Index(
+        vocabulary=vocabulary.drop("is_known"),
+        known=dict(known.collect()),
+        common=[row.word for row in common],
+        rare_idf=common[-1].idf,
+        terms=vectors.groupBy("term").agg(F.expr("collect_list(struct(template, weight)) AS postings")),
+        templates=worded.withColumn("wanted", F.array_intersect("words", _array(marks))),
+        cues=sorted(cue.word for cue in cues if not cue.is_name),
+        name_cues=sorted(cue.word for cue in cues if cue.is_name),
+        marks=marks,
+        longest_name=max(map(len, name_words), default=0),
     )
-    terms = vectors.groupBy("term", "idf").agg(F.expr("collect_list(struct(template, license, weight)) AS postings"))
-    words = sorted(word for (word,) in terms.select("term").where("term NOT LIKE '% %'").collect())
-    return _Index(terms, idf(F.lit(0)), words, _cues(vectors, threshold))
 
 
-def _cues(vectors: DataFrame, threshold: float) -> list[str]:
-    """Each template's longest words, as many as leave the terms without them too light to reach the threshold.
+def _cues(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each template's rarest words, as many as leave the terms without them too light to reach the threshold.
 
     By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's terms that a passage holds.
     """
-
-    def ranked(word: Column) -> Column:
-        rarity = F.when(word.isin(*_COMMON_WORDS), 0).otherwise(F.length(word))
-        return F.struct(rarity.alias("rarity"), word.alias("word"))
-
-    rarest = F.array_max(F.transform(F.split("term", " "), ranked))
-    by_word = vectors.groupBy("template", rarest.alias("cue")).agg(F.sum(F.pow("weight", 2)).alias("mass"))
+    rarest = F.greatest(*(F.expr(f"struct({side}_idf AS idf, `{side}` AS word)") for side in ("first", "last")))
+    by_word = vectors.groupBy("template", "is_name", rarest.alias("cue")).agg(F.sum(F.pow("weight", 2)).alias("mass"))
     up_to_here = F.sum("mass").over(Window.partitionBy("template").orderBy("cue"))
     needed = by_word.withColumn("mass", up_to_here).where(F.sqrt("mass") >= threshold - 1e-6)
-    return sorted(word for (word,) in needed.select("cue.word").distinct().collect())
+    return needed.select("is_name", "cue.word").distinct()
