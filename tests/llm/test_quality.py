@@ -87,6 +87,20 @@ def test_documents_are_judged_against_their_own_peers(spark, monkeypatch):
     assert Counter(row[0] for row in kept) == Counter(row.doc_id for row in found if row.kept)
 
 
+def test_number_dumps_go_and_prose_with_some_figures_stays(spark):
+    # Made up for the test: digits take the place of some words' small letters, so only the non-letters deviate.
+    def with_figures(seed: int, tenths: int) -> str:
+        words = prose(seed, 300).split(" ")
+        figures = [re.sub("[a-z]", lambda letter: str(ord(letter[0]) % 10), word) for word in words]
+        return " ".join(figures[place] if place % 10 < tenths else word for place, word in enumerate(words))
+
+    shares = [0] * 60 + [1, 3, 4]
+    rows = [document(number, with_figures(number, tenths)) for number, tenths in enumerate(shares)]
+    found = assess_quality(documents(spark, rows)).collect()
+    assert not any(row.base_failed or row.n_symbols for row in found)
+    assert sorted(shares[row.doc_id] for row in found if not row.kept) == [3, 4]
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("size", [0, 3])
 def test_a_corpus_too_small_for_an_estimate_is_kept(spark, size):

@@ -35,7 +35,7 @@ _FEATURES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_non_letters / word_chars))": 0.10,
+    "asin(sqrt(n_non_letters / word_chars))": 0.05,
 }
 # A document's peers: the first of these groups that is large enough.
 _PEERS = {"source": ("lang", "source"), "language": ("lang",), "corpus": ()}
