@@ -11,7 +11,7 @@ from tramline.functions.readings import has_values
 from tramline.operators.snapshots import newest_records, snapshot_sequence
 from tramline.operators.telemetry import daily_totals, timed_observations
 from tramline.schemas import SNAPSHOT, WEEKDAYS
-from tramline.session import spread
+from tramline.session import shuffled
 
 
 def service_days(calendar: DataFrame, horizon_days: int = 365) -> DataFrame:
@@ -26,11 +26,12 @@ def running_trips(trips: DataFrame, calendar: DataFrame, *extra: str) -> DataFra
     A date goes by the feed's latest trips snapshot and, separately, its latest calendar on or before it.
     ``extra`` names further columns of the records to keep.
     """
-    services = _running_dates(calendar.join(_periods_in_force(calendar, _date_bound(trips, F.max)), list(SNAPSHOT)))
-    feed_day = ["feed_id", "service_date"]
+    periods = _periods_in_force(calendar, _date_bound(trips, F.max))
+    services = _running_dates(calendar.join(shuffled(periods), list(SNAPSHOT)))
+    services = services.join(shuffled(dates_in_force(trips, trips)), ["feed_id", "service_date"])
     return (
         trips.where(has_values("trip_id", "route_id"))
-        .join(spread(services.join(dates_in_force(trips, trips), feed_day), *feed_day), [*SNAPSHOT, "service_id"])
+        .join(shuffled(services), [*SNAPSHOT, "service_id"])
         .select("feed_id", "route_id", "service_date", "service_id", "trip_id", *extra)
     )
 
