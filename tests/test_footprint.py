@@ -56,3 +56,7 @@ def broadcast_keys(seen) -> set[str]:
 
 def test_counting_trips_broadcasts_no_schedule(spark, awkward_dir):
     assert not broadcast_keys(footprint(spark, "scheduled_trips_per_day", awkward_dir))
+
+
+def test_comparing_with_telemetry_broadcasts_no_schedule(spark, awkward_dir):
+    assert not broadcast_keys(footprint(spark, "scheduled_vs_observed", awkward_dir))
