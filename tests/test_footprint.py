@@ -60,3 +60,7 @@ def test_counting_trips_broadcasts_no_schedule(spark, awkward_dir):
 
 def test_comparing_with_telemetry_broadcasts_no_schedule(spark, awkward_dir):
     assert not broadcast_keys(footprint(spark, "scheduled_vs_observed", awkward_dir))
+
+
+def test_the_timetable_broadcasts_only_the_zone_of_each_feed(spark, awkward_dir):
+    assert broadcast_keys(footprint(spark, "dated_timetable", awkward_dir)) == {"feed_id"}

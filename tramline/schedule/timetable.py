@@ -9,6 +9,7 @@ from tramline.functions.timekeys import HOUR, LOCAL_TIME_ZONE
 from tramline.operators.ranking import keep_greatest
 from tramline.schedule.service import dates_in_force, running_trips
 from tramline.schemas import SNAPSHOT
+from tramline.session import shuffled
 from tramline.sources import parquet
 from tramline.sources.lake import BY_SERVICE_DATE
 from tramline.sources.scratch import materialize
@@ -68,8 +69,8 @@ def dated_calls(
     days = dates_in_force(stop_times, trips).join(time_zones.select("feed_id", "time_zone"), "feed_id", "left")
     days = materialize(days.withColumn("day_start", F.unix_seconds(noon) - 12 * HOUR), "service-days")
     return (
-        dated_trips.join(days, FEED_DAY)
-        .join(calls, [*SNAPSHOT, "trip_id"])
+        dated_trips.join(shuffled(days), FEED_DAY)
+        .join(shuffled(calls), [*SNAPSHOT, "trip_id"])
         .withColumn("direction_id", F.expr("CASE direction_id WHEN '0' THEN 0 WHEN '1' THEN 1 END"))
         .withColumn("departs_at", F.timestamp_seconds(F.col("day_start") + F.col("departure_seconds")))
         .select(*TIMETABLE)
