@@ -64,3 +64,7 @@ def test_comparing_with_telemetry_broadcasts_no_schedule(spark, awkward_dir):
 
 def test_the_timetable_broadcasts_only_the_zone_of_each_feed(spark, awkward_dir):
     assert broadcast_keys(footprint(spark, "dated_timetable", awkward_dir)) == {"feed_id"}
+
+
+def test_matching_runs_broadcasts_neither_runs_nor_trips(spark, awkward_dir):
+    assert broadcast_keys(footprint(spark, "chronic_delay_trips", awkward_dir)) == {"feed_id"}

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tramline.fleet.runs import vehicle_runs
 from tramline.functions.delay import STANDARD_RULES
 from tramline.functions.timekeys import DAY, LOCAL_TIME_ZONE, date_of_second, period_number, wall_clock_second
+from tramline.operators.gathering import per_key
 from tramline.operators.sequences import over_time
 from tramline.routes.rankings import is_chronic
 from tramline.schedule.timetable import DATED_TRIP
+from tramline.session import shuffled
 from tramline.sources.scratch import materialize
 
 MATCH_SECONDS = 300
@@ -29,7 +31,8 @@ def match_runs(telemetry: DataFrame, timetable: DataFrame, tolerance: int = MATC
     leave in the same second the lowest counts, and ``rival_trip_id`` then names the highest.
     """
     due = F.unix_seconds("start_time") - F.col("first_delay")
-    runs = materialize(vehicle_runs(telemetry).withColumn("due", due), "runs")
+    reports = telemetry.select("vehicle_id", "route_id", "timestamp", "delay_seconds").where("vehicle_id IS NOT NULL")
+    runs = materialize(per_key(reports, ["vehicle_id"], vehicle_runs).withColumn("due", due), "runs")
 
     first_call = F.min_by(F.struct("departure_seconds", "departs_at"), "stop_sequence").alias("first")
     departures = timetable.groupBy(*DATED_TRIP, "route_id").agg(first_call)
@@ -56,7 +59,7 @@ def match_runs(telemetry: DataFrame, timetable: DataFrame, tolerance: int = MATC
         .where(F.abs(F.col("match.leaves") - F.col("due")) <= tolerance)
         .select("route_id", "due", "match.trip.*", "match.rival_trip_id")
     )
-    return runs.join(matches, ["route_id", "due"], "left")
+    return runs.join(shuffled(matches), ["route_id", "due"], "left")
 
 
 def chronic_trips(
