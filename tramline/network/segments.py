@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tramline.fleet.trips import match_runs
 from tramline.functions.timekeys import HOUR, period_number
 from tramline.network.stops import STOP_RADIUS_M
+from tramline.operators.gathering import side_by_side
 from tramline.operators.ranking import exact_percentiles
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import join_within
 from tramline.operators.telemetry import located_observations
 from tramline.schedule.timetable import DATED_TRIP
+from tramline.session import shuffled
 from tramline.sources.scratch import materialize
 
 _SEGMENT = ["feed_id", "route_id", "from_stop_id", "to_stop_id"]
@@ -46,7 +48,7 @@ def running_times(
         )
         .where("scheduled > 0 AND taken > 0")
     )
-    traversals = materialize(traversals, "traversals")
+    traversals = shuffled(materialize(traversals, "traversals"))
     means = traversals.groupBy(*_SEGMENT).agg(
         F.count("*").alias("traversals"),
         F.avg("scheduled").alias("avg_scheduled_seconds"),
@@ -61,24 +63,19 @@ def running_times(
 def _passings(telemetry: DataFrame, timetable: DataFrame, stops: DataFrame, radius_m: float) -> DataFrame:
     """The second at which each run ``passed`` each call, which has its ``place`` among all calls of the trip."""
     place = F.row_number().over(Window.partitionBy(*DATED_TRIP).orderBy("stop_sequence"))
-    calls = timetable.withColumn("place", place).join(
-        stops.selectExpr(*STOP_KEY, "lat AS other_lat", "lon AS other_lon"), list(STOP_KEY)
-    )
     start, end = F.unix_seconds("start_time"), F.unix_seconds("end_time")
     expected = (
         match_runs(telemetry, timetable)
         .select(*_RUN, "end_time", *DATED_TRIP)
-        .join(calls, DATED_TRIP)
+        .join(shuffled(timetable.withColumn("place", place)), DATED_TRIP)
+        .join(shuffled(stops.selectExpr(*STOP_KEY, "lat AS other_lat", "lon AS other_lon")), list(STOP_KEY))
         .select(*_RUN, "end_time", *_CALL, "other_lat", "other_lon")
         .withColumn("hour", F.explode(F.sequence(period_number(start, HOUR), period_number(end, HOUR))))
     )
-    positions = (
-        located_observations(telemetry, "vehicle_id")
-        .select("vehicle_id", "timestamp", "lat", "lon")
-        .distinct()
-        .withColumn("hour", period_number(F.col("timestamp"), HOUR))
-    )
+    # Repeated reports stay in: they cannot change the earliest passing, and dropping them would take a shuffle.
+    positions = located_observations(telemetry, "vehicle_id").select("vehicle_id", "timestamp", "lat", "lon")
+    positions = side_by_side(positions, "vehicle_id").withColumn("hour", period_number(F.col("timestamp"), HOUR))
     # A vehicle has few calls per hour, so large cubes with few copies are the better bargain.
-    near = join_within(positions, expected, radius_m, ["vehicle_id", "hour"], cube_m=20 * radius_m)
+    near = join_within(positions, shuffled(expected), radius_m, ["vehicle_id", "hour"], cube_m=20 * radius_m)
     in_time = near.where(F.col("timestamp").between(start, end))
     return in_time.groupBy(*_RUN, *_CALL).agg(F.min("timestamp").alias("passed"))
