@@ -73,3 +73,7 @@ def test_matching_runs_broadcasts_neither_runs_nor_trips(spark, awkward_dir):
 def test_running_times_broadcast_neither_calls_nor_stops(spark, awkward_dir):
     keys = broadcast_keys(footprint(spark, "segment_running_times", awkward_dir))
     assert not [key for key in keys if re.search("trip_id|stop_id|vehicle_id|_date", key)]
+
+
+def test_the_journey_search_broadcasts_neither_calls_nor_reached_stops(spark, awkward_dir):
+    assert broadcast_keys(footprint(spark, "timetable_journey_times", awkward_dir)) == {"feed_id"}

@@ -7,11 +7,12 @@ earliest arrival comes with its fewest rides. Work is dealt by stop and by trip,
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.timekeys import HOUR
 from tramline.schedule.timetable import DATED_TRIP, FEED_DAY
+from tramline.session import cached, shuffled, spread
 from tramline.sources.scratch import materialize, materialize_counted
 
 _DATED_STOP = [*FEED_DAY, "stop_id"]
@@ -20,37 +21,46 @@ _DATED_STOP = [*FEED_DAY, "stop_id"]
 def journey_times(timetable: DataFrame, start_seconds: int = 7 * HOUR, change_seconds: int = 120) -> DataFrame:
     """Per feed, date and stop, the ``travel_seconds`` from the start and the ``rides``; null where unreachable.
 
-    The origin is the stop with the most calls. ``timetable`` is read once per ride, so it should be stored.
+    The origin is the stop with the most calls. ``timetable`` is read twice, so it should be stored.
     """
-    stops = materialize(timetable.groupBy(*_DATED_STOP).count(), "dated-stops")
-    origins = stops.groupBy(*FEED_DAY).agg(F.expr("min_by(stop_id, struct(-count, stop_id)) AS origin_stop_id"))
-    origins = materialize(origins, "origins")
+    calls = timetable.select(*DATED_TRIP, "stop_sequence", "stop_id", "departure_seconds")
+    # Kept in the order of both joins, the calls are shuffled twice in all, however many rides there are.
+    with cached(_arranged(calls, _DATED_STOP)) as by_stop, cached(_arranged(calls, DATED_TRIP)) as by_trip:
+        stops = materialize(by_stop.groupBy(*_DATED_STOP).count(), "dated-stops")
+        origins = stops.groupBy(*FEED_DAY).agg(F.expr("min_by(stop_id, struct(-count, stop_id)) AS origin_stop_id"))
+        origins = materialize(origins, "origins")
+        start = ("origin_stop_id AS stop_id", f"{start_seconds} AS arrival", "0 AS rides")
+        reached = _earliest_arrivals(origins.selectExpr(*FEED_DAY, *start), by_stop, by_trip, change_seconds)
 
-    reached = origins.selectExpr(*FEED_DAY, "origin_stop_id AS stop_id", f"{start_seconds} AS arrival", "0 AS rides")
+    travel = (F.col("arrival") - start_seconds).cast("bigint").alias("travel_seconds")
+    every_stop = stops.join(shuffled(origins), FEED_DAY).join(shuffled(reached), _DATED_STOP, "left")
+    return every_stop.select(*_DATED_STOP, "origin_stop_id", travel, "rides")
+
+
+def _arranged(calls: DataFrame, keys: list[str]) -> DataFrame:
+    return spread(calls, *keys).sortWithinPartitions(*keys)
+
+
+def _earliest_arrivals(reached: DataFrame, by_stop: DataFrame, by_trip: DataFrame, change_seconds: int) -> DataFrame:
     for rides in count(1):
         ready = F.col("arrival") + (change_seconds if rides > 1 else 0)
         frontier = reached.where(F.col("rides") == rides - 1).select(*_DATED_STOP, ready.alias("ready"))
-        offers = reached.union(_one_ride_from(frontier, timetable).withColumn("rides", F.lit(rides)))
+        offers = reached.union(_one_ride_from(frontier, by_stop, by_trip).withColumn("rides", F.lit(rides)))
         best = offers.groupBy(*_DATED_STOP).agg(F.min(F.struct("arrival", "rides")).alias("best"))
         reached, improved = materialize_counted(best.select(*_DATED_STOP, "best.*"), "reached", F.col("rides") == rides)
         if not improved:
-            break
-
-    travel = (F.col("arrival") - start_seconds).cast("bigint").alias("travel_seconds")
-    every_stop = stops.join(origins, FEED_DAY).join(reached, _DATED_STOP, "left")
-    return every_stop.select(*_DATED_STOP, "origin_stop_id", travel, "rides")
+            return reached
 
 
-def _one_ride_from(frontier: DataFrame, timetable: DataFrame) -> DataFrame:
-    """The calls that follow, in sequence and in time, a call of their trip at which a rider is ready."""
+def _one_ride_from(frontier: DataFrame, by_stop: DataFrame, by_trip: DataFrame) -> DataFrame:
+    """Each stop's earliest call that follows, in sequence and in time, one of its trip at which a rider is ready."""
     can_board = F.col("departure_seconds") >= F.col("ready")
-    boardings = timetable.join(frontier, _DATED_STOP).where(can_board)
-    boardings = boardings.selectExpr(*DATED_TRIP, "stop_sequence", "departure_seconds AS boarded")
-    earlier = Window.partitionBy(*DATED_TRIP).orderBy("stop_sequence").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        timetable.join(boardings, DATED_TRIP, "left_semi")
-        .join(boardings, [*DATED_TRIP, "stop_sequence"], "left")
-        .withColumn("boarded", F.min("boarded").over(earlier))
-        .where("boarded <= departure_seconds")
-        .selectExpr(*_DATED_STOP, "departure_seconds AS arrival")
-    )
+    boardings = by_stop.join(shuffled(frontier), _DATED_STOP).where(can_board)
+    call = [*DATED_TRIP, "stop_sequence", "departure_seconds"]
+    boardings = boardings.select(*(F.col(name).alias(f"boarded_{name}") for name in call))
+    follows = [
+        *(F.col(key) == F.col(f"boarded_{key}") for key in DATED_TRIP),
+        F.expr("stop_sequence > boarded_stop_sequence AND departure_seconds >= boarded_departure_seconds"),
+    ]
+    ridden = by_trip.join(shuffled(boardings), follows, "left_semi")
+    return ridden.groupBy(*_DATED_STOP).agg(F.min("departure_seconds").alias("arrival"))
