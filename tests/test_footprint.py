@@ -3,11 +3,17 @@
 import re
 import uuid
 from contextlib import contextmanager
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
+from tests.rows import at, envelopes, payload, report, second, write_data_folder
 from tramline.catalog import all_queries
+from tramline.operators.telemetry import to_delay_facts
+from tramline.plans.maintenance import repair_delay_facts
+from tramline.sources.dataset import load_telemetry
+from tramline.sources.parquet import append_table
 
 QUERIES = all_queries()
 
@@ -77,3 +83,28 @@ def test_running_times_broadcast_neither_calls_nor_stops(spark, awkward_dir):
 
 def test_the_journey_search_broadcasts_neither_calls_nor_reached_stops(spark, awkward_dir):
     assert broadcast_keys(footprint(spark, "timetable_journey_times", awkward_dir)) == {"feed_id"}
+
+
+@pytest.fixture(scope="module")
+def line(tmp_path_factory):
+    """A made-up line of 3 km with seven stops, which a hundred vehicles drive one after the other."""
+    start, ingested = second("2024-10-14 08:00"), date(2024, 10, 14)
+    reports = [
+        report(vehicle_id=f"bus {bus}", timestamp=start + 300 * bus + 10 * step, lat=49.25 + 0.0009 * step)
+        for bus in range(100)
+        for step in range(31)
+    ]
+    listed = {"feed_id": "metro", "ingestion_date": ingested, "stop_lon": "-123.1"}
+    stops = [{**listed, "line_no": n, "stop_id": str(n), "stop_lat": f"{49.25 + 0.0045 * n:.4f}"} for n in range(7)]
+    tables = {"raw_telemetry": reports, "feed_stops": stops, "telemetry_messages": envelopes(map(payload, reports[:9]))}
+    return SimpleNamespace(folder=write_data_folder(tmp_path_factory.mktemp("line"), **tables), reports=len(reports))
+
+
+def test_the_repair_shuffles_the_damaged_facts_once(spark, line, tmp_path):
+    damaged, repaired = str(tmp_path / "damaged"), str(tmp_path / "repaired")
+    for day in ("2024-10-21", "2024-10-28", "2024-11-04"):
+        append_table(to_delay_facts(load_telemetry(spark, line.folder), clock=at(day)), damaged, ["service_date"])
+    with watched(spark) as seen:
+        repair_delay_facts(spark, damaged, repaired)
+    assert sum(seen.stored) == line.reports
+    assert sum(rows > line.reports for rows in seen.shuffled) == 1

@@ -1,13 +1,15 @@
 """Upkeep of the telemetry tables: compaction, repair, restatement and reconciliation."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.delay import STANDARD_RULES, DelayRules
 from tramline.functions.measures import sums
 from tramline.functions.timekeys import DAY, UTC, epoch_second
+from tramline.operators.gathering import per_key
 from tramline.operators.telemetry import roll_up, with_labels, with_service_keys
 from tramline.schemas import DELAY_FACTS, MESSAGE, RAW_TELEMETRY, Schema, ddl
 from tramline.session import spread
@@ -63,7 +65,7 @@ def compact_raw_telemetry(
 def repair_delay_facts(spark: SparkSession, damaged_path: str, repaired_path: str) -> None:
     """Write to a new folder what :func:`without_reappended_facts` leaves of a fact table."""
     repaired = without_reappended_facts(read_delay_facts(spark, damaged_path))
-    parquet.create_table(repaired, repaired_path, BY_SERVICE_DATE)
+    parquet.create_table(repaired, repaired_path, BY_SERVICE_DATE, rebalance=False)
 
 
 def without_reappended_facts(facts: DataFrame) -> DataFrame:
@@ -72,21 +74,13 @@ def without_reappended_facts(facts: DataFrame) -> DataFrame:
     Dropping duplicates would also drop observations that truly occurred twice. The last run holds each
     fact as often as it should be there, and the k-th copy gets the stamp of the first run that held k.
     """
-    content = [column for column in DELAY_FACTS if column != "ingestion_ts"]
-    runs = Window.partitionBy(*content)
-    earlier_runs = runs.orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
-    in_last_run = F.col("ingestion_ts") == facts.agg(F.max("ingestion_ts")).scalar()
-    first_seen = (
-        facts.groupBy(*DELAY_FACTS)
-        .count()
-        .withColumn("in_last_run", F.when(in_last_run, F.col("count")).otherwise(0))
-        .withColumns({"due": F.max("in_last_run").over(runs), "seen": F.max("count").over(earlier_runs)})
-        .selectExpr(*DELAY_FACTS, "least(count, due) - coalesce(seen, 0) AS copies")
-        .where("copies > 0")
-    )
+    last_run = facts.agg(F.max("ingestion_ts")).scalar()
+    first_seen = per_key(facts, ["service_date", "vehicle_id"], partial(_new_copies, last_run=last_run))
     lots = first_seen.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_TASK))))
     return (
-        spread(lots, *content, "left")
+        # One shuffle gathers each date for writing and deals out the lots of a fact with very many copies.
+        lots.withColumn("lot", F.floor(F.col("left") / _COPIES_PER_TASK))
+        .hint("rebalance", *BY_SERVICE_DATE, "lot")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_PER_TASK)))))
         .select(*DELAY_FACTS)
     )
@@ -136,6 +130,21 @@ def reconcile(telemetry: DataFrame, facts: DataFrame, rollup: DataFrame, time_zo
     return counts.withColumn("status", status)
 
 
+def _new_copies(facts: DataFrame, last_run: Column) -> DataFrame:
+    """Per fact and run, how many of the ``copies`` in the last run it was the first to hold."""
+    content = [column for column in DELAY_FACTS if column != "ingestion_ts"]
+    runs = Window.partitionBy(*content).orderBy("ingestion_ts")
+    all_runs, earlier_runs = (runs.rowsBetween(Window.unboundedPreceding, to) for to in (Window.unboundedFollowing, -1))
+    return (
+        facts.groupBy(*DELAY_FACTS)
+        .count()
+        .withColumn("in_last_run", F.when(F.col("ingestion_ts") == last_run, F.col("count")).otherwise(0))
+        .withColumns({"due": F.max("in_last_run").over(all_runs), "seen": F.max("count").over(earlier_runs)})
+        .selectExpr(*DELAY_FACTS, "least(count, due) - coalesce(seen, 0) AS copies")
+        .where("copies > 0")
+    )
+
+
 def _stored_schema(spark: SparkSession, path: str, dates: list[str]) -> Schema:
     """Every column that a raw file of the dates has, so that compaction loses none that a later ingest added."""
     if not dates:

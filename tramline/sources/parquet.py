@@ -69,9 +69,10 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     _writer(rows, partition_by).mode("append").parquet(path)
 
 
-def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a new folder; fails if the path is taken."""
-    _writer(rows, partition_by).mode("errorifexists").parquet(path)
+def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+    """Write to a new folder; fails if the path is taken. ``rebalance`` is as in :func:`replace_table`."""
+    writer = _writer(rows, partition_by) if rebalance else rows.write.partitionBy(*partition_by)
+    writer.mode("errorifexists").parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
