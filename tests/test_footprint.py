@@ -108,3 +108,10 @@ def test_the_repair_shuffles_the_damaged_facts_once(spark, line, tmp_path):
         repair_delay_facts(spark, damaged, repaired)
     assert sum(seen.stored) == line.reports
     assert sum(rows > line.reports for rows in seen.shuffled) == 1
+
+
+def test_finding_paths_shuffles_the_reports_three_times_and_stores_them_once(spark, line):
+    seen = footprint(spark, "route_shape_inference", line.folder)
+    assert {row["stop_id"] for row in seen.rows} == {None, *"0123456"}
+    assert sum(rows > line.reports / 2 for rows in seen.shuffled) <= 3
+    assert sum(rows > line.reports / 2 for rows in seen.stored) == 1

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tramline.functions.geo import distance_m
 from tramline.functions.measures import sum_if
-from tramline.network.journeys import MOVE_M, VARIANT, journeys_by_variant, legs_of, route_legs
-from tramline.network.shapes import CORRIDOR_M, route_paths, stops_on_paths
+from tramline.network.journeys import MOVE_M, VARIANT
+from tramline.network.shapes import CORRIDOR_M, journeys_and_legs, route_paths, stops_on_paths
 from tramline.operators.ranking import keep_greatest
 from tramline.operators.sequences import MAX_DRIVING_SPEED_KMH, MAX_REPORT_GAP_SECONDS, over_time, vehicle_points
 from tramline.operators.snapshots import STOP_KEY
@@ -33,9 +33,7 @@ class ArrivalModel:
 
     @classmethod
     def fit(cls, history: DataFrame, stops: DataFrame) -> "ArrivalModel":
-        driven = materialize(route_legs(history), "legs")
-        journeys = journeys_by_variant(driven)
-        driven = materialize(legs_of(journeys, driven), "legs")
+        journeys, driven = journeys_and_legs(history)
         timed = materialize(_with_riding_times(route_paths(journeys, driven), driven), "riding-times")
         served = stops_on_paths(timed, stops).join(timed, [*VARIANT, "milestone"])
         calls = served.selectExpr(
@@ -142,7 +140,7 @@ def _with_riding_times(paths: DataFrame, legs: DataFrame) -> DataFrame:
     starts = nearest_within(legs, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT).selectExpr(
         *VARIANT,
         "gap_seconds",
-        "timestamp NOT IN (start_second, end_second) AS is_inner",
+        "NOT (is_first OR is_last) AS is_inner",
         "milestone AS far",
         "previous_lat AS lat",
         "previous_lon AS lon",

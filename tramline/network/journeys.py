@@ -4,11 +4,14 @@ A vehicle may report all day on one route, so neither a silence nor a change of
 journey. It also ends where the vehicle turns back or lays over.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import bearing, wrap_longitude
 from tramline.functions.timekeys import HOUR, period_number
+from tramline.operators.gathering import per_key
 from tramline.operators.sequences import (
     MAX_REPORT_GAP_SECONDS,
     driven_legs,
@@ -20,7 +23,8 @@ from tramline.operators.sequences import (
 )
 from tramline.operators.spatial import join_within
 from tramline.operators.telemetry import located_observations
-from tramline.sources.scratch import materialize
+from tramline.session import shuffled
+from tramline.sources.scratch import materialize, settle
 
 VARIANT = ["route_id", "variant"]
 
@@ -38,15 +42,21 @@ _ANCHORS = ("first", "last", "centre")
 _MAJOR_SHARE = 0.2
 
 
-def route_legs(telemetry: DataFrame) -> DataFrame:
-    """The legs that vehicles drove without changing route, with their ``bearing``, jumps of position left out."""
+def route_legs(telemetry: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda legs: legs) -> DataFrame:
+    """The legs that vehicles drove without changing route, jumps of position left out.
+
+    ``then`` is further work on each vehicle's legs, which shares their shuffle.
+    """
+
+    def drive(reports: DataFrame) -> DataFrame:
+        driven = driven_legs(vehicle_points(reports, "route_id", "lat", "lon"), ["route_id"])
+        return then(driven.where("route_id = previous_route_id AND NOT is_jump").drop("previous_route_id", "is_jump"))
+
     observations = located_observations(telemetry, "vehicle_id", "route_id")
-    driven = driven_legs(vehicle_points(observations, "route_id", "lat", "lon"), ["route_id"])
-    kept = driven.where("route_id = previous_route_id AND NOT is_jump").drop("previous_route_id", "is_jump")
-    return kept.withColumn("bearing", bearing("previous_lat", "previous_lon", "lat", "lon"))
+    return per_key(observations.select("vehicle_id", "timestamp", "route_id", "lat", "lon"), ["vehicle_id"], drive)
 
 
-def journeys_by_variant(legs: DataFrame, min_journeys: int = 2) -> DataFrame:
+def journeys_by_variant(telemetry: DataFrame, min_journeys: int = 2) -> DataFrame:
     """The journeys that recur, each with its ``variant`` and that variant's number of ``journeys``.
 
     A course must be driven ``min_journeys`` times to be told from a faulty position or a journey cut short, unless
@@ -55,11 +65,12 @@ def journeys_by_variant(legs: DataFrame, min_journeys: int = 2) -> DataFrame:
     Where most journeys of a route do not recur, as on a circle without a terminal, they are kept as evidence for
     its first variant, with null ``journeys``.
     """
-    journeys = materialize(_journeys(legs), "journeys")
+    journeys = settle(route_legs(telemetry, then=_journeys), "journeys")
     places = materialize(_places(journeys), "places")
     for anchor in _ANCHORS:
         of_anchor = places.where(F.col("anchor") == anchor).selectExpr("route_id", f"cell AS {anchor}", "place")
-        journeys = journeys.join(of_anchor, ["route_id", anchor]).drop(anchor).withColumnRenamed("place", anchor)
+        journeys = journeys.join(shuffled(of_anchor), ["route_id", anchor])
+        journeys = journeys.drop(anchor).withColumnRenamed("place", anchor)
 
     course = ["route_id", *_ANCHORS]
     route = Window.partitionBy("route_id")
@@ -75,13 +86,14 @@ def journeys_by_variant(legs: DataFrame, min_journeys: int = 2) -> DataFrame:
         .where("recurs OR is_irregular")
         .selectExpr(*course, "if(recurs, journeys, NULL) AS journeys", "if(recurs, rank, 1) AS variant")
     )
-    return materialize(journeys.join(variants, course).drop(*_ANCHORS), "journeys")
+    return settle(journeys.join(shuffled(variants), course).drop(*_ANCHORS), "journeys")
 
 
-def legs_of(journeys: DataFrame, legs: DataFrame) -> DataFrame:
-    """The legs of some journeys, waits included, with their journey's ``variant`` and bounds."""
-    hours = F.sequence(*(period_number(F.col(bound), HOUR) for bound in ("start_second", "end_second")))
-    spans = journeys.select("vehicle_id", "variant", "start_second", "end_second", F.explode(hours).alias("hour"))
+def legs_of(journeys: DataFrame, legs: DataFrame, *carried: str) -> DataFrame:
+    """The legs of some journeys, waits included, with their journey's ``variant``, bounds and ``carried`` columns."""
+    bounds = ("start_second", "end_second")
+    hours = F.sequence(*(period_number(F.col(bound), HOUR) for bound in bounds))
+    spans = shuffled(journeys.select("vehicle_id", "variant", *bounds, *carried, F.explode(hours).alias("hour")))
     by_hour = legs.withColumn("hour", period_number(F.col("timestamp"), HOUR)).join(spans, ["vehicle_id", "hour"])
     return by_hour.where("timestamp BETWEEN start_second AND end_second").drop("hour")
 
@@ -95,6 +107,7 @@ def _journeys(legs: DataFrame) -> DataFrame:
         turned = F.cos(F.col("bearing") - F.lag("bearing").over(window)) < _REVERSAL
         return {"sets_out": (stood > LAYOVER_SECONDS) | turned}
 
+    legs = legs.withColumn("bearing", bearing("previous_lat", "previous_lon", "lat", "lon"))
     moves = over_time(legs.where(F.col("length_m") >= MOVE_M), ["vehicle_id"], sets_out, before=reach)
     lon = F.radians(F.col("lon") + wrap_longitude(F.col("previous_lon") - F.col("lon")) / 2)
     moments = {"north": (F.col("lat") + F.col("previous_lat")) / 2, "sine": F.sin(lon), "cosine": F.cos(lon)}

@@ -15,7 +15,8 @@ from tramline.network.journeys import VARIANT, journeys_by_variant, legs_of, rou
 from tramline.operators.ranking import keep_greatest
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import join_within, nearest_within
-from tramline.sources.scratch import materialize
+from tramline.session import shuffled, spread
+from tramline.sources.scratch import settle
 
 # A path is a row of numbered milestones this far apart.
 MILESTONE_M = 30.0
@@ -32,25 +33,44 @@ _PULL_REACHES_M = (3 * CORRIDOR_M, CORRIDOR_M)
 _MIN_NEW_POINTS = 3
 
 
+def journeys_and_legs(telemetry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The journeys of each variant and their legs, both stored.
+
+    A leg says whether it ``is_first`` or ``is_last`` in its journey. Only those of the journey that serves as the
+    variant's draft keep their time, as ``draft_second``.
+    """
+    journeys = journeys_by_variant(telemetry)
+    # Finding the legs a second time takes less disk than storing them.
+    legs = legs_of(_with_drafts(journeys), route_legs(telemetry), "is_draft").selectExpr(
+        *VARIANT,
+        *(f"{end}{axis}" for end in ("previous_", "") for axis in ("lat", "lon")),
+        "gap_seconds",
+        "timestamp = start_second AS is_first",
+        "timestamp = end_second AS is_last",
+        "if(is_draft, timestamp, NULL) AS draft_second",
+    )
+    return journeys, settle(legs, "legs")
+
+
 def route_paths(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     """The ``milestone`` numbers and positions of each variant that adds a path, with its number of ``journeys``.
 
-    ``legs`` are those of the journeys, and are read twice.
+    The arguments are the two tables of :func:`journeys_and_legs`.
     """
     journeys = journeys.where("journeys IS NOT NULL")
-    paths = materialize(_milestones(_draft_legs(journeys, legs), "timestamp"), "drafts")
-    spots = materialize(_pooled_positions(legs), "spots")
+    paths = _milestones(_draft_legs(legs), "draft_second")
+    spots = settle(_pooled_positions(legs), "spots")
     for reach_m in _PULL_REACHES_M:
-        points = materialize(_pulled_points(paths, spots, reach_m), "path-points")
-        paths = materialize(_milestones(points, "milestone"), "paths")
-    usage = journeys.select(*VARIANT, "journeys").distinct().join(_adding_streets(points, paths), VARIANT)
-    return materialize(paths.drop("bearing").join(usage, VARIANT), "paths")
+        points = settle(_pulled_points(paths, spots, reach_m), "path-points")
+        paths = _milestones(_chained(points), "milestone")
+    usage = journeys.select(*VARIANT, "journeys").distinct().join(_adding_streets(_chained(points), paths), VARIANT)
+    return settle(paths.drop("bearing").join(shuffled(usage), VARIANT), "paths")
 
 
 def stops_on_paths(paths: DataFrame, stops: DataFrame) -> DataFrame:
     """All stops beside each path, each with its nearest ``milestone`` and its ``stop_sequence``."""
     labels = [*STOP_KEY, "stop_name"]
-    beside = join_within(paths, stops.selectExpr(*labels, "lat AS other_lat", "lon AS other_lon"), KERB_M)
+    beside = join_within(paths, shuffled(stops).selectExpr(*labels, "lat AS other_lat", "lon AS other_lon"), KERB_M)
     in_order = Window.partitionBy(*VARIANT).orderBy("milestone", *STOP_KEY)
     return (
         beside.groupBy(*VARIANT, *labels)
@@ -64,10 +84,8 @@ def route_shapes(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
 
     ``variant`` numbers the paths of a route from 1. A route on which no vehicle was seen to move has none.
     """
-    legs = materialize(route_legs(telemetry), "legs")
-    journeys = journeys_by_variant(legs)
-    paths = route_paths(journeys, materialize(legs_of(journeys, legs), "legs"))
-    return paths.join(stops_on_paths(paths, stops), [*VARIANT, "milestone"], "left").select(
+    paths = route_paths(*journeys_and_legs(telemetry))
+    return paths.join(shuffled(stops_on_paths(paths, stops)), [*VARIANT, "milestone"], "left").select(
         "route_id",
         F.dense_rank().over(Window.partitionBy("route_id").orderBy("variant")).alias("variant"),
         "journeys",
@@ -81,15 +99,23 @@ def route_shapes(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def _draft_legs(journeys: DataFrame, legs: DataFrame) -> DataFrame:
-    """Per variant, the legs of the most finely sampled journey among those of ordinary length, for one lap."""
+def _with_drafts(journeys: DataFrame) -> DataFrame:
+    """Mark with ``is_draft``, per variant, the most finely sampled journey among those of ordinary length."""
+    own = journeys.where("journeys IS NOT NULL")
     # Journeys cut corners far more often than they stray, so the ordinary length lies well above the median.
-    ordinary = journeys.groupBy(*VARIANT).agg(F.percentile_approx("length_m", 0.9).alias("ordinary_m"))
-    candidates = journeys.join(ordinary, VARIANT).where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")
+    ordinary = own.groupBy(*VARIANT).agg(F.percentile_approx("length_m", 0.9).alias("ordinary_m"))
+    candidates = own.join(ordinary, VARIANT).where("length_m / ordinary_m BETWEEN 0.98 AND 1.05")
     order = ["fineness", "start_second", "vehicle_id"]
     drafts = keep_greatest(candidates.withColumn("fineness", -F.col("longest_leg_m")), VARIANT, order)
-    driven = legs.join(drafts, [*VARIANT, "vehicle_id", "start_second"], "left_semi")
-    in_order = Window.partitionBy(*VARIANT).orderBy("timestamp")
+    journey = [*VARIANT, "vehicle_id", "start_second"]
+    return journeys.join(shuffled(drafts.selectExpr(*journey, "true AS is_draft")), journey, "left")
+
+
+def _draft_legs(legs: DataFrame) -> DataFrame:
+    """Per variant, the legs of its draft, for one lap."""
+    driven = legs.where("draft_second IS NOT NULL")
+    driven = driven.withColumn("length_m", distance_m("previous_lat", "previous_lon", "lat", "lon"))
+    in_order = Window.partitionBy(*VARIANT).orderBy("draft_second")
     # This closes the holes that jumps of position have left.
     driven = driven.withColumns(
         {f"previous_{axis}": F.coalesce(F.lag(axis).over(in_order), f"previous_{axis}") for axis in ("lat", "lon")}
@@ -112,13 +138,14 @@ def _pooled_positions(legs: DataFrame) -> DataFrame:
     def spot(end: str) -> Column:
         return F.struct(*(F.round(f"{end}{axis}", _POOLING_DECIMALS).alias(axis) for axis in ("lat", "lon")))
 
-    ends = F.array(spot(""), F.when(F.col("timestamp") == F.col("start_second"), spot("previous_")))
+    ends = F.array(spot(""), F.when(F.col("is_first"), spot("previous_")))
     return legs.select(*VARIANT, F.inline(ends)).where("lat IS NOT NULL").groupBy(*VARIANT, "lat", "lon").count()
 
 
 def _pulled_points(drafts: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
-    """The mean of the positions around each milestone of a draft, chained to the one before as a segment."""
-    pulls = nearest_within(spots, drafts, reach_m, labels=["milestone"], keys=VARIANT, shortlist=256)
+    """The mean of the positions around each milestone of a draft."""
+    # The grid and the reach bound a variant's spots, so one shuffle serves both the sums and the smoothing.
+    pulls = spread(nearest_within(spots, drafts, reach_m, labels=["milestone"], keys=VARIANT), *VARIANT)
     moments = {"north": F.col("lat"), "sine": F.sin(F.radians("lon")), "cosine": F.cos(F.radians("lon")), "n": F.lit(1)}
     summed = pulls.groupBy(*VARIANT, "milestone").agg(
         *(F.sum(value * F.col("count")).alias(name) for name, value in moments.items())
@@ -127,7 +154,12 @@ def _pulled_points(drafts: DataFrame, spots: DataFrame, reach_m: float) -> DataF
     in_order = Window.partitionBy(*VARIANT).orderBy("milestone")
     # The adjoining milestones count half, which keeps the receivers' noise from lengthening the path.
     north, sine, cosine, n = (F.col(name) + F.sum(name).over(in_order.rangeBetween(-1, 1)) for name in moments)
-    points = summed.withColumns({"lat": north / n, "lon": F.degrees(F.atan2(sine, cosine))}).drop(*moments)
+    return summed.withColumns({"lat": north / n, "lon": F.degrees(F.atan2(sine, cosine))}).drop(*moments)
+
+
+def _chained(points: DataFrame) -> DataFrame:
+    """The segments from each point of a variant to the next."""
+    in_order = Window.partitionBy(*VARIANT).orderBy("milestone")
     chained = points.withColumns({f"previous_{axis}": F.lag(axis).over(in_order) for axis in ("lat", "lon")})
     return chained.where("previous_lat IS NOT NULL")
 
@@ -139,8 +171,9 @@ def _adding_streets(points: DataFrame, paths: DataFrame) -> DataFrame:
     course = (F.round(F.col("bearing") * 4 / math.pi) * math.pi / 4).alias("course")
     streets = paths.groupBy("route_id", *spot, course).agg(F.min("variant").alias("first_variant"))
     same_way = F.cos(bearing("previous_lat", "previous_lon", "lat", "lon") - F.col("course")) > 0.3
-    known = join_within(points, streets, CORRIDOR_M, ["route_id"]).where(same_way & F.expr("first_variant < variant"))
-    new = points.join(known.select(*VARIANT, "milestone"), [*VARIANT, "milestone"], "left_anti")
+    nearby = join_within(points.where("variant > 1"), shuffled(streets), CORRIDOR_M, ["route_id"], 6 * CORRIDOR_M)
+    known = nearby.where(same_way & F.expr("first_variant < variant")).select(*VARIANT, "milestone").distinct()
+    new = points.join(shuffled(known), [*VARIANT, "milestone"], "left_anti")
     return new.groupBy(*VARIANT).count().where(f"variant = 1 OR count >= {_MIN_NEW_POINTS}").drop("count")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.geo import cartesian_m, distance_m
+from tramline.operators.nearest import nearest_of_key
 from tramline.session import spread
 from tramline.sources.scratch import materialize, materialize_counted
 
@@ -52,17 +53,20 @@ def nearest_within(
 
     Both sides have ``lat`` and ``lon``. Every cube gets a list of its candidates, so a point takes one
     lookup and no regrouping. Only where a list would be longer than ``shortlist`` does it take a search.
+    With ``keys``, a point looks only among the targets of its key, as in :func:`nearest_of_key`.
     """
-    spots = targets.groupBy(*keys, F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"))
+    if keys:
+        return nearest_of_key(points, targets, radius_m, labels, keys)
+    spots = targets.groupBy(F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"))
     side = 2 * radius_m
     candidates = _in_cubes_within_reach(spots.agg(F.min(F.struct(*labels)).alias("_target")), radius_m, side)
-    listed, crowded = _look_up(points, candidates, keys, side, shortlist)
+    listed, crowded = _look_up(points, candidates, side, shortlist)
     matched = _with_nearest(listed, radius_m)
     if crowded is None:
         return matched
 
-    position = [*keys, "lat", "lon"]
-    searched = _search(crowded.select(*position, *CUBE).distinct(), candidates, keys, side, shortlist)
+    position = ["lat", "lon"]
+    searched = _search(crowded.select(*position, *CUBE).distinct(), candidates, side, shortlist)
     answers = materialize(_with_nearest(searched, radius_m).drop(*CUBE), "nearest")
     return matched.unionByName(points.join(answers, position))
 
@@ -94,10 +98,10 @@ def _in_cubes_within_reach(others: DataFrame, radius_m: float, side: float) -> D
 
 
 def _look_up(
-    points: DataFrame, candidates: DataFrame, keys: Sequence[str], side: float, shortlist: int
+    points: DataFrame, candidates: DataFrame, side: float, shortlist: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The points with their cube's short list of ``_candidates``, and those in crowded cubes, if any are."""
-    cube = [*keys, *CUBE]
+    cube = list(CUBE)
     sizes = candidates.groupBy(*cube).agg((F.count("*") > shortlist).alias("_crowded"))
     entry = F.when(~F.col("_crowded"), F.struct("other_lat", "other_lon", "_target"))
     lists, crowded_cubes = materialize_counted(
@@ -111,14 +115,14 @@ def _look_up(
     return listed, crowded
 
 
-def _search(positions: DataFrame, candidates: DataFrame, keys: Sequence[str], side: float, shortlist: int) -> DataFrame:
+def _search(positions: DataFrame, candidates: DataFrame, side: float, shortlist: int) -> DataFrame:
     """Cut crowded cubes into ever smaller ones until each position has a short list of ``_candidates``."""
     found = []
     while positions is not None:
         side /= 4
         positions = materialize(positions, "crowded")
-        candidates = materialize(_narrowed(candidates, positions, keys, side), "candidates")
-        listed, positions = _look_up(positions, candidates, keys, side, shortlist)
+        candidates = materialize(_narrowed(candidates, positions, side), "candidates")
+        listed, positions = _look_up(positions, candidates, side, shortlist)
         found.append(listed)
     return reduce(DataFrame.unionByName, found)
 
@@ -134,7 +138,7 @@ def _with_nearest(points: DataFrame, radius_m: float) -> DataFrame:
     return matched.select("*", "_target.*").drop("_candidates", "_metres", "_target")
 
 
-def _narrowed(candidates: DataFrame, points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
+def _narrowed(candidates: DataFrame, points: DataFrame, side: float) -> DataFrame:
     """The candidates of the smaller cubes, of the given side, that hold any of the points.
 
     One point of such a cube picks its nearest candidate as the favourite. A rival can win elsewhere in the
@@ -143,21 +147,21 @@ def _narrowed(candidates: DataFrame, points: DataFrame, keys: Sequence[str], sid
     position = F.struct("lat", "lon")
     diagonal = math.sqrt(3) * side + _SLACK_M if side > _SLACK_M else 0.0
     smaller = F.struct(*(index.alias(axis) for axis, index in _cube_indexes(side).items())).alias("_smaller")
-    anchors = points.groupBy(*keys, *CUBE, smaller).agg(
+    anchors = points.groupBy(*CUBE, smaller).agg(
         F.min(position).alias("_anchor"),
         F.when(F.min(position) == F.max(position), 0.0).otherwise(diagonal).alias("_diagonal"),
     )
     contests = (
-        spread(anchors, *keys, "_smaller")
-        .join(candidates, [*keys, *CUBE])
+        spread(anchors, "_smaller")
+        .join(candidates, list(CUBE))
         .withColumn("_metres", distance_m("_anchor.lat", "_anchor.lon", "other_lat", "other_lon"))
     )
     entry = F.struct("_metres", "_target", "other_lat", "other_lon")
-    favourites = contests.groupBy(*keys, "_smaller").agg(F.min(entry).alias("_favourite"))
+    favourites = contests.groupBy("_smaller").agg(F.min(entry).alias("_favourite"))
     apart = distance_m("other_lat", "other_lon", "_favourite.other_lat", "_favourite.other_lon")
     can_win = F.pow("_metres", 2) - F.pow("_favourite._metres", 2) < 2 * F.col("_diagonal") * apart
     return (
-        contests.join(favourites, [*keys, "_smaller"])
+        contests.join(favourites, "_smaller")
         .where(can_win | (entry == F.col("_favourite")))
-        .select(*keys, "_smaller.*", "other_lat", "other_lon", "_target")
+        .select("_smaller.*", "other_lat", "other_lon", "_target")
     )
