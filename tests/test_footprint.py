@@ -115,3 +115,10 @@ def test_finding_paths_shuffles_the_reports_three_times_and_stores_them_once(spa
     assert {row["stop_id"] for row in seen.rows} == {None, *"0123456"}
     assert sum(rows > line.reports / 2 for rows in seen.shuffled) <= 3
     assert sum(rows > line.reports / 2 for rows in seen.stored) == 1
+
+
+def test_riding_times_take_one_more_shuffle_of_the_legs_and_no_lists_of_milestones(spark, line):
+    seen = footprint(spark, "stop_arrival_prediction", line.folder)
+    assert {row["status"] for row in seen.rows} == {"PREDICTED"}
+    assert sum(rows > line.reports / 2 for rows in seen.shuffled) <= 4
+    assert "_candidates" not in seen.plans

@@ -14,12 +14,14 @@ from tramline.functions.geo import distance_m
 from tramline.functions.measures import sum_if
 from tramline.network.journeys import MOVE_M, VARIANT
 from tramline.network.shapes import CORRIDOR_M, journeys_and_legs, route_paths, stops_on_paths
+from tramline.operators.nearest import nearest_of_key
 from tramline.operators.ranking import keep_greatest
 from tramline.operators.sequences import MAX_DRIVING_SPEED_KMH, MAX_REPORT_GAP_SECONDS, over_time, vehicle_points
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import nearest_within
 from tramline.operators.telemetry import located_observations, timed_observations
-from tramline.sources.scratch import materialize
+from tramline.session import shuffled, spread
+from tramline.sources.scratch import materialize, settle
 
 _BOARDING = ["vehicle_id", "refresh"]
 
@@ -34,12 +36,12 @@ class ArrivalModel:
     @classmethod
     def fit(cls, history: DataFrame, stops: DataFrame) -> "ArrivalModel":
         journeys, driven = journeys_and_legs(history)
-        timed = materialize(_with_riding_times(route_paths(journeys, driven), driven), "riding-times")
-        served = stops_on_paths(timed, stops).join(timed, [*VARIANT, "milestone"])
+        timed = settle(_with_riding_times(route_paths(journeys, driven), driven), "riding-times")
+        served = stops_on_paths(timed, stops).join(shuffled(timed), [*VARIANT, "milestone"])
         calls = served.selectExpr(
             *VARIANT, *STOP_KEY, "stop_name", "milestone AS stop_milestone", "ride_seconds AS stop_seconds"
         )
-        return cls(timed, materialize(calls, "route-stops"))
+        return cls(timed, settle(calls, "route-stops"))
 
     def predict(self, live: DataFrame, refresh_seconds: int = MAX_REPORT_GAP_SECONDS) -> DataFrame:
         """The arrival board as of each refresh: every vehicle heard since the last one, at each stop ahead.
@@ -55,8 +57,8 @@ class ArrivalModel:
         points = vehicle_points(located_observations(live, "vehicle_id", "route_id"), "route_id", "lat", "lon")
         tracked = over_time(points, ["vehicle_id", "route_id"], _came_from, before=MAX_REPORT_GAP_SECONDS)
         order = ["timestamp", "route_id", "lat", "lon", "came_from"]
-        latest = materialize(keep_greatest(tracked.withColumn("refresh", refresh), _BOARDING, order), "positions")
-        placed = materialize(self._placed(latest), "placed")
+        latest = settle(keep_greatest(tracked.withColumn("refresh", refresh), _BOARDING, order), "positions")
+        placed = settle(self._placed(latest), "placed")
 
         status = (
             F.when(F.isnotnull("wait"), "PREDICTED")
@@ -66,11 +68,12 @@ class ArrivalModel:
             .otherwise("OFF_PATH")
         )
         return (
-            heard.join(latest, _BOARDING, "left")
+            heard.join(shuffled(latest), _BOARDING, "left")
             .withColumns({name: F.coalesce(name, f"heard.{name}") for name in ("timestamp", "route_id")})
-            .join(placed.selectExpr(*_BOARDING, "true AS is_placed").distinct(), _BOARDING, "left")
-            .join(self._waits(placed), _BOARDING, "left")
+            .join(shuffled(placed.selectExpr(*_BOARDING, "true AS is_placed").distinct()), _BOARDING, "left")
             .join(self.paths.selectExpr("route_id", "true AS has_path").distinct(), "route_id", "left")
+            # The stops multiply the rows, so they come last.
+            .join(shuffled(self._waits(placed)), _BOARDING, "left")
             .select(
                 F.timestamp_seconds("refresh").alias("as_of"),
                 "vehicle_id",
@@ -93,7 +96,7 @@ class ArrivalModel:
             "stack(2, true, lat, lon, false, came_from.lat, came_from.lon) AS (is_now, lat, lon)",
         )
         variants = self.paths.where("milestone = 0").select(*VARIANT, "journeys")
-        tried = ends.where("lat IS NOT NULL").join(variants, "route_id")
+        tried = ends.where("lat IS NOT NULL").join(shuffled(variants), "route_id")
         return (
             nearest_within(tried, self.paths, CORRIDOR_M, labels=["milestone", "ride_seconds"], keys=VARIANT)
             .groupBy(*_BOARDING, *VARIANT, "journeys")
@@ -110,14 +113,15 @@ class ArrivalModel:
 
     def _waits(self, placed: DataFrame) -> DataFrame:
         # A vehicle within a milestone of a stop is at it.
-        ahead = placed.join(self.stops, VARIANT).where("stop_milestone > milestone + 1")
+        ahead = placed.join(shuffled(self.stops), VARIANT).where("stop_milestone > milestone + 1")
         open_ways = ahead.select(*_BOARDING, "variant", "journeys").distinct()
         totals = open_ways.groupBy(*_BOARDING).agg(F.sum("journeys").alias("all_journeys"))
-        waits = ahead.groupBy(*_BOARDING, *STOP_KEY, "stop_name").agg(
+        by_stop = spread(ahead, *_BOARDING).groupBy(*_BOARDING, *STOP_KEY, "stop_name")
+        waits = by_stop.agg(
             F.expr("ceil(sum((stop_seconds - ride_seconds) * journeys) / sum(journeys)) AS wait"),
             F.sum("journeys").alias("journeys"),
         )
-        return waits.join(totals, _BOARDING).withColumn("likelihood", F.col("journeys") / F.col("all_journeys"))
+        return waits.join(shuffled(totals), _BOARDING).withColumn("likelihood", F.expr("journeys / all_journeys"))
 
 
 def _came_from(window: WindowSpec) -> dict[str, Column]:
@@ -137,16 +141,11 @@ def _with_riding_times(paths: DataFrame, legs: DataFrame) -> DataFrame:
     The first and last leg of a journey may hold part of a layover. They count only on stretches that no inner
     leg covers, and there as no slower than the nearest stretch that one does.
     """
-    starts = nearest_within(legs, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT).selectExpr(
-        *VARIANT,
-        "gap_seconds",
-        "NOT (is_first OR is_last) AS is_inner",
-        "milestone AS far",
-        "previous_lat AS lat",
-        "previous_lon AS lon",
-    )
+    positions = ("previous_lat", "previous_lon", "lat", "lon")
+    legs = legs.selectExpr(*VARIANT, *positions, "gap_seconds", "NOT (is_first OR is_last) AS is_inner")
     moves = (
-        nearest_within(starts, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT)
+        nearest_of_key(legs, paths, CORRIDOR_M, labels=["milestone"], keys=VARIANT, ends=["", "previous_"])
+        .withColumnsRenamed({"milestone": "far", "previous_milestone": "milestone"})
         # Noise can take a waiting vehicle one milestone back.
         .where("far >= milestone - 1")
         .groupBy(*VARIANT, "is_inner", "far", F.expr("far - milestone AS stretches"))
@@ -159,7 +158,9 @@ def _with_riding_times(paths: DataFrame, legs: DataFrame) -> DataFrame:
         return F.try_divide(seconds, sum_if(counts & (F.col("stretches") > 0), "legs"))
 
     stretches = (
-        moves.selectExpr("*", "explode(sequence(far - greatest(stretches, 1) + 1, far)) AS milestone")
+        # A variant's moves are bounded by its milestones, and far fewer than the stretches that they cover.
+        spread(moves, *VARIANT)
+        .selectExpr("*", "explode(sequence(far - greatest(stretches, 1) + 1, far)) AS milestone")
         .groupBy(*VARIANT, "milestone")
         .agg(pace(F.col("is_inner")).alias("inner_pace"), pace(~F.col("is_inner")).alias("outer_pace"))
     )
@@ -167,7 +168,7 @@ def _with_riding_times(paths: DataFrame, legs: DataFrame) -> DataFrame:
     nearest = F.coalesce(*(F.last("inner_pace", ignorenulls=True).over(way) for way in (onward, back)))
     usual = F.coalesce("inner_pace", F.least("outer_pace", nearest), F.lit(0.0))
     return (
-        paths.join(stretches, [*VARIANT, "milestone"], "left")
+        paths.join(shuffled(stretches), [*VARIANT, "milestone"], "left")
         .withColumn("pace", F.when(F.col("milestone") > 0, usual).otherwise(0.0))
         .select(*paths.columns, F.sum("pace").over(onward).alias("ride_seconds"))
     )
