@@ -7,6 +7,7 @@ from tramline.operators.telemetry import encode_messages, with_message_fields
 from tramline.plans.schedules import land_archives
 from tramline.plans.telemetry import build_delay_facts, build_route_performance, refresh_lake
 from tramline.schemas import GTFS_FILES
+from tramline.session import shuffled
 from tramline.sources.archives import list_members
 from tramline.sources.dataset import load, load_telemetry, message_source, table_path
 from tramline.sources.feed_files import FILE_KEY, FeedFiles
@@ -56,4 +57,4 @@ def land_gtfs_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*FILE_KEY, F.array_join(F.sort_array("header"), ",").alias("column_names"))
         .agg(F.sum("record_count").alias("record_count"))
     )
-    return origins.select(*FILE_KEY, "archive_id").join(landed, list(FILE_KEY))
+    return origins.select(*FILE_KEY, "archive_id").join(shuffled(landed), list(FILE_KEY))

@@ -14,6 +14,7 @@ from tramline.session import run_together
 from tramline.sources import parquet, versions
 from tramline.sources.archives import PART_BYTES, archive_identity, csv_parts, read_archives
 from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
+from tramline.sources.landing import write_feed_files
 from tramline.sources.scratch import materialize
 
 BY_SNAPSHOT_DATE = ("ingestion_date",)
@@ -41,17 +42,9 @@ def land_archives(archives: DataFrame, raw_root: str, part_bytes: int = PART_BYT
 
     unreadable = members.where("NOT readable").select(*identity).distinct()
     report = partial(store_findings, unreadable, f"{raw_root}/{UNREADABLE_ARCHIVES}", "unreadable archives")
-    writer = (
-        # Copies that do not land are few, so Spark can broadcast them and leave the parts where they are.
-        parts.where("file_name IS NOT NULL")
-        .join(members.where("NOT landed"), [*identity, "file_name"], "left_anti")
-        .select(*FILE_KEY, F.col("content").cast("string"))
-        .write.partitionBy(*FILE_KEY)
-        # Each row is a complete CSV file.
-        .options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic")
-        .mode("overwrite")
-    )
-    unreadable, _ = run_together(archives.sparkSession, report, partial(writer.text, raw_root))
+    # Copies that do not land are few, so Spark can broadcast them and leave the parts where they are.
+    kept = parts.where("file_name IS NOT NULL").join(members.where("NOT landed"), [*identity, "file_name"], "left_anti")
+    unreadable, _ = run_together(archives.sparkSession, report, partial(write_feed_files, kept, raw_root))
     return members.where("readable").union(unreadable.selectExpr("*", "false", "NULL", "false"))
 
 

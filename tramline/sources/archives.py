@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ PART_BYTES = 32 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MEMBER = {"readable": "boolean", "member": "string", "size_bytes": "bigint", "sha256": "string"}
-_PART = {"readable": "boolean", "file_name": "string", "content": "binary"}
+_PART = {"readable": "boolean", "file_name": "string", "is_whole": "boolean", "content": "binary"}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # What ``zipfile`` raises for cut-off, corrupt and encrypted archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -117,8 +118,8 @@ def _part_batches(
     rows, held_bytes = [], 0
     for batch in batches:
         for *key, content in batch.itertuples(index=False):
-            for readable, name, part in _cut_archive(content, names, part_bytes):
-                rows.append((*key, readable, name, part))
+            for *details, part in _cut_archive(content, names, part_bytes):
+                rows.append((*key, *details, part))
                 held_bytes += len(part)
                 if held_bytes >= part_bytes:
                     yield pd.DataFrame(rows, columns=columns)
@@ -127,23 +128,25 @@ def _part_batches(
         yield pd.DataFrame(rows, columns=columns)
 
 
-def _cut_archive(content: bytes, names: frozenset[str], part_bytes: int) -> Iterator[tuple[bool, str | None, bytes]]:
+def _cut_archive(content: bytes, names: frozenset[str], part_bytes: int) -> Iterator[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for name in sorted(names.intersection(archive.namelist())):
                 with archive.open(name) as member:
-                    yield from ((True, name, part) for part in _cut_member(member, part_bytes))
+                    yield from ((True, name, *part) for part in _cut_member(member, part_bytes))
     except _DAMAGE:
-        yield False, None, b""
+        yield False, None, False, b""
     else:
-        yield True, None, b""
+        yield True, None, False, b""
 
 
-def _cut_member(member: zipfile.ZipExtFile, part_bytes: int) -> Iterator[bytes]:
-    """At least one part, so that an empty member lands too. The writer adds the last line end."""
+def _cut_member(member: zipfile.ZipExtFile, part_bytes: int) -> Iterator[tuple[bool, bytes]]:
+    """Whether each part is the only one, and the part. An empty member has one. The writer adds the last line end."""
     lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in member)
     header = next((line for line in lines if line.strip()), b"")
-    while True:
-        yield (header + member.read(part_bytes) + member.readline()).removesuffix(b"\n")
-        if not member.peek(1):
+    for number in count():
+        part = (header + member.read(part_bytes) + member.readline()).removesuffix(b"\n")
+        is_last = not member.peek(1)
+        yield is_last and number == 0, part
+        if is_last:
             return

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import field_value, header_names, split_record
 from tramline.schemas import GTFS_FILES, SNAPSHOT
+from tramline.session import shuffled
 from tramline.sources.headers import NOT_BLANK, first_lines
 from tramline.sources.parquet import distinct_partitions, in_partitions
 from tramline.sources.scratch import materialize
@@ -52,7 +53,7 @@ class FeedFiles:
         # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
         records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
         lines = records.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
-        beginnings = first_lines(spark, root, records.inputFiles(), located)
+        beginnings = first_lines(spark, root, _input_files(records), located)
         headers = beginnings.withColumn("header", header_names(F.col("line"))).drop("line")
         return cls(materialize(headers, "headers"), located(lines))
 
@@ -108,7 +109,7 @@ class FeedFiles:
         """``headers`` with each file's ``record_count`` and the ``ragged_count`` of another width."""
         widths = self.lines.groupBy("file_path", F.size(split_record(F.col("line"))).alias("width")).count()
         return (
-            self.headers.join(widths, "file_path", "left")
+            self.headers.join(shuffled(widths), "file_path", "left")
             .groupBy("file_path", *FILE_KEY, "header")
             .agg(
                 F.expr("coalesce(sum(count), 0) AS record_count"),
@@ -127,6 +128,12 @@ def missing_columns(required: Column) -> Column:
     return F.coalesce(F.array_except(required, _lower_case_header()), required)
 
 
+def _input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM instead of two per file. Line breaks in a URI are escaped."""
+    listing = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return listing.split("\n") if listing else []
+
+
 def _lower_case_header() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
