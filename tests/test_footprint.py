@@ -78,7 +78,8 @@ def test_matching_runs_broadcasts_neither_runs_nor_trips(spark, awkward_dir):
 
 def test_running_times_broadcast_neither_calls_nor_stops(spark, awkward_dir):
     keys = broadcast_keys(footprint(spark, "segment_running_times", awkward_dir))
-    assert not [key for key in keys if re.search("trip_id|stop_id|vehicle_id|_date", key)]
+    # Both have one row per feed: its zone, and the date of its newest stops.
+    assert keys == {"feed_id", "feed_id, ingestion_date"}
 
 
 def test_the_journey_search_broadcasts_neither_calls_nor_reached_stops(spark, awkward_dir):
@@ -122,3 +123,9 @@ def test_riding_times_take_one_more_shuffle_of_the_legs_and_no_lists_of_mileston
     assert {row["status"] for row in seen.rows} == {"PREDICTED"}
     assert sum(rows > line.reports / 2 for rows in seen.shuffled) <= 4
     assert "_candidates" not in seen.plans
+
+
+def test_headways_shuffle_no_report_before_it_is_matched_to_a_stop(spark, line):
+    seen = footprint(spark, "stop_headways", line.folder)
+    assert [(row["headways"], row["avg_headway_seconds"]) for row in seen.rows] == [(99, 300)] * 7
+    assert max(seen.shuffled) < line.reports / 2

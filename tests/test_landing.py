@@ -1,9 +1,13 @@
 """Landing and listing very many small files. All feeds are made up."""
 
-from tests.rows import data_files, zip_of
-from tests.test_schedule_jobs import FEED, MONDAY, archives
-from tramline.plans import schedules
+from tests.rows import envelopes, payload, report, write_data_folder, zip_of
+from tests.test_footprint import watched
+from tests.test_schedule_jobs import FEED, MONDAY, archives, put
+from tramline.plans import mart, schedules
 from tramline.sources import landing
+from tramline.sources.dataset import message_source
+from tramline.sources.feed_files import FeedFiles
+from tramline.sources.lake import Lake
 
 
 def test_tasks_land_the_same_folders_and_bytes_as_sparks_writer(spark, tmp_path, monkeypatch):
@@ -11,12 +15,38 @@ def test_tasks_land_the_same_folders_and_bytes_as_sparks_writer(spark, tmp_path,
         feeds = ["", "metro", "../a b+c", "\t\"#%'*/:=?\\{[]}^"]
         downloads = archives(spark, *((number, feed, MONDAY, zip_of(members)) for number, feed in enumerate(feeds)))
         schedules.land_archives(downloads, str(root))
-        return sorted((file.parent.relative_to(root), file.read_bytes()) for file in data_files(root))
+        return sorted((file.parent.relative_to(root), file.read_bytes()) for file in root.rglob("part-*.txt"))
 
     direct, changed = tmp_path / "by 100% tasks", {**FEED, "stops.txt": ""}
     land(direct, FEED)
-    files = data_files(direct)
+    files = set(direct.rglob("part-*.txt"))
     landed = land(direct, changed)
-    assert len(files) == 16 and data_files(direct) == files
+    assert len(files) == 16 and set(direct.rglob("part-*.txt")) == files
     monkeypatch.setattr(landing, "_arrow_folder", lambda spark, root: None)
     assert landed == land(tmp_path / "by writer", changed)
+
+
+def test_listing_a_folder_takes_no_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    for number in range(25):
+        put(str(tmp_path), f"feed {number}", MONDAY, FEED)
+    client, answers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recorded(*arguments, **options):
+        answer = send(*arguments, **options)
+        answers.append(answer)
+        return answer
+
+    monkeypatch.setattr(client, "send_command", recorded)
+    assert FeedFiles.in_folder(spark, str(tmp_path)).headers.count() == 100
+    assert sum(f"{MONDAY}/stops.txt" in answer for answer in answers) == 1
+
+
+def test_a_whole_lake_is_built_without_committing_landed_files_one_by_one(spark, tmp_path):
+    inbox, lake = str(tmp_path / "inbox"), Lake.scratch(spark)
+    put(inbox, "metro", MONDAY, {"1.zip": zip_of(FEED)})
+    data_dir = write_data_folder(tmp_path, telemetry_messages=envelopes([payload(report(route_id="r1"))]))
+    with watched(spark) as seen:
+        mart.run_lake(spark, lake, message_source(data_dir), inbox)
+    assert mart.read_mart(spark, lake).select("route_id", "feed_id").collect() == [("r1", "metro")]
+    assert "tramline-unwritten" in seen.plans and ", Text, " not in seen.plans

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tramline.functions.geo import cartesian_m, distance_m
 from tramline.operators.nearest import nearest_of_key
-from tramline.session import spread
+from tramline.session import shuffled, spread
 from tramline.sources.scratch import materialize, materialize_counted
 
 CUBE = ("_cube_x", "_cube_y", "_cube_z")
@@ -104,8 +104,9 @@ def _look_up(
     cube = list(CUBE)
     sizes = candidates.groupBy(*cube).agg((F.count("*") > shortlist).alias("_crowded"))
     entry = F.when(~F.col("_crowded"), F.struct("other_lat", "other_lon", "_target"))
+    by_cube = candidates.join(shuffled(sizes), cube).groupBy(*cube, "_crowded")
     lists, crowded_cubes = materialize_counted(
-        candidates.join(sizes, cube).groupBy(*cube, "_crowded").agg(F.collect_list(entry).alias("_candidates")),
+        by_cube.agg(F.collect_list(entry).alias("_candidates")),
         "shortlists",
         F.col("_crowded"),
     )
