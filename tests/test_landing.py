@@ -2,7 +2,7 @@
 
 from tests.rows import envelopes, payload, report, write_data_folder, zip_of
 from tests.test_footprint import watched
-from tests.test_schedule_jobs import FEED, MONDAY, archives, put
+from tests.test_schedule_jobs import FEED, MONDAY, TUESDAY, archives, put
 from tramline.plans import mart, schedules
 from tramline.sources import landing
 from tramline.sources.dataset import message_source
@@ -50,3 +50,32 @@ def test_a_whole_lake_is_built_without_committing_landed_files_one_by_one(spark,
         mart.run_lake(spark, lake, message_source(data_dir), inbox)
     assert mart.read_mart(spark, lake).select("route_id", "feed_id").collect() == [("r1", "metro")]
     assert "tramline-unwritten" in seen.plans and ", Text, " not in seen.plans
+
+
+def test_files_of_other_snapshots_are_not_opened_even_on_a_chosen_date(spark, tmp_path):
+    for feed in ("metro", "ferry"):
+        for day in (MONDAY, TUESDAY):
+            put(str(tmp_path), feed, day, {"stops.txt": f"stop_id\n{feed} {day}\n"})
+    snapshots = spark.createDataFrame([("metro", MONDAY), ("ferry", TUESDAY)], "feed_id string, ingestion_date date")
+    files = FeedFiles.in_folder(spark, str(tmp_path))
+    # Once listed, a missing file fails any scan that opens it.
+    (tmp_path / "metro" / f"ingestion_date={TUESDAY}" / "stops.txt").unlink()
+    lines = files.of_snapshots(snapshots).lines
+    assert sorted(row.line for row in lines.collect()) == [f"ferry {TUESDAY}", f"metro {MONDAY}"]
+    assert files.of_snapshots(snapshots.limit(0)).lines.isEmpty()
+
+
+def test_more_small_archives_do_not_take_more_tasks(spark, tmp_path, set_conf, monkeypatch):
+    set_conf("spark.sql.files.maxPartitionBytes", "4m")
+    set_conf("spark.sql.shuffle.partitions", 2)
+    tasks, inbox = 2 * spark.sparkContext.defaultParallelism, str(tmp_path / "inbox")
+    put(inbox, "metro", MONDAY, {f"{number}.zip": zip_of(FEED) for number in range(3 * tasks)})
+    cut, partitions = schedules.csv_parts, []
+
+    def counted(downloads, *arguments):
+        partitions.append(downloads.rdd.getNumPartitions())
+        return cut(downloads, *arguments)
+
+    monkeypatch.setattr(schedules, "csv_parts", counted)
+    members, _ = schedules.ingest_feeds(spark, inbox, str(tmp_path / "raw"), str(tmp_path / "curated"))
+    assert partitions == [tasks] and members.count() == 3 * tasks * len(FEED)

@@ -10,7 +10,7 @@ from tramline.functions.gtfs import parsed_columns
 from tramline.quality.findings import store_findings
 from tramline.quality.schedules import check_snapshots
 from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
-from tramline.session import run_together
+from tramline.session import in_few_tasks, run_together
 from tramline.sources import parquet, versions
 from tramline.sources.archives import PART_BYTES, archive_identity, csv_parts, read_archives
 from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
@@ -95,6 +95,7 @@ def ingest_feeds(
     archives = read_archives(spark, archive_root)
     if since is not None:
         archives = archives.where(F.col("ingestion_date") >= since.isoformat())
+    archives = in_few_tasks(archives)
     return land_archives(archives, raw_root), curate_schedules(spark, raw_root, curated_root, new_since=since)
 
 

@@ -17,7 +17,7 @@ from tramline.session import shuffled
 from tramline.sources.headers import NOT_BLANK, first_lines
 from tramline.sources.parquet import distinct_partitions, in_partitions
 from tramline.sources.scratch import materialize
-from tramline.sources.snapshot_paths import path_keys
+from tramline.sources.snapshot_paths import feed_root, path_keys
 
 FILE_KEY = (*SNAPSHOT, "file_name")
 
@@ -73,9 +73,17 @@ class FeedFiles:
         return FeedFiles(self.headers.where(condition), self.lines.where(condition))
 
     def of_snapshots(self, snapshots: DataFrame) -> "FeedFiles":
-        """The files of the listed snapshots."""
-        dated = self.where(on_dates_of(snapshots))
-        return FeedFiles(dated.headers.join(snapshots, list(SNAPSHOT), "left_semi"), dated.lines)
+        """The files of the listed snapshots.
+
+        Scans skip other files by a filter with one digest per snapshot. Should two digests be equal, the join with
+        ``headers`` still drops the unwanted lines.
+        """
+        headers = self.headers.join(snapshots, list(SNAPSHOT), "left_semi")
+        digest = F.xxhash64(feed_root(F.col("file_path")), "ingestion_date")
+        listed = ", ".join(f"{number}L" for (number,) in headers.select(digest).distinct().collect())
+        # As text, the list takes one call to the JVM instead of one per value.
+        is_listed = f"_digest IN ({listed})" if listed else "false"
+        return FeedFiles(headers, self.lines.withColumn("_digest", digest).where(is_listed).drop("_digest"))
 
     def records(self, file_name: str, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """The named columns, as unchanged text, of every such file that has them all in any order or case.

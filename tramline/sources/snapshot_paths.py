@@ -18,7 +18,7 @@ def path_keys(uri: Column) -> dict[str, Column]:
 
     Filters on date and name are checked again on every line of a file, so these two use no pattern.
     """
-    feed_folder = F.substring_index(F.substring_index(uri, _DATE_FOLDER, 1), "/", -1)
+    feed_folder = F.substring_index(feed_root(uri), "/", -1)
     below_feed = F.substring_index(uri, _DATE_FOLDER, -1)
     name = F.substring_index(F.substring_index(below_feed, "/", 2), "/", -1)
     return {
@@ -29,5 +29,10 @@ def path_keys(uri: Column) -> dict[str, Column]:
     }
 
 
+def feed_root(uri: Column) -> Column:
+    """The folder that holds the dates of a file's feed, as the path spells it."""
+    return F.substring_index(uri, _DATE_FOLDER, 1)
+
+
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
