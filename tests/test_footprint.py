@@ -10,6 +10,7 @@ import pytest
 
 from tests.rows import at, envelopes, payload, report, second, write_data_folder
 from tramline.catalog import all_queries
+from tramline.operators.sequences import first_after_silence
 from tramline.operators.telemetry import to_delay_facts
 from tramline.plans.maintenance import repair_delay_facts
 from tramline.sources.dataset import load_telemetry
@@ -129,3 +130,20 @@ def test_headways_shuffle_no_report_before_it_is_matched_to_a_stop(spark, line):
     seen = footprint(spark, "stop_headways", line.folder)
     assert [(row["headways"], row["avg_headway_seconds"]) for row in seen.rows] == [(99, 300)] * 7
     assert max(seen.shuffled) < line.reports / 2
+
+
+def test_many_stops_are_looked_up_without_a_broadcast_or_a_sort_of_the_reports(spark, line, monkeypatch):
+    monkeypatch.setattr("tramline.operators.spatial._BROADCAST_LISTS", 10)
+    seen = footprint(spark, "stop_headways", line.folder)
+    assert [(row["headways"], row["avg_headway_seconds"]) for row in seen.rows] == [(99, 300)] * 7
+    assert re.search(r"\) ShuffledHashJoin.*\nLeft keys \[3\]: \[_cube_x", seen.plans)
+    assert not [keys for keys in broadcast_keys(seen) if "_cube" in keys]
+
+
+def test_arrivals_take_one_shuffle_and_are_exact_at_midnight(spark):
+    seconds = {"a": [-1, 0, 0, 600, 1201, 86_399, 86_999], "b": [85_799, 86_400, 86_400], "c": [85_800, 86_400]}
+    rows = [(key, moment) for key, moments in seconds.items() for moment in moments]
+    with watched(spark) as seen:
+        found = first_after_silence(spark.createDataFrame(rows, "key string, timestamp long"), ["key"], 600).collect()
+    assert sorted(found) == [("a", -1), ("a", 1201), ("a", 86_399), ("b", 85_799), ("b", 86_400), ("c", 85_800)]
+    assert sum(count > 0 for count in seen.shuffled) == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tramline.functions.measures import measures_of_totals, summed_totals, totals
 from tramline.functions.readings import has_valid_position
 from tramline.operators.gathering import side_by_side
-from tramline.operators.sequences import over_time, seconds_since_previous
+from tramline.operators.sequences import first_after_silence, over_time, seconds_since_previous
 from tramline.operators.snapshots import STOP_KEY
 from tramline.operators.spatial import nearest_within
 from tramline.operators.telemetry import located_observations
@@ -41,8 +41,7 @@ def stop_arrivals(
     reports = side_by_side(observations.select("vehicle_id", "route_id", "timestamp", "lat", "lon"), "vehicle_id")
     visit = ["route_id", *STOP_KEY, "vehicle_id"]
     # Repeats are dropped only here, as the lookup costs them less than a shuffle of all reports would.
-    sightings = nearest_within(reports, stops, radius_m, STOP_KEY).select(*visit, "timestamp").distinct()
-    return _with_gap(sightings, visit, dwell_seconds).where("gap IS NULL").drop("gap")
+    return first_after_silence(nearest_within(reports, stops, radius_m, STOP_KEY), visit, dwell_seconds)
 
 
 def stop_headways(telemetry: DataFrame, stops: DataFrame, max_headway: int = 3600) -> DataFrame:

@@ -51,6 +51,23 @@ def over_time(
     )
 
 
+def first_after_silence(sightings: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
+    """Each distinct ``timestamp`` of a key that has no earlier one within ``silence`` seconds. Rows may repeat.
+
+    A key's seconds of one day travel as a set, so one shuffle both drops repeats and puts them in order.
+    """
+    second = F.col("timestamp")
+    days = F.sequence(period_number(second, DAY), period_number(second + silence, DAY))
+    by_day = sightings.withColumn("_day", F.explode(days)).groupBy(*keys, "_day")
+    daily = by_day.agg(F.sort_array(F.collect_set(second)).alias("_seconds"))
+
+    def is_first(moment: Column, index: Column) -> Column:
+        was_silent = (index == 0) | (moment - F.get("_seconds", index - 1) > silence)
+        return was_silent & (period_number(moment, DAY) == F.col("_day"))
+
+    return daily.select(*keys, F.explode(F.filter("_seconds", is_first)).alias("timestamp"))
+
+
 def legs(
     points: DataFrame,
     carried: Sequence[str],

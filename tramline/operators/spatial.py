@@ -21,6 +21,8 @@ CUBE = ("_cube_x", "_cube_y", "_cube_z")
 
 # Far more than rounding can move a position, and far less than any distance of interest.
 _SLACK_M = 1e-6
+# Lists of candidates take about ten times the bytes of their files in memory, so no more than these are broadcast.
+_BROADCAST_LISTS = 100_000
 
 
 def join_within(
@@ -111,7 +113,11 @@ def _look_up(
         F.col("_crowded"),
     )
     placed = _in_own_cube(points, side)
-    listed = placed.join(lists.where("NOT _crowded"), cube).select(*points.columns, "_candidates")
+    short_lists = lists.where("NOT _crowded")
+    if lists.count() > _BROADCAST_LISTS:
+        # Each task holds its share of the lists, so the points stream past without being sorted or spilled.
+        short_lists = short_lists.hint("shuffle_hash")
+    listed = placed.join(short_lists, cube).select(*points.columns, "_candidates")
     crowded = placed.join(lists.where("_crowded"), cube, "left_semi") if crowded_cubes else None
     return listed, crowded
 
