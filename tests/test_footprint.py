@@ -29,7 +29,7 @@ def spark(spark):
 
 @contextmanager
 def watched(spark):
-    """The ``plans`` that a block has run, and the rows that each of its stages has ``shuffled`` and ``stored``."""
+    """The ``plans`` that a block has run, each stage's ``tasks`` and the rows it has ``shuffled`` and ``stored``."""
     context, group, seen = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, group)
     try:
@@ -41,6 +41,7 @@ def watched(spark):
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it has skipped.
     stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    seen.tasks = [stage.numCompleteTasks() for stage in stages]
     seen.shuffled = [stage.shuffleWriteRecords() for stage in stages]
     seen.stored = [stage.outputRecords() for stage in stages]
     recent = store.executionsList(max(store.executionsCount() - 100, 0), 100)

@@ -1,10 +1,12 @@
 """Landing and listing very many small files. All feeds are made up."""
 
+import pytest
+
 from tests.rows import envelopes, payload, report, write_data_folder, zip_of
 from tests.test_footprint import watched
 from tests.test_schedule_jobs import FEED, MONDAY, TUESDAY, archives, put
 from tramline.plans import mart, schedules
-from tramline.sources import landing
+from tramline.sources import feed_files, landing, storage
 from tramline.sources.dataset import message_source
 from tramline.sources.feed_files import FeedFiles
 from tramline.sources.lake import Lake
@@ -79,3 +81,55 @@ def test_more_small_archives_do_not_take_more_tasks(spark, tmp_path, set_conf, m
     monkeypatch.setattr(schedules, "csv_parts", counted)
     members, _ = schedules.ingest_feeds(spark, inbox, str(tmp_path / "raw"), str(tmp_path / "curated"))
     assert partitions == [tasks] and members.count() == 3 * tasks * len(FEED)
+
+
+@pytest.mark.parametrize("arrow_reaches_store", [True, False])
+def test_more_feeds_do_not_take_more_tasks(spark, tmp_path, set_conf, monkeypatch, arrow_reaches_store):
+    set_conf("spark.sql.files.maxPartitionBytes", "4m")
+    set_conf("spark.sql.shuffle.partitions", 2)
+    if not arrow_reaches_store:
+        monkeypatch.setattr(storage, "full_uri", lambda spark, path: f"elsewhere://{path}")
+    feeds, inbox, curated = 4 * spark.sparkContext.defaultParallelism + 33, str(tmp_path / "in"), str(tmp_path / "out")
+    for number in range(feeds):
+        put(inbox, f"feed {number}", MONDAY, {"1.zip": zip_of(FEED)})
+    with watched(spark) as seen:
+        schedules.ingest_feeds(spark, inbox, str(tmp_path / "raw"), curated)
+    assert schedules.read_curated(spark, curated, "routes").select("feed_id").distinct().count() == feeds
+    assert max(seen.tasks) < feeds
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "10000"
+
+
+def test_curating_checks_all_snapshots_but_lists_only_the_chosen_ones_for_its_scans(spark, tmp_path, monkeypatch):
+    raw, curated = str(tmp_path / "raw"), str(tmp_path / "curated")
+    put(raw, "metro", MONDAY, {**FEED, "stops.txt": ""})
+    put(raw, "metro", TUESDAY, FEED)
+    input_files, listed = feed_files._input_files, []
+
+    def recorded(scan):
+        listed.extend(input_files(scan))
+        return input_files(scan)
+
+    monkeypatch.setattr(feed_files, "_input_files", recorded)
+    faults = schedules.curate_schedules(spark, raw, curated)
+    assert faults.select("ingestion_date", "file_name").collect() == [(MONDAY, "stops.txt")]
+    assert sorted(path.rpartition("=")[2] for path in listed) == sorted(f"{TUESDAY}/{name}" for name in FEED)
+
+
+def test_tasks_find_the_same_files_as_sparks_scan(spark, tmp_path):
+    root = str(tmp_path / "100% raw")
+    visible = ["metro", "a b+c", "Zürich", "feed_id=50%25", "*", "[x]{y,z}?#", "_feed=1"]
+    for feed in (*visible, "_hidden", ".hidden"):
+        put(root, feed, MONDAY, {"stops.txt": "stop_id\ns1\n", "trips.txt": "", "notes.txt": "note\n"})
+    parts = tmp_path / "100% raw" / "metro" / f"ingestion_date={TUESDAY}" / "file_name=stops.txt"
+    parts.mkdir(parents=True)
+    for name in ("part-0.txt", "part-1.txt", "_draft", ".draft", "part-2.txt._COPYING_"):
+        (parts / name).write_text(f"stop_id\n{name}\n")
+
+    scanned, index = FeedFiles.in_folder(spark, root), feed_files.index_folder(spark, root)
+    assert isinstance(index, feed_files.FeedIndex)
+    headers = [sorted(files.headers.drop("file_path").collect()) for files in (scanned, index)]
+    assert headers[0] == headers[1]
+    chosen = index.of_snapshots(index.headers.select("feed_id", "ingestion_date"))
+    records = [sorted(files.records("stops.txt", ["stop_id"]).collect()) for files in (scanned, chosen)]
+    assert records[0] == records[1] and len(records[1]) == len(visible) + 2
+    assert index.of_snapshots(index.headers.limit(0)).records("stops.txt", ["stop_id"]).isEmpty()

@@ -13,7 +13,7 @@ from tramline.schemas import GTFS_FILES, GTFS_TABLES, SNAPSHOT
 from tramline.session import in_few_tasks, run_together
 from tramline.sources import parquet, versions
 from tramline.sources.archives import PART_BYTES, archive_identity, csv_parts, read_archives
-from tramline.sources.feed_files import FILE_KEY, FeedFiles, on_dates_of
+from tramline.sources.feed_files import FILE_KEY, FeedFiles, index_folder, on_dates_of
 from tramline.sources.landing import write_feed_files
 from tramline.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def curate_schedules(
     if new_since is not None and not last_choices.isEmpty():
         in_question &= (day >= new_since.isoformat()) | on_dates_of(last_choices)
 
-    files = FeedFiles.in_folder(spark, raw_root, in_question)
+    files = index_folder(spark, raw_root, in_question)
     best = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("snapshot_complete"), day.desc())) == 1
     checks = materialize(check_snapshots(files.headers).withColumn("best", best), "snapshot-checks")
     choices = checks.where("best AND snapshot_complete").select(*SNAPSHOT)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.schemas import SNAPSHOT, ddl
-from tramline.session import ship_with_tasks
+from tramline.session import listing_in_few_tasks, ship_with_tasks
 from tramline.sources.parquet import ANY_FILE_AGE, BATCH_BYTES
 from tramline.sources.snapshot_paths import path_keys
 
@@ -45,7 +45,8 @@ def read_archives(spark: SparkSession, root: str, streaming: bool = False) -> Da
     """
     stream = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BATCH_BYTES)
     reader = stream if streaming else spark.read
-    files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
+    with listing_in_few_tasks(spark):
+        files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.zip")
     number = F.regexp_extract("path", r"/(\d+)\.zip$", 1).try_cast("bigint")
     archive_id = F.coalesce(number, F.unix_millis("modificationTime"))
     return (

@@ -5,24 +5,29 @@ order differs. Here the lines of all files are scanned at once and joined to a s
 file has to fit into one task, and the number of Spark jobs does not grow with the number of files.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramline.functions.gtfs import field_value, header_names, split_record
 from tramline.schemas import GTFS_FILES, SNAPSHOT
-from tramline.session import shuffled
-from tramline.sources.headers import NOT_BLANK, first_lines
+from tramline.session import in_few_tasks, listing_in_few_tasks, shuffled
+from tramline.sources.headers import NOT_BLANK, first_lines, first_lines_below
 from tramline.sources.parquet import distinct_partitions, in_partitions
 from tramline.sources.scratch import materialize
-from tramline.sources.snapshot_paths import feed_root, path_keys
+from tramline.sources.snapshot_paths import feed_root, path_keys, snapshot_root
 
 FILE_KEY = (*SNAPSHOT, "file_name")
 
 # A byte-order mark, any blank lines, and then the header.
 _UP_TO_HEADER = r"\A\uFEFF?(?:[\x00-\x20]*(?:[\r\n]|\z))?([^\r\n]*)"
+# What Spark's readers take for a pattern in a path.
+_GLOB = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
@@ -38,24 +43,18 @@ class FeedFiles:
     lines: DataFrame
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, root: str, only: Column | None = None) -> "FeedFiles":
+    def in_folder(cls, spark: SparkSession, root: str | list[str], only: Column | None = None) -> "FeedFiles":
         """The schedule files below dated snapshot folders, or ``only`` those whose keys meet a condition.
 
         The keys come from the path, so other files are not opened.
         """
-        wanted = F.col("file_name").isin(*GTFS_FILES) & F.col("ingestion_date").isNotNull()
-        if only is not None:
-            wanted &= only
-
-        def located(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(path_keys(F.col("file_path"))).where(wanted)
-
-        # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
-        records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
+        located = partial(_located, only=only)
+        with listing_in_few_tasks(spark):
+            # With neither separator nor quote, the CSV reader only drops each file's header and blank lines.
+            records = spark.read.csv(root, "value string", sep="\n", quote="", header=True, recursiveFileLookup=True)
         lines = records.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
         beginnings = first_lines(spark, root, _input_files(records), located)
-        headers = beginnings.withColumn("header", header_names(F.col("line"))).drop("line")
-        return cls(materialize(headers, "headers"), located(lines))
+        return cls(_stored_headers(beginnings), located(lines))
 
     @classmethod
     def in_table(cls, files: DataFrame) -> "FeedFiles":
@@ -76,14 +75,16 @@ class FeedFiles:
         """The files of the listed snapshots.
 
         Scans skip other files by a filter with one digest per snapshot. Should two digests be equal, the join with
-        ``headers`` still drops the unwanted lines.
+        ``headers`` still drops the unwanted lines. Every task gets all digests, so more snapshots must not mean more
+        tasks.
         """
         headers = self.headers.join(snapshots, list(SNAPSHOT), "left_semi")
         digest = F.xxhash64(feed_root(F.col("file_path")), "ingestion_date")
         listed = ", ".join(f"{number}L" for (number,) in headers.select(digest).distinct().collect())
         # As text, the list takes one call to the JVM instead of one per value.
         is_listed = f"_digest IN ({listed})" if listed else "false"
-        return FeedFiles(headers, self.lines.withColumn("_digest", digest).where(is_listed).drop("_digest"))
+        lines = self.lines.withColumn("_digest", digest).where(is_listed).drop("_digest")
+        return FeedFiles(headers, in_few_tasks(lines))
 
     def records(self, file_name: str, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """The named columns, as unchanged text, of every such file that has them all in any order or case.
@@ -126,6 +127,30 @@ class FeedFiles:
         )
 
 
+@dataclass(frozen=True)
+class FeedIndex:
+    """The ``headers`` of a folder's files, as in :class:`FeedFiles`, without a scan that would list them all."""
+
+    headers: DataFrame
+
+    def of_snapshots(self, snapshots: DataFrame) -> FeedFiles:
+        """The files of the listed snapshots. Spark lists only their folders."""
+        chosen = self.headers.join(snapshots, list(SNAPSHOT), "left_semi")
+        uris = chosen.select(snapshot_root(F.col("file_path"))).distinct().collect()
+        files = FeedFiles.in_folder(chosen.sparkSession, [_GLOB.sub(r"\\\g<0>", unquote(uri)) for (uri,) in uris])
+        return FeedFiles(files.headers.join(snapshots, list(SNAPSHOT), "left_semi"), in_few_tasks(files.lines))
+
+
+def index_folder(spark: SparkSession, root: str, only: Column | None = None) -> FeedIndex | FeedFiles:
+    """Like :meth:`FeedFiles.in_folder`, for a job that checks every header and then reads few snapshots.
+
+    A scan keeps the listing of all its files in the submitting process. Where Arrow can reach the store, tasks list
+    the folder instead.
+    """
+    beginnings = first_lines_below(spark, root, partial(_located, only=only))
+    return FeedFiles.in_folder(spark, root, only) if beginnings is None else FeedIndex(_stored_headers(beginnings))
+
+
 def on_dates_of(snapshots: DataFrame) -> Column:
     """A filter that skips the files of all dates on which none of the snapshots was taken."""
     return in_partitions("ingestion_date", distinct_partitions(snapshots, "ingestion_date"))
@@ -136,6 +161,16 @@ def missing_columns(required: Column) -> Column:
     return F.coalesce(F.array_except(required, _lower_case_header()), required)
 
 
+def _located(rows: DataFrame, only: Column | None) -> DataFrame:
+    """The rows that belong to a schedule file, with the keys that its path gives."""
+    wanted = F.col("file_name").isin(*GTFS_FILES) & F.col("ingestion_date").isNotNull()
+    return rows.withColumns(path_keys(F.col("file_path"))).where(wanted if only is None else wanted & only)
+
+
+def _stored_headers(beginnings: DataFrame) -> DataFrame:
+    return materialize(beginnings.withColumn("header", header_names(F.col("line"))).drop("line"), "headers")
+
+
 def _input_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of two per file. Line breaks in a URI are escaped."""
     listing = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())

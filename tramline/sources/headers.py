@@ -4,24 +4,28 @@ import io
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.session import ship_with_tasks
+from tramline.session import ship_with_tasks, spread
+from tramline.sources import storage
 
 ship_with_tasks(__name__)
 
 NOT_BLANK = r"[^\x00-\x20]"
 
 _FILES_PER_TASK = 2000
+# The files and folders that Spark's scans pass over.
+_HIDDEN = re.compile(r"/(?:_[^/=]*|\.[^/]*|[^/]*\._COPYING_)(?:/|\Z)")
+_PLAIN_IN_URI = "/!$&'()*+,:;=@"
 
 
 def first_lines(
-    spark: SparkSession, root: str, files: Iterable[str], choose: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, root: str | list[str], files: Iterable[str], choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """What ``choose`` makes of the ``file_path`` of the ``files``, with each one's first non-blank ``line``.
 
@@ -44,6 +48,34 @@ def first_lines(
     return listing.join(placed.groupBy("file_path").agg(F.min_by("line", "place").alias("line")), "file_path", "left")
 
 
+def first_lines_below(spark: SparkSession, root: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """:func:`first_lines` without a listing: tasks find the files in the folders of ``root`` themselves.
+
+    None where Arrow cannot reach the store.
+    """
+    if not (found := storage.arrow_folder(spark, root)):
+        return None
+    store, base = found
+    uri = storage.full_uri(spark, root).rstrip("/")
+    children = pa.array([child.path for child in store.get_file_info(fs.FileSelector(base))], pa.string())
+    tasks = spread(spark.createDataFrame(pa.table({"child": children})), "child")
+    listing = choose(tasks.mapInArrow(partial(_list_files, store, base, uri), "file_path string"))
+    reading = partial(_read_first_lines, store, unquote(uri).removesuffix(base))
+    return listing.mapInArrow(reading, f"{listing.schema.toDDL()}, line string")
+
+
+def _list_files(
+    store: fs.FileSystem, base: str, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for child in store.get_file_info(batch["child"].to_pylist()):
+            below = fs.FileSelector(child.path, allow_not_found=True, recursive=True)
+            entries = store.get_file_info(below) if child.type == fs.FileType.Directory else [child]
+            names = (entry.path.removeprefix(base) for entry in entries if entry.is_file)
+            if paths := [uri + quote(name, _PLAIN_IN_URI) for name in names if not _HIDDEN.search(name)]:
+                yield pa.record_batch({"file_path": paths})
+
+
 def _arrow_store(paths: list[str]) -> tuple[fs.FileSystem, str] | None:
     """Arrow's file system for the paths and the prefix that it leaves out of them, if it can see the first."""
     if not paths:

@@ -47,11 +47,7 @@ def write_feed_files(parts: DataFrame, root: str) -> None:
 def _arrow_folder(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str] | None:
     """Arrow's file system and path for the folder, if it sees what Spark has created there."""
     storage.make_folder(spark, root)
-    try:
-        store, path = fs.FileSystem.from_uri(storage.full_uri(spark, root))
-        return (store, path) if store.get_file_info(path).type == fs.FileType.Directory else None
-    except (pa.ArrowException, OSError):
-        return None
+    return storage.arrow_folder(spark, root)
 
 
 def _write_whole_files(store: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,5 +34,10 @@ def feed_root(uri: Column) -> Column:
     return F.substring_index(uri, _DATE_FOLDER, 1)
 
 
+def snapshot_root(uri: Column) -> Column:
+    """The dated folder that holds a file, as the path spells it."""
+    return F.regexp_extract(uri, f"^.*{_DATE_FOLDER}[^/]*", 0)
+
+
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
